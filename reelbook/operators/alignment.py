@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.sequences import cut_into_strips
-from reelbook.settings import STRIP_TERMS
+from reelbook.settings import SHUFFLE_PARTITIONS, STRIP_TERMS
 from reelbook.workers.edit_distance import solve_batches
 from reelbook.workspace import keep
 
+_TILE = ["pair", "row", "column"]
+_SOLVED_SCHEMA = "pair string, row bigint, column bigint, bottom binary, right binary, rise bigint"
+
 
 def edit_distances(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Per `key` whose source has a term: `n_source`, `n_target` and the `edits` between them.
@@ -23,43 +26,42 @@ def edit_distances(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     `target` lacks counts as an empty sequence.
     """
     size = STRIP_TERMS.of(source)
-    down, across = (keep(cut_into_strips(side, key, "terms", size)) for side in (source, target))
-    shapes = _shapes(down, key, "n_source", "last_row").join(
-        _shapes(across, key, "n_target", "last_column"), key, "left"
-    )
-    shapes = keep(shapes)
-    last_diagonal = shapes.agg(F.max(F.col("last_row") + F.col("last_column"))).first()[0] or 0
+    down = keep(cut_into_strips(source, key, "terms", size)).toDF("pair", "row", "down")
+    across = keep(cut_into_strips(target, key, "terms", size)).toDF("pair", "column", "across")
+    heights = down.groupBy("pair").agg(F.sum(F.size("down")), F.max("row"))
+    widths = across.groupBy("pair").agg(F.sum(F.size("across")), F.max("column"))
+    shapes = heights.join(widths, "pair", "left")
+    shapes = keep(shapes.toDF("pair", "n_source", "row", "n_target", "column"))
 
-    down, across = down.toDF(key, "row", "down"), across.toDF(key, "column", "across")
-    tile = [key, "row", "column"]
-    schema = f"{key} string, row bigint, column bigint, bottom binary, right binary, rise bigint"
-    solved = down.sparkSession.createDataFrame([], schema).limit(0)
-    diagonals = []
-    for diagonal in range(last_diagonal + 1):
-        tops = solved.select(key, F.col("row") + 1, "column", "bottom").toDF(*tile, "top")
-        lefts = solved.select(key, "row", F.col("column") + 1, "right").toDF(*tile, "left")
-        if diagonal == 0:
-            due = shapes.select(key, F.lit(0), F.lit(0)).toDF(*tile)
-            borders = due.join(tops, tile, "left").join(lefts, tile, "left")
-        else:
-            borders = tops.join(lefts, tile, "full")
-        tiles = down.join(borders, [key, "row"])
-        tiles = across.join(tiles, [key, "column"]).select(*tile, "down", "across", "top", "left")
-        solved = keep(tiles.mapInArrow(solve_batches, schema))
-        diagonals.append(solved.select(key, F.col("row").alias("last_row"), "rise"))
+    corners = down.where("row = 0").join(across.where("column = 0"), "pair")
+    diagonals = [_solve(corners.selectExpr("*", "binary(null) as top", "binary(null) as left"))]
+    last_diagonal = shapes.selectExpr("max(row + column)").first()[0]
+    if last_diagonal:
+        large = shapes.where("row + column > 0")
+        down, across = (keep(side.join(large, "pair", "left_semi")) for side in (down, across))
+        for _ in range(last_diagonal):
+            due = _next_borders(diagonals[-1])
+            tiles = due.join(down, ["pair", "row"]).join(across, ["pair", "column"])
+            diagonals.append(_solve(tiles))
 
     # The last cell is the first cell of the last row plus the rise along that row.
-    rises = reduce(DataFrame.union, diagonals).groupBy(key, "last_row")
-    rises = rises.agg(F.sum("rise").alias("rise"))
-    return shapes.join(rises, [key, "last_row"], "left").select(
-        key,
+    rows = reduce(DataFrame.union, diagonals).groupBy("pair", "row")
+    return shapes.join(rows.agg(F.sum("rise").alias("rise")), ["pair", "row"], "left").select(
+        F.col("pair").alias(key),
         "n_source",
         F.zeroifnull("n_target").alias("n_target"),
         (F.col("n_source") + F.zeroifnull("rise")).alias("edits"),
     )
 
 
-def _shapes(strips: DataFrame, key: str, length: str, last_strip: str) -> DataFrame:
-    return strips.groupBy(key).agg(
-        F.sum(F.size("terms")).alias(length), F.max("strip_no").alias(last_strip)
-    )
+def _solve(tiles: DataFrame) -> DataFrame:
+    inputs = tiles.select(*_TILE, "down", "across", "top", "left")
+    spread = inputs.repartition(SHUFFLE_PARTITIONS.of(tiles), *_TILE)
+    return keep(spread.mapInArrow(solve_batches, _SOLVED_SCHEMA))
+
+
+def _next_borders(solved: DataFrame) -> DataFrame:
+    """The tiles below and to the right of the solved ones, with their `top` and `left` borders."""
+    tops = solved.selectExpr("pair", "row + 1 as row", "column", "bottom as top")
+    lefts = solved.selectExpr("pair", "row", "column + 1 as column", "right as left")
+    return tops.join(lefts, _TILE, "full")

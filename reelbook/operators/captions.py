@@ -73,10 +73,9 @@ def opening_pieces(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFr
     """Those pieces of tidy, non-empty `text` that can add to their group's summary.
 
     Every piece has a word, so a summary of n words draws on the first n words of n pieces at most.
-    Repeats of a piece take one place.
     """
     shortened = pieces.select(*keys, order, first_words(F.col("text")).alias("text"))
-    return top_rows(shortened, keys, [order], SUMMARY_WORDS, F.dense_rank).drop("place")
+    return top_rows(shortened, keys, [order], SUMMARY_WORDS).drop("place")
 
 
 def opening_words(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -125,7 +124,8 @@ def _passage_numbers(blocks: DataFrame, tracks: DataFrame) -> DataFrame:
     everywhere = track.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opened_at = F.max("opens_at").over(earlier)
     still_open = opened_at == F.greatest(opened_at, F.max("closes_at").over(earlier))
-    in_tag = F.coalesce(still_open & (opened_at < F.max("closes_at").over(everywhere)), F.lit(False))
+    closes_later = opened_at < F.max("closes_at").over(everywhere)
+    in_tag = F.coalesce(still_open & closes_later, F.lit(False))
     marked = stretches.join(tracks, TRACK, "left_semi").withColumn("starts_in_tag", in_tag)
 
     starts_passage = ~F.col("starts_in_tag")

@@ -1,46 +1,46 @@
 """Iterative graph operators. Each step is stored, so plans stay short and losses stay local."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.workspace import keep
 
+# How many joins share one plan, and with it one shuffle of the table that they all look into.
+_JUMPS_PER_STEP = 3
+_RANK_STEPS_PER_TABLE = 5
+
+# The extra node of PageRank that holds the score owed equally to all nodes.
+_EVERYONE = -1
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """For `links` of one `target` per `source`, where each chain ends: `source`, `end`, `hops`.
 
     A chain ends at the first node that is no source. For a source on a loop or leading into one,
-    `end` and `hops` are null. Every step doubles the distance covered, so a chain of n links
-    takes about log2(n) steps.
+    `end` and `hops` are null. Each step jumps along the paths found by the step before, so the
+    distance covered multiplies and the number of steps is logarithmic in the longest chain.
     """
-    sources = links.select(F.col("source").alias("target"), F.lit(True).alias("goes_on"))
-    paths = keep(
-        lookup(links, sources, ["target"], "left").select(
-            "source", "target", F.lit(1).cast("long").alias("hops"), F.isnull("goes_on").alias("ended")
-        )
-    )
-    ended = paths.where("ended")
-    # Any open chain that has an end passes a node that reaches it in the next step. So once a
-    # step ends no chain, all that is still open runs into a loop.
-    while paths.agg(F.bool_or("ended") & ~F.bool_and("ended")).first()[0]:
-        still_open = paths.where(~F.col("ended"))
-        onward = ended.union(still_open).toDF("target", "next_target", "next_hops", "next_ended")
-        paths = keep(
-            lookup(still_open, onward, ["target"]).select(
+    still_open = links.select("source", "target", F.lit(1).cast("long").alias("hops"))
+    ended = still_open.limit(0)
+    while True:
+        onward = ended.union(still_open).toDF("target", "next_target", "next_hops")
+        paths = still_open
+        for _ in range(_JUMPS_PER_STEP):
+            paths = lookup(paths, onward, ["target"], "left").selectExpr(
                 "source",
-                F.col("next_target").alias("target"),
-                (F.col("hops") + F.col("next_hops")).alias("hops"),
-                F.col("next_ended").alias("ended"),
+                "coalesce(next_target, target) as target",
+                "hops + coalesce(next_hops, 0) as hops",
+                "next_target is null as has_ended",
             )
-        )
-        ended = ended.union(paths.where("ended"))
-
-    ends = ended.select("source", F.col("target").alias("end"), "hops")
-    loops = paths.where(~F.col("ended")).select("source")
-    return ends.unionByName(loops, allowMissingColumns=True)
+        paths = keep(paths)
+        ended = ended.union(paths.where("has_ended").drop("has_ended"))
+        still_open = paths.where("not has_ended").drop("has_ended")
+        # An open chain that has an end passes a node that reaches it in the next step. So once a
+        # step ends no chain, all that is still open runs into a loop.
+        if not paths.selectExpr("some(has_ended) and not every(has_ended)").first()[0]:
+            chains = ended.unionByName(still_open.select("source"), allowMissingColumns=True)
+            return chains.withColumnRenamed("target", "end")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_chains(parents).select("source", "end")
         newly_merged = roots.toDF("node", "component")
         merged = keep(_to_root(merged, "component", roots).unionByName(newly_merged))
-        edges = _ascending(reduce(lambda e, end: _to_root(e, end, roots), ["low", "high"], edges))
+        edges = _ascending(_to_root(_to_root(edges, "low", roots), "high", roots))
     return merged.select("node", "component")
 
 
@@ -72,21 +72,37 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
         .union(links.select("target", "n_links", F.lit(0)))
         .union(links.select("source", F.lit(0), "n_links"))
     )
-    degrees = keep(ends.groupBy("node").sum().toDF(*ends.columns))
-    n_nodes = max(degrees.count(), 1)
-    share = damping * F.col("n_links") / F.col("n_links_out")
-    outgoing = lookup(links.withColumnRenamed("source", "node"), degrees, ["node"])
-    shares = keep(outgoing.select("node", "target", share.alias("share")))
-
-    # A score is what a node receives over links plus an equal part of all that no link carries.
-    received = degrees.select("node", F.lit(0.0).alias("received")).limit(0)
-    score = F.lit(1 / n_nodes)
-    for _ in range(steps):
-        flows = lookup(shares, received, ["node"], "left").groupBy(F.col("target").alias("node"))
-        received = keep(flows.agg(F.sum(score * F.col("share")).alias("received")))
-        carried = received.agg(F.sum("received")).first()[0] or 0.0
-        score = F.zeroifnull("received") + (1 - carried) / n_nodes
-    return degrees.join(received, "node", "left").select(*degrees.columns, score.alias("score"))
+    degrees = ends.groupBy("node").sum().toDF(*ends.columns)
+    numbered = keep(degrees.withColumn("id", F.monotonically_increasing_id()))
+    n_nodes = max(numbered.count(), 1)
+    shares = _rank_shares(numbered, links, n_nodes, damping)
+
+    held = nodes.sparkSession.range(_EVERYONE, 0, 1, 1).withColumn("held", F.lit(1.0))
+    for step in range(1, steps + 1):
+        flows = lookup(shares, held, ["id"]).groupBy(F.col("to").alias("id"))
+        held = flows.agg(F.expr("sum(held * share) as held"))
+        if step % _RANK_STEPS_PER_TABLE == 0 or step == steps:
+            held = keep(held)
+
+    owed_to_all = held.where(F.col("id") == _EVERYONE).agg(F.sum("held")).scalar()
+    score = F.zeroifnull("held") + owed_to_all / n_nodes
+    return numbered.join(held, "id", "left").select(*degrees.columns, score.alias("score"))
+
+
+def _rank_shares(nodes: DataFrame, links: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The `share` of what it holds that node `id` passes `to` another in one step.
+
+    What no link carries goes to one extra node, which passes it on as the average node would.
+    A step is then one join and one sum, with no total to fetch in between.
+    """
+    sources = nodes.select(F.col("node").alias("source"), "id", "n_links_out")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
+    linked = lookup(lookup(links, sources, ["source"]), targets, ["target"])
+    over_links = linked.select("id", "to", damping * F.col("n_links") / F.col("n_links_out"))
+    rest = F.when(F.col("n_links_out") > 0, 1 - damping).otherwise(1.0)
+    shares = over_links.union(nodes.select("id", F.lit(_EVERYONE), rest)).toDF("id", "to", "share")
+    average = shares.groupBy("to").agg((F.sum("share") / n_nodes).alias("share"))
+    return keep(shares.unionByName(average.withColumn("id", F.lit(_EVERYONE))))
 
 
 def _ascending(edges: DataFrame) -> DataFrame:

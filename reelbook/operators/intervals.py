@@ -21,8 +21,11 @@ def overlapping_spans(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     long track is spread over many cells and a long span is copied only a few times.
     """
     left, right = _scaled(left), _scaled(right)
-    cell = [*keys, "scale", "cell_no", "left_sets_scale"]
-    pairs = fan_out(_in_cells(left, right, keys, "left"), _in_cells(right, left, keys, "right"), cell)
+    pairs = fan_out(
+        _in_cells(left, right, keys, "left"),
+        _in_cells(right, left, keys, "right"),
+        [*keys, "scale", "cell_no", "left_sets_scale"],
+    )
     start = F.greatest("left.start_ms", "right.start_ms")
     end = F.least("left.end_ms", "right.end_ms")
     first_meeting = pairs.where((start < end) & (_cell_no(start) == F.col("cell_no")))

@@ -1,13 +1,17 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.settings import TILE_ROWS
+from reelbook.settings import SHUFFLE_PARTITIONS, TILE_ROWS
 from reelbook.workspace import keep
 
+# The most 64-bit words in a Bloom filter. With ten million keys it passes 2% of the other rows.
+_FILTER_WORDS = 2**21
+
 
 def null_safe(key: str) -> Column:
     """A nullable key wrapped so that, in an equi-join, null matches null."""
@@ -36,6 +40,25 @@ def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `others`, and a few more, found without shuffling `rows`.
+
+    This spares an exact join that follows from shuffling text or audio that nobody asked for.
+    What is broadcast is a Bloom filter, whose size has a fixed bound however many keys there are.
+    """
+    key_hash = F.xxhash64(*keys)
+    word_no = key_hash.bitwiseAND(_FILTER_WORDS - 1)
+    # A shift uses the lowest six bits of its distance.
+    distances = (F.shiftrightunsigned(key_hash, start).cast("int") for start in (40, 46, 52))
+    one = F.lit(1).cast("long")
+    mask = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, by) for by in distances)
+    )
+    words = others.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word_no == F.col("_word_no")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
@@ -49,7 +72,6 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         return left.join(right, list(keys))
 
     tile = [*keys, "_row", "_column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
         placed = lookup(side, grids, keys, "left").select(
@@ -58,7 +80,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
             F.explode(F.sequence(F.lit(0), _extent(all_of) - 1)).alias(all_of),
         )
         # A stated number of partitions keeps Spark from merging tiles that only look small.
-        return placed.repartition(partitions, *tile)
+        return placed.repartition(SHUFFLE_PARTITIONS.of(side), *tile)
 
     tiles = spread(left, "_row", "_column").hint("merge")
     return tiles.join(spread(right, "_column", "_row"), tile).drop("_row", "_column")

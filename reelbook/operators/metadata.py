@@ -13,7 +13,8 @@ from reelbook.sources.schemas import VIDEO
 _MISSING_REASONS = {"length_s": "no_length", "view_count": "no_views"}
 REPORT_NUMBERS = tuple(_MISSING_REASONS)
 
-# Stands for the URL of a video that the catalog does not hold.
+# The reason and the URL given for a video that the catalog does not hold.
+NOT_FOUND = "not_found"
 UNKNOWN_URL = "unknown"
 
 
@@ -37,16 +38,14 @@ def reportable(videos: DataFrame) -> DataFrame:
 
 def failure_reason(required: Sequence[str] = REPORT_NUMBERS) -> Column:
     """Why `drop_failed` drops a looked-up video; null if it stays."""
-    reason = F.when(F.isnull("watch_url"), "not_found")
+    reason = F.when(F.isnull("watch_url"), NOT_FOUND)
     reason = reason.when(F.isnotnull("fetch_error"), "fetch_failed")
     for name in required:
         reason = reason.when(F.isnull(name), _MISSING_REASONS[name])
     return reason
 
 
-def failed_videos(
-    rows: DataFrame, keys: Sequence[str], required: Sequence[str] = ()
-) -> DataFrame:
+def failed_videos(rows: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """The rows that `drop_failed` drops, as their `keys`, `url`, `reason` and `message`."""
     failures = rows.select(
         *keys,

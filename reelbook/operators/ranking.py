@@ -1,24 +1,20 @@
 """The best rows of each group, chosen before the shuffle so that no task sees a whole group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def top_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    n: int,
-    rank: Callable[[], Column] = F.row_number,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
     """The first `n` rows of each group, with their `place` from 1.
 
-    Spark plans a limit on a rank as a group limit on both sides of the shuffle, so every
+    Spark plans a limit on a row number as a group limit on both sides of the shuffle, so every
     input partition sends at most `n` rows per group.
     """
-    place = rank().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 

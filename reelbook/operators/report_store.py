@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from reelbook.operators import reports, transcripts
-from reelbook.operators.joins import having_key, lacking_key
+from reelbook.operators.joins import having_key
 from reelbook.operators.routing import requested_entries
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import VIDEO
+from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
 from reelbook.sources.stored_tables import AppendTable
 from reelbook.workers.speech import SpeechLoader
 from reelbook.workspace import keep, scratch_scope
@@ -33,7 +33,9 @@ class ReportStore:
     def prepare(self, videos: DataFrame) -> None:
         """Summarize the captions of all `videos` that portions may report, unless that is done."""
         if not self.captions.commits():
-            self.captions.append(0, transcripts.caption_summaries(keep(videos), self.catalog))
+            videos = keep(videos.select(*VIDEO))
+            summaries = transcripts.caption_summaries(videos, self.catalog.narrowed_to(videos))
+            self.captions.append(0, summaries)
 
     def add_portion(self, number: int, routed: DataFrame) -> None:
         """Report on `routed` requests as portion `number`, unless that is already finished."""
@@ -43,17 +45,21 @@ class ReportStore:
 
     def write_portion(self, number: int, routed: DataFrame) -> None:
         """Do all the work of a portion, short of recording it as finished."""
-        catalog = self.catalog
-        with scratch_scope(catalog.spark):
-            entries = keep(requested_entries(routed, catalog["collection_items"]))
-            captions = self.captions.read()
-            needed = having_key(transcripts.needs_transcription(captions), entries, VIDEO)
-            unheard = lacking_key(needed, self.speech.read(), VIDEO)
-            heard = transcripts.speech_summaries(unheard, catalog, self._load_model)
+        with scratch_scope(self.catalog.spark):
+            entries = keep(requested_entries(routed, self.catalog["collection_items"]))
+            videos, captions = (
+                having_key(table, entries, VIDEO)
+                for table in (self.catalog["videos"], self.captions.read())
+            )
+            unheard = transcripts.needs_transcription(captions).join(
+                self.speech.read(), VIDEO, "left_anti"
+            )
+            heard = transcripts.speech_summaries(keep(unheard), self.catalog, self._load_model)
             self.speech.append(number, heard)
 
-            summaries = transcripts.with_speech(captions, self.speech.read())
-            described = keep(reports.attach_summaries(entries, catalog["videos"], summaries))
-            self.errors.append(number, reports.collect_errors(routed, described))
-            rows = reports.per_request(routed, described)
-            self.report.stage(number, reports.project_report(rows, "request_id", "item_no"))
+            speech = having_key(self.speech.read(), entries, VIDEO)
+            summaries = transcripts.with_speech(captions, speech)
+            described = keep(reports.attach_descriptions(entries, videos, summaries))
+            served = keep(reports.per_request(routed, described))
+            self.errors.append(number, reports.collect_errors(routed, served))
+            self.report.stage(number, reports.project_report(served, *REQUESTED_ENTRY))

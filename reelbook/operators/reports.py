@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.joins import fan_out, having_key, lacking_key
 from reelbook.operators.metadata import (
+    NOT_FOUND,
     UNKNOWN_URL,
     drop_failed,
     failure_reason,
@@ -21,7 +22,8 @@ from reelbook.operators.metadata import (
 from reelbook.operators.sequences import Sequences, count_before
 from reelbook.operators.transcripts import summarize_videos
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import COLLECTION, VIDEO
+from reelbook.sources.csv_exports import REPORT_COLUMNS
+from reelbook.sources.schemas import COLLECTION, REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader
 from reelbook.workspace import keep
 
@@ -57,49 +59,68 @@ def reported_videos(entries: DataFrame, videos: DataFrame) -> DataFrame:
     return having_key(reportable(videos), entries, VIDEO)
 
 
-def attach_summaries(entries: DataFrame, videos: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Every entry with the metadata and the summary columns of its video, as far as they exist."""
-    return lookup_video(entries, videos.join(summaries, VIDEO, "left"))
+def describe_videos(videos: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each video's report fields, `length_s` and `outcome`, the reason it is `dropped_for`, if it
+    is, and the `message` of its failure. Formatting happens here, once per video."""
+    return videos.join(summaries, VIDEO, "left").select(
+        *VIDEO,
+        *info_columns(),
+        "Summary",
+        "length_s",
+        "outcome",
+        failure_reason().alias("dropped_for"),
+        F.coalesce("fetch_error", "message").alias("message"),
+    )
+
+
+def attach_descriptions(entries: DataFrame, videos: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Every entry with the columns of `describe_videos`, whether or not its video is known."""
+    described = lookup_video(entries, describe_videos(videos, summaries))
+    dropped_for = F.when(F.isnull("URL"), NOT_FOUND).otherwise(F.col("dropped_for"))
+    return described.withColumn("dropped_for", dropped_for)
 
 
 def describe_entries(entries: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    """Summarize the reported videos among `entries`, and store `attach_summaries` of them."""
-    videos = catalog["videos"]
-    reported = keep(reported_videos(entries, videos).select(*VIDEO))
-    return keep(attach_summaries(entries, videos, summarize_videos(reported, catalog, load_model)))
+    """Summarize the reported videos among `entries`, and store `attach_descriptions` of them."""
+    entries = keep(entries)
+    videos = keep(having_key(catalog["videos"], entries, VIDEO))
+    summaries = summarize_videos(reportable(videos), catalog.narrowed_to(videos), load_model)
+    return keep(attach_descriptions(entries, videos, summaries))
+
+
+def reported(described: DataFrame) -> DataFrame:
+    """The described entries that the report keeps."""
+    return described.where(F.isnull("dropped_for"))
 
 
 def project_report(described: DataFrame, *keys: str) -> DataFrame:
     """`keys` and the report's seven fields, for the described entries that the report keeps."""
-    source_type = F.col("source_type").alias("Source_Type")
-    return reportable(described).select(*keys, *info_columns(), source_type, "Summary")
+    tagged = reported(described).withColumnRenamed("source_type", "Source_Type")
+    return tagged.select(*keys, *REPORT_COLUMNS)
 
 
-def entry_errors(described: DataFrame) -> DataFrame:
-    """The described entries that the report drops (stage `metadata`) or keeps without a summary
-    (stage `summary`), with their `url`, `reason` and `message`."""
-    failed = described.where(F.isnull("Summary")).withColumn("dropped_for", failure_reason())
-    return failed.select(
-        *COLLECTION,
-        "item_no",
+def entry_errors(described: DataFrame, *keys: str) -> DataFrame:
+    """`keys`, `stage`, `url`, `reason` and `message` of the described entries that the report
+    drops (stage `metadata`) or keeps without a summary (stage `summary`)."""
+    return described.where("dropped_for is not null or Summary is null").select(
+        *keys,
         F.when(F.isnull("dropped_for"), "summary").otherwise("metadata").alias("stage"),
-        F.coalesce("watch_url", F.lit(UNKNOWN_URL)).alias("url"),
+        F.coalesce("URL", F.lit(UNKNOWN_URL)).alias("url"),
         F.coalesce("dropped_for", "outcome").alias("reason"),
-        F.coalesce("fetch_error", "message").alias("message"),
+        "message",
     )
 
 
-def collect_errors(routed: DataFrame, described: DataFrame) -> DataFrame:
-    """Per request, its `entry_errors` or else, at stage `collection`, why it has no entries."""
-    unserved = lacking_key(routed, described, COLLECTION).select(
+def collect_errors(routed: DataFrame, served: DataFrame) -> DataFrame:
+    """The `entry_errors` of the described entries `served` to requests and, at stage
+    `collection`, the routed requests that were served none."""
+    unserved = lacking_key(routed, served, COLLECTION).select(
         "request_id",
         F.lit("collection").alias("stage"),
         "url",
-        F.when(F.isnull("collection_key"), "no_key").otherwise("not_found").alias("reason"),
+        F.when(F.isnull("collection_key"), "no_key").otherwise(NOT_FOUND).alias("reason"),
     )
-    failures = per_request(routed, entry_errors(described))
-    errors = failures.unionByName(unserved, allowMissingColumns=True)
-    return errors.select("request_id", "item_no", "stage", "url", "reason", "message")
+    return entry_errors(served, *REQUESTED_ENTRY).unionByName(unserved, allowMissingColumns=True)
 
 
 def preview(rows: DataFrame, order: Sequence[str], n: int = PREVIEW_ROWS) -> DataFrame:

@@ -124,8 +124,9 @@ class SimilarSets:
         if crowds.isEmpty():
             return self._verified(self._candidates(prefixes, prefixes)).select("key_a", "key_b")
 
-        spokes = lookup(prefixes, crowds, ["element"]).select("set_key", "hub.set_key", "n", "hub.n")
-        known = connected_components(self._verified(spokes.toDF(*_PAIR)).select("key_a", "key_b"))
+        crowded = lookup(prefixes, crowds, ["element"])
+        spokes = crowded.select("set_key", "hub.set_key", "n", "hub.n").toDF(*_PAIR)
+        known = connected_components(self._verified(spokes).select("key_a", "key_b"))
         labelled = lookup(prefixes, known.toDF("set_key", "root"), ["set_key"], "left")
         labelled = labelled.withColumn("root", F.coalesce("root", "set_key"))
         sizes = labelled.groupBy("element", "root").count()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, VIDEO
 from reelbook.workers.speech import DOWNLOAD_FAILED, SpeechLoader, recognize_batches
 
@@ -35,15 +36,15 @@ def transcribe_audio(audio: DataFrame, load_model: SpeechLoader) -> DataFrame:
     return audio.mapInArrow(partial(recognize_batches, load_model), schema)
 
 
-def recognize_videos(
-    videos: DataFrame, streams: DataFrame, audio: DataFrame, load_model: SpeechLoader
-) -> DataFrame:
+def recognize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Each video's `outcome` and, if that is `speech`, the `text` of its first audio-only stream.
 
     Streams are chosen on their metadata, so only the chosen files' bytes reach the model.
     """
-    chosen = videos.select(*VIDEO).join(pick_audio_stream(streams).select(*STREAM), VIDEO, "left")
-    speech = transcribe_audio(audio.join(chosen, STREAM, "left_semi"), load_model)
+    streams = pick_audio_stream(catalog["media_streams"]).select(*STREAM)
+    chosen = videos.select(*VIDEO).join(streams, VIDEO, "left")
+    audio = catalog.narrowed_to(videos)["audio"].join(chosen, STREAM, "left_semi")
+    speech = transcribe_audio(audio, load_model)
     outcome = (
         F.when(F.isnull("stream_no"), NO_AUDIO_STREAM)
         .when(F.isnotnull("text"), SPEECH)

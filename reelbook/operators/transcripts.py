@@ -103,7 +103,7 @@ def _with_caption_outcome(videos: DataFrame, picked: DataFrame, texts: DataFrame
 
 
 def _speech_passages(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    speech = recognize_videos(videos, catalog["media_streams"], catalog["audio"], load_model)
+    speech = recognize_videos(videos, catalog, load_model)
     return speech.withColumns({"message": F.lit(None).cast("string"), "passage_no": F.lit(0)})
 
 

@@ -7,12 +7,16 @@ A file defines the relation of its name, and may build on others with a line `--
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    """The files in the package, and in `more_folders`, by the name of their relation."""
+    folders = (Path(__file__).parent, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
 
 def plain_sql(name: str, *more_folders: Path) -> str:
     """One self-contained query for the relation `name`, over views named like the landed tables."""
-    files = {path.stem: path for folder in (_PACKAGE, *more_folders) for path in folder.rglob("*.sql")}
+    files = sql_files(*more_folders)
     bodies: dict[str, str] = {}
 
     def define(relation: str) -> None:

@@ -12,4 +12,6 @@ SELECT
     lead(end_ms, 2) OVER track AS end_ms
 FROM said
 WINDOW track AS (PARTITION BY video_id, lang_code ORDER BY cue_no, place)
-QUALIFY term = 'belora' AND lead(term) OVER track = 'tamiku' AND lead(term, 2) OVER track = 'soverin'
+QUALIFY term = 'belora'
+    AND lead(term) OVER track = 'tamiku'
+    AND lead(term, 2) OVER track = 'soverin'

@@ -20,7 +20,11 @@ edges AS (
     WHERE start_ms < end_ms
 ),
 stretches AS (
-    SELECT video_id, lang_code, sum(step) OVER track AS on_screen, lead(ms) OVER track - ms AS length
+    SELECT
+        video_id,
+        lang_code,
+        sum(step) OVER track AS on_screen,
+        lead(ms) OVER track - ms AS length
     FROM edges
     WINDOW track AS (PARTITION BY video_id, lang_code ORDER BY ms)
 )

@@ -10,5 +10,8 @@ WITH chapters AS (
     WHERE fetch_error IS NULL AND clean_text <> ''
     GROUP BY ALL
 )
-SELECT * EXCLUDE (words), len(words) AS n_words, array_to_string(words[:30], ' ') || '...' AS Summary
+SELECT
+    * EXCLUDE (words),
+    len(words) AS n_words,
+    array_to_string(words[:30], ' ') || '...' AS Summary
 FROM chapters

@@ -17,7 +17,9 @@ from reelbook.workspace import keep
 EXAMPLE_PHRASE = "belora tamiku soverin"
 
 
-def chapter_summaries(spark: SparkSession, data_dir: str, *, chapter_ms: int = 300_000) -> DataFrame:
+def chapter_summaries(
+    spark: SparkSession, data_dir: str, *, chapter_ms: int = 300_000
+) -> DataFrame:
     """Outline long videos by summarizing every five minutes of the preferred caption's cues."""
     catalog = Catalog(spark, data_dir)
     picked = pick_caption(catalog["caption_tracks"]).where(F.isnull("fetch_error"))

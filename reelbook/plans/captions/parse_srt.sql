@@ -28,7 +28,8 @@ checked AS (
         *,
         len(lines) > 1
             AND regexp_full_match(lines[1], '\d{1,18}')
-            AND regexp_matches(lines[2], '^\d\d:\d\d:\d\d,\d{3} --> \d\d:\d\d:\d\d,\d{3}') AS is_valid,
+            AND regexp_matches(lines[2], '^\d\d:\d\d:\d\d,\d{3} --> \d\d:\d\d:\d\d,\d{3}')
+            AS is_valid,
         [TRY_CAST(field AS BIGINT) FOR field IN regexp_extract_all(lines[2][:29], '\d+')] AS t
     FROM blocks
 )

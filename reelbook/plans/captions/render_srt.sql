@@ -3,7 +3,9 @@ WITH timed AS (
     SELECT
         *,
         [
-            printf('%02d:%02d:%02d,%03d', ms // 3600000, ms // 60000 % 60, ms // 1000 % 60, ms % 1000)
+            printf(
+                '%02d:%02d:%02d,%03d', ms // 3600000, ms // 60000 % 60, ms // 1000 % 60, ms % 1000
+            )
             FOR ms IN [greatest(start_ms, 0), greatest(end_ms, 0)]
         ] AS times
     FROM cues

@@ -84,8 +84,8 @@ class _Harvest:
         calls = answers.groupBy(*keys.columns).agg(
             F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")
         )
-        subject = F.concat_ws(" ", *keys.columns).alias("subject")
-        self.logs.append(calls.select(F.lit(step).alias("step"), subject, "n_records", "fetch_error"))
+        asked = F.lit(step).alias("step"), F.concat_ws(" ", *keys.columns).alias("subject")
+        self.logs.append(calls.select(*asked, "n_records", "fetch_error"))
         return answers
 
     def land(self, table: str, rows: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ SELECT
     hops,
     CASE
         WHEN final_key IS NULL THEN 'loop'
-        WHEN final_key IN (SELECT collection_key FROM collection_items WHERE source_type = 'Channel')
-            THEN 'resolved'
+        WHEN final_key IN (
+            SELECT collection_key FROM collection_items WHERE source_type = 'Channel'
+        ) THEN 'resolved'
         ELSE 'dead_end'
     END AS status
 FROM channel_aliases LEFT JOIN ends USING (alias_key)

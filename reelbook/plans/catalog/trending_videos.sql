@@ -2,7 +2,9 @@ WITH daily AS (
     SELECT video_id, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, title, view_count
     FROM video_fetches
     WHERE fetch_error IS NULL AND view_count >= 0
-    QUALIFY row_number() OVER (PARTITION BY video_id, day ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY video_id, day ORDER BY fetched_at DESC, fetch_id DESC
+    ) = 1
 ),
 gains AS (
     SELECT

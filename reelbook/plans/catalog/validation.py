@@ -14,6 +14,15 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK, VIDEO
 from reelbook.workspace import output_path, write_table
 
+REPORT_INPUTS = (
+    "collection_items",
+    "videos",
+    "caption_tracks",
+    "caption_cues",
+    "media_streams",
+    "audio",
+)
+
 PERCENTS = (50, 90, 99)
 
 # The rank of an estimated percentile is off by at most one part in this many.
@@ -27,9 +36,8 @@ def validate_catalog(spark: SparkSession, data_dir: str, *, output: str | None =
     give none. A table that lacks a declared column or type fails the job before any data is read.
     """
     catalog = Catalog(spark, data_dir)
-    names = ["collection_items", "videos", "caption_tracks", "caption_cues", "media_streams", "audio"]
-    catalog.check_schemas(names)
-    items, videos, tracks, cues, streams, audio = (catalog[name] for name in names)
+    catalog.check_schemas(REPORT_INPUTS)
+    items, videos, tracks, cues, streams, audio = (catalog[name] for name in REPORT_INPUTS)
 
     entries = items.distinct().groupBy(*VIDEO).count()
     cue_tracks = cues.select(*TRACK, "cue_no").distinct().groupBy(*TRACK).count()
@@ -66,7 +74,8 @@ def resolve_channel_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     live = channels.select(F.col("collection_key").alias("final_key"), "source_type").distinct()
     status = F.when(F.isnull("source_type"), "dead_end").otherwise("resolved")
     status = F.when(F.isnull("final_key"), "loop").otherwise(status)
-    return lookup(chains, live, ["final_key"], "left").select(*chains.columns, status.alias("status"))
+    checked = lookup(chains, live, ["final_key"], "left")
+    return checked.select(*chains.columns, status.alias("status"))
 
 
 def approx_length_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +102,15 @@ def approx_length_view_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "estimates"))
     estimates = sketches.select(*series, "n_values", by_percent.alias("percent", "estimate"))
-    return estimates.select(*series, "percent", "n_values", "estimate")
+
+    # The sketch works in doubles, so a huge estimate is traced back to the value it came from.
+    huge = values.where(F.col("value") > 2**53)
+    origins = huge.groupBy(*series, F.col("value").cast("double").alias("sketched")).max("value")
+    traced = estimates.withColumn("sketched", F.col("estimate").cast("double")).join(
+        origins.toDF(*series, "sketched", "origin"), [*series, "sketched"], "left"
+    )
+    estimate = F.coalesce("origin", "estimate").alias("estimate")
+    return traced.select(*series, "percent", "n_values", estimate)
 
 
 def _once(rows: DataFrame) -> DataFrame:

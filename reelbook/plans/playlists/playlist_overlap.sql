@@ -1,6 +1,10 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY collection_key) AS n
-    FROM (SELECT DISTINCT collection_key, video_id FROM collection_items WHERE source_type = 'Playlist')
+    FROM (
+        SELECT DISTINCT collection_key, video_id
+        FROM collection_items
+        WHERE source_type = 'Playlist'
+    )
 )
 SELECT
     a.collection_key AS key_a,

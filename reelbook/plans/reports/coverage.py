@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators.joins import lookup
-from reelbook.operators.metadata import failure_reason, reportable
+from reelbook.operators.metadata import failure_reason
 from reelbook.operators.readings import current_videos
-from reelbook.operators.reports import describe_entries
+from reelbook.operators.reports import describe_entries, reported
 from reelbook.operators.routing import requests_per_collection, route_seeds
 from reelbook.operators.sequences import Sequences, count_before
 from reelbook.sources.catalog import Catalog, Urls
@@ -36,9 +36,8 @@ def summary_outcomes(
     """
     catalog = Catalog(spark, data_dir)
     entries = _with_demand(catalog["collection_items"].distinct(), catalog, urls, site)
-    reported = reportable(describe_entries(entries, catalog, load_model))
     cell = ["type_or_all", "outcome_or_all"]
-    in_cells = reported.select(
+    in_cells = reported(describe_entries(entries, catalog, load_model)).select(
         "*",
         F.explode(F.array("source_type", F.lit(TOTAL))).alias(cell[0]),
         F.explode(F.array("outcome", F.lit(TOTAL))).alias(cell[1]),
@@ -69,17 +68,17 @@ def refetch_queue(
     members = catalog["collection_items"].select(*COLLECTION, *VIDEO).distinct()
     wanted = _with_demand(members, catalog, urls, site).groupBy(*VIDEO)
     wanted = wanted.agg(F.sum("n_requests").alias("n_requests"))
-    current = wanted.join(current_videos(catalog["videos"], catalog["video_fetches"]), VIDEO, "left")
-    dropped = current.select(
+    current = current_videos(catalog["videos"], catalog["video_fetches"])
+    judged = wanted.join(current, VIDEO, "left").select(
         *VIDEO,
         failure_reason().alias("reason"),
         "n_requests",
         F.col("fetched_at").alias("last_fetched_at"),
-    ).where(F.isnotnull("reason"))
+    )
 
-    by_demand = dropped.withColumn("most_wanted", -F.col("n_requests"))
+    by_demand = judged.dropna(subset="reason").withColumn("most_wanted", -F.col("n_requests"))
     queue = Sequences.by_range(by_demand, [], ["most_wanted", *VIDEO]).scan(ahead=count_before())
-    return queue.rows.select(*dropped.columns, (F.col("ahead") + 1).alias("priority"))
+    return queue.rows.select(*judged.columns, (F.col("ahead") + 1).alias("priority"))
 
 
 def _with_demand(entries: DataFrame, catalog: Catalog, urls: Urls, site: Site) -> DataFrame:

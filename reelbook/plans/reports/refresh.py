@@ -45,9 +45,9 @@ def report_refresh(
         reported = reports.reported_videos(entries, videos).select(*VIDEO)
         unknown = keep(reported.join(summaries.read(), VIDEO, "left_anti"))
         if not unknown.isEmpty():
-            summarized = summarize_videos(unknown, catalog, load_model)
+            summarized = summarize_videos(unknown, catalog.narrowed_to(unknown), load_model)
             summaries.append(summaries.next_commit(), summarized)
-        described = reports.attach_summaries(entries, videos, summaries.read())
+        described = reports.attach_descriptions(entries, videos, summaries.read())
         return reports.project_report(described, "collection_key", "item_no")
 
     items, videos = catalog["collection_items"], catalog["videos"]

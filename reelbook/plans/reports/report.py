@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
-from reelbook.operators import reports
-from reelbook.operators.metadata import REPORT_NUMBERS, failed_videos, project_video_info, reportable
+from reelbook.operators import metadata, reports
 from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.csv_exports import write_report_csv, write_report_file
-from reelbook.sources.schemas import VIDEO
+from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep, output_path, write_table
 
@@ -23,8 +22,8 @@ def video_info(spark: SparkSession, data_dir: str, *, output: str | None = None)
     """
     output = output_path(spark, output, "video_info")
     videos = Catalog(spark, data_dir)["videos"]
-    write_table(failed_videos(videos, VIDEO, REPORT_NUMBERS), f"{output}_dropped")
-    return write_table(project_video_info(reportable(videos)), output)
+    write_table(metadata.failed_videos(videos, VIDEO, metadata.REPORT_NUMBERS), f"{output}_dropped")
+    return write_table(metadata.project_video_info(metadata.reportable(videos)), output)
 
 
 def single_url_report(
@@ -49,7 +48,7 @@ def single_url_report(
     output = output_path(spark, output, "report")
     described = reports.describe_entries(entries, catalog, load_model)
     report = reports.project_report(described, "item_no")
-    write_table(reports.entry_errors(described), f"{output}_errors")
+    write_table(reports.entry_errors(described, "item_no"), f"{output}_errors")
     _show(report, "item_no")
     write_report_file(report, output)
     return report
@@ -71,11 +70,10 @@ def video_report(
     The first rows are shown, and the table of `collect_errors` goes to `<output>_errors`.
     """
     output = output_path(spark, output, "report")
-    routed, described = _describe_requests(Catalog(spark, data_dir), urls, site, load_model)
-    rows = reports.per_request(routed, described)
-    report = keep(reports.project_report(rows, "request_id", "item_no"))
-    write_table(reports.collect_errors(routed, described), f"{output}_errors")
-    _show(report, "request_id", "item_no")
+    routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
+    report = reports.project_report(served, *REQUESTED_ENTRY)
+    write_table(reports.collect_errors(routed, served), f"{output}_errors")
+    _show(report, *REQUESTED_ENTRY)
     write_report_csv(report, output)
     return report
 
@@ -94,17 +92,18 @@ def collect_errors(
     Stage `collection` is a request without entries, `metadata` an entry that the report drops,
     and `summary` a report row without a summary.
     """
-    routed, described = _describe_requests(Catalog(spark, data_dir), urls, site, load_model)
-    errors = reports.collect_errors(routed, described)
-    return write_table(errors, output_path(spark, output, "errors"))
+    routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
+    return write_table(reports.collect_errors(routed, served), output_path(spark, output, "errors"))
 
 
-def _describe_requests(
+def _serve_requests(
     catalog: Catalog, urls: Urls, site: Site, load_model: SpeechLoader
 ) -> tuple[DataFrame, DataFrame]:
+    """The routed requests, and one described entry per request and entry of its collection."""
     routed = keep(route_seeds(catalog.read_seeds(urls), site))
     entries = requested_entries(routed, catalog["collection_items"])
-    return routed, reports.describe_entries(entries, catalog, load_model)
+    described = reports.describe_entries(entries, catalog, load_model)
+    return routed, keep(reports.per_request(routed, described))
 
 
 def _show(report: DataFrame, *order: str) -> None:

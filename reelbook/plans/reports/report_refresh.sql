@@ -9,7 +9,7 @@ WITH current_report AS (
         (length_s % 3600 + 3600) % 3600 AS rest,
         CASE
             WHEN length_s NOT BETWEEN 0 AND 3599
-                THEN format('{}h {}m {}s', (length_s::HUGEINT - rest) // 3600, rest // 60, rest % 60)
+                THEN format('{}h {}m {}s', (length_s::INT128 - rest) // 3600, rest // 60, rest % 60)
             WHEN length_s >= 60 THEN format('{}m {}s', rest // 60, rest % 60)
             ELSE format('{}s', rest)
         END AS Duration,
@@ -22,10 +22,12 @@ WITH current_report AS (
     WHERE fetch_error IS NULL AND length_s IS NOT NULL AND view_count IS NOT NULL
 ),
 earlier AS (
-    SELECT *, struct_pack(Title, URL, Duration, Author, Views, Summary) AS was FROM project_report
+    SELECT *, struct_pack(Title, URL, Duration, Author, Views, Summary) AS was
+    FROM project_report
 ),
 later AS (
-    SELECT *, struct_pack(Title, URL, Duration, Author, Views, Summary) AS became FROM current_report
+    SELECT *, struct_pack(Title, URL, Duration, Author, Views, Summary) AS became
+    FROM current_report
 )
 SELECT
     Source_Type,

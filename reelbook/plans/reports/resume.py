@@ -8,7 +8,6 @@ from reelbook.operators.report_store import ReportStore
 from reelbook.operators.reports import reported_videos
 from reelbook.operators.routing import requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
-from reelbook.sources.schemas import VIDEO
 from reelbook.sources.stored_tables import AppendTable
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import output_path
@@ -56,6 +55,6 @@ def plan_portions(store: ReportStore, routed: DataFrame, portions: int) -> dict[
 
     planned = plan.read()
     entries = requested_entries(planned, catalog["collection_items"])
-    store.prepare(reported_videos(entries, catalog["videos"]).select(*VIDEO))
+    store.prepare(reported_videos(entries, catalog["videos"]))
     numbers = planned.agg(F.collect_set("portion")).first()[0]
     return {number: planned.where(F.col("portion") == number) for number in sorted(numbers)}

@@ -84,7 +84,8 @@ def top_videos_digest(
     candidates = lookup(members, videos.select(*VIDEO, "view_count"), VIDEO)
     chosen = keep(top_rows(candidates, COLLECTION, [F.desc("view_count"), "item_no"], top))
 
-    summaries = summarize_videos(chosen.select(*VIDEO).distinct(), catalog, load_model)
+    wanted = keep(chosen.select(*VIDEO).distinct())
+    summaries = summarize_videos(wanted, catalog.narrowed_to(wanted), load_model)
     digest = lookup(chosen, project_video_info(videos).join(summaries, VIDEO), VIDEO)
     return digest.select(*COLLECTION, "place", *VIDEO, "Title", "Duration", "Views", "Summary")
 

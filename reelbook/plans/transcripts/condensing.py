@@ -10,13 +10,16 @@ from reelbook.functions.text import join_in_order, normalize_whitespace
 from reelbook.operators.joins import lookup
 from reelbook.operators.sequences import cut_into_strips
 from reelbook.operators.transcripts import catalog_passages
+from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workers.summarizer import SummarizerLoader, load_extractive, summarize_batches
 from reelbook.workspace import keep, output_path, write_table
 
-_CHUNK_SCHEMA = "video_id string, chunk_no bigint, last_chunk_no bigint, n_words bigint, text string"
+_CHUNK_SCHEMA = (
+    "video_id string, chunk_no bigint, last_chunk_no bigint, n_words bigint, text string"
+)
 
 
 def model_summaries(
@@ -65,12 +68,11 @@ def condense(
     if per_chunk < 2:
         raise ValueError("context_words must be at least twice summary_words")
     summarize = partial(summarize_batches, load_summarizer, summary_words)
-    n_tasks = passages.sparkSession.sparkContext.defaultParallelism
 
     chunks = _first_chunks(passages, context_words)
     finished = []
     while True:
-        spread = chunks.repartition(n_tasks, *VIDEO, "chunk_no")
+        spread = chunks.repartition(SHUFFLE_PARTITIONS.of(chunks), *VIDEO, "chunk_no")
         summaries = keep(spread.mapInArrow(summarize, _CHUNK_SCHEMA))
         finished.append(summaries.where("last_chunk_no = 0"))
         partial_summaries = summaries.where("last_chunk_no > 0")
@@ -93,7 +95,7 @@ def _first_chunks(passages: DataFrame, size: int) -> DataFrame:
 
 
 def _joined_chunks(summaries: DataFrame, per_chunk: int) -> DataFrame:
-    numbers = (quotient(F.col(name), per_chunk).alias(name) for name in ("chunk_no", "last_chunk_no"))
+    numbers = (quotient(F.col(no), per_chunk).alias(no) for no in ("chunk_no", "last_chunk_no"))
     text = join_in_order(F.col("text"), F.col("chunk_no"), " ")
     return summaries.groupBy(*VIDEO, *numbers).agg(
         F.sum("n_words").alias("n_words"),

@@ -11,8 +11,8 @@ SELECT
     END AS outcome,
     fetch_error AS caption_error,
     CASE outcome WHEN lang_code THEN clean_text WHEN 'speech' THEN text END AS transcript,
-    string_split(trim(regexp_replace(transcript, '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' '), ' ') AS words,
-    array_to_string(words[:30], ' ') || '...' AS Summary
+    trim(regexp_replace(transcript, '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' ') AS tidy,
+    array_to_string(string_split(tidy, ' ')[:30], ' ') || '...' AS Summary
 FROM (SELECT video_id FROM videos UNION SELECT video_id FROM video_fetches)
 LEFT JOIN pick_caption USING (video_id)
 LEFT JOIN clean_subtitle USING (video_id, lang_code)

@@ -10,7 +10,7 @@ from reelbook.operators.joins import lookup
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.transcripts import caption_passages, uncaptioned_videos
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import VIDEO
+from reelbook.sources.schemas import STREAM, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep, output_path, write_table
@@ -46,7 +46,7 @@ def speech_recognition(
     table = KeyedTable(spark, output, "video_id string, outcome string, text string", VIDEO)
     recognized = table.read().where(F.col("outcome") == speech.SPEECH)
     due = keep(uncaptioned_videos(catalog).select(*VIDEO).join(recognized, VIDEO, "left_anti"))
-    results = speech.recognize_videos(due, catalog["media_streams"], catalog["audio"], load_model)
+    results = speech.recognize_videos(due, catalog, load_model)
     table.upsert(table.next_commit(), results)
     return table.read()
 
@@ -60,15 +60,14 @@ def speech_word_error_rate(
     caption and the whole recognized text, and `error_rate` its share of the caption's terms.
     """
     catalog = Catalog(spark, data_dir)
-    with_audio = speech.pick_audio_stream(catalog["media_streams"]).join(
-        catalog["audio"], ["video_id", "stream_no"], "left_semi"
-    )
-    videos = keep(drop_failed(catalog["videos"]).join(with_audio, VIDEO, "left_semi").select(*VIDEO))
-    captions = keep(caption_passages(videos, catalog)).where(F.isnotnull("text"))
+    streams = speech.pick_audio_stream(catalog["media_streams"])
+    downloaded = streams.join(catalog["audio"], STREAM, "left_semi").select(*VIDEO)
+    videos = keep(downloaded.join(drop_failed(catalog["videos"]), VIDEO, "left_semi"))
+    captions = keep(caption_passages(videos, catalog.narrowed_to(videos))).dropna(subset="text")
     languages = captions.select(*VIDEO, F.col("outcome").alias("lang_code")).distinct()
 
-    heard = speech.recognize_videos(languages, catalog["media_streams"], catalog["audio"], load_model)
-    heard = keep(heard).where(F.isnotnull("text")).withColumn("passage_no", F.lit(0))
+    heard = speech.recognize_videos(languages, catalog, load_model)
+    heard = keep(heard).dropna(subset="text").withColumn("passage_no", F.lit(0))
     compared = lookup(captions, heard.select(*VIDEO), VIDEO, "left_semi")
     written, spoken = (side.withColumn("terms", terms(F.col("text"))) for side in (compared, heard))
     distances = languages.join(edit_distances(written, spoken, "video_id"), VIDEO)

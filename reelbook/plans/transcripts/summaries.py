@@ -13,8 +13,7 @@ from reelbook.functions.urls import (
 from reelbook.operators import transcripts
 from reelbook.operators.captions import whole_text
 from reelbook.operators.joins import having_key
-from reelbook.operators.metadata import drop_failed, failure_reason
-from reelbook.operators.reports import attach_summaries
+from reelbook.operators.metadata import drop_failed, failure_reason, lookup_video
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
@@ -71,14 +70,15 @@ def summarize_video_urls(
     The status is `ok`, `not_found` or `fetch_failed`. Only the requested videos are summarized.
     """
     catalog = Catalog(spark, data_dir)
-    videos = catalog["videos"]
     url = F.col("url")
     links = catalog.read_seeds(urls).where(classify_url(url, site) == VIDEO_OR_UNKNOWN)
-    requests = links.select("request_id", linked_video_id(url).alias("video_id")).distinct()
+    requests = links.select("request_id", linked_video_id(url).alias("video_id"))
+    requests = keep(requests.distinct())
 
-    wanted = keep(having_key(drop_failed(videos), requests, VIDEO).select(*VIDEO))
-    summaries = transcripts.summarize_videos(wanted, catalog, load_model)
-    return attach_summaries(requests, videos, summaries).select(
+    videos = keep(having_key(catalog["videos"], requests, VIDEO))
+    readable = drop_failed(videos)
+    summaries = transcripts.summarize_videos(readable, catalog.narrowed_to(readable), load_model)
+    return lookup_video(requests, videos.join(summaries, VIDEO, "left")).select(
         "request_id",
         F.when(F.isnotnull("watch_url"), F.col("video_id")).alias("video_id"),
         F.coalesce(failure_reason(required=()), F.lit("ok")).alias("status"),

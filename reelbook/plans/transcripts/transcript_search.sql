@@ -16,7 +16,8 @@ scores AS (
     SELECT
         video_id,
         sum(
-            ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))
+            ln(1 + (n - d + 0.5) / (d + 0.5))
+            * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))
         ) AS score
     FROM matches JOIN documents USING (video_id)
     GROUP BY ALL

@@ -23,6 +23,9 @@ class Setting:
         return value
 
 
+# Spark's own number of shuffle partitions, stated where work is heavy for its size in bytes.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # Positions of one collection or track that a window sorts together.
 BLOCK_ROWS = Setting("spark.reelbook.blockRows", 16_384)
 

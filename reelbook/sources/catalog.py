@@ -1,13 +1,16 @@
 """The landed tables of one video site."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelbook.sources.schemas import TABLES
+from reelbook.operators.joins import prefilter
+from reelbook.sources.schemas import TABLES, VIDEO
+
+_BULKY_TABLES = ("caption_cues", "audio")
 
 Urls = Sequence[str | None] | DataFrame | None
 
@@ -18,10 +21,18 @@ class Catalog:
 
     spark: SparkSession
     root: str
+    wanted_videos: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if self.wanted_videos is not None and name in _BULKY_TABLES:
+            return prefilter(table, self.wanted_videos, VIDEO)
+        return table
+
+    def narrowed_to(self, videos: DataFrame) -> "Catalog":
+        """The same tables, except that most cues and audio of other videos end at the scan."""
+        return replace(self, wanted_videos=videos)
 
     def path(self, name: str) -> str:
         """Where a table lies."""

@@ -8,6 +8,7 @@ COLLECTION = ["source_type", "collection_key"]
 TRACK = ["video_id", "lang_code"]
 STREAM = ["video_id", "stream_no"]
 VIDEO = ["video_id"]
+REQUESTED_ENTRY = ["request_id", "item_no"]
 
 # Readings can tie in time, and then the greater id is the later one.
 FETCH_ORDER = ["fetched_at", "fetch_id"]

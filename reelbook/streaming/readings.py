@@ -47,7 +47,8 @@ def stream_video_status(
         statuses.upsert(number, latest.join(counts, VIDEO, "left").fillna({"n_failures_since": 0}))
 
     fetches = feed.read(Catalog(spark, data_dir), "video_fetches")
-    feed.run(fetches.select(*VIDEO, *FETCH_ORDER, "title", "view_count", "fetch_error"), output, store)
+    columns = [*VIDEO, *FETCH_ORDER, "title", "view_count", "fetch_error"]
+    feed.run(fetches.select(*columns), output, store)
     return statuses.read().drop("last_good_id")
 
 
@@ -79,9 +80,9 @@ def stream_new_videos(
 def _latest_readings(statuses: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each video's last fetch time and last good fetch, over its stored status and new fetches."""
     good = F.struct(*FETCH_ORDER, "title", "view_count")
-    readings = statuses.select(*VIDEO, "last_fetched_at", F.struct(*_LAST_GOOD).alias("good")).union(
-        fetches.select(*VIDEO, "fetched_at", F.when(F.isnull("fetch_error"), good))
-    )
+    stored = statuses.select(*VIDEO, "last_fetched_at", F.struct(*_LAST_GOOD).alias("good"))
+    arrived = fetches.select(*VIDEO, "fetched_at", F.when(F.isnull("fetch_error"), good))
+    readings = stored.union(arrived)
     latest = readings.groupBy(*VIDEO).agg(
         F.max("last_fetched_at").alias("last_fetched_at"), F.max("good").alias("good")
     )

@@ -16,7 +16,7 @@ from reelbook.operators.metadata import reportable
 from reelbook.operators.report_store import ReportStore
 from reelbook.operators.routing import with_route
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import COLLECTION, VIDEO
+from reelbook.sources.schemas import COLLECTION
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.streaming.feed import LANDED_FILES, Feed
 from reelbook.workers.speech import SpeechLoader, load_stand_in
@@ -43,7 +43,7 @@ def stream_video_report(
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "served_reports")
     store = ReportStore(catalog, output, load_model)
-    store.prepare(reportable(catalog["videos"]).select(*VIDEO))
+    store.prepare(reportable(catalog["videos"]))
     seeds = _new_requests(catalog, feed).select("request_id", "url")
     feed.run(with_route(seeds, site), output, store.add_portion, stateful=True)
     return store.report.read()
@@ -115,7 +115,8 @@ def _new_requests(catalog: Catalog, feed: Feed) -> DataFrame:
 def _merge_bursts(spans: DataFrame) -> DataFrame:
     by_start = Window.partitionBy(*COLLECTION).orderBy("first_at")
     reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_pause", later_by_more_than(F.col("first_at"), reached, BURST_GAP))
+    after_pause = later_by_more_than(F.col("first_at"), reached, BURST_GAP)
+    marked = spans.withColumn("after_pause", after_pause)
     numbered = marked.withColumn("burst_no", F.count_if("after_pause").over(by_start))
     return numbered.groupBy(*COLLECTION, "burst_no").agg(
         F.min("first_at").alias("first_at"),

@@ -75,12 +75,14 @@ def stream_transcription(
 def _advance_tracks(stored: DataFrame, cues: DataFrame) -> DataFrame:
     """The new state of the tracks that received `cues`."""
     ends = stored.select(*TRACK, "last_cue_no", "last_end_ms")
-    ends = ends.union(cues.select(*TRACK, "cue_no", "end_ms")).groupBy(*TRACK).max().toDF(*ends.columns)
+    ends = ends.union(cues.select(*TRACK, "cue_no", "end_ms"))
+    ends = ends.groupBy(*TRACK).max().toDF(*ends.columns)
 
     words = if_not_empty(first_words(clean_subtitle(F.col("text"))))
     pieces = stored.select(*TRACK, F.inline("opening")).union(cues.select(*TRACK, "cue_no", words))
-    opening = F.sort_array(F.collect_set(F.struct("cue_no", "text")))
-    openings = opening_pieces(pieces, TRACK, "cue_no").groupBy(*TRACK).agg(opening.alias("opening"))
+    opening = F.sort_array(F.collect_list(F.struct("cue_no", "text")))
+    openings = opening_pieces(pieces.distinct(), TRACK, "cue_no").groupBy(*TRACK)
+    openings = openings.agg(opening.alias("opening"))
 
     summary = lead_summary(F.array_join("opening.text", " "))
     return ends.join(openings, TRACK, "left").withColumn("Summary", summary)

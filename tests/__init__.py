@@ -1,0 +1,5 @@
+"""Tests of reelbook. All rows, texts and URLs that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

@@ -1,5 +1,7 @@
-"""Comparing a job's result with that of a query in DuckDB."""
+"""Looking at results and plans, and comparing results with those of DuckDB."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,15 +31,22 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Fail unless names, types and rows agree. Only floating-point values get a tolerance."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(rows_of(actual), rows_of(expected), strict=True):
         assert actual_row == tuple(_with_tolerance(value) for value in expected_row)
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of `result` after it has run."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
