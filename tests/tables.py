@@ -85,7 +85,7 @@ def every_outcome() -> dict[str, list[tuple]]:
         "url_requests": [(n, url, at(n), at(n)) for n, url in enumerate(urls, 1)],
         "collection_items": [
             *playlist("P", [*readable, "private", "no_length", "no_views", "absent"]),
-            ("Channel", "@c", 7, "spoken"),
+            ("Channel", "@c", 0, "spoken"),
         ],
         "videos": [
             *map(video, [*readable, "unlisted"]),

@@ -83,6 +83,7 @@ def test_failed_summaries_are_set_aside(spark, data_dir, output):
         ("garbled", "model_failed", None),
         ("lost", "download_failed", None),
         ("mute", "no_audio_stream", None),
+        ("no_length", "no_audio_stream", None),
     ]
 
 

@@ -48,7 +48,7 @@ def test_a_refresh_stores_the_new_report_and_reuses_summaries(spark, land, model
     )
     changes = report_refresh(spark, data_dir, load_model=model.load, output=output)
     assert rows_of(changes.select("collection_key", "item_no", "change")) == [
-        ("@c", 7, "updated"),
+        ("@c", 0, "updated"),
         ("P", 0, "unchanged"),
         ("P", 1, "updated"),
         *(("P", item_no, "deleted") for item_no in range(2, 8)),
