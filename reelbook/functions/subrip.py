@@ -34,12 +34,23 @@ def strip_tags(text: Column) -> Column:
     return F.regexp_replace(text, TAG, "")
 
 
-def clean_subtitle(text: Column) -> Column:
-    """SubRip text as one line of plain text.
+def strip_markup(text: Column) -> Column:
+    """Remove cue numbers, then time ranges, then tags.
 
-    The order of the passes shows: a spoken line `2024` goes, while `<b>2024</b>` stays.
+    The order shows: a spoken line `2024` goes, while `<b>2024</b>` leaves its number.
     """
-    return normalize_whitespace(strip_tags(strip_timestamps(strip_cue_numbers(text))))
+    unnumbered = strip_cue_numbers(text)
+    # A byte search costs far less than a pattern that then finds nothing.
+    return (
+        F.when(text.contains(ARROW), strip_tags(strip_timestamps(unnumbered)))
+        .when(text.contains(">"), strip_tags(unnumbered))
+        .otherwise(unnumbered)
+    )
+
+
+def clean_subtitle(text: Column) -> Column:
+    """SubRip text as one line of plain text. Entities and marks such as `[Music]` stay."""
+    return normalize_whitespace(strip_markup(text))
 
 
 def format_time(ms: Column) -> Column:

@@ -17,9 +17,7 @@ SUMMARY_SUFFIX = "..."
 
 def normalize_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space, and trim."""
-    # Lone spaces are already right; not matching them saves a replacement per word.
-    untidy_run = rf"(?! [!-~])(?:{WHITE_SPACE}{{2,}}|(?! ){WHITE_SPACE})"
-    return F.trim(F.regexp_replace(text, untidy_run, " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
 
 
 def first_words(tidy_text: Column, n: int = SUMMARY_WORDS) -> Column:
@@ -51,7 +49,12 @@ def if_not_empty(text: Column) -> Column:
     return F.explode(F.array_remove(F.array(F.coalesce(text, F.lit(""))), ""))
 
 
+def collect_in_order(value: Column, order: Column) -> Column:
+    """An aggregate that lists a group's values by ascending `order`. Repeated rows count once."""
+    pieces = F.collect_set(F.struct(order.alias("order"), value.alias("value")))
+    return F.sort_array(pieces)["value"]
+
+
 def join_in_order(text: Column, order: Column, separator: str) -> Column:
     """An aggregate that joins a group's texts by ascending `order`. Repeated rows count once."""
-    pieces = F.collect_set(F.struct(order.alias("order"), text.alias("text")))
-    return F.array_join(F.sort_array(pieces)["text"], separator)
+    return F.array_join(collect_in_order(text, order), separator)

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from reelbook.functions import subrip
 from reelbook.functions.numbers import quotient
-from reelbook.functions.text import SUMMARY_WORDS, first_words, if_not_empty, join_in_order
+from reelbook.functions.text import (
+    SUMMARY_WORDS,
+    collect_in_order,
+    first_words,
+    if_not_empty,
+    join_in_order,
+)
 from reelbook.operators.ranking import first_row, top_rows
 from reelbook.settings import PASSAGE_CUES
 from reelbook.sources.schemas import TRACK, VIDEO
@@ -32,21 +38,19 @@ def pick_caption(tracks: DataFrame, languages: Sequence[str] = PREFERRED_LANGUAG
     return first_row(candidates, VIDEO, ["preference"])
 
 
-def render_srt_parts(cues: DataFrame) -> DataFrame:
-    """Each track as bounded runs of SubRip blocks: `part_no`, `n_cues` and `srt`."""
-    parts = cues.groupBy(*TRACK, _stretch_no(cues).alias("part_no"))
-    return parts.agg(
-        F.size(F.collect_set("cue_no")).alias("n_cues"),
-        join_in_order(_block(), F.col("cue_no"), "\n\n").alias("srt"),
-    )
-
-
 def render_srt(cues: DataFrame) -> DataFrame:
-    """Each track's `n_cues` and its whole SubRip text `srt`, with the cues as they are stored."""
-    tracks = render_srt_parts(cues).groupBy(*TRACK)
-    return tracks.agg(
+    """Each track's `n_cues` and its whole SubRip text `srt`, with the cues as they are stored.
+
+    Stretches of cues are rendered and sorted in parallel, and only then put end to end.
+    """
+    blocks = cues.select(*TRACK, "cue_no", _block().alias("srt"))
+    stretches = blocks.groupBy(*TRACK, _stretch_no(cues).alias("stretch_no")).agg(
+        F.size(collect_in_order(F.col("srt"), F.col("cue_no"))).alias("n_cues"),
+        join_in_order(F.col("srt"), F.col("cue_no"), "\n\n").alias("srt"),
+    )
+    return stretches.groupBy(*TRACK).agg(
         F.sum("n_cues").alias("n_cues"),
-        join_in_order(F.col("srt"), F.col("part_no"), "\n\n").alias("srt"),
+        join_in_order(F.col("srt"), F.col("stretch_no"), "\n\n").alias("srt"),
     )
 
 

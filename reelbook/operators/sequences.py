@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import quotient
+from reelbook.functions.text import collect_in_order
 from reelbook.settings import BLOCK_ROWS
 from reelbook.workspace import keep
 
@@ -91,24 +92,19 @@ class Sequences:
     def scan(self, **folds: Fold) -> "Sequences":
         """Add one column per fold."""
         block = [*self.keys, _BLOCK]
-        totals = self.blocked.groupBy(*block).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        )
-        carried = totals.select(
-            *block,
-            *(
-                fold.over(F.col(name), self.keys, [_BLOCK]).alias(f"_carried_{name}")
-                for name, fold in folds.items()
-            ),
-        )
-        columns = [
-            fold.merge(F.col(f"_carried_{name}"), fold.over(fold.value, block, self.order)).alias(
-                name
-            )
-            for name, fold in folds.items()
-        ]
-        scanned = self.blocked.join(carried, block).select(*self.blocked.columns, *columns)
-        return replace(self, blocked=scanned)
+        # With the join's not-null filters already in place, both reads share earlier shuffles.
+        rows = self.blocked.where(" and ".join(f"{name} is not null" for name in block))
+        totals, carries, results = [], {}, {}
+        for name, fold in folds.items():
+            totals.append(fold.aggregate(fold.value).alias(name))
+            carries[name] = fold.over(F.col(name), self.keys, [_BLOCK])
+            results[name] = fold.merge(F.col(name), fold.over(fold.value, block, self.order))
+
+        # Most groups are a single block and have nothing carried in, so this table is small.
+        carried = rows.groupBy(*block).agg(*totals).withColumns(carries)
+        carried = carried.dropna(how="all", subset=list(folds))
+        scanned = rows.join(carried, block, "left").withColumns(results)
+        return replace(self, blocked=scanned.select(*rows.columns, *folds))
 
 
 def cut_into_strips(passages: DataFrame, key: str, items: str, size: int) -> DataFrame:
@@ -121,6 +117,6 @@ def cut_into_strips(passages: DataFrame, key: str, items: str, size: int) -> Dat
 
     start = F.greatest(strip_no * size - offset, F.lit(0))
     stop = F.least((strip_no + 1) * size - offset, length)
-    piece = F.struct("offset", F.slice(items, start + 1, stop - start).alias(items))
+    piece = F.slice(items, start + 1, stop - start)
     strips = placed.rows.withColumn("strip_no", F.explode(touched)).groupBy(key, "strip_no")
-    return strips.agg(F.flatten(F.sort_array(F.collect_list(piece))[items]).alias(items))
+    return strips.agg(F.flatten(collect_in_order(piece, offset)).alias(items))

@@ -27,6 +27,6 @@ def weighted_terms(passages: DataFrame) -> DataFrame:
     """Each video's terms with `n_uses`, the `n_videos` that use them, and their TF-IDF `score`."""
     counts = keep(term_counts(passages, *VIDEO))
     n_documents = counts.select(*VIDEO).distinct().count()
-    spread = counts.groupBy("term").agg(F.count("*").alias("n_videos"))
+    spread = keep(counts.groupBy("term").agg(F.count("*").alias("n_videos")))
     score = F.col("n_uses") * F.log(n_documents / F.col("n_videos"))
     return lookup(counts, spread, ["term"]).withColumn("score", score)

@@ -10,7 +10,7 @@ Before the audio is tried, the videos that need it are `no_caption` or `empty_ca
 and speech results are stored as separate steps, so a lost executor repeats neither.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.text import lead_summary
@@ -18,7 +18,7 @@ from reelbook.operators.captions import opening_words, pick_caption, track_passa
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.speech import recognize_videos
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import VIDEO
+from reelbook.sources.schemas import TRACK, VIDEO
 from reelbook.workers.speech import SpeechLoader
 from reelbook.workspace import keep
 
@@ -30,50 +30,39 @@ SUMMARY_SCHEMA = "video_id string, outcome string, message string, Summary strin
 
 
 def caption_passages(videos: DataFrame, catalog: Catalog) -> DataFrame:
-    """Rows of `video_id`, `outcome`, `message`, `passage_no` and `text` from captions alone.
-
-    A video without caption text has one row, with null text. `videos` holds each video once.
-    """
-    picked = _picked_tracks(videos, catalog)
-    passages = track_passages(picked, catalog["caption_cues"]).drop("lang_code")
-    return _with_caption_outcome(videos, picked, passages)
+    """The text of the videos' preferred captions: `video_id`, `outcome`, `passage_no`, `text`."""
+    passages = track_passages(_picked_tracks(videos, catalog), catalog["caption_cues"])
+    return passages.withColumnRenamed("lang_code", "outcome")
 
 
 def caption_summaries(videos: DataFrame, catalog: Catalog) -> DataFrame:
     """Each video's `outcome`, `message` and `Summary` from captions alone."""
-    picked = _picked_tracks(videos, catalog)
-    openings = opening_words(track_passages(picked, catalog["caption_cues"]), VIDEO, "passage_no")
-    return _summarized(_with_caption_outcome(videos, picked, openings))
+    openings = opening_words(caption_passages(videos, catalog), VIDEO, "passage_no")
+    return _summarized(_caption_outcomes(videos, catalog, openings))
 
 
 def needs_transcription(captions: DataFrame) -> DataFrame:
-    """The rows of `caption_passages` or `caption_summaries` that leave a video to its audio."""
-    return captions.where(F.col("outcome").isin(NO_CAPTION, EMPTY_CAPTION))
+    """The rows whose caption `outcome` leaves the video to its audio."""
+    return captions.where(_is_left_to_audio())
 
 
 def uncaptioned_videos(catalog: Catalog) -> DataFrame:
     """The readable videos that need speech, with their metadata and the `reason`."""
     videos = drop_failed(catalog["videos"])
-    needy = needs_transcription(caption_summaries(videos, catalog))
+    with_text = caption_passages(videos, catalog).select(*VIDEO).distinct()
+    needy = needs_transcription(_caption_outcomes(videos, catalog, with_text))
     return videos.join(needy.select(*VIDEO, F.col("outcome").alias("reason")), VIDEO)
 
 
 def speech_summaries(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Each video's `outcome`, `message` and `Summary` from its audio alone."""
-    return _summarized(_speech_passages(videos, catalog, load_model))
+    speech = recognize_videos(videos, catalog, load_model)
+    return _summarized(speech.withColumn("message", F.lit(None).cast("string")))
 
 
 def with_speech(captions: DataFrame, speech: DataFrame) -> DataFrame:
     """`captions` with the rows that were left to the audio replaced by `speech`."""
-    settled = captions.where(~F.col("outcome").isin(NO_CAPTION, EMPTY_CAPTION))
-    return settled.unionByName(speech)
-
-
-def catalog_passages(catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    """`caption_passages` of all readable videos, with speech filled in as one uncleaned passage."""
-    captions = keep(caption_passages(drop_failed(catalog["videos"]), catalog))
-    speech = keep(_speech_passages(needs_transcription(captions), catalog, load_model))
-    return with_speech(captions, speech)
+    return captions.where(~_is_left_to_audio()).unionByName(speech, allowMissingColumns=True)
 
 
 def summarize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
@@ -86,25 +75,39 @@ def summarize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoad
     return with_speech(captions, speech)
 
 
+def catalog_passages(catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
+    """The transcripts of all readable videos, in the form of `caption_passages`.
+
+    Speech is one passage and is not cleaned. A video without a transcript has a row with null text.
+    """
+    videos = drop_failed(catalog["videos"])
+    written = keep(caption_passages(videos, catalog))
+    outcomes = _caption_outcomes(videos, catalog, written.select(*VIDEO).distinct())
+    textless = keep(outcomes.where(F.isnull("has_text")).select(*VIDEO, "outcome"))
+    speech = keep(recognize_videos(needs_transcription(textless), catalog, load_model))
+    return written.unionByName(with_speech(textless, speech).withColumn("passage_no", F.lit(0)))
+
+
 def _picked_tracks(videos: DataFrame, catalog: Catalog) -> DataFrame:
     return pick_caption(catalog["caption_tracks"].join(videos, VIDEO, "left_semi"))
 
 
-def _with_caption_outcome(videos: DataFrame, picked: DataFrame, texts: DataFrame) -> DataFrame:
-    tracks = picked.select(*VIDEO, "lang_code", F.col("fetch_error").alias("message"))
+def _caption_outcomes(videos: DataFrame, catalog: Catalog, with_text: DataFrame) -> DataFrame:
+    """Each video's caption `outcome` and `message`, given one row for each video `with_text`."""
+    tracks = _picked_tracks(videos, catalog).select(*TRACK, F.col("fetch_error").alias("message"))
+    texts = with_text.withColumn("has_text", F.lit(True))
     outcome = (
         F.when(F.isnull("lang_code"), NO_CAPTION)
         .when(F.isnotnull("message"), CAPTION_FAILED)
-        .when(F.isnull("text"), EMPTY_CAPTION)
+        .when(F.isnull("has_text"), EMPTY_CAPTION)
         .otherwise(F.col("lang_code"))
     )
     joined = videos.select(*VIDEO).join(tracks, VIDEO, "left").join(texts, VIDEO, "left")
-    return joined.withColumn("outcome", outcome).drop("lang_code")
+    return joined.withColumn("outcome", outcome)
 
 
-def _speech_passages(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    speech = recognize_videos(videos, catalog, load_model)
-    return speech.withColumns({"message": F.lit(None).cast("string"), "passage_no": F.lit(0)})
+def _is_left_to_audio() -> Column:
+    return F.col("outcome").isin(NO_CAPTION, EMPTY_CAPTION)
 
 
 def _summarized(texts: DataFrame) -> DataFrame:

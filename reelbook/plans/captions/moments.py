@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import floor_div
-from reelbook.functions.subrip import clean_subtitle
+from reelbook.functions.subrip import clean_subtitle, strip_markup
 from reelbook.functions.text import first_words, if_not_empty, lead_summary, terms, word_count
 from reelbook.operators.captions import opening_words, pick_caption
 from reelbook.operators.joins import lookup
@@ -53,7 +53,7 @@ def caption_phrase_search(
     """
     wanted = search_terms(spark, phrase)
     cues = Catalog(spark, data_dir)["caption_cues"]
-    said = cues.withColumn("terms", terms(clean_subtitle(F.col("text"))))
+    said = cues.withColumn("terms", terms(strip_markup(F.col("text"))))
     counted = said.select(
         *TRACK,
         "cue_no",

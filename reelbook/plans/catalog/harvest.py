@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators.joins import lacking_key
-from reelbook.operators.metadata import UNKNOWN_URL, drop_failed
+from reelbook.operators.metadata import NOT_FOUND, UNKNOWN_URL, drop_failed
 from reelbook.operators.routing import route_seeds
 from reelbook.operators.speech import pick_audio_stream
-from reelbook.operators.transcripts import caption_passages, needs_transcription
+from reelbook.operators.transcripts import uncaptioned_videos
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION, STREAM, TABLES, TRACK, VIDEO
 from reelbook.workers.site_client import Connection, SiteClient
@@ -50,17 +50,18 @@ def harvest_collections(
 
     fields = "watch_url string, title string, author string, length_s bigint, view_count bigint"
     read = harvest.ask("video", items.select(*VIDEO), fields)
-    videos = drop_failed(harvest.land("videos", read.fillna({"watch_url": UNKNOWN_URL})))
-    videos = videos.select(*VIDEO)
+    error = F.coalesce("fetch_error", F.when(F.isnull("position"), NOT_FOUND))
+    read = read.withColumn("fetch_error", error).fillna({"watch_url": UNKNOWN_URL})
+    videos = drop_failed(harvest.land("videos", read)).select(*VIDEO)
 
     tracks = harvest.ask("languages", videos, "lang_code string").select(*TRACK).dropna()
     harvest.land("caption_tracks", harvest.ask("caption", tracks, "srt string"))
     harvest.land("caption_cues", spark.createDataFrame([], TABLES["caption_cues"]).limit(0))
 
     offered = harvest.ask("streams", videos, "audio_only boolean, size_bytes bigint")
-    offered = offered.where(F.isnull("fetch_error")).withColumnRenamed("position", "stream_no")
+    offered = offered.where(F.isnotnull("position")).withColumnRenamed("position", "stream_no")
     chosen = pick_audio_stream(harvest.land("media_streams", offered))
-    needed = chosen.join(needs_transcription(caption_passages(videos, landed)), VIDEO, "left_semi")
+    needed = chosen.join(uncaptioned_videos(landed), VIDEO, "left_semi")
     harvest.land("audio", harvest.ask("audio", needed.select(*STREAM), "content binary"))
 
     return write_table(reduce(DataFrame.union, harvest.logs), f"{output}_log")

@@ -12,7 +12,7 @@ from reelbook.operators.reports import listed_entries, per_request
 from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.csv_exports import LISTING_COLUMNS, write_listing_csv, write_listing_file
-from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, VIDEO
+from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, REQUESTED_ENTRY, VIDEO
 from reelbook.workspace import keep, output_path, write_table
 
 EXAMPLE_CHANNEL = "https://www.videosite.example/@velomirwire"
@@ -62,8 +62,8 @@ def list_videos(
     looked_up = _requested_videos(routed, catalog)
     write_table(failed_videos(looked_up, [*COLLECTION, "item_no", "video_id"]), f"{output}_errors")
     rows = per_request(routed, listed_entries(looked_up))
-    listings = keep(project_listing(rows, "request_id", "item_no", "row_index"))
-    write_listing_csv(listings, output)
+    listings = keep(project_listing(rows, *REQUESTED_ENTRY, "row_index"))
+    write_listing_csv(listings, output, REQUESTED_ENTRY)
     return listings
 
 
@@ -83,7 +83,7 @@ def list_renamed_channels(
     routed = keep(renamed.select("request_id", "source_type", F.col("end").alias("collection_key")))
     rows = per_request(routed, listed_entries(_requested_videos(routed, catalog)))
     rows = rows.withColumnRenamed("collection_key", "final_key")
-    return project_listing(rows, "request_id", "item_no", "final_key", "row_index")
+    return project_listing(rows, *REQUESTED_ENTRY, "final_key", "row_index")
 
 
 def listing_as_of_request(
@@ -105,13 +105,13 @@ def listing_as_of_request(
     entries = _all_versions(catalog["collection_items"], readings.crawl_entries(crawls), "crawl_id")
     rows = fan_out(
         requests.withColumn("version", null_safe("crawl_id")), entries, [*COLLECTION, "version"]
-    ).select("request_id", "item_no", "requested_at", "crawl_id", "video_id")
+    ).select(*REQUESTED_ENTRY, "requested_at", "crawl_id", "video_id")
 
     rows = readings.as_of(rows, "requested_at", fetches, VIDEO, FETCH_ORDER)
     metadata = drop_failed(_all_versions(catalog["videos"], fetches, "fetch_id"))
     rows = lookup(rows.withColumn("version", null_safe("fetch_id")), metadata, [*VIDEO, "version"])
-    listings = project_listing(rows, "request_id", "item_no", "crawl_id", "fetch_id")
-    return listings.select("request_id", "item_no", *LISTING_COLUMNS, "crawl_id", "fetch_id")
+    listings = project_listing(rows, *REQUESTED_ENTRY, "crawl_id", "fetch_id")
+    return listings.select(*REQUESTED_ENTRY, *LISTING_COLUMNS, "crawl_id", "fetch_id")
 
 
 def _requested_videos(routed: DataFrame, catalog: Catalog) -> DataFrame:

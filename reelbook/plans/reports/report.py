@@ -74,7 +74,7 @@ def video_report(
     report = reports.project_report(served, *REQUESTED_ENTRY)
     write_table(reports.collect_errors(routed, served), f"{output}_errors")
     _show(report, *REQUESTED_ENTRY)
-    write_report_csv(report, output)
+    write_report_csv(report, output, REQUESTED_ENTRY)
     return report
 
 

@@ -63,7 +63,7 @@ def speech_word_error_rate(
     streams = speech.pick_audio_stream(catalog["media_streams"])
     downloaded = streams.join(catalog["audio"], STREAM, "left_semi").select(*VIDEO)
     videos = keep(downloaded.join(drop_failed(catalog["videos"]), VIDEO, "left_semi"))
-    captions = keep(caption_passages(videos, catalog.narrowed_to(videos))).dropna(subset="text")
+    captions = keep(caption_passages(videos, catalog.narrowed_to(videos)))
     languages = captions.select(*VIDEO, F.col("outcome").alias("lang_code")).distinct()
 
     heard = speech.recognize_videos(languages, catalog, load_model)

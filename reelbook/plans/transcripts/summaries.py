@@ -32,9 +32,8 @@ def resolve_transcript(
     The outcomes are those of `reelbook.operators.transcripts`; a failure has a null transcript.
     """
     passages = transcripts.catalog_passages(Catalog(spark, data_dir), load_model)
-    columns = [*VIDEO, "outcome"]
-    whole = whole_text(passages.where(F.isnotnull("text")), columns)
-    failed = passages.where(F.isnull("text")).select(*columns, "text")
+    whole = whole_text(passages.where(F.isnotnull("text")), [*VIDEO, "outcome"])
+    failed = passages.where(F.isnull("text")).select(*whole.columns)
     resolved = whole.union(failed).withColumnRenamed("text", "transcript")
     return write_table(resolved, output_path(spark, output, "transcripts"))
 

@@ -7,6 +7,7 @@ same on every run and cluster. MLlib's k-means depends on how its input is parti
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelbook.functions.text import collect_in_order
 from reelbook.operators.joins import lookup
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.ranking import top_rows
@@ -52,7 +53,7 @@ def transcript_topics(
         topics = keep(_nearest_topics(videos, weights, _centres(weights, topics), n_topics))
 
     label_terms = _centres(weights, topics).where(F.col("place") <= LABEL_TERMS)
-    label = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    label = collect_in_order(F.col("term"), F.col("place"))
     labels = label_terms.groupBy("topic").agg(label.alias("topic_terms"))
     return topics.join(F.broadcast(labels), "topic").select(*VIDEO, "topic", "topic_terms")
 

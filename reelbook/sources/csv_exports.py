@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reelbook.files import Files
+from reelbook.workspace import result_writer
 
 # The columns of the two exports, in the order in which they are written.
 LISTING_COLUMNS = ["Title", "URL", "Duration", "Author"]
@@ -40,19 +41,22 @@ def write_listing_file(listing: DataFrame, path: str) -> None:
         files.publish(f"{staging}/csv/{part}", path)
 
 
-def write_listing_csv(listings: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with the listings of many requests, written in parallel."""
-    listings.write.mode("overwrite").options(**LISTING_DIALECT).csv(folder)
-
-
 def write_report_file(report: DataFrame, folder: str) -> None:
     """Overwrite `folder` with one file that holds one collection's report in entry order."""
-    write_report_csv(_in_one_part(report, ["item_no"]).select(*REPORT_COLUMNS), folder)
+    rows = _in_one_part(report, ["item_no"]).select(*REPORT_COLUMNS)
+    result_writer(rows, folder).options(**REPORT_DIALECT).csv(folder)
+
+
+def write_listing_csv(listings: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Overwrite `folder` with many listings, in files that are written and sorted in parallel."""
+    rows = listings.sortWithinPartitions(*order)
+    result_writer(rows, folder).options(**LISTING_DIALECT).csv(folder)
 
 
-def write_report_csv(report: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with the reports of many requests, written in parallel."""
-    report.write.mode("overwrite").options(**REPORT_DIALECT).csv(folder)
+def write_report_csv(reports: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Overwrite `folder` with many reports, in files that are written and sorted in parallel."""
+    rows = reports.sortWithinPartitions(*order)
+    result_writer(rows, folder).options(**REPORT_DIALECT).csv(folder)
 
 
 def _in_one_part(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -53,8 +53,8 @@ class Connection:
     ) -> Iterator[pa.RecordBatch]:
         """Call `method` with the columns of each row, on one client per task.
 
-        Each record comes back with those columns and its `position` from 0. A failed call ends
-        in a row with its `fetch_error`.
+        Each record comes back with those columns and its `position` from 0. A call that fails or
+        gives nothing ends in a row without a position, which has the `fetch_error`, if any.
         """
         client = cache(self.open_client)
         rows, size = [], 0
@@ -76,6 +76,8 @@ class Connection:
                 for record in read(*arguments):
                     yield {**record, "position": position}
                     position += 1
+                if position == 0:
+                    yield {}
                 return
             except Exception as error:
                 may_pass = isinstance(error, (ConnectionError, TimeoutError)) and position == 0

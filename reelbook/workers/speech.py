@@ -5,8 +5,8 @@ to text. It is called in the worker, so that weights never travel with a task.
 """
 
 import logging
+import os
 import re
-import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
@@ -34,11 +34,11 @@ def load_whisper(size: str = "base") -> SpeechModel:
     model = whisper.load_model(size)
 
     def transcribe(content: bytes) -> str:
-        # The decoder reads from a file name; the file is private to this one call.
-        with tempfile.NamedTemporaryFile() as file:
+        # The decoder wants a file name. A Linux memory file has one and leaves nothing behind.
+        with open(os.memfd_create("audio"), "wb") as file:
             file.write(content)
             file.flush()
-            return model.transcribe(file.name)["text"]
+            return model.transcribe(f"/proc/{os.getpid()}/fd/{file.fileno()}")["text"]
 
     return transcribe
 
@@ -53,12 +53,13 @@ def recognize_batches(
     """
     load_once = cache(load_model)
 
-    def recognize(content: bytes | None) -> tuple[str | None, str | None]:
+    def recognize(content: bytes | None) -> tuple[bytes | None, str | None]:
         if not content:
             return None, DOWNLOAD_FAILED
         model = load_once()
         try:
-            return model(content).encode().decode(), None
+            # Encoding here makes an answer that is no valid text fail like any other.
+            return model(content).encode(), None
         except Exception as error:
             logging.getLogger(__name__).info("The speech model failed on a file: %s", error)
             return None, MODEL_FAILED
@@ -67,6 +68,5 @@ def recognize_batches(
         results = [recognize(content.as_py()) for content in batch["content"]]
         texts = pa.array([text for text, _ in results], pa.string())
         errors = pa.array([error for _, error in results], pa.string())
-        yield batch.drop_columns("content").append_column("text", texts).append_column(
-            "error", errors
-        )
+        keys = batch.drop_columns("content")
+        yield keys.append_column("text", texts).append_column("error", errors)

@@ -134,7 +134,8 @@ def _crawls(dice):
         collection = dice.choice(COLLECTIONS[:1] * 6 + COLLECTIONS[::2] + [("Playlist", "unknown")])
         listed = dice.choices([None, *VIDEO_IDS[-12:]], k=dice.randrange(8))
         video_ids = dice.choice([None, *[listed] * 8])
-        rows.append((crawl_id, *collection, video_ids, dice.choice(ERRORS), _time(dice), _time(dice)))
+        error = dice.choice(ERRORS)
+        rows.append((crawl_id, *collection, video_ids, error, _time(dice), _time(dice)))
     return rows
 
 

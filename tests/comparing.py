@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from reelbook.plain_sql import plain_sql
 from reelbook.sources.schemas import TABLES
 
 
@@ -31,6 +32,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows that the plain SQL of that name gives."""
+    return rows_of(run_sql(plain_sql(name), data_dir))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Fail unless names, types and rows agree. Only floating-point values get a tolerance."""
     assert _columns(actual) == _columns(expected)

@@ -8,7 +8,7 @@ import pytest
 from reelbook.plain_sql import plain_sql
 from reelbook.plans.catalog.validation import approx_length_view_quantiles
 from reelbook.plans.requests.expansion import approx_requested_videos
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, run_sql, sql_rows
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -19,9 +19,10 @@ def data_dir(request, sample_root):
 
 
 def test_requested_videos(strained, data_dir):
-    days = dict(rows_of(run_sql("SELECT request_id, requested_at::DATE FROM url_requests", data_dir)))
+    dated = run_sql("SELECT request_id, requested_at::DATE FROM url_requests", data_dir)
+    days = dict(rows_of(dated))
     requested = defaultdict(list)
-    for request_id, *_, video_id in rows_of(run_sql(plain_sql("expand_collections"), data_dir)):
+    for request_id, *_, video_id in sql_rows("expand_collections", data_dir):
         requested[days[request_id]].append(video_id)
 
     def about(last_day, n_days):
@@ -29,12 +30,12 @@ def test_requested_videos(strained, data_dir):
         return pytest.approx(len({video for day in period for video in requested[day]}), rel=0.03)
 
     assert rows_of(approx_requested_videos(strained, data_dir)) == [
-        (day, len(videos), about(day, 1), about(day, 7)) for day, videos in sorted(requested.items())
+        (day, len(requested[day]), about(day, 1), about(day, 7)) for day in sorted(requested)
     ]
 
 
 def test_length_and_view_quantiles(strained, data_dir):
-    picked = {row[0]: row[1] for row in rows_of(run_sql(plain_sql("pick_caption"), data_dir))}
+    picked = {row[0]: row[1] for row in sql_rows("pick_caption", data_dir)}
     series = defaultdict(list)
     for video in run_sql(plain_sql("drop_failed"), data_dir).to_pylist():
         for measure in ("length_s", "view_count"):

@@ -6,9 +6,8 @@ import pytest
 
 from reelbook.operators.graphs import connected_components, follow_chains
 from reelbook.operators.similarity import SimilarSets
-from reelbook.plain_sql import plain_sql
 from reelbook.plans.playlists.rank import video_rank
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.tables import frame
 
 
@@ -61,7 +60,7 @@ def test_similar_sets_equal_all_pairs_compared(strained, threshold, min_shared):
 
 def test_video_rank_equals_the_plain_iteration(spark, awkward_dir):
     playlists = defaultdict(list)
-    for source_type, key, _, video_id in rows_of(run_sql(plain_sql("entries"), awkward_dir)):
+    for source_type, key, _, video_id in sql_rows("entries", awkward_dir):
         if source_type == "Playlist":
             playlists[key].append(video_id)
     links = [(a, b) for videos in playlists.values() for a, b in pairwise(videos) if a != b]

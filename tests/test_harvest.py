@@ -2,11 +2,10 @@ import uuid
 
 import pyarrow as pa
 
-from reelbook.plain_sql import plain_sql
 from reelbook.plans.catalog.harvest import harvest_collections
 from reelbook.sources.schemas import VIDEO_FIELDS
 from reelbook.workers.site_client import Connection
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.tables import at, every_outcome, playlist_url
 
 
@@ -60,8 +59,7 @@ def test_harvested_tables_give_the_same_report(spark, land, tmp_path_factory, ou
     for table in tables.keys() - {"url_requests"}:
         harvested = spark.read.parquet(f"{output}/{table}.parquet")
         harvested.write.mode("overwrite").parquet(f"{landed}/{table}.parquet")
-    report = plain_sql("video_report")
-    assert rows_of(run_sql(report, landed)) == rows_of(run_sql(report, data_dir))
+    assert sql_rows("video_report", landed) == sql_rows("video_report", data_dir)
 
     assert rows_of(log.dropna()) == [
         ("audio", "lost 1", 0, "does not exist"),

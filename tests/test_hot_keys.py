@@ -37,9 +37,11 @@ def test_scans_equal_a_pass_over_each_group(strained, cut):
     for key, places in positions.items():
         values = dice.choices([None, None, *range(-9, 9)], k=len(places))
         for n, row in enumerate(zip([key] * len(places), places, values)):
-            before, after = ([v for v in side if v is not None] for side in (values[:n], values[n + 1 :]))
+            before = [value for value in values[:n] if value is not None]
+            after = [value for value in values[n + 1 :] if value is not None]
+            extremes = max(before, default=None), min(after, default=None)
             rows.append(row)
-            expected.append((*row, n, sum(before), max(before, default=None), min(after, default=None)))
+            expected.append((*row, n, sum(before), *extremes))
 
     value = F.col("value")
     sequences = cut(frame(strained, rows, "key string, position bigint, value bigint"))
@@ -78,7 +80,7 @@ def test_a_lookup_between_two_aggregates_still_splits_its_hot_key(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     key = F.when(F.col("id") < 30_000, 0).otherwise(F.col("id"))
-    rows = session.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = session.range(60_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("x"), F.max("count")))
 
@@ -102,7 +104,8 @@ def test_overlapping_spans_equal_all_pairs_compared(strained):
 
     def span():
         start = dice.choice([1, 2**14, 2**18]) * dice.randrange(-20, 20)
-        return dice.choice("ab"), start, start + dice.choice([-5, 0, 9, 2**14, 2**14 + 1, 10**6, 10**15])
+        length = dice.choice([-5, 0, 9, 2**14, 2**14 + 1, 10**6, 10**15])
+        return dice.choice("ab"), start, start + length
 
     left, right = ({span() for _ in range(80)} for _ in range(2))
     expected = [
@@ -112,5 +115,5 @@ def test_overlapping_spans_equal_all_pairs_compared(strained):
         if key == other and min(a[1], b[1]) > max(a[0], b[0])
     ]
     schema = "key string, start_ms bigint, end_ms bigint"
-    pairs = overlapping_spans(frame(strained, left, schema), frame(strained, right, schema), ["key"])
+    pairs = overlapping_spans(*(frame(strained, side, schema) for side in (left, right)), ["key"])
     assert rows_of(pairs.select("key", "left.*", "right.*", "overlap_ms")) == sorted(expected)

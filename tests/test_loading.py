@@ -82,8 +82,8 @@ def test_sample_records_agree_with_the_standard_parser(spark, sample_dir):
 
 
 def test_any_url_survives_a_request_file(strained, tmp_path):
-    urls = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb\r", "\tđêm🎬 ", "#", "null"]
-    urls += ["\0", "a\0b", "\ufeff", "x" * 50_000]
+    urls = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb\r", "\tđêm🎬 "]
+    urls += ["#", "null", "\0", "a\0b", "\ufeff", "x" * 50_000]
     rows = [(n, url, at(n / 7), at(0)) for n, url in enumerate(urls)]
     requests = frame(strained, rows * 2, TABLES["url_requests"]).coalesce(2)
     requests.write.options(**REQUEST_DIALECT).csv(f"{tmp_path}/landed_day=2025-03-03")

@@ -5,19 +5,18 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelbook.plain_sql import plain_sql
 from reelbook.plans.playlists.recommendations import playlist_recommendations
 from reelbook.plans.transcripts.condensing import condense, model_summaries
 from reelbook.plans.transcripts.topics import transcript_topics
 from reelbook.workers.summarizer import load_extractive
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.tables import frame, playlist, video
 
 
 def unit_vectors(data_dir):
     """The TF-IDF vector of each English transcript."""
     counts = defaultdict(dict)
-    for video_id, outcome, term, n_uses in rows_of(run_sql(plain_sql("transcript_terms"), data_dir)):
+    for video_id, outcome, term, n_uses in sql_rows("transcript_terms", data_dir):
         if outcome in ("en", "a.en"):
             counts[video_id][term] = n_uses
     spread = Counter(term for terms in counts.values() for term in terms)
@@ -69,7 +68,7 @@ def test_topics_of_transcripts_that_nothing_sets_apart(spark, land):
 def test_suggestions_beat_popularity_on_hidden_videos(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     training = defaultdict(dict)
-    for source_type, key, _, video_id in rows_of(run_sql(plain_sql("entries"), data_dir)):
+    for source_type, key, _, video_id in sql_rows("entries", data_dir):
         if source_type == "Playlist":
             training[key].setdefault(video_id)
     hidden = {key: videos.popitem()[0] for key, videos in training.items() if len(videos) >= 5}
@@ -113,7 +112,8 @@ def test_condensing_reads_every_word_in_order_and_within_the_context(strained):
 
     words = [f"{n}-{n}" for n in range(50)]
     rows = [("long", n, "\n".join(words[n : n + 7])) for n in range(0, 50, 7)]
-    rows += [("short", 0, "0-0"), ("blank", 0, " "), ("bad", 0, " ".join([*words[:8], "unreadable"]))]
+    rows += [("short", 0, "0-0"), ("blank", 0, " ")]
+    rows += [("bad", 0, " ".join([*words[:8], "unreadable"]))]
     passages = frame(strained, rows, "video_id string, passage_no bigint, text string")
     assert rows_of(condense(passages, load, summary_words=1, context_words=4)) == [
         ("bad", 9, None),
@@ -128,7 +128,7 @@ def test_the_extractive_model_looks_beyond_the_opening():
 
 
 def test_model_summaries_account_for_every_video(spark, awkward_dir):
-    transcripts = rows_of(run_sql(plain_sql("resolve_transcript"), awkward_dir))
+    transcripts = sql_rows("resolve_transcript", awkward_dir)
     rows = rows_of(model_summaries(spark, awkward_dir, summary_words=5, context_words=40))
     assert [row[:2] for row in rows] == [row[:2] for row in transcripts]
     for (*_, n_words, summary, error), (*_, transcript) in zip(rows, transcripts):

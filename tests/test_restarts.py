@@ -1,15 +1,15 @@
 """Stored results survive stops, repeats and deliveries in any order."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from reelbook.plain_sql import plain_sql
 from reelbook.plans.catalog.updates import StoredEntries, StoredVideos, collection_sync
 from reelbook.plans.reports.refresh import report_refresh, stored_report
 from reelbook.plans.reports.resume import report_resume
 from reelbook.sources.schemas import TABLES
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.stopping import Stopped, stop_before_recording
 from tests.tables import HEARD, crawl, every_outcome, fetch, frame, playlist, video
 
@@ -20,17 +20,14 @@ def files_under(output):
 
 def test_a_report_stopped_again_and_again_ends_whole(spark, land, model, output):
     data_dir = land(**every_outcome())
-
-    def start(portions):
-        return report_resume(spark, data_dir, load_model=model.load, output=output, portions=portions)
-
+    start = partial(report_resume, spark, data_dir, load_model=model.load, output=output)
     for table, number in [("errors", 0), ("report", 1)]:
         with stop_before_recording(f"{output}/{table}", number), pytest.raises(Stopped):
             start(portions=2)
     assert list(Path(output, "report", "commit=1").glob("part-*"))
     finished_portion = files_under(f"{output}/report/commit=0")
 
-    expected = rows_of(run_sql(plain_sql("video_report"), data_dir))
+    expected = sql_rows("video_report", data_dir)
     assert rows_of(start(portions=5)) == expected
     assert files_under(f"{output}/report/commit=0") == finished_portion
 
@@ -105,6 +102,7 @@ def test_a_repeated_sync_changes_nothing(spark, land, output):
     data_dir = land(collection_items=playlist("P", "a"), collection_crawls=crawls * 2)
     collection_sync(spark, data_dir, output=output)
     synced = files_under(output)
-    assert rows_of(collection_sync(spark, data_dir, output=output)) == [("Playlist", "P", 1, "b", 1)]
+    entries = collection_sync(spark, data_dir, output=output)
+    assert rows_of(entries) == [("Playlist", "P", 1, "b", 1)]
     assert files_under(output) == synced
     assert rows_of(spark.read.parquet(f"{output}_unusable")) == crawls[1:]

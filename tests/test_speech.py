@@ -10,11 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelbook.operators.alignment import edit_distances
-from reelbook.plain_sql import plain_sql
 from reelbook.plans.transcripts import recognition
 from reelbook.workers.edit_distance import solve_tile
 from reelbook.workers.speech import load_whisper, recognize_batches
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.tables import frame, video
 
 sequences = st.lists(st.sampled_from("abc"), min_size=1, max_size=12)
@@ -59,6 +58,7 @@ def test_a_model_that_cannot_be_loaded_fails_the_task(monkeypatch):
         recognized(load_whisper, [b"x"])
 
 
+@pytest.mark.skipif(sys.platform != "linux", reason="memory files are a Linux feature")
 def test_the_pretrained_model_is_given_a_file(monkeypatch):
     # A made-up module in place of the real package: it "recognizes" the file's bytes.
     fake = SimpleNamespace(transcribe=lambda name: {"text": Path(name).read_text()})
@@ -77,8 +77,9 @@ def test_a_later_run_recognizes_only_what_was_missing(spark, land, model, output
         data_dir = land(**tables, audio=downloaded)
         return recognition.speech_recognition(spark, data_dir, load_model=model.load, output=output)
 
-    assert rows_of(run(audio[:1])) == [("early", "speech", "first"), ("late", "download_failed", None)]
-    assert rows_of(run(audio)) == [("early", "speech", "first"), ("late", "speech", "second")]
+    early = ("early", "speech", "first")
+    assert rows_of(run(audio[:1])) == [early, ("late", "download_failed", None)]
+    assert rows_of(run(audio)) == [early, ("late", "speech", "second")]
     assert model.heard == [b"first", b"second"]
 
 
@@ -96,12 +97,12 @@ def test_tiles_add_up_to_the_edit_distance(down_strips, across_strips):
 
 def test_distances_across_many_tiles(strained):
     dice = Random(0)
-    lengths = {"square": (40, 37), "tall": (50, 3), "wide": (1, 48), "small": (4, 4), "mute": (20, 0)}
+    lengths = {"big": (40, 37), "tall": (50, 3), "wide": (1, 48), "small": (4, 4), "mute": (20, 0)}
     pairs = {key: [dice.choices("abc", k=n) for n in sizes] for key, sizes in lengths.items()}
     source, target = (
         frame(
             strained,
-            [(key, n, pair[side][n : n + 7]) for key, pair in pairs.items() for n in range(0, 56, 7)],
+            [(key, n, pairs[key][side][n : n + 7]) for key in pairs for n in range(0, 56, 7)],
             "key string, passage_no bigint, terms array<string>",
         )
         for side in (0, 1)
@@ -114,7 +115,7 @@ def test_distances_across_many_tiles(strained):
 def test_word_error_rate_equals_the_plain_computation(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     transcripts, streams, speech = (
-        rows_of(run_sql(plain_sql(name), data_dir))
+        sql_rows(name, data_dir)
         for name in ("resolve_transcript", "pick_audio_stream", "transcribe_audio")
     )
     chosen = {row[:2] for row in streams}
@@ -128,5 +129,6 @@ def test_word_error_rate_equals_the_plain_computation(spark, request, tables):
         if outcome != "speech" and video_id in heard and (written := terms(transcript)):
             spoken = terms(heard[video_id])
             edits = levenshtein(written, spoken)
-            expected.append((video_id, outcome, len(written), len(spoken), edits, edits / len(written)))
+            rate = edits / len(written)
+            expected.append((video_id, outcome, len(written), len(spoken), edits, rate))
     assert rows_of(recognition.speech_word_error_rate(spark, data_dir)) == expected

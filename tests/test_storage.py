@@ -6,7 +6,7 @@ import pytest
 
 from reelbook.plans.catalog.validation import validate_catalog
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
-from reelbook.workspace import keep, scratch_scope, shared_folder
+from reelbook.workspace import keep, scratch_scope, shared_folder, write_table
 from tests.comparing import rows_of
 from tests.tables import frame
 
@@ -57,6 +57,17 @@ def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists()
 
 
+def test_a_result_replaces_an_earlier_one_and_nothing_else(spark, output):
+    write_table(spark.range(3), output)
+    assert rows_of(write_table(spark.range(1), output)) == [(0,)]
+    notes = Path(output, "notes.txt")
+    notes.write_text("not a result")
+    for path in (output, str(notes)):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), path)
+    assert notes.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -4,11 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelbook.operators.reports import ERRORS_SCHEMA
-from reelbook.plain_sql import plain_sql
 from reelbook.sources.stored_tables import AppendTable
 from reelbook.streaming import readings, requests, summaries
 from reelbook.streaming.feed import Feed
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, sql_rows
 from tests.stopping import stop_before_recording
 from tests.tables import HEARD, at, crawl, deliver, every_outcome, fetch, playlist_url, video
 
@@ -53,10 +52,10 @@ def test_reports_are_served_exactly_once(spark, land, model, tmp_path):
     assert len(stream.take(arrivals[2:] * 2)) == 1
     report = stream.take_with_stop(arrivals[:4], batch=1, table="/report")
 
-    assert report == rows_of(run_sql(plain_sql("video_report"), data_dir))
+    assert report == sql_rows("video_report", data_dir)
     assert stream.repeat(batch=1) == report
     errors = AppendTable(spark, f"{stream.output}/errors", ERRORS_SCHEMA).read()
-    assert rows_of(errors) == rows_of(run_sql(plain_sql("collect_errors"), data_dir))
+    assert rows_of(errors) == sql_rows("collect_errors", data_dir)
     assert model.heard == HEARD
 
 
@@ -106,7 +105,8 @@ def test_an_earlier_crawl_replaces_a_sighting(spark, land, tmp_path):
 
 def test_a_stream_follows_the_landed_table_by_default(spark, land):
     data_dir = land(collection_crawls=[crawl(1, "P", 0, ["a"])])
-    assert rows_of(readings.stream_new_videos(spark, data_dir)) == [("a", at(0), 1, "Playlist", "P")]
+    sightings = readings.stream_new_videos(spark, data_dir)
+    assert rows_of(sightings) == [("a", at(0), 1, "Playlist", "P")]
 
 
 def test_a_late_cue_corrects_the_summary(spark, empty_dir, tmp_path):

@@ -61,7 +61,11 @@ CASES = {
         -1234: "-1.234",
         2**63 - 1: "9.223.372.036.854.775.807",
     },
-    subrip.format_time: {-5: "00:00:00,000", 3_723_004: "01:02:03,004", 360_000_000: "100:00:00,000"},
+    subrip.format_time: {
+        -5: "00:00:00,000",
+        3_723_004: "01:02:03,004",
+        360_000_000: "100:00:00,000",
+    },
 }
 
 longs = st.lists(st.integers(-(2**63), 2**63 - 1), min_size=100, max_size=100)
