@@ -102,37 +102,43 @@ def _cue_passages(cues: DataFrame, tracks: DataFrame) -> DataFrame:
     is_plain = subrip.header_cleans_away(F.col("cue_no"), F.col("start_ms"), F.col("end_ms"))
     srt = F.when(is_plain, F.col("text")).otherwise(_block())
     blocks = cues.select(*TRACK, _stretch_no(cues).alias("stretch_no"), "cue_no", srt.alias("srt"))
-    passages = blocks.join(_passage_numbers(blocks, tracks), [*TRACK, "stretch_no"])
-    return passages.groupBy(*TRACK, "passage_no").agg(
+
+    stretches = _bracket_positions(blocks).join(tracks, TRACK, "left_semi")
+    placed = blocks.join(_tag_overhangs(stretches), [*TRACK, "stretch_no"])
+    passage_no = F.expr("if(cue_no > settles_at, stretch_no, coalesce(begun_in, stretch_no))")
+    return placed.groupBy(*TRACK, passage_no.alias("passage_no")).agg(
         join_in_order(F.col("srt"), F.col("cue_no"), "\n").alias("srt")
     )
 
 
-def _passage_numbers(blocks: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The `passage_no` of each stretch of cues.
-
-    A stray `<` opens a tag that lasts until the next `>`, however many cues later. The stretch
-    in which such a tag ends joins the passage in which it began, and the stretches between the
-    two are left out, since cleaning would delete them.
-    """
-    cue_no = F.col("cue_no")
-    srt = F.col("srt")
+def _bracket_positions(blocks: DataFrame) -> DataFrame:
+    """Per stretch, the last cue that leaves a `<` open (`opens_at`), the last that has a `>`
+    (`closes_at`), and the first that has a `>` and leaves no `<` open (`settles_at`)."""
+    cue_no, srt = F.col("cue_no"), F.col("srt")
     text = F.when(srt.contains(subrip.ARROW), subrip.strip_timestamps(srt)).otherwise(srt)
-    stretches = blocks.groupBy(*TRACK, "stretch_no").agg(
-        F.max(F.when(F.substring_index(text, ">", -1).contains("<"), cue_no)).alias("opens_at"),
-        F.max(F.when(text.contains(">"), cue_no)).alias("closes_at"),
+    opens, closes = F.substring_index(text, ">", -1).contains("<"), text.contains(">")
+    return blocks.groupBy(*TRACK, "stretch_no").agg(
+        F.max(F.when(opens, cue_no)).alias("opens_at"),
+        F.max(F.when(closes, cue_no)).alias("closes_at"),
+        F.min(F.when(closes & ~opens, cue_no)).alias("settles_at"),
     )
 
+
+def _tag_overhangs(stretches: DataFrame) -> DataFrame:
+    """The stretches with `begun_in`: for one that starts inside a tag, the tag's passage.
+
+    A stray `<` opens a tag that lasts until the next `>`, however many cues later. The cues that
+    end such a tag, up to `settles_at`, belong to the passage in which it began. Stretches that lie
+    wholly inside it are left out, since cleaning would delete them.
+    """
     track = Window.partitionBy(*TRACK).orderBy("stretch_no")
     earlier = track.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = track.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opened_at = F.max("opens_at").over(earlier)
     still_open = opened_at == F.greatest(opened_at, F.max("closes_at").over(earlier))
     closes_later = opened_at < F.max("closes_at").over(everywhere)
-    in_tag = F.coalesce(still_open & closes_later, F.lit(False))
-    marked = stretches.join(tracks, TRACK, "left_semi").withColumn("starts_in_tag", in_tag)
+    marked = stretches.withColumn("in_tag", F.coalesce(still_open & closes_later, F.lit(False)))
 
-    starts_passage = ~F.col("starts_in_tag")
-    passage_no = F.max(F.when(starts_passage, F.col("stretch_no"))).over(track)
-    visible = marked.where(starts_passage | F.isnotnull("closes_at"))
-    return visible.select(*TRACK, "stretch_no", passage_no.alias("passage_no"))
+    own_passage = F.expr("if(not in_tag or settles_at is not null, stretch_no, null)")
+    begun_in = F.when(F.col("in_tag"), F.max(own_passage).over(earlier))
+    return marked.withColumn("begun_in", begun_in).where("not in_tag or closes_at is not null")

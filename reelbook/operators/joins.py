@@ -12,6 +12,9 @@ from reelbook.workspace import keep
 # The most 64-bit words in a Bloom filter. With ten million keys it passes 2% of the other rows.
 _FILTER_WORDS = 2**21
 
+# A key whose pairs would fill less of a tile than this is joined whole.
+_LEAST_TILES = 1 / 16
+
 
 def null_safe(key: str) -> Column:
     """A nullable key wrapped so that, in an equi-join, null matches null."""
@@ -63,9 +66,9 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     """An inner join in which a key may have many rows on both sides.
 
     Such a key has little input and huge output, which adaptive execution does not notice. So a
-    key with more than a tile's rows on a side is laid out as a grid: each left row goes to all
-    tiles of one grid row and each right row to all tiles of one grid column. Every pair meets in
-    exactly one tile. Both sides are read twice, so they should be cheap to read.
+    key with many pairs is laid out as a grid of tiles: each left row goes to all tiles of one grid
+    row and each right row to all tiles of one grid column. Every pair meets in exactly one tile.
+    Both sides are read twice, so they should be cheap to read.
     """
     grids = keep(_grids(left, right, keys))
     if grids.isEmpty():
@@ -87,16 +90,19 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of grid rows and columns of every key that needs more than one tile."""
+    """The number of grid rows and columns of every key that is worth cutting into tiles."""
     tile_rows = TILE_ROWS.of(left)
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
-        right.select(*keys, F.lit(False))
+    sides = left.selectExpr(*keys, "1 as _left", "0 as _right").union(
+        right.selectExpr(*keys, "0", "1")
     )
+    n_left, n_right = F.sum("_left"), F.sum("_right")
     grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_is_left") / tile_rows).alias("_row_count"),
-        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_column_count"),
+        F.ceil(n_left / tile_rows).alias("_row_count"),
+        F.ceil(n_right / tile_rows).alias("_column_count"),
+        ((n_left / tile_rows) * (n_right / tile_rows)).alias("_full_tiles"),
     )
-    return grids.where("_row_count * _column_count > 1")
+    is_large = (F.col("_full_tiles") >= _LEAST_TILES) & F.expr("_row_count * _column_count > 1")
+    return grids.where(is_large).drop("_full_tiles")
 
 
 def _extent(axis: str) -> Column:

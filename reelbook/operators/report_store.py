@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelbook.operators import reports, transcripts
 from reelbook.operators.joins import having_key
+from reelbook.operators.metadata import reportable
 from reelbook.operators.routing import requested_entries
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
@@ -15,9 +16,9 @@ from reelbook.workspace import keep, scratch_scope
 class ReportStore:
     """The tables `captions`, `speech`, `errors` and `report` under one folder.
 
-    Captions are summarized once, up front, so that no portion reads the cues. A portion stores
-    its new speech, then its errors, then its report rows, each as the commit with the portion's
-    number. Repeating an interrupted portion skips what it had stored, above all its speech.
+    A portion stores its new speech, then its errors, then its report rows, each as the commit with
+    the portion's number. Repeating an interrupted portion skips what it had stored, above all its
+    speech. Calling `prepare` with all videos first spares each portion a read of the cues.
     """
 
     def __init__(self, catalog: Catalog, folder: str, load_model: SpeechLoader):
@@ -31,11 +32,12 @@ class ReportStore:
         self.report = AppendTable(spark, f"{folder}/report", reports.REPORT_SCHEMA)
 
     def prepare(self, videos: DataFrame) -> None:
-        """Summarize the captions of all `videos` that portions may report, unless that is done."""
-        if not self.captions.commits():
-            videos = keep(videos.select(*VIDEO))
-            summaries = transcripts.caption_summaries(videos, self.catalog.narrowed_to(videos))
-            self.captions.append(0, summaries)
+        """Summarize the captions of those `videos` that the store does not know yet."""
+        unknown = videos.select(*VIDEO).join(self.captions.read(), VIDEO, "left_anti")
+        if not unknown.isEmpty():
+            unknown = keep(unknown)
+            summaries = transcripts.caption_summaries(unknown, self.catalog.narrowed_to(unknown))
+            self.captions.append(self.captions.next_commit(), summaries)
 
     def add_portion(self, number: int, routed: DataFrame) -> None:
         """Report on `routed` requests as portion `number`, unless that is already finished."""
@@ -47,19 +49,20 @@ class ReportStore:
         """Do all the work of a portion, short of recording it as finished."""
         with scratch_scope(self.catalog.spark):
             entries = keep(requested_entries(routed, self.catalog["collection_items"]))
-            videos, captions = (
-                having_key(table, entries, VIDEO)
-                for table in (self.catalog["videos"], self.captions.read())
-            )
-            unheard = transcripts.needs_transcription(captions).join(
-                self.speech.read(), VIDEO, "left_anti"
-            )
-            heard = transcripts.speech_summaries(keep(unheard), self.catalog, self._load_model)
-            self.speech.append(number, heard)
-
-            speech = having_key(self.speech.read(), entries, VIDEO)
-            summaries = transcripts.with_speech(captions, speech)
+            videos = keep(having_key(self.catalog["videos"], entries, VIDEO))
+            summaries = self._summarize(number, reportable(videos))
             described = keep(reports.attach_descriptions(entries, videos, summaries))
             served = keep(reports.per_request(routed, described))
             self.errors.append(number, reports.collect_errors(routed, served))
             self.report.stage(number, reports.project_report(served, *REQUESTED_ENTRY))
+
+    def _summarize(self, number: int, videos: DataFrame) -> DataFrame:
+        """The summaries of `videos`, after storing the speech of those not heard before."""
+        self.prepare(videos)
+        captions = self.captions.read().join(videos, VIDEO, "left_semi")
+        needy = transcripts.needs_transcription(captions)
+        unheard = keep(needy.join(self.speech.read(), VIDEO, "left_anti"))
+        heard = transcripts.speech_summaries(unheard, self.catalog, self._load_model)
+        self.speech.append(number, heard)
+        speech = self.speech.read().join(videos, VIDEO, "left_semi")
+        return transcripts.with_speech(captions, speech)

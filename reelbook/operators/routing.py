@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.text import if_not_empty
 from reelbook.functions.urls import (
     CHANNEL,
     DEFAULT_SITE,
@@ -22,7 +23,7 @@ def with_route(seeds: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     The key is null where the URL names no particular collection, as in `/@name/playlists`.
     """
     label = F.col("source_type")
-    labelled = seeds.withColumn("source_type", classify_url(F.col("url"), site))
+    labelled = seeds.withColumn("source_type", if_not_empty(classify_url(F.col("url"), site)))
     routed = labelled.where(_names_collection(label))
     return routed.withColumn("collection_key", collection_key(F.col("url"), label))
 

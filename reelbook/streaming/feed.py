@@ -27,7 +27,9 @@ class Feed:
         # As a pattern, the table's path may name a single file as well as a folder.
         path = self.inbox or f"{catalog.root}/{{{table}.parquet}}"
         reader = catalog.spark.readStream.schema(TABLES[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.parquet(path)
 
     def run(
         self,

@@ -37,8 +37,8 @@ def stream_video_report(
 ) -> DataFrame:
     """Add each arriving request's report rows and errors to stored tables, exactly once.
 
-    The other tables stand still. A video's speech is recognized for the first request that needs
-    it and reused for all later ones.
+    A video is summarized once: its speech is recognized for the first request that needs it and
+    reused for all later ones.
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "served_reports")

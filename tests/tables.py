@@ -65,10 +65,12 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def deliver(inbox: Path, table: str, rows) -> None:
+def deliver(inbox: Path, table: str, rows) -> Path:
     """Add one file to the inbox of a stream."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, TABLES[table]), inbox / f"{uuid.uuid4().hex}.parquet")
+    path = inbox / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(rows, TABLES[table]), path)
+    return path
 
 
 def every_outcome() -> dict[str, list[tuple]]:

@@ -23,12 +23,22 @@ def test_passages_clean_like_the_whole_track_for_every_placing_of_brackets(strai
     assert rows_of(tracks.clean_subtitle(strained, data_dir)) == rows_of(expected)
 
 
-def test_a_long_tag_joins_its_ends_without_gathering_what_lies_between(strained, land):
-    texts = ["one", "two", "th<", *["swallowed"] * 20, ">ree", "four", "five", "<six"]
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (
+            ["one", "two", "th<", *["swallowed"] * 20, ">ree", "four", "five", "<six"],
+            ["one two", "three", "four five", "<six"],
+        ),
+        ([">> word", "<3"] * 20, [">> word > word", *["> word"] * 18, "<3"]),
+    ],
+    ids=["one long tag", "a tag across every cut"],
+)
+def test_tags_do_not_make_passages_long(strained, land, texts, expected):
     data_dir = land(caption_cues=cues("v", texts), caption_tracks=[("v", "en", None, None)])
     catalog = Catalog(strained, data_dir)
     passages = captions.track_passages(catalog["caption_tracks"], catalog["caption_cues"])
-    assert [row[-1] for row in rows_of(passages)] == ["one two", "three", "four five", "<six"]
+    assert [row[-1] for row in rows_of(passages)] == expected
 
 
 def test_rendered_cues_parse_back(strained, land, output):

@@ -1,5 +1,7 @@
 """Each stream is started anew for every delivery, so every test also resumes from a checkpoint."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -103,6 +105,14 @@ def test_an_earlier_crawl_replaces_a_sighting(spark, land, tmp_path):
     ]
 
 
+def test_a_file_written_long_ago_is_still_taken(spark, empty_dir, tmp_path):
+    stream = Stream(readings.stream_new_videos, "collection_crawls", spark, empty_dir, tmp_path)
+    stream.take([crawl(1, "P", 0, ["a"])])
+    old_file = deliver(tmp_path / "inbox", "collection_crawls", [crawl(2, "P", 0, ["b"])])
+    os.utime(old_file, (1, 1))
+    assert [row[0] for row in stream.start()] == ["a", "b"]
+
+
 def test_a_stream_follows_the_landed_table_by_default(spark, land):
     data_dir = land(collection_crawls=[crawl(1, "P", 0, ["a"])])
     sightings = readings.stream_new_videos(spark, data_dir)
