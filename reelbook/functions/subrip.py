@@ -8,14 +8,13 @@ from reelbook.functions.text import WHITE_SPACE, normalize_whitespace
 
 # What cleaning removes: lines of digits, time ranges and markup. Digits may be of any script.
 CUE_NUMBER = rf"(?md)^\p{{Nd}}+{WHITE_SPACE}*$"
-TIME = r"\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2},\p{Nd}{3}"
-ARROW = " --> "
-TIME_RANGE = TIME + ARROW + TIME
+TIME_RANGE = r"\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2},\p{Nd}{3} --> \p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2},\p{Nd}{3}"
 TAG = "<[^>]+>"
 
 # The number line and the start of the time line of a well-formed block, in ASCII digits.
 BLOCK_HEADER = r"\A\d{1,18}\n\d\d:\d\d:\d\d,\d{3} --> \d\d:\d\d:\d\d,\d{3}"
 
+ARROW = " --> "
 HOUR_MS = 3_600_000
 
 

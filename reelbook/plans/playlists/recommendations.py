@@ -1,4 +1,4 @@
-"""Suggesting videos for playlists with an item-to-item nearest-neighbour model."""
+"""Suggesting videos for playlists by association rules between videos that stand close together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from reelbook.workspace import keep
 # A playlist needs this many videos to spare one for judging the suggestions.
 MIN_VIDEOS = 5
 
-# The model relates videos that stand at most REACH places apart, and describes each video by its
-# NEIGHBOURS most related ones.
-REACH = 5
-NEIGHBOURS = 30
+# One video suggests another if that stands within REACH places of it in at least this share of
+# its playlists. So however popular a video is, at most 2 * REACH / MIN_CONFIDENCE rules hold.
+REACH = 3
+MIN_CONFIDENCE = 0.05
 
 
 def playlist_recommendations(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
@@ -44,7 +44,7 @@ def suggest(training: DataFrame, asking: DataFrame, top: int) -> DataFrame:
     """The `top` videos of `training`, by `place`, that each playlist in `asking` does not hold.
 
     Both are rows of `collection_key`, a gapless `index` from 0, and `video_id`. A playlist's videos
-    vote for their neighbours. All other videos follow in order of popularity, so a playlist gets
+    vote by all their rules. The other videos follow in order of popularity, so a playlist gets
     fewer suggestions only if there are no more videos.
     """
     counts = training.groupBy(*VIDEO).agg((-F.count("*")).alias("rarity"))
@@ -53,7 +53,7 @@ def suggest(training: DataFrame, asking: DataFrame, top: int) -> DataFrame:
     training, asking = (lookup(side, popular, VIDEO) for side in (training, asking))
 
     # From here on a video is its popularity rank, which also breaks ties.
-    votes = lookup(asking, _neighbours(training), ["rank"]).select(*PLAYLIST_KEY, "other", "vote")
+    votes = lookup(asking, _rules(training), ["rank"]).select(*PLAYLIST_KEY, "other", "vote")
     # A playlist of n videos lacks at least `top` of the n + top most popular ones.
     index = F.col("index")
     ranks = F.sequence(F.when(index == 0, 0).otherwise(index + top), index + top)
@@ -66,17 +66,20 @@ def suggest(training: DataFrame, asking: DataFrame, top: int) -> DataFrame:
     return lookup(best, popular, ["rank"]).select(*PLAYLIST_KEY, "place", *VIDEO)
 
 
-def _neighbours(training: DataFrame) -> DataFrame:
-    """For each `rank`, the `other` videos most related to it, with a whole-number `vote`."""
-    video = F.struct("rank", "n_playlists")
-    gap = F.explode(F.lit([gap for gap in range(-REACH, REACH + 1) if gap]))
-    near = training.select(*PLAYLIST_KEY, "index", video.alias("a"), gap.alias("gap"))
-    near = near.withColumn("index", F.col("index") + F.col("gap"))
+def _rules(training: DataFrame) -> DataFrame:
+    """For each `rank`, the `other` videos that it suggests, with a whole-number `vote`."""
     place = [*PLAYLIST_KEY, "index"]
-    pairs = near.join(training.select(*place, video.alias("b")), place)
-    related = pairs.groupBy("a", "b").agg(F.sum(2 * REACH - F.abs("gap")).alias("closeness"))
+    members = training.select(*place, "rank", "n_playlists")
+    gaps = [gap for gap in range(-REACH, REACH + 1) if gap]
+    near = members.withColumn("gap", F.explode(F.lit(gaps)))
+    pairs = near.withColumn("index", F.col("index") + F.col("gap")).join(
+        members.toDF(*place, "other", "n_other"), place
+    )
+    related = pairs.groupBy("rank", "n_playlists", "other", "n_other").agg(
+        F.count("*").alias("n_together"), F.sum(2 * REACH - F.abs("gap")).alias("closeness")
+    )
+    confident = related.where(F.col("n_together") >= MIN_CONFIDENCE * F.col("n_playlists"))
 
     # A video that is everywhere says little about a playlist, but is a likelier addition to it.
-    vote = 10**6 * F.col("closeness") * F.sqrt("b.n_playlists") / F.col("a.n_playlists")
-    votes = related.select("a.rank", F.col("b.rank").alias("other"), F.ceil(vote).alias("vote"))
-    return top_rows(votes, ["rank"], [F.desc("vote"), "other"], NEIGHBOURS)
+    vote = 10**6 * F.col("closeness") * F.sqrt("n_other") / F.col("n_playlists")
+    return confident.select("rank", "other", F.ceil(vote).alias("vote"))
