@@ -1,10 +1,16 @@
 """Exact Jaccard similarity between many sets, without comparing every pair.
 
-Sets are rows of `set_key` and `element` and are never gathered into arrays. Identical sets are
-compared once, through a representative. Candidates come from prefix filtering (Xiao, Wang, Lin
-and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008): with each set's elements
-sorted from rare to common, two similar sets must share an element near the front of both. Popular
-elements sort last and so propose no pairs. Every candidate is then counted exactly.
+Sets are rows of `set_key` and `element` and are never gathered into arrays. Three steps keep the
+number of comparisons down, and none of them can lose a similar pair:
+
+- Identical sets, known by a 128-bit fingerprint, are compared through one *original*.
+- With each set's elements sorted from rare to common, two similar sets must share an element in a
+  short prefix of both (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+  2008). Popular elements sort last and so propose no pairs.
+- Every element flips one bit of its set's signature, so two sets differ in at least as many
+  elements as their signatures do in bits (Sandes et al., "Bitmap Filter", 2017).
+
+The shared elements of the remaining candidates are then counted exactly.
 """
 
 from fractions import Fraction
@@ -19,6 +25,11 @@ from reelbook.settings import TILE_ROWS
 from reelbook.workspace import keep
 
 _PAIR = ["key_a", "key_b", "n_a", "n_b"]
+_SIGNATURE_WORDS = 4
+
+# How many of a crowd's sets the others are tried against at first, and how fast that grows.
+_FIRST_PARTNERS = 2
+_PARTNER_GROWTH = 32
 
 
 class SimilarSets:
@@ -29,10 +40,8 @@ class SimilarSets:
             raise ValueError("threshold must be in (0, 1] and min_shared at least 1")
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         self._min_shared = min_shared
-        members = keep(members.select("set_key", "element").distinct())
-        self._sets = keep(self._find_copies(members))
-        originals = self._sets.where(f"set_key = original and n >= {min_shared}")
-        self._members = lookup(members, originals.select("set_key", "n"), ["set_key"])
+        self._members = keep(members.select("set_key", "element").distinct())
+        self._sets = keep(self._describe_sets())
         self._prefixes = keep(self._find_prefixes())
 
     def pairs(self) -> DataFrame:
@@ -45,15 +54,17 @@ class SimilarSets:
             copies = self._sets.select(F.col("original").alias(key), "set_key")
             pairs = fan_out(keep(pairs), copies, [key]).drop(key).withColumnRenamed("set_key", key)
 
-        a, b = (F.struct(F.col(f"key_{x}").alias("key"), F.col(f"n_{x}").alias("n")) for x in "ab")
-        low, high = F.least(a, b), F.greatest(a, b)
-        once_each = pairs.where("key_a < key_b or not are_copies")
-        ordered = once_each.select(low["key"], high["key"], low["n"], high["n"], "n_shared")
-        return ordered.toDF(*_PAIR, "n_shared")
+        return pairs.where("key_a < key_b or not are_copies").selectExpr(
+            "least(key_a, key_b) as key_a",
+            "greatest(key_a, key_b) as key_b",
+            "if(key_a < key_b, n_a, n_b) as n_a",
+            "if(key_a < key_b, n_b, n_a) as n_b",
+            "n_shared",
+        )
 
     def groups(self) -> DataFrame:
         """Every `set_key` with the least key, `group_key`, that chains of similar sets reach."""
-        roots = connected_components(self._links()).toDF("original", "root")
+        roots = self._components().toDF("original", "root")
         grouped = lookup(self._sets, roots, ["original"], "left")
         return grouped.select("set_key", F.coalesce("root", "original").alias("group_key"))
 
@@ -62,76 +73,101 @@ class SimilarSets:
         top, bottom = self._threshold.as_integer_ratio()
         return (shared >= self._min_shared) & (shared * bottom >= (n_a + n_b - shared) * top)
 
-    def _find_copies(self, members: DataFrame) -> DataFrame:
-        """Each set's size `n` and `original`: the least key among the sets similar and equal."""
-        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2))
-        sets = members.groupBy("set_key").agg(
-            F.count("*").alias("n"), F.array(F.count("*"), *halves).alias("fingerprint")
+    def _describe_sets(self) -> DataFrame:
+        """Each set's size `n`, its `signature`, and as `original` the least key of its copies."""
+        bit_no = F.pmod(F.hash("element"), F.lit(64 * _SIGNATURE_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_no % 64)
+        word_no = F.floor(bit_no / 64)
+        words = (F.when(word_no == n, bit).otherwise(0) for n in range(_SIGNATURE_WORDS))
+        halves = (F.xxhash64(F.lit(seed), "element") for seed in (1, 2))
+        sets = self._members.groupBy("set_key").agg(
+            F.count("*").alias("n"),
+            F.array(*map(F.bit_xor, words)).alias("signature"),
+            F.array(F.count("*"), *map(F.bit_xor, halves)).alias("fingerprint"),
         )
         comparable = sets.where(F.col("n") >= self._min_shared)
         firsts = comparable.groupBy("fingerprint").agg(F.min("set_key").alias("first"))
+        original = F.coalesce("first", "set_key").alias("original")
         matched = lookup(sets, firsts, ["fingerprint"], "left")
-        return matched.select("set_key", "n", F.coalesce("first", "set_key").alias("original"))
+        return matched.select("set_key", "n", "signature", original)
 
     def _find_prefixes(self) -> DataFrame:
         """The members that can be the rarest one shared with a similar set, each with the number
         of elements `remaining` from it to the common end of its set."""
-        frequencies = self._members.groupBy("element").count().where("count > 1")
+        originals = self._sets.where("set_key = original").drop("original")
+        members = lookup(self._members, originals, ["set_key"], "left_semi")
+        frequencies = members.groupBy("element").count().where("count > 1")
         rarities = frequencies.select("element", (-F.col("count")).alias("rarity"))
-        shareable = lookup(self._members, rarities, ["element"])
+        shareable = lookup(members, rarities, ["element"])
         common_first = Sequences.by_range(shareable, ["set_key"], ["rarity", "element"])
-        ranked = common_first.scan(commoner=count_before()).rows
+        ranked = lookup(common_first.scan(commoner=count_before()).rows, originals, ["set_key"])
         remaining = F.col("commoner") + 1
         prefixes = ranked.where(self._enough(remaining, remaining, F.col("n")))
-        return prefixes.select("element", "set_key", "n", remaining.alias("remaining"))
+        return prefixes.select("element", *originals.columns, remaining.alias("remaining"))
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        """Pairs of a set in `smaller` and one in `larger` whose prefixes allow a match."""
-        columns = self._prefixes.columns
+        """Pairs of a set in `smaller` and a larger one in `larger` that may be similar."""
         # The partner of a smaller set is at least as large, which shortens its prefix.
         short = smaller.where(self._enough(F.col("remaining"), F.col("n"), F.col("n")))
-        a = short.select(*columns).toDF("element", "key_a", "n_a", "remaining_a")
-        b = larger.select(*columns).toDF("element", "key_b", "n_b", "remaining_b")
-        at_most = F.least("remaining_a", "remaining_b")
-        return (
-            fan_out(a, b, ["element"])
-            .where("n_a < n_b or (n_a = n_b and key_a < key_b)")
-            .where(self._enough(at_most, F.col("n_a"), F.col("n_b")))
-            .select(*_PAIR)
+        member = F.struct("n", "set_key", "remaining", "signature")
+        a = short.select("element", member.alias("a"))
+        b = larger.select("element", member.alias("b"))
+        n_a, n_b = F.col("a.n"), F.col("b.n")
+        bits_apart = sum(
+            F.expr(f"bit_count(a.signature[{n}] ^ b.signature[{n}])")
+            for n in range(_SIGNATURE_WORDS)
         )
+        at_most = F.least("a.remaining", "b.remaining", (n_a + n_b - bits_apart) / 2)
+        pairs = fan_out(a, b, ["element"]).where(self._enough(at_most, n_a, n_b)).where("a < b")
+        return pairs.select("a.set_key", "b.set_key", n_a, n_b).toDF(*_PAIR)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, with `n_shared`."""
-        members = self._members.select("set_key", "element")
-        of_a = fan_out(keep(candidates.distinct()), members.toDF("key_a", "element"), ["key_a"])
-        shared = lookup(of_a, members.toDF("key_b", "element"), ["key_b", "element"], "left_semi")
+        of_a, of_b = (self._members.toDF(key, "element") for key in ("key_a", "key_b"))
+        offered = fan_out(keep(candidates.distinct()), of_a, ["key_a"])
+        shared = lookup(offered, of_b, ["key_b", "element"], "left_semi")
         counted = shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"))
         return counted.where(self._enough(*map(F.col, ("n_shared", "n_a", "n_b"))))
 
-    def _links(self) -> DataFrame:
-        """Enough similar pairs to connect every group.
+    def _components(self) -> DataFrame:
+        """The connected components of the similar originals.
 
-        A crowd of near copies has quadratically many similar pairs, and a group needs few of
-        them. So the sets that crowd one prefix element are first compared with one of their
-        number. Those that end up in the element's largest group are not paired with each other.
+        A crowd of near copies has quadratically many similar pairs, and connecting it takes few
+        of them. So the sets that crowd one prefix element are first tried against a few of their
+        number, then those still left out against more, and only the last against all.
         """
         prefixes = self._prefixes
-        crowds = prefixes.groupBy("element").agg(
-            F.count("*").alias("size"),
-            F.min_by(F.struct("set_key", "n"), F.xxhash64("set_key", "element")).alias("hub"),
+        tile_rows = TILE_ROWS.of(prefixes)
+        largest_crowd = prefixes.groupBy("element").count().agg(F.max("count")).first()[0] or 0
+        if largest_crowd <= tile_rows:
+            links = self._verified(self._candidates(prefixes, prefixes))
+            return connected_components(links.select("key_a", "key_b"))
+
+        known = prefixes.selectExpr("set_key as node", "set_key as component").limit(0)
+        n_partners = _FIRST_PARTNERS
+        while n_partners * n_partners <= largest_crowd:
+            crowded = self._with_crowds(known).where(F.col("crowd") > tile_rows)
+            is_drawn = F.pmod(F.xxhash64("set_key", "element"), F.col("crowd")) < n_partners
+            known = self._connect(known, crowded, crowded.where(is_drawn))
+            n_partners *= _PARTNER_GROWTH
+        everyone = self._with_crowds(known)
+        return self._connect(known, everyone, everyone)
+
+    def _with_crowds(self, known: DataFrame) -> DataFrame:
+        """The prefixes with their element's `crowd` size, and whether the set is `inside` the
+        largest component of that crowd."""
+        rooted = lookup(self._prefixes, known.toDF("set_key", "root"), ["set_key"], "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "set_key"))
+        sizes = rooted.groupBy("element", "root").count()
+        crowds = sizes.groupBy("element").agg(
+            F.sum("count").alias("crowd"), F.max(F.struct("count", "root")).alias("largest")
         )
-        crowds = keep(crowds.where(F.col("size") > TILE_ROWS.of(prefixes)))
-        if crowds.isEmpty():
-            return self._verified(self._candidates(prefixes, prefixes)).select("key_a", "key_b")
-
-        crowded = lookup(prefixes, crowds, ["element"])
-        spokes = crowded.select("set_key", "hub.set_key", "n", "hub.n").toDF(*_PAIR)
-        known = connected_components(self._verified(spokes).select("key_a", "key_b"))
-        labelled = lookup(prefixes, known.toDF("set_key", "root"), ["set_key"], "left")
-        labelled = labelled.withColumn("root", F.coalesce("root", "set_key"))
-        sizes = labelled.groupBy("element", "root").count()
-        largest = sizes.groupBy("element").agg(F.max(F.struct("count", "root")).alias("largest"))
-        labelled = keep(lookup(labelled, largest, ["element"]))
-        inside, outside = (labelled.where(f"root {test} largest.root") for test in ("=", "!="))
-        candidates = self._candidates(outside, labelled).union(self._candidates(inside, outside))
-        return self._verified(candidates).select("key_a", "key_b").union(known)
+        inside = F.col("root") == F.col("largest.root")
+        return keep(lookup(rooted, crowds, ["element"]).withColumn("inside", inside))
+
+    def _connect(self, known: DataFrame, members: DataFrame, partners: DataFrame) -> DataFrame:
+        """The components `known`, merged by the links of the outside `members` to `partners`."""
+        outside = members.where("not inside")
+        candidates = self._candidates(outside, partners).union(self._candidates(partners, outside))
+        links = self._verified(candidates).select("key_a", "key_b")
+        return connected_components(links.union(known))
