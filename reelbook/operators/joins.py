@@ -6,9 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.settings import SHUFFLE_PARTITIONS, TILE_ROWS
+from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
 from reelbook.workspace import keep
 
+# Bounds on the broadcast list of salted keys and on their copies. Adaptive execution splits
+# whatever is still too large beyond them.
+_MOST_SALTED_KEYS = 1000
+_MOST_SALTS = 10_000
+
 # The most 64-bit words in a Bloom filter. With ten million keys it passes 2% of the other rows.
 _FILTER_WORDS = 2**21
 
@@ -33,6 +38,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` for narrow `rows` that the `table` makes wide.
+
+    Adaptive execution goes by input bytes, and so splits such a key late or not at all. Here the
+    hottest keys are counted first, and each is spread over tasks that get a copy of its table row.
+    """
+    n_salts = F.least(F.ceil(F.col("count") / BLOCK_ROWS.of(rows)), F.lit(_MOST_SALTS))
+    counts = rows.groupBy(*keys).count().where(n_salts > 1)
+    hottest = counts.orderBy(F.desc("count"), *keys).limit(_MOST_SALTED_KEYS)
+    hottest = F.broadcast(hottest.select(*keys, n_salts.alias("_salt_count")))
+
+    salted = rows.join(hottest, list(keys), "left").select(*rows.columns, _one_of("_salt", rows))
+    copied = table.join(hottest, list(keys), "left").select(*table.columns, _each_of("_salt"))
+    return lookup(salted, copied, [*keys, "_salt"], "left").drop("_salt")
+
+
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Keys may be hot on both sides."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -76,12 +97,9 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
     tile = [*keys, "_row", "_column"]
 
-    def spread(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        placed = lookup(side, grids, keys, "left").select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), _extent(one_of)).alias(one_of),
-            F.explode(F.sequence(F.lit(0), _extent(all_of) - 1)).alias(all_of),
-        )
+    def spread(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        sized = lookup(side, grids, keys, "left")
+        placed = sized.select(*side.columns, _one_of(own_axis, side), _each_of(other_axis))
         # A stated number of partitions keeps Spark from merging tiles that only look small.
         return placed.repartition(SHUFFLE_PARTITIONS.of(side), *tile)
 
@@ -105,5 +123,11 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grids.where(is_large).drop("_full_tiles")
 
 
-def _extent(axis: str) -> Column:
-    return F.coalesce(F.col(f"{axis}_count"), F.lit(1))
+def _one_of(axis: str, rows: DataFrame) -> Column:
+    """One of the key's `<axis>_count` places, by the row's content so that a retry agrees."""
+    return F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({axis}_count, 1)")).alias(axis)
+
+
+def _each_of(axis: str) -> Column:
+    """A generator of all the key's `<axis>_count` places. A key without a count has one."""
+    return F.expr(f"explode(sequence(0, coalesce({axis}_count, 1) - 1))").alias(axis)

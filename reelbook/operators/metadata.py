@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.display import format_duration, format_views
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import salted_lookup
 from reelbook.sources.schemas import VIDEO
 
 # The numbers that the report must format, and why it drops a video that lacks one.
@@ -20,7 +20,7 @@ UNKNOWN_URL = "unknown"
 
 def lookup_video(refs: DataFrame, videos: DataFrame) -> DataFrame:
     """`refs` with the columns of their videos, which are all null for an unknown video."""
-    return lookup(refs, videos, VIDEO, "left")
+    return salted_lookup(refs, videos, VIDEO)
 
 
 def drop_failed(videos: DataFrame, required: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from reelbook.functions.numbers import floor_div
 from reelbook.functions.subrip import clean_subtitle, strip_markup
 from reelbook.functions.text import first_words, if_not_empty, lead_summary, terms, word_count
 from reelbook.operators.captions import opening_words, pick_caption
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lookup, prefilter
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.operators.terms import search_terms
 from reelbook.sources.catalog import Catalog
@@ -23,7 +23,7 @@ def chapter_summaries(
     """Outline long videos by summarizing every five minutes of the preferred caption's cues."""
     catalog = Catalog(spark, data_dir)
     picked = pick_caption(catalog["caption_tracks"]).where(F.isnull("fetch_error"))
-    cues = lookup(catalog["caption_cues"], picked.select(*TRACK), TRACK, "left_semi")
+    cues = lookup(catalog["caption_cues"], keep(picked.select(*TRACK)), TRACK, "left_semi")
     spoken = cues.withColumn("text", if_not_empty(clean_subtitle(F.col("text"))))
     lines = spoken.select(
         *TRACK,
@@ -62,7 +62,12 @@ def caption_phrase_search(
         F.zeroifnull(F.array_size("terms")).alias("n_terms"),
         F.when(F.arrays_overlap("terms", F.lit(wanted)), F.col("terms")).alias("terms"),
     )
-    in_order = Sequences.by_position(keep(counted.distinct()), TRACK, "cue_no")
+    counted = keep(counted)
+
+    # Only tracks that have the phrase's longest term, likely its rarest, need their terms numbered.
+    promising = counted.where(F.array_contains("terms", max(wanted, key=len)))
+    searched = prefilter(counted, promising, TRACK).distinct()
+    in_order = Sequences.by_position(searched, TRACK, "cue_no")
     placed = in_order.scan(offset=sum_before(F.col("n_terms"))).rows
 
     # Each use of the phrase's k-th term votes for a match that began k terms earlier.

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
-from reelbook.operators.metadata import lookup_video
 from reelbook.operators.playlists import PLAYLIST_KEY, first_positions, playlist_entries
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.operators.similarity import SimilarSets
 from reelbook.sources.catalog import Catalog
+from reelbook.sources.schemas import VIDEO
 from reelbook.workspace import keep
 
 # Two playlists overlap if they share this many videos and this share of their union.
@@ -31,7 +31,7 @@ def playlist_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("is_first"), "repeat")
         .otherwise("keep")
     )
-    judged = lookup_video(marked, catalog["videos"])
+    judged = lookup(marked, catalog["videos"], VIDEO, "left")
     judged = keep(judged.select(*entries.columns, verdict.alias("verdict")))
 
     is_kept = F.col("verdict") == "keep"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.display import format_duration, format_views
 from reelbook.functions.urls import PLAYLIST
 from reelbook.operators.joins import lookup, null_safe
-from reelbook.operators.metadata import lookup_video, project_video_info, reportable
+from reelbook.operators.metadata import project_video_info, reportable
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.operators.transcripts import summarize_videos
@@ -25,7 +25,7 @@ def collection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     members = catalog["collection_items"].distinct().groupBy(*COLLECTION, *VIDEO).count()
     n_positions = F.col("count")
     totals = (
-        lookup_video(members, reportable(catalog["videos"]))
+        lookup(members, reportable(catalog["videos"]), VIDEO, "left")
         .groupBy(*COLLECTION)
         .agg(
             F.sum(n_positions).alias("n_entries"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbook.operators.intervals import overlapping_spans
-from reelbook.operators.joins import fan_out, lookup, prefilter
+from reelbook.operators.joins import fan_out, lookup, prefilter, salted_lookup
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sequences import (
     Sequences,
@@ -73,6 +73,16 @@ def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert max(Counter(row[-1] for row in pairs).values()) < len(pairs) / 4
 
 
+def test_a_salted_lookup_spreads_its_hot_keys_known_or_not(strained):
+    keys = ["hot"] * 90 + ["hot and unknown"] * 90 + ["cold", "unknown"] + [None] * 9
+    rows = frame(strained, enumerate(keys), "n int, key string")
+    table = frame(strained, [("hot", 1), ("cold", 2), ("unused", 3)], "key string, value int")
+    found = rows_of(salted_lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(rows.join(table, "key", "left"))
+    for key in ("hot", "hot and unknown"):
+        assert {row[-1] for row in found if row[0] == key} == {0, 1, 2}
+
+
 def test_a_lookup_between_two_aggregates_still_splits_its_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
