@@ -24,6 +24,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        system, location = self._resolve(path)
+        return system.exists(location)
+
     def is_folder(self, path: str) -> bool:
         """Whether a folder exists at `path`."""
         system, location = self._resolve(path)

@@ -83,15 +83,19 @@ def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(words), may_match, "left_semi")
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_source: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     Such a key has little input and huge output, which adaptive execution does not notice. So a
     key with many pairs is laid out as a grid of tiles: each left row goes to all tiles of one grid
     row and each right row to all tiles of one grid column. Every pair meets in exactly one tile.
-    Both sides are read twice, so they should be cheap to read.
+
+    Both sides are first read to count their keys. If `right` is costly, name the cheaper
+    `right_source` that it was made from; the counts shape the tiles and not the result.
     """
-    grids = keep(_grids(left, right, keys))
+    grids = keep(_grids(left, right if right_source is None else right_source, keys))
     if grids.isEmpty():
         return left.join(right, list(keys))
 

@@ -51,8 +51,8 @@ class ReportStore:
             entries = keep(requested_entries(routed, self.catalog["collection_items"]))
             videos = keep(having_key(self.catalog["videos"], entries, VIDEO))
             summaries = self._summarize(number, reportable(videos))
-            described = keep(reports.attach_descriptions(entries, videos, summaries))
-            served = keep(reports.per_request(routed, described))
+            described = reports.attach_descriptions(entries, videos, summaries)
+            served = keep(reports.per_request(routed, described, entries))
             self.errors.append(number, reports.collect_errors(routed, served))
             self.report.stage(number, reports.project_report(served, *REQUESTED_ENTRY))
 

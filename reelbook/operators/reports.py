@@ -49,9 +49,10 @@ def listed_entries(looked_up: DataFrame) -> DataFrame:
     return add_row_index(drop_failed(looked_up).drop("view_count", "fetch_error"))
 
 
-def per_request(routed: DataFrame, entries: DataFrame) -> DataFrame:
-    """One copy of each entry, with a `request_id`, for every request of its collection."""
-    return fan_out(routed.select("request_id", *COLLECTION), entries, COLLECTION)
+def per_request(routed: DataFrame, rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """One copy, with a `request_id`, of each of the `rows` made from the stored `entries`, for
+    every request of its collection."""
+    return fan_out(routed.select("request_id", *COLLECTION), rows, COLLECTION, entries)
 
 
 def reported_videos(entries: DataFrame, videos: DataFrame) -> DataFrame:
@@ -81,11 +82,10 @@ def attach_descriptions(entries: DataFrame, videos: DataFrame, summaries: DataFr
 
 
 def describe_entries(entries: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    """Summarize the reported videos among `entries`, and store `attach_descriptions` of them."""
-    entries = keep(entries)
+    """Summarize the reported videos among the stored `entries`, and attach their descriptions."""
     videos = keep(having_key(catalog["videos"], entries, VIDEO))
     summaries = summarize_videos(reportable(videos), catalog.narrowed_to(videos), load_model)
-    return keep(attach_descriptions(entries, videos, summaries))
+    return attach_descriptions(entries, videos, summaries)
 
 
 def reported(described: DataFrame) -> DataFrame:

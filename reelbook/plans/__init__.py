@@ -6,5 +6,6 @@ Further parameters are keywords and mean the same everywhere:
 - `site`: the video site whose URLs are accepted.
 - `load_model`: a loader of the speech model; by default the one for stand-in audio.
 - `output`: where the result is written; by default a fresh path under `spark.checkpoint.dir`.
-  Side outputs go next to it, under names such as `<output>_errors`.
+  Side outputs go next to it, under names such as `<output>_errors`. A CSV export replaces the
+  one before it, a stored table is continued, and any other result needs a path that is free.
 """

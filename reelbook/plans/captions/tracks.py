@@ -9,7 +9,7 @@ from reelbook.functions import subrip
 from reelbook.operators import captions
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TRACK
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, write_table
 
 
 def pick_caption(
@@ -30,7 +30,7 @@ def parse_srt(spark: SparkSession, data_dir: str, *, output: str | None = None)
 
     Valid blocks are written to `output` as a cue table, and broken ones to `<output>_quarantine`.
     """
-    output = output_path(spark, output, "imported_cues")
+    output = new_output_path(spark, output, "imported_cues")
     tracks = Catalog(spark, data_dir)["caption_tracks"].where(F.isnull("fetch_error"))
     blocks = tracks.select(*TRACK, F.posexplode(subrip.split_blocks(F.col("srt"))))
     parsed = blocks.select(

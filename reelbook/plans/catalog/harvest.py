@@ -17,7 +17,7 @@ from reelbook.operators.transcripts import uncaptioned_videos
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION, STREAM, TABLES, TRACK, VIDEO
 from reelbook.workers.site_client import Connection, SiteClient
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, write_table
 
 
 def harvest_collections(
@@ -30,14 +30,14 @@ def harvest_collections(
     output: str | None = None,
     connections: int | None = None,
 ) -> DataFrame:
-    """Land the requested collections from the site as a folder of tables for the other jobs.
+    """Land the requested collections from the site as a new folder of tables for the other jobs.
 
     Every collection and video is read once, however often it is requested or listed, by at most
     `connections` clients at a time. Audio is downloaded only where captions give no text. The
     result, also written to `<output>_log`, has one row per call: its `step`, `subject`, the
     `n_records` it gave and its `fetch_error`.
     """
-    output = output_path(spark, output, "landed")
+    output = new_output_path(spark, output, "landed")
     landed = Catalog(spark, output)
     connections = connections or spark.sparkContext.defaultParallelism
     harvest = _Harvest(landed, Connection(open_client), connections)
@@ -55,14 +55,14 @@ def harvest_collections(
     videos = drop_failed(harvest.land("videos", read)).select(*VIDEO)
 
     tracks = harvest.ask("languages", videos, "lang_code string").select(*TRACK).dropna()
-    harvest.land("caption_tracks", harvest.ask("caption", tracks, "srt string"))
+    harvest.ask("caption", tracks, "srt string", land_as="caption_tracks")
     harvest.land("caption_cues", spark.createDataFrame([], TABLES["caption_cues"]).limit(0))
 
     offered = harvest.ask("streams", videos, "audio_only boolean, size_bytes bigint")
     offered = offered.where(F.isnotnull("position")).withColumnRenamed("position", "stream_no")
     chosen = pick_audio_stream(harvest.land("media_streams", offered))
     needed = chosen.join(uncaptioned_videos(landed), VIDEO, "left_semi")
-    harvest.land("audio", harvest.ask("audio", needed.select(*STREAM), "content binary"))
+    harvest.ask("audio", needed.select(*STREAM), "content binary", land_as="audio")
 
     return write_table(reduce(DataFrame.union, harvest.logs), f"{output}_log")
 
@@ -74,13 +74,17 @@ class _Harvest:
         self._n_tasks = n_tasks
         self.logs: list[DataFrame] = []
 
-    def ask(self, step: str, keys: DataFrame, fields: str) -> DataFrame:
-        """Call the client's method `step` once per distinct key, and store what it answers."""
+    def ask(self, step: str, keys: DataFrame, fields: str, land_as: str = "") -> DataFrame:
+        """Call the client's method `step` once per distinct key, and store what it answers.
+
+        Bulky answers go straight into the table `land_as`, so that they are written only once.
+        """
         answer = StructType.fromDDL(f"{fields}, position bigint, fetch_error string")
         schema = StructType([*keys.schema, *answer]).toNullable()
         call = partial(self._connection.call, step, to_arrow_schema(schema))
         spread = keys.distinct().repartition(self._n_tasks, *keys.columns)
-        answers = keep(spread.mapInArrow(call, schema))
+        answers = spread.mapInArrow(call, schema)
+        answers = write_table(answers, self._landed.path(land_as)) if land_as else keep(answers)
 
         calls = answers.groupBy(*keys.columns).agg(
             F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")

@@ -10,7 +10,7 @@ from reelbook.operators.readings import fetch_runs, is_usable_crawl
 from reelbook.operators.sequences import Sequences, min_after
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, VIDEO
-from reelbook.workspace import output_path, write_table
+from reelbook.workspace import new_output_path, write_table
 
 
 def collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,14 @@ def video_title_history(
     Failed and untitled fetches are ignored. A title that comes back is a new version, and the
     current version has no `valid_to`.
     """
+    output = new_output_path(spark, output, "title_history")
     fetches = Catalog(spark, data_dir)["video_fetches"]
     titled = fetches.where("fetch_error is null and title is not null")
     runs = fetch_runs(titled, F.col("title"))
     history = runs.select(*VIDEO, "run_no", "state", "first_at", "next_at", "n_fetches").toDF(
         *VIDEO, "version", "title", "valid_from", "valid_to", "n_fetches"
     )
-    return write_table(history, output_path(spark, output, "title_history"))
+    return write_table(history, output)
 
 
 def video_outages(spark: SparkSession, data_dir: str) -> DataFrame:

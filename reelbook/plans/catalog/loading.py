@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Files
+from reelbook.operators.ranking import last_row
 from reelbook.operators.speech import pick_audio_stream
 from reelbook.sources.audio_files import read_audio_files
 from reelbook.sources.catalog import Catalog
@@ -16,7 +17,7 @@ from reelbook.sources.request_files import DAY_FOLDER, read_request_files
 from reelbook.sources.schemas import STREAM, TABLES, VIDEO_FIELDS
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import DOWNLOAD_FAILED
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, output_path, write_table
 
 
 def request_tables(spark: SparkSession, path: str) -> tuple[KeyedTable, KeyedTable]:
@@ -60,7 +61,7 @@ def read_video_records(
     The `ok` records are written to `output`, and the others with their payload to
     `<output>_quarantine`. No payload can fail the job.
     """
-    output = output_path(spark, output, "video_records")
+    output = new_output_path(spark, output, "video_records")
     raw = Catalog(spark, data_dir)["video_records"]
     is_ok = F.col("status") == OK
     checked = read_records(raw, VIDEO_FIELDS, ["video_id", "watch_url"])
@@ -74,7 +75,8 @@ def load_audio(spark: SparkSession, data_dir: str, *, audio_dir: str) -> DataFra
     """Find the downloaded file of each video's first audio-only stream in `audio_dir`.
 
     A file is `loaded`, with its length and SHA-256, or else its download failed; no other stream
-    is tried. Files are hashed where they are read, so their bytes are never shuffled.
+    is tried. Of several files for one stream the longest counts. Files are hashed where they are
+    read, so their bytes are never shuffled.
     """
     files = read_audio_files(spark, audio_dir).select(
         *STREAM,
@@ -83,5 +85,6 @@ def load_audio(spark: SparkSession, data_dir: str, *, audio_dir: str) -> DataFra
     )
     chosen = pick_audio_stream(Catalog(spark, data_dir)["media_streams"])
     status = F.when(F.isnull("n_bytes"), DOWNLOAD_FAILED).otherwise("loaded")
-    found = chosen.join(files.where("n_bytes > 0"), STREAM, "left")
+    longest = last_row(files.where("n_bytes > 0"), STREAM, ["n_bytes", "content_sha256"])
+    found = chosen.join(longest, STREAM, "left")
     return found.select(*STREAM, status.alias("status"), "n_bytes", "content_sha256")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelbook.operators import readings
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, TABLES, VIDEO
-from reelbook.sources.stored_tables import KeyedTable
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.sources.stored_tables import AppendTable, KeyedTable
+from reelbook.workspace import keep, output_path
 
 
 class StoredVideos:
@@ -33,12 +33,13 @@ class StoredVideos:
 
 
 class StoredEntries:
-    """The entries of all collections, and next to them the crawl that each collection is at."""
+    """The entries of all collections, the crawl that each is at, and the crawls set aside."""
 
     def __init__(self, spark: SparkSession, path: str):
         entries = f"{TABLES['collection_items']}, crawl_id bigint"
         crawls = "source_type string, collection_key string, crawled_at timestamp, crawl_id bigint"
         self.table = KeyedTable(spark, path, entries, COLLECTION)
+        self.unusable = AppendTable(spark, f"{path}_unusable", TABLES["collection_crawls"])
         self._applied = KeyedTable(spark, f"{path}_crawls", crawls, COLLECTION)
 
     def start_from(self, items: DataFrame) -> None:
@@ -47,6 +48,10 @@ class StoredEntries:
 
     def merge(self, crawls: DataFrame) -> None:
         """Replace each collection whole by its latest usable crawl, if that is a later one."""
+        unusable = crawls.where(~readings.is_usable_crawl()).dropDuplicates(["crawl_id"])
+        unseen = unusable.join(self.unusable.read(), "crawl_id", "left_anti")
+        self.unusable.append(self.unusable.next_commit(), unseen)
+
         stored = self._applied.read().select(*COLLECTION, F.struct(*CRAWL_ORDER).alias("stored"))
         newer = keep(_newer(readings.latest_crawls(crawls), stored, COLLECTION, CRAWL_ORDER))
         if not newer.isEmpty():
@@ -88,14 +93,9 @@ def collection_sync(spark: SparkSession, data_dir: str, *, output: str | None =
     go to `<output>_unusable`. A repeated run leaves the table as it is.
     """
     catalog = Catalog(spark, data_dir)
-    output = output_path(spark, output, "collection_entries")
-    crawls = catalog["collection_crawls"]
-    unusable = crawls.where(~readings.is_usable_crawl()).dropDuplicates(["crawl_id"])
-    write_table(unusable, f"{output}_unusable")
-
-    stored = StoredEntries(spark, output)
+    stored = StoredEntries(spark, output_path(spark, output, "collection_entries"))
     stored.start_from(catalog["collection_items"])
-    stored.merge(crawls)
+    stored.merge(catalog["collection_crawls"])
     return stored.table.read()
 
 

@@ -12,7 +12,7 @@ from reelbook.operators.joins import lookup
 from reelbook.operators.metadata import drop_failed
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK, VIDEO
-from reelbook.workspace import output_path, write_table
+from reelbook.workspace import new_output_path, write_table
 
 REPORT_INPUTS = (
     "collection_items",
@@ -35,6 +35,7 @@ def validate_catalog(spark: SparkSession, data_dir: str, *, output: str | None =
     There is one row per broken `rule` and video, with the number of offending rows; sound tables
     give none. A table that lacks a declared column or type fails the job before any data is read.
     """
+    output = new_output_path(spark, output, "findings")
     catalog = Catalog(spark, data_dir)
     catalog.check_schemas(REPORT_INPUTS)
     items, videos, tracks, cues, streams, audio = (catalog[name] for name in REPORT_INPUTS)
@@ -58,7 +59,7 @@ def validate_catalog(spark: SparkSession, data_dir: str, *, output: str | None =
     )
     findings = reduce(DataFrame.union, labelled).groupBy("rule", *VIDEO)
     findings = findings.agg(F.sum("count").alias("n_rows"))
-    return write_table(findings, output_path(spark, output, "findings"))
+    return write_table(findings, output)
 
 
 def resolve_channel_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

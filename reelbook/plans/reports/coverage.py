@@ -17,6 +17,7 @@ from reelbook.operators.sequences import Sequences, count_before
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION, VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
+from reelbook.workspace import keep
 
 TOTAL = "all"
 
@@ -35,9 +36,11 @@ def summary_outcomes(
     within each row, and `total_length_s` adds up each video once.
     """
     catalog = Catalog(spark, data_dir)
-    entries = _with_demand(catalog["collection_items"].distinct(), catalog, urls, site)
+    entries = keep(_with_demand(catalog["collection_items"].distinct(), catalog, urls, site))
+    rows = reported(describe_entries(entries, catalog, load_model))
+    rows = keep(rows.select(*entries.columns, "outcome", "length_s"))
     cell = ["type_or_all", "outcome_or_all"]
-    in_cells = reported(describe_entries(entries, catalog, load_model)).select(
+    in_cells = rows.select(
         "*",
         F.explode(F.array("source_type", F.lit(TOTAL))).alias(cell[0]),
         F.explode(F.array("outcome", F.lit(TOTAL))).alias(cell[1]),

@@ -11,9 +11,14 @@ from reelbook.operators.metadata import drop_failed, failed_videos, lookup_video
 from reelbook.operators.reports import listed_entries, per_request
 from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
-from reelbook.sources.csv_exports import LISTING_COLUMNS, write_listing_csv, write_listing_file
+from reelbook.sources.csv_exports import (
+    LISTING_COLUMNS,
+    write_export_errors,
+    write_listing_csv,
+    write_listing_file,
+)
 from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, REQUESTED_ENTRY, VIDEO
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, output_path
 
 EXAMPLE_CHANNEL = "https://www.videosite.example/@velomirwire"
 
@@ -37,7 +42,7 @@ def single_url_listing(
     if entries is None:
         entries = catalog["collection_items"].limit(0)
     looked_up = keep(lookup_video(entries, catalog["videos"]))
-    write_table(failed_videos(looked_up, ["item_no", "video_id"]), f"{output}_errors")
+    write_export_errors(failed_videos(looked_up, ["item_no", *VIDEO]), output)
     listing = keep(project_listing(listed_entries(looked_up), "row_index"))
     write_listing_file(listing, output)
     return listing
@@ -60,8 +65,8 @@ def list_videos(
     output = output_path(spark, output, "listings")
     routed = keep(route_seeds(catalog.read_seeds(urls), site))
     looked_up = _requested_videos(routed, catalog)
-    write_table(failed_videos(looked_up, [*COLLECTION, "item_no", "video_id"]), f"{output}_errors")
-    rows = per_request(routed, listed_entries(looked_up))
+    write_export_errors(failed_videos(looked_up, [*COLLECTION, "item_no", *VIDEO]), output)
+    rows = per_request(routed, listed_entries(looked_up), looked_up)
     listings = keep(project_listing(rows, *REQUESTED_ENTRY, "row_index"))
     write_listing_csv(listings, output, REQUESTED_ENTRY)
     return listings
@@ -81,7 +86,8 @@ def list_renamed_channels(
     chains = follow_chains(catalog["channel_aliases"].toDF("source", "target"))
     renamed = lookup(unserved, chains.toDF("collection_key", "end", "hops"), ["collection_key"])
     routed = keep(renamed.select("request_id", "source_type", F.col("end").alias("collection_key")))
-    rows = per_request(routed, listed_entries(_requested_videos(routed, catalog)))
+    looked_up = _requested_videos(routed, catalog)
+    rows = per_request(routed, listed_entries(looked_up), looked_up)
     rows = rows.withColumnRenamed("collection_key", "final_key")
     return project_listing(rows, *REQUESTED_ENTRY, "final_key", "row_index")
 

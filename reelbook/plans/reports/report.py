@@ -6,10 +6,10 @@ from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators import metadata, reports
 from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
-from reelbook.sources.csv_exports import write_report_csv, write_report_file
+from reelbook.sources.csv_exports import write_export_errors, write_report_csv, write_report_file
 from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, output_path, write_table
 
 EXAMPLE_PLAYLIST = "https://www.videosite.example/playlist?list=PLq7Vn2xArchive0Tz"
 
@@ -20,7 +20,7 @@ def video_info(spark: SparkSession, data_dir: str, *, output: str | None = None)
     Videos that cannot be read, or lack a length or a view count, go to `<output>_dropped` with
     their URL and the reason.
     """
-    output = output_path(spark, output, "video_info")
+    output = new_output_path(spark, output, "video_info")
     videos = Catalog(spark, data_dir)["videos"]
     write_table(metadata.failed_videos(videos, VIDEO, metadata.REPORT_NUMBERS), f"{output}_dropped")
     return write_table(metadata.project_video_info(metadata.reportable(videos)), output)
@@ -46,9 +46,9 @@ def single_url_report(
         return spark.createDataFrame([], reports.REPORT_SCHEMA).drop("request_id")
 
     output = output_path(spark, output, "report")
-    described = reports.describe_entries(entries, catalog, load_model)
+    described = keep(reports.describe_entries(keep(entries), catalog, load_model))
     report = reports.project_report(described, "item_no")
-    write_table(reports.entry_errors(described, "item_no"), f"{output}_errors")
+    write_export_errors(reports.entry_errors(described, "item_no"), output)
     _show(report, "item_no")
     write_report_file(report, output)
     return report
@@ -72,7 +72,7 @@ def video_report(
     output = output_path(spark, output, "report")
     routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
     report = reports.project_report(served, *REQUESTED_ENTRY)
-    write_table(reports.collect_errors(routed, served), f"{output}_errors")
+    write_export_errors(reports.collect_errors(routed, served), output)
     _show(report, *REQUESTED_ENTRY)
     write_report_csv(report, output, REQUESTED_ENTRY)
     return report
@@ -92,8 +92,9 @@ def collect_errors(
     Stage `collection` is a request without entries, `metadata` an entry that the report drops,
     and `summary` a report row without a summary.
     """
+    output = new_output_path(spark, output, "errors")
     routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
-    return write_table(reports.collect_errors(routed, served), output_path(spark, output, "errors"))
+    return write_table(reports.collect_errors(routed, served), output)
 
 
 def _serve_requests(
@@ -101,9 +102,9 @@ def _serve_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """The routed requests, and one described entry per request and entry of its collection."""
     routed = keep(route_seeds(catalog.read_seeds(urls), site))
-    entries = requested_entries(routed, catalog["collection_items"])
+    entries = keep(requested_entries(routed, catalog["collection_items"]))
     described = reports.describe_entries(entries, catalog, load_model)
-    return routed, keep(reports.per_request(routed, described))
+    return routed, keep(reports.per_request(routed, described, entries))
 
 
 def _show(report: DataFrame, *order: str) -> None:

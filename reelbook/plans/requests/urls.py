@@ -8,7 +8,7 @@ from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators.routing import route_seeds, unrouted_seeds
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION
-from reelbook.workspace import output_path, write_table
+from reelbook.workspace import new_output_path, write_table
 
 
 def url_parts(spark: SparkSession, data_dir: str, *, urls: Urls = None) -> DataFrame:
@@ -43,7 +43,7 @@ def route_urls(
 
     The other requests go to `<output>_unrouted` with their label.
     """
-    output = output_path(spark, output, "routed_requests")
+    output = new_output_path(spark, output, "routed_requests")
     seeds = Catalog(spark, data_dir).read_seeds(urls)
     write_table(unrouted_seeds(seeds, site), f"{output}_unrouted")
     return write_table(route_seeds(seeds, site).select("request_id", *COLLECTION), output)

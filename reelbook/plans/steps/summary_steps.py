@@ -10,6 +10,7 @@ from reelbook.operators import reports, speech, transcripts
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TRACK, VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
+from reelbook.workspace import keep
 
 
 def format_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def project_report(
 ) -> DataFrame:
     """The report rows of every stored collection, requested or not."""
     catalog = Catalog(spark, data_dir)
-    entries = catalog["collection_items"].distinct()
+    entries = keep(catalog["collection_items"].distinct())
     described = reports.describe_entries(entries, catalog, load_model)
     return reports.project_report(described, "collection_key", "item_no")
 

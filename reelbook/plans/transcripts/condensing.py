@@ -15,7 +15,7 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workers.summarizer import SummarizerLoader, load_extractive, summarize_batches
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, write_table
 
 _CHUNK_SCHEMA = (
     "video_id string, chunk_no bigint, last_chunk_no bigint, n_words bigint, text string"
@@ -37,6 +37,7 @@ def model_summaries(
     `n_words` is the length of the transcript. Without a `Summary`, `error` is `no_transcript`
     (see `outcome`), `no_words` or `summarizer_failed`.
     """
+    output = new_output_path(spark, output, "model_summaries")
     passages = catalog_passages(Catalog(spark, data_dir), load_model)
     summaries = condense(passages, load_summarizer, summary_words, context_words)
     videos = passages.groupBy(*VIDEO, "outcome").agg(F.count("text").alias("n_passages"))
@@ -52,7 +53,7 @@ def model_summaries(
         F.col("text").alias("Summary"),
         error.alias("error"),
     )
-    return write_table(results, output_path(spark, output, "model_summaries"))
+    return write_table(results, output)
 
 
 def condense(

@@ -13,7 +13,7 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, output_path, write_table
 
 
 def transcribe_audio(
@@ -24,8 +24,9 @@ def transcribe_audio(
     output: str | None = None,
 ) -> DataFrame:
     """Run the speech model over all downloaded audio, and store one text or one error per file."""
+    output = new_output_path(spark, output, "speech")
     results = speech.transcribe_audio(Catalog(spark, data_dir)["audio"], load_model)
-    return write_table(results, output_path(spark, output, "speech"))
+    return write_table(results, output)
 
 
 def speech_recognition(

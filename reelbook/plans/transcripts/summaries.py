@@ -17,7 +17,7 @@ from reelbook.operators.metadata import drop_failed, failure_reason, lookup_vide
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, output_path, write_table
+from reelbook.workspace import keep, new_output_path, write_table
 
 
 def resolve_transcript(
@@ -31,11 +31,12 @@ def resolve_transcript(
 
     The outcomes are those of `reelbook.operators.transcripts`; a failure has a null transcript.
     """
+    output = new_output_path(spark, output, "transcripts")
     passages = transcripts.catalog_passages(Catalog(spark, data_dir), load_model)
     whole = whole_text(passages.where(F.isnotnull("text")), [*VIDEO, "outcome"])
     failed = passages.where(F.isnull("text")).select(*whole.columns)
     resolved = whole.union(failed).withColumnRenamed("text", "transcript")
-    return write_table(resolved, output_path(spark, output, "transcripts"))
+    return write_table(resolved, output)
 
 
 def summarize_videos(
@@ -50,7 +51,7 @@ def summarize_videos(
     A video without a transcript has a null summary, and its reason goes to `<output>_errors`.
     """
     catalog = Catalog(spark, data_dir)
-    output = output_path(spark, output, "summaries")
+    output = new_output_path(spark, output, "summaries")
     summaries = transcripts.summarize_videos(drop_failed(catalog["videos"]), catalog, load_model)
     write_table(summaries.where(F.isnull("Summary")).drop("Summary"), f"{output}_errors")
     return write_table(summaries.select(*VIDEO, "Summary"), output)

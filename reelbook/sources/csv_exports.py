@@ -1,11 +1,11 @@
-"""Listings and reports as CSV."""
+"""Listings and reports as CSV. An export takes the place of the one before it."""
 
 from collections.abc import Sequence
+from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reelbook.files import Files
-from reelbook.workspace import result_writer
 
 # The columns of the two exports, in the order in which they are written.
 LISTING_COLUMNS = ["Title", "URL", "Duration", "Author"]
@@ -23,6 +23,9 @@ LISTING_DIALECT = {
 # A report escapes quotes with a backslash, trims outer spaces and writes empty text as "".
 REPORT_DIALECT = {"header": True}
 
+# What a finished or interrupted Spark write leaves in its folder besides the part files.
+_WRITE_MARKS = ("_SUCCESS", "_temporary")
+
 
 def write_listing_file(listing: DataFrame, path: str) -> None:
     """Write one collection's listing as the single file `path`, led by an unnamed index column.
@@ -44,19 +47,33 @@ def write_listing_file(listing: DataFrame, path: str) -> None:
 def write_report_file(report: DataFrame, folder: str) -> None:
     """Overwrite `folder` with one file that holds one collection's report in entry order."""
     rows = _in_one_part(report, ["item_no"]).select(*REPORT_COLUMNS)
-    result_writer(rows, folder).options(**REPORT_DIALECT).csv(folder)
+    _replacing(rows, folder, "csv").options(**REPORT_DIALECT).save(folder)
 
 
 def write_listing_csv(listings: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Overwrite `folder` with many listings, in files that are written and sorted in parallel."""
     rows = listings.sortWithinPartitions(*order)
-    result_writer(rows, folder).options(**LISTING_DIALECT).csv(folder)
+    _replacing(rows, folder, "csv").options(**LISTING_DIALECT).save(folder)
 
 
 def write_report_csv(reports: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Overwrite `folder` with many reports, in files that are written and sorted in parallel."""
     rows = reports.sortWithinPartitions(*order)
-    result_writer(rows, folder).options(**REPORT_DIALECT).csv(folder)
+    _replacing(rows, folder, "csv").options(**REPORT_DIALECT).save(folder)
+
+
+def write_export_errors(errors: DataFrame, export_path: str) -> None:
+    """Write what an export leaves out as the Parquet table `<export_path>_errors`."""
+    folder = f"{export_path}_errors"
+    _replacing(errors, folder, "parquet").save(folder)
+
+
+def _replacing(rows: DataFrame, folder: str, file_format: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export in `folder`, but fails if anything else is there."""
+    for name in Files(rows.sparkSession).names(folder):
+        if name not in _WRITE_MARKS and not fnmatch(name, f"part-*.{file_format}"):
+            raise FileExistsError(f"{folder} is not an earlier export: it holds {name}")
+    return rows.write.format(file_format).mode("overwrite")
 
 
 def _in_one_part(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,13 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.files import Files, TemporaryFolder
 
-# How the names start that a finished or interrupted Spark write leaves in its folder.
-_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
-
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _session_scratch: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
@@ -41,6 +38,14 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{shared_folder(spark)}/reelbook-output-{uuid.uuid4().hex}/{name}"
 
 
+def new_output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """An `output_path` for a new table. If it is taken, the job fails before it does any work."""
+    path = output_path(spark, output, name)
+    if Files(spark).exists(path):
+        raise FileExistsError(f"{path} already exists")
+    return path
+
+
 def _new_scratch(spark: SparkSession) -> TemporaryFolder:
     return Files(spark).new_temporary_folder(shared_folder(spark), "reelbook-scratch-")
 
@@ -64,26 +69,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_scratch.reset(token)
 
 
-def result_writer(frame: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result in `folder`, but fails if anything else is there."""
-    names = Files(frame.sparkSession).names(folder)
-    if foreign := [name for name in names if not name.startswith(_SPARK_OUTPUT)]:
-        raise FileExistsError(f"{folder} is not an earlier result: it holds {foreign[0]}")
-    return frame.write.mode("overwrite")
-
-
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a result as the Parquet table at `path`, and return that table."""
-    result_writer(frame, path).parquet(path)
-    return _read_back(frame, path)
+    """Write `frame` as a new Parquet table at `path`, and return that table."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def keep(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, once, and return it without its lineage."""
-    path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
-    return _read_back(frame, path)
-
-
-def _read_back(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession))

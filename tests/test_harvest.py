@@ -3,6 +3,7 @@ import uuid
 import pyarrow as pa
 
 from reelbook.plans.catalog.harvest import harvest_collections
+from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO_FIELDS
 from reelbook.workers.site_client import Connection
 from tests.comparing import rows_of, sql_rows
@@ -57,7 +58,7 @@ def test_harvested_tables_give_the_same_report(spark, land, tmp_path_factory, ou
 
     landed = land(url_requests=tables["url_requests"])
     for table in tables.keys() - {"url_requests"}:
-        harvested = spark.read.parquet(f"{output}/{table}.parquet")
+        harvested = Catalog(spark, output)[table]
         harvested.write.mode("overwrite").parquet(f"{landed}/{table}.parquet")
     assert sql_rows("video_report", landed) == sql_rows("video_report", data_dir)
 

@@ -127,6 +127,7 @@ def test_audio_files_are_found_by_their_names(spark, land, tmp_path):
     for name, content in zip(names, contents.values(), strict=True):
         (tmp_path / name).write_bytes(content)
     (tmp_path / "stream3.lost.m4a").write_bytes(b"a later stream")
+    (tmp_path / "stream2._A.part").write_bytes(b"up")
     (tmp_path / "streams.txt").write_bytes(b"no audio file")
 
     streams = [(name, n, n > 1, None) for name in [*contents, "lost"] for n in (1, 2, 3)]

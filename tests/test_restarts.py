@@ -105,4 +105,4 @@ def test_a_repeated_sync_changes_nothing(spark, land, output):
     entries = collection_sync(spark, data_dir, output=output)
     assert rows_of(entries) == [("Playlist", "P", 1, "b", 1)]
     assert files_under(output) == synced
-    assert rows_of(spark.read.parquet(f"{output}_unusable")) == crawls[1:]
+    assert rows_of(StoredEntries(spark, output).unusable.read()) == crawls[1:]

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelbook.plans.catalog.validation import validate_catalog
+from reelbook.sources.csv_exports import write_report_csv
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
 from reelbook.workspace import keep, scratch_scope, shared_folder, write_table
 from tests.comparing import rows_of
@@ -57,15 +58,24 @@ def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists()
 
 
-def test_a_result_replaces_an_earlier_one_and_nothing_else(spark, output):
-    write_table(spark.range(3), output)
-    assert rows_of(write_table(spark.range(1), output)) == [(0,)]
+def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, output):
+    for n_rows in (3, 1):
+        write_report_csv(spark.range(n_rows), output, ["id"])
+    assert rows_of(spark.read.csv(output, header=True)) == [("0",)]
+
     notes = Path(output, "notes.txt")
-    notes.write_text("not a result")
-    for path in (output, str(notes)):
-        with pytest.raises(FileExistsError, match="notes.txt"):
-            write_table(spark.range(1), path)
+    notes.write_text("not an export")
+    table = write_table(spark.range(2), f"{output}_table")
+    for path in (output, str(notes), f"{output}_table"):
+        with pytest.raises(FileExistsError, match="not an earlier export"):
+            write_report_csv(spark.range(1), path, ["id"])
     assert notes.exists()
+    assert table.count() == 2
+
+
+def test_a_new_table_needs_a_free_path(spark, empty_dir):
+    with pytest.raises(FileExistsError):
+        validate_catalog(spark, empty_dir, output=empty_dir)
 
 
 def test_a_cluster_must_name_its_shared_folder():
