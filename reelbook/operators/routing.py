@@ -40,6 +40,12 @@ def unrouted_seeds(seeds: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return labelled.where(label.isNull() | ~_names_collection(label)).distinct()
 
 
+def dated_requests(catalog: Catalog, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each landed request that names a particular collection, once, with its `requested_at`."""
+    routed = with_route(catalog["url_requests"], site).where(F.isnotnull("collection_key"))
+    return routed.select("request_id", "requested_at", *COLLECTION).distinct()
+
+
 def requests_per_collection(routed: DataFrame) -> DataFrame:
     """Each requested collection with its `n_requests`, for counting without expanding."""
     return routed.groupBy(*COLLECTION).agg(F.count("*").alias("n_requests"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.text import lead_summary
 from reelbook.operators.captions import opening_words, pick_caption, track_passages
 from reelbook.operators.metadata import drop_failed
-from reelbook.operators.speech import recognize_videos
+from reelbook.operators.speech import pick_audio_stream, recognize_videos
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TRACK, VIDEO
 from reelbook.workers.speech import SpeechLoader
@@ -54,6 +54,11 @@ def uncaptioned_videos(catalog: Catalog) -> DataFrame:
     return videos.join(needy.select(*VIDEO, F.col("outcome").alias("reason")), VIDEO)
 
 
+def queued_streams(catalog: Catalog) -> DataFrame:
+    """The `uncaptioned_videos` that have an audio-only stream, with the one to recognize."""
+    return uncaptioned_videos(catalog).join(pick_audio_stream(catalog["media_streams"]), VIDEO)
+
+
 def speech_summaries(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Each video's `outcome`, `message` and `Summary` from its audio alone."""
     speech = recognize_videos(videos, catalog, load_model)

@@ -12,8 +12,7 @@ from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators.joins import lacking_key
 from reelbook.operators.metadata import NOT_FOUND, UNKNOWN_URL, drop_failed
 from reelbook.operators.routing import route_seeds
-from reelbook.operators.speech import pick_audio_stream
-from reelbook.operators.transcripts import uncaptioned_videos
+from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION, STREAM, TABLES, TRACK, VIDEO
 from reelbook.workers.site_client import Connection, SiteClient
@@ -60,9 +59,8 @@ def harvest_collections(
 
     offered = harvest.ask("streams", videos, "audio_only boolean, size_bytes bigint")
     offered = offered.where(F.isnotnull("position")).withColumnRenamed("position", "stream_no")
-    chosen = pick_audio_stream(harvest.land("media_streams", offered))
-    needed = chosen.join(uncaptioned_videos(landed), VIDEO, "left_semi")
-    harvest.ask("audio", needed.select(*STREAM), "content binary", land_as="audio")
+    harvest.land("media_streams", offered)
+    harvest.ask("audio", queued_streams(landed).select(*STREAM), "content binary", land_as="audio")
 
     return write_table(reduce(DataFrame.union, harvest.logs), f"{output}_log")
 

@@ -1,18 +1,20 @@
-"""How complete the requested reports are, counted without expanding requests into rows.
+"""How complete and fresh the requested reports are, counted without expanding requests into rows.
 
 A request names one collection, so a count over report rows is a sum over collections, each
 weighted by its number of requests.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators.joins import lookup
 from reelbook.operators.metadata import failure_reason
-from reelbook.operators.readings import current_videos
+from reelbook.operators.readings import current_videos, is_usable_crawl
 from reelbook.operators.reports import describe_entries, reported
-from reelbook.operators.routing import requests_per_collection, route_seeds
+from reelbook.operators.routing import dated_requests, requests_per_collection, route_seeds
 from reelbook.operators.sequences import Sequences, count_before
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import COLLECTION, VIDEO
@@ -78,10 +80,33 @@ def refetch_queue(
         "n_requests",
         F.col("fetched_at").alias("last_fetched_at"),
     )
+    return _with_priority(judged.where(F.isnotnull("reason")), "n_requests", VIDEO)
+
+
+def recrawl_queue(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Rank the collections that were requested after they were last read to the end.
+
+    `n_waiting` counts those requests, which may have been served outdated entries, and
+    `waiting_since` is the first of them. `priority` counts from 1: the most requests first, then
+    the longest wait. A collection that was never crawled has a null `last_crawled_at`.
+    """
+    catalog = Catalog(spark, data_dir)
+    usable = catalog["collection_crawls"].where(is_usable_crawl())
+    crawled = usable.groupBy(*COLLECTION).agg(F.max("crawled_at").alias("last_crawled_at"))
+    requests = lookup(dated_requests(catalog, site), crawled, COLLECTION, "left")
+    waiting = requests.where("last_crawled_at is null or last_crawled_at < requested_at")
+    stale = waiting.groupBy(*COLLECTION, "last_crawled_at").agg(
+        F.count("*").alias("n_waiting"), F.min("requested_at").alias("waiting_since")
+    )
+    return _with_priority(stale, "n_waiting", ["waiting_since", *COLLECTION])
+
 
-    by_demand = judged.dropna(subset="reason").withColumn("most_wanted", -F.col("n_requests"))
-    queue = Sequences.by_range(by_demand, [], ["most_wanted", *VIDEO]).scan(ahead=count_before())
-    return queue.rows.select(*judged.columns, (F.col("ahead") + 1).alias("priority"))
+def _with_priority(queue: DataFrame, demand: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 as `priority`, by falling `demand`."""
+    by_demand = queue.withColumn("most_wanted", -F.col(demand))
+    ordered = Sequences.by_range(by_demand, [], ["most_wanted", *tie_breakers])
+    numbered = ordered.scan(ahead=count_before()).rows
+    return numbered.select(*queue.columns, (F.col("ahead") + 1).alias("priority"))
 
 
 def _with_demand(entries: DataFrame, catalog: Catalog, urls: Urls, site: Site) -> DataFrame:

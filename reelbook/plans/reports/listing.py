@@ -9,7 +9,12 @@ from reelbook.operators.graphs import follow_chains
 from reelbook.operators.joins import fan_out, lacking_key, lookup, null_safe
 from reelbook.operators.metadata import drop_failed, failed_videos, lookup_video, project_listing
 from reelbook.operators.reports import listed_entries, per_request
-from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
+from reelbook.operators.routing import (
+    dated_requests,
+    entries_of_url,
+    requested_entries,
+    route_seeds,
+)
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.csv_exports import (
     LISTING_COLUMNS,
@@ -104,8 +109,7 @@ def listing_as_of_request(
     catalog = Catalog(spark, data_dir)
     crawls = catalog["collection_crawls"].where(readings.is_usable_crawl())
     fetches = catalog["video_fetches"]
-    seeds = catalog["url_requests"].select("request_id", "url", "requested_at")
-    requests = route_seeds(seeds, site).where(F.isnotnull("collection_key")).drop("url")
+    requests = dated_requests(catalog, site)
 
     requests = keep(readings.as_of(requests, "requested_at", crawls, COLLECTION, CRAWL_ORDER))
     entries = _all_versions(catalog["collection_items"], readings.crawl_entries(crawls), "crawl_id")

@@ -33,9 +33,8 @@ def approx_requested_videos(
     `n_entries`, the number of rows that the expansion would have, is exact.
     """
     catalog = Catalog(spark, data_dir)
-    seeds = catalog["url_requests"].select("request_id", "url", "requested_at")
     demand = (
-        routing.route_seeds(seeds, site)
+        routing.dated_requests(catalog, site)
         .groupBy(*COLLECTION, utc_day(F.col("requested_at")).alias("day"))
         .agg(F.count("*").alias("n_requests"))
     )

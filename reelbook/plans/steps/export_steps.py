@@ -34,7 +34,7 @@ def write_report_csv(
     """Export the report of every collection. Text comes back trimmed, and as null if empty."""
     output = output_path(spark, output, "all_reports")
     report = project_report(spark, data_dir, load_model=load_model)
-    csv_exports.write_report_csv(report, output, [*COLLECTION, "item_no"])
+    csv_exports.write_report_csv(report, output, ["Source_Type", "collection_key", "item_no"])
     return _read_back(report, output, csv_exports.REPORT_DIALECT)
 
 

@@ -1,4 +1,4 @@
-"""Deciding what to send to speech recognition, the costliest step, before any audio is read."""
+"""Deciding what to send to speech recognition, the costliest step, before any model runs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from reelbook.operators.captions import track_passages
 from reelbook.operators.joins import lookup
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.operators.speech import pick_audio_stream
-from reelbook.operators.transcripts import uncaptioned_videos
+from reelbook.operators.transcripts import queued_streams, uncaptioned_videos
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK, VIDEO
 from reelbook.workspace import keep
@@ -32,9 +32,7 @@ def transcription_batches(
 
     A video belongs to the batch in which it starts and is never split, so a batch may run over.
     """
-    catalog = Catalog(spark, data_dir)
-    queue = uncaptioned_videos(catalog).join(pick_audio_stream(catalog["media_streams"]), VIDEO)
-    ranked = queue.select(
+    ranked = queued_streams(Catalog(spark, data_dir)).select(
         *STREAM,
         _known_seconds().alias("seconds"),
         F.isnull("view_count").alias("views_unknown"),
@@ -65,6 +63,24 @@ def caption_language_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_audio_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the downloaded audio against the queue, to tell what to fetch and what can be freed.
+
+    A queued stream is `ready`, `failed` if its download is null or empty, or `missing`. Any other
+    download is `unneeded`. `n_bytes` is what is stored.
+    """
+    catalog = Catalog(spark, data_dir)
+    stored = F.zeroifnull(F.length("content")).cast("long").alias("n_bytes")
+    status = (
+        F.when(F.isnull("reason"), "unneeded")
+        .when(F.isnull("n_bytes"), "missing")
+        .when(F.col("n_bytes") == 0, "failed")
+        .otherwise("ready")
+    )
+    both = queued_streams(catalog).join(catalog["audio"].select(*STREAM, stored), STREAM, "full")
+    return both.select(*STREAM, status.alias("status"), "n_bytes")
+
+
 def _known_seconds() -> Column:
     """A video's length, with null and negative lengths as 0."""
     return F.greatest("length_s", F.lit(0))

@@ -7,8 +7,8 @@ from reelbook.functions.subrip import clean_subtitle
 from reelbook.functions.text import first_words, if_not_empty, lead_summary
 from reelbook.operators.captions import opening_pieces
 from reelbook.operators.joins import having_key
-from reelbook.operators.speech import pick_audio_stream, transcribe_audio
-from reelbook.operators.transcripts import uncaptioned_videos
+from reelbook.operators.speech import transcribe_audio
+from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK, VIDEO
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
@@ -59,8 +59,7 @@ def stream_transcription(
     results = AppendTable(spark, output, _SPEECH_SCHEMA)
     queue = AppendTable(spark, f"{output}_queue", "video_id string, stream_no bigint")
     if not queue.commits():
-        streams = pick_audio_stream(catalog["media_streams"])
-        queue.append(0, uncaptioned_videos(catalog).join(streams, VIDEO))
+        queue.append(0, queued_streams(catalog))
 
     def store(number: int, audio: DataFrame) -> None:
         due = queue.read().join(results.read(), VIDEO, "left_anti")
