@@ -10,11 +10,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.operators.joins import lookup
 from reelbook.operators.sequences import cut_into_strips
 from reelbook.settings import SHUFFLE_PARTITIONS, STRIP_TERMS
 from reelbook.workers.edit_distance import solve_batches
 from reelbook.workspace import keep
 
+# How many times its usual height a tile may have, which bounds its memory.
+_MOST_STRETCH = 16
+
 _TILE = ["pair", "row", "column"]
 _SOLVED_SCHEMA = "pair string, row bigint, column bigint, bottom binary, right binary, rise bigint"
 
@@ -26,10 +30,13 @@ def edit_distances(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     `target` lacks counts as an empty sequence.
     """
     size = STRIP_TERMS.of(source)
-    down = keep(cut_into_strips(source, key, "terms", size)).toDF("pair", "row", "down")
     across = keep(cut_into_strips(target, key, "terms", size)).toDF("pair", "column", "across")
+    widths = across.groupBy("pair").agg(F.sum(F.size("across")).alias("width"), F.max("column"))
+    # Narrow tiles are made taller, or a long text against a short one would take many tiny steps.
+    stretch = F.least(F.ceil(size / F.col("width")), F.lit(_MOST_STRETCH))
+    source = lookup(source, widths.withColumnRenamed("pair", key), [key], "left")
+    down = keep(cut_into_strips(source, key, "terms", size * stretch)).toDF("pair", "row", "down")
     heights = down.groupBy("pair").agg(F.sum(F.size("down")), F.max("row"))
-    widths = across.groupBy("pair").agg(F.sum(F.size("across")), F.max("column"))
     shapes = heights.join(widths, "pair", "left")
     shapes = keep(shapes.toDF("pair", "n_source", "row", "n_target", "column"))
 
@@ -62,6 +69,7 @@ def _solve(tiles: DataFrame) -> DataFrame:
 
 def _next_borders(solved: DataFrame) -> DataFrame:
     """The tiles below and to the right of the solved ones, with their `top` and `left` borders."""
-    tops = solved.selectExpr("pair", "row + 1 as row", "column", "bottom as top")
-    lefts = solved.selectExpr("pair", "row", "column + 1 as column", "right as left")
-    return tops.join(lefts, _TILE, "full")
+    tops = solved.selectExpr("pair", "row + 1 as row", "column", "bottom as top", "null as left")
+    lefts = solved.selectExpr("pair", "row", "column + 1", "null", "right")
+    borders = (F.max(side).alias(side) for side in ("top", "left"))
+    return tops.union(lefts).groupBy(*_TILE).agg(*borders)

@@ -107,11 +107,15 @@ class Sequences:
         return replace(self, blocked=scanned.select(*rows.columns, *folds))
 
 
-def cut_into_strips(passages: DataFrame, key: str, items: str, size: int) -> DataFrame:
+def cut_into_strips(passages: DataFrame, key: str, items: str, size: Column | int) -> DataFrame:
     """Recut the array column `items`, continued over each key's rows by `passage_no`, into arrays
-    of `size` elements, numbered from 0 by `strip_no`. Only a key's last strip may be shorter."""
+    of `size` elements, numbered from 0 by `strip_no`. Only a key's last strip may be shorter.
+
+    As a column, `size` must be the same in all rows of a key.
+    """
     length, offset, strip_no = F.size(items), F.col("offset"), F.col("strip_no")
-    filled = keep(passages.select(key, "passage_no", items)).where(length > 0)
+    sized = passages.select(key, "passage_no", items, F.lit(size).alias("size"))
+    filled, size = keep(sized).where(length > 0), F.col("size")
     placed = Sequences.by_position(filled, [key], "passage_no").scan(offset=sum_before(length))
     touched = F.sequence(quotient(offset, size), quotient(offset + length - 1, size))
 

@@ -53,7 +53,8 @@ def caption_language_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     needy = keep(uncaptioned_videos(catalog).select(*VIDEO, _known_seconds().alias("seconds")))
     tracks = lookup(catalog["caption_tracks"], needy, VIDEO, "left_semi")
-    spare = keep(track_passages(tracks, catalog["caption_cues"]).select(*TRACK).distinct())
+    cues = catalog.narrowed_to(needy)["caption_cues"]
+    spare = keep(track_passages(tracks, cues).select(*TRACK).distinct())
     videos = spare.groupBy(*VIDEO).agg(F.count("*").alias("n_spare")).join(needy, VIDEO)
     languages = lookup(spare, videos, VIDEO).groupBy("lang_code")
     return languages.agg(

@@ -1,4 +1,4 @@
-"""Topics of the English captions, by spherical k-means on TF-IDF weights.
+"""Topics of the English captions, by k-means on the cosine of TF-IDF weights.
 
 Weights are whole numbers and seeds are chosen by a hash of their content, so the topics are the
 same on every run and cluster. MLlib's k-means depends on how its input is partitioned.
@@ -67,13 +67,17 @@ def _seeds(videos: DataFrame, n_topics: int) -> DataFrame:
 
 
 def _centres(weights: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each topic's heaviest terms with their `place`, and their `pull` scaled to unit length."""
+    """Each topic's heaviest terms with their `place` and, as `pull`, their mean weight.
+
+    Centres are not scaled to unit length. A video so joins the topic whose members it resembles
+    most on average, which keeps a large, vague topic from swallowing the others.
+    """
     totals = lookup(weights, topics, VIDEO).groupBy("topic", "term")
-    totals = totals.agg(F.sum("weight").cast("decimal(19,0)").alias("total"))
+    totals = totals.agg(F.sum("weight").alias("total"))
     heaviest = top_rows(totals, ["topic"], [F.desc("total"), "term"], CENTRE_TERMS)
-    length = F.sqrt(F.sum(F.col("total") * F.col("total")).over(Window.partitionBy("topic")))
-    pull = F.zeroifnull(F.ceil(F.try_divide(UNIT * F.col("total"), length)))
-    return heaviest.select("topic", "term", "place", pull.alias("pull"))
+    sized = heaviest.join(F.broadcast(topics.groupBy("topic").count()), "topic")
+    pull = F.ceil(F.col("total") / F.col("count") * UNIT)
+    return sized.select("topic", "term", "place", pull.alias("pull"))
 
 
 def _nearest_topics(

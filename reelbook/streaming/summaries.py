@@ -1,10 +1,16 @@
 """Keeping summaries current while cues and audio arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.subrip import clean_subtitle
-from reelbook.functions.text import first_words, if_not_empty, lead_summary
+from reelbook.functions.text import (
+    SUMMARY_WORDS,
+    first_words,
+    if_not_empty,
+    lead_summary,
+    word_count,
+)
 from reelbook.operators.captions import opening_pieces
 from reelbook.operators.joins import having_key
 from reelbook.operators.speech import transcribe_audio
@@ -80,8 +86,16 @@ def _advance_tracks(stored: DataFrame, cues: DataFrame) -> DataFrame:
     words = if_not_empty(first_words(clean_subtitle(F.col("text"))))
     pieces = stored.select(*TRACK, F.inline("opening")).union(cues.select(*TRACK, "cue_no", words))
     opening = F.sort_array(F.collect_list(F.struct("cue_no", "text")))
-    openings = opening_pieces(pieces.distinct(), TRACK, "cue_no").groupBy(*TRACK)
-    openings = openings.agg(opening.alias("opening"))
+    openings = _contributing(pieces.distinct()).groupBy(*TRACK).agg(opening.alias("opening"))
 
     summary = lead_summary(F.array_join("opening.text", " "))
     return ends.join(openings, TRACK, "left").withColumn("Summary", summary)
+
+
+def _contributing(pieces: DataFrame) -> DataFrame:
+    """The cues that have a word in the summary. Late cues can only push the others further out."""
+    track = Window.partitionBy(*TRACK).orderBy("cue_no")
+    earlier = track.rowsBetween(Window.unboundedPreceding, -1)
+    words_before = F.zeroifnull(F.sum(word_count(F.col("text"))).over(earlier))
+    placed = opening_pieces(pieces, TRACK, "cue_no").withColumn("words_before", words_before)
+    return placed.where(F.col("words_before") < SUMMARY_WORDS)

@@ -98,11 +98,12 @@ def test_tiles_add_up_to_the_edit_distance(down_strips, across_strips):
 def test_distances_across_many_tiles(strained):
     dice = Random(0)
     lengths = {"big": (40, 37), "tall": (50, 3), "wide": (1, 48), "small": (4, 4), "mute": (20, 0)}
+    lengths["several stretched tiles"] = (150, 5)
     pairs = {key: [dice.choices("abc", k=n) for n in sizes] for key, sizes in lengths.items()}
     source, target = (
         frame(
             strained,
-            [(key, n, pairs[key][side][n : n + 7]) for key in pairs for n in range(0, 56, 7)],
+            [(key, n, pairs[key][side][n : n + 7]) for key in pairs for n in range(0, 154, 7)],
             "key string, passage_no bigint, terms array<string>",
         )
         for side in (0, 1)
