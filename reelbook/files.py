@@ -17,6 +17,11 @@ class Files:
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._conf), location
 
+    def uri(self, path: str) -> str:
+        """The full address of `path`, which means the same on every machine."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._resolve(folder)

@@ -6,7 +6,7 @@ read it, and has a true size from which Spark chooses between a broadcast and a
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -78,3 +78,10 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def keep(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, once, and return it without its lineage."""
     return write_table(frame, scratch_path(frame.sparkSession))
+
+
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the table that `build` returns, and free the tables that it kept on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_table(build(), path)
