@@ -10,18 +10,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelbook.plain_sql import plain_sql
-from reelbook.sources.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql` over the tables in `data_dir`."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
