@@ -83,11 +83,18 @@ def _sizing(seed: int) -> dict[str, Column]:
     random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), text_of()), 12)
     return {
         "source": null_safe("source").cast("struct<value: string>"),
-        "size": F.regexp_count(text_of(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
+        "size": _count_words(text_of()),
         "lot": (random_bits + 0.5) / 2**52,
     }
 
 
+def _count_words(text: Column) -> Column:
+    # Five plain replacements cost a fraction of one pattern.
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.size(F.array_remove(F.split(text, " "), "")).cast("long")
+
+
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 

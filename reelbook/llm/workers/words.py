@@ -1,4 +1,4 @@
-"""Batches of texts as arrays of word numbers, so that string work is done once per distinct word."""
+"""Batches of texts as arrays of word numbers, so that each distinct word is looked at once."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass

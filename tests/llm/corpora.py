@@ -46,7 +46,8 @@ def odd_rows() -> list[Row]:
 def documents(spark: SparkSession, rows: list[Row]) -> DataFrame:
     """`rows` as a table over several partitions, with extra columns of `CLASHING` names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     extra = dict.fromkeys(CLASHING, F.lit("extra"))
     return spark.createDataFrame(table).repartition(2).withColumns(extra)
 

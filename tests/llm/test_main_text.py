@@ -57,8 +57,8 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = """<article><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;w<b>or</b>d <a href=x>link</a><!-- no -->
-        <ul><li>one<li>two</ul><pre><span class="comment"># code</span></pre></article>"""
+    page = """<article><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;w<b>or</b>d <a href=x>link</a>
+        <!-- no --><ul><li>one<li>two</ul><pre><span class="comment"># code</span></pre>"""
     assert main_text(page) == "a&b <i> é word link\none\ntwo\n# code"
 
 
@@ -69,7 +69,8 @@ def test_smoothing_carries_a_short_line_into_the_upper_cluster():
 
 TAGS = "p li td tr h1 h2 a b nav article section html body head script svg br span".split()
 SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
-SOUP += ["text ", "<", "&#", "<![x", "<!--", "<p hidden>", "<b class=ad>", "<p/>", "&#" + "9" * 5000]
+SOUP += ["text ", "<", "&#", "<![x", "<!--", "<p hidden>", "<b class=ad>", "<p/>"]
+SOUP.append("&#" + "9" * 5000)
 
 
 @settings(max_examples=400)

@@ -40,7 +40,8 @@ def test_windows_hide_the_centre_and_stay_inside_their_text():
 @pytest.mark.parametrize("side", [-1, 1])
 def test_either_neighbour_can_tell_the_class(side):
     inputs = np.random.default_rng(0).integers(1, 9, 200_000)
-    windows, classes = Windows.over(inputs, np.array([0, len(inputs)]), 2), np.roll(inputs, side) - 1
+    windows = Windows.over(inputs, np.array([0, len(inputs)]), 2)
+    classes = np.roll(inputs, side) - 1
     weights = NETWORK.train(NETWORK.initial_weights(np.ones(8), 0), windows, classes, seed=0)
     assert NETWORK.log_probabilities(weights, windows, classes).mean() > -0.2
 

@@ -14,8 +14,9 @@ from reelbook.llm.secret_scan import find_secrets, plant_secrets, train_tagger
 from reelbook.llm.workers import chain_field
 from tests.llm.corpora import documents, odd_rows, ordered, prose
 
+NAMES = "password|passwd|secret|token|api_?key"
 BASE = {
-    "assign": (r"(?ai)(?:password|passwd|secret|token|api_?key)['\"]? *[:=] *['\"]?([\w+/.=-]+)", 12),
+    "assign": (rf"(?ai)(?:{NAMES})['\"]? *[:=] *['\"]?([\w+/.=-]+)", 12),
     "access": ("(AKIA[A-Z0-9]+)", 18),
     "hex": ("([0-9a-f]+)", 16),
 }
