@@ -9,7 +9,7 @@ from reelbook.functions.text import WHITE_SPACE, normalize_whitespace
 # What cleaning removes: lines of digits, time ranges and markup. Digits may be of any script.
 CUE_NUMBER = rf"(?md)^\p{{Nd}}+{WHITE_SPACE}*$"
 TIME_RANGE = r"\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2},\p{Nd}{3} --> \p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2},\p{Nd}{3}"
-TAG = "<[^>]+>"
+TAG = "<[^>]++>"
 
 # The number line and the start of the time line of a well-formed block, in ASCII digits.
 BLOCK_HEADER = r"\A\d{1,18}\n\d\d:\d\d:\d\d,\d{3} --> \d\d:\d\d:\d\d,\d{3}"
@@ -30,7 +30,8 @@ def strip_timestamps(text: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Delete each non-empty `<...>` span, even across lines, and leave no space in its place."""
-    return F.regexp_replace(text, TAG, "")
+    # Taking the rest of the text at the first `<` that never closes spares a search at each other.
+    return F.regexp_replace(text, rf"{TAG}|(<[^>]*+\z)", "$1")
 
 
 def strip_markup(text: Column) -> Column:
