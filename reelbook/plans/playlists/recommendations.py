@@ -1,4 +1,9 @@
-"""Suggesting videos for playlists by association rules between videos that stand close together."""
+"""Suggesting videos for playlists from clusters of similar playlists (Das and others, 2007).
+
+In each of several clusterings, the playlists with the same MinHash of all their videos form a
+cluster. Two playlists so meet with a chance equal to their Jaccard similarity, wherever their
+shared videos stand, and no two playlists or videos are ever paired.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +19,13 @@ from reelbook.workspace import keep
 # A playlist needs this many videos to spare one for judging the suggestions.
 MIN_VIDEOS = 5
 
-# One video suggests another if that stands within REACH places of it in at least this share of
-# its playlists. So however popular a video is, at most 2 * REACH / MIN_CONFIDENCE rules hold.
-REACH = 3
-MIN_CONFIDENCE = 0.05
+# The cluster of all playlists, which suggests videos by their popularity.
+_EVERYONE = 0
 
 
-def playlist_recommendations(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def playlist_recommendations(
+    spark: SparkSession, data_dir: str, *, top: int = 10, clusterings: int = 12
+) -> DataFrame:
     """Suggest `top` more videos for each playlist of at least five, best first.
 
     Each such playlist hides its last video from the model, and names it as `hidden_video_id`. How
@@ -37,49 +42,54 @@ def playlist_recommendations(spark: SparkSession, data_dir: str, *, top: int = 1
     hidden = placed.where("is_hidden").select(*PLAYLIST_KEY, *VIDEO)
     hidden = hidden.withColumnRenamed("video_id", "hidden_video_id")
     asking = lookup(training, hidden, PLAYLIST_KEY, "left_semi")
-    return suggest(training, asking, top).join(hidden, PLAYLIST_KEY)
+    return suggest(training, asking, top, clusterings).join(hidden, PLAYLIST_KEY)
 
 
-def suggest(training: DataFrame, asking: DataFrame, top: int) -> DataFrame:
+def suggest(training: DataFrame, asking: DataFrame, top: int, clusterings: int) -> DataFrame:
     """The `top` videos of `training`, by `place`, that each playlist in `asking` does not hold.
 
-    Both are rows of `collection_key`, a gapless `index` from 0, and `video_id`. A playlist's videos
-    vote by all their rules. The other videos follow in order of popularity, so a playlist gets
-    fewer suggestions only if there are no more videos.
+    Both are rows of `collection_key`, a gapless `index` from 0, and `video_id`. A video's score is
+    its greatest `chance` in any of the playlist's clusters. One cluster holds all playlists, so a
+    playlist gets fewer suggestions only if there are no more videos.
     """
-    counts = training.groupBy(*VIDEO).agg((-F.count("*")).alias("rarity"))
-    popular = Sequences.by_range(counts, [], ["rarity", *VIDEO]).scan(rank=count_before()).rows
-    popular = keep(popular.select(*VIDEO, "rank", (-F.col("rarity")).alias("n_playlists")))
-    training, asking = (lookup(side, popular, VIDEO) for side in (training, asking))
-
-    # From here on a video is its popularity rank, which also breaks ties.
-    votes = lookup(asking, _rules(training), ["rank"]).select(*PLAYLIST_KEY, "other", "vote")
-    # A playlist of n videos lacks at least `top` of the n + top most popular ones.
+    least_hashes = (F.min(F.xxhash64(F.lit(seed), *VIDEO)) for seed in range(clusterings))
+    clusters = F.array(F.lit(_EVERYONE), *least_hashes).alias("clusters")
+    playlists = keep(training.groupBy(*PLAYLIST_KEY).agg(clusters))
+
+    def in_clusters(rows: DataFrame) -> DataFrame:
+        return lookup(rows, playlists, PLAYLIST_KEY).withColumn("cluster", F.explode("clusters"))
+
+    # A playlist of n videos lacks at least `top` of a cluster's n + top likeliest ones, so no
+    # video further down can be among its best.
     index = F.col("index")
     ranks = F.sequence(F.when(index == 0, 0).otherwise(index + top), index + top)
-    fillers = asking.select(*PLAYLIST_KEY, F.explode(ranks), F.lit(0))
-
-    candidates = votes.union(fillers).groupBy(*PLAYLIST_KEY, F.col("other").alias("rank"))
-    candidates = candidates.agg(F.sum("vote").alias("votes"))
-    new = candidates.join(asking, [*PLAYLIST_KEY, "rank"], "left_anti")
-    best = top_rows(new, PLAYLIST_KEY, [F.desc("votes"), "rank"], top)
-    return lookup(best, popular, ["rank"]).select(*PLAYLIST_KEY, "place", *VIDEO)
-
-
-def _rules(training: DataFrame) -> DataFrame:
-    """For each `rank`, the `other` videos that it suggests, with a whole-number `vote`."""
-    place = [*PLAYLIST_KEY, "index"]
-    members = training.select(*place, "rank", "n_playlists")
-    gaps = [gap for gap in range(-REACH, REACH + 1) if gap]
-    near = members.withColumn("gap", F.explode(F.lit(gaps)))
-    pairs = near.withColumn("index", F.col("index") + F.col("gap")).join(
-        members.toDF(*place, "other", "n_other"), place
-    )
-    related = pairs.groupBy("rank", "n_playlists", "other", "n_other").agg(
-        F.count("*").alias("n_together"), F.sum(2 * REACH - F.abs("gap")).alias("closeness")
-    )
-    confident = related.where(F.col("n_together") >= MIN_CONFIDENCE * F.col("n_playlists"))
+    wanted = in_clusters(asking).select(*PLAYLIST_KEY, "cluster", F.explode(ranks).alias("rank"))
+    offered = lookup(wanted, _rank_videos(in_clusters(training)), ["cluster", "rank"])
 
-    # A video that is everywhere says little about a playlist, but is a likelier addition to it.
-    vote = 10**6 * F.col("closeness") * F.sqrt("n_other") / F.col("n_playlists")
-    return confident.select("rank", "other", F.ceil(vote).alias("vote"))
+    scored = offered.groupBy(*PLAYLIST_KEY, *VIDEO).agg(F.max("chance").alias("chance"))
+    new = scored.join(asking, [*PLAYLIST_KEY, *VIDEO], "left_anti")
+    best = top_rows(new, PLAYLIST_KEY, [F.desc("chance"), *VIDEO], top)
+    return best.select(*PLAYLIST_KEY, "place", *VIDEO)
+
+
+def _rank_videos(members: DataFrame) -> DataFrame:
+    """Each `cluster`'s videos by `rank` from 0, with the `chance` that a new member holds them.
+
+    That is their share of the members, except that a video's first sighting only counts as much as
+    the cluster's cohesion: the chance that a video of one member is also in another.
+    """
+    n_holders = F.col("n_holders")
+    counts = keep(
+        members.groupBy("cluster", *VIDEO).agg(
+            F.count("*").alias("n_holders"), F.count_if(F.col("index") == 0).alias("n_opened")
+        )
+    )
+    size, n_agreeing = F.sum("n_opened"), F.sum(n_holders.cast("decimal(19,0)") * (n_holders - 1))
+    cohesion = F.zeroifnull(F.try_divide(n_agreeing.cast("double") / F.sum(n_holders), size - 1))
+    clusters = counts.groupBy("cluster").agg(size.alias("size"), cohesion.alias("cohesion"))
+    shared = clusters.where((F.col("size") > 1) | (F.col("cluster") == _EVERYONE))
+
+    chance = (n_holders - 1 + F.col("cohesion")) / F.col("size")
+    rated = lookup(counts, shared, ["cluster"]).select("cluster", *VIDEO, (-chance).alias("order"))
+    ranked = Sequences.by_range(rated, ["cluster"], ["order", *VIDEO]).scan(rank=count_before())
+    return ranked.rows.select("cluster", "rank", *VIDEO, (-F.col("order")).alias("chance"))

@@ -19,8 +19,7 @@ from reelbook.workspace import keep
 
 ENGLISH = ("en", "a.en")
 
-# A topic is described by this many terms, which also bounds the size of the broadcast model.
-CENTRE_TERMS = 1000
+# A topic is labelled by this many terms.
 LABEL_TERMS = 10
 
 # The length to which a transcript's vector of weights is scaled.
@@ -52,7 +51,8 @@ def transcript_topics(
     for _ in range(steps):
         topics = keep(_nearest_topics(videos, weights, _centres(weights, topics), n_topics))
 
-    label_terms = _centres(weights, topics).where(F.col("place") <= LABEL_TERMS)
+    heaviest_first = [F.desc("total"), "term"]
+    label_terms = top_rows(_centres(weights, topics), ["topic"], heaviest_first, LABEL_TERMS)
     label = collect_in_order(F.col("term"), F.col("place"))
     labels = label_terms.groupBy("topic").agg(label.alias("topic_terms"))
     return topics.join(F.broadcast(labels), "topic").select(*VIDEO, "topic", "topic_terms")
@@ -67,24 +67,23 @@ def _seeds(videos: DataFrame, n_topics: int) -> DataFrame:
 
 
 def _centres(weights: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each topic's heaviest terms with their `place` and, as `pull`, their mean weight.
+    """All terms of each topic with their `total` and, as `pull`, their mean weight.
 
     Centres are not scaled to unit length. A video so joins the topic whose members it resembles
     most on average, which keeps a large, vague topic from swallowing the others.
     """
     totals = lookup(weights, topics, VIDEO).groupBy("topic", "term")
     totals = totals.agg(F.sum("weight").alias("total"))
-    heaviest = top_rows(totals, ["topic"], [F.desc("total"), "term"], CENTRE_TERMS)
-    sized = heaviest.join(F.broadcast(topics.groupBy("topic").count()), "topic")
+    sized = totals.join(F.broadcast(topics.groupBy("topic").count()), "topic")
     pull = F.ceil(F.col("total") / F.col("count") * UNIT)
-    return sized.select("topic", "term", "place", pull.alias("pull"))
+    return sized.select("topic", "term", "total", pull.alias("pull"))
 
 
 def _nearest_topics(
     videos: DataFrame, weights: DataFrame, centres: DataFrame, n_topics: int
 ) -> DataFrame:
     """Each video's most similar topic. Videos that resemble none are spread over all."""
-    similarities = weights.join(F.broadcast(centres), "term").groupBy(*VIDEO, "topic")
+    similarities = lookup(weights, centres, ["term"]).groupBy(*VIDEO, "topic")
     similarities = similarities.agg(F.sum(F.col("weight") * F.col("pull")).alias("similarity"))
     nearest = similarities.groupBy(*VIDEO).agg(
         F.max_by("topic", F.struct("similarity", "topic")).alias("nearest")
