@@ -1,17 +1,23 @@
 """Typed rows from raw JSON records.
 
 `from_json` turns numbers into strings and overlooks text after an object, so it cannot tell a
-sound record from a damaged one. A variant keeps every member's own type.
+sound record from a damaged one. A variant keeps every member's own type. Spark's parser also
+refuses sound JSON with huge values or deep nesting, so a long payload that it refuses is read
+once more in Python.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-OK = "ok"
+from reelbook.workers.strict_json import OK, parse_batches
+
+# No shorter payload can reach a limit of Spark's parser.
+_SHORTEST_OVERSIZED = 1000
 
 
 def read_records(records: DataFrame, fields: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
@@ -36,9 +42,15 @@ def read_records(records: DataFrame, fields: Mapping[str, str], keys: Sequence[s
     )
 
     sealed = F.concat(F.lit("["), "payload", F.lit(',"'), _seal(), F.lit('"]'))
-    checked = records.withColumn("_json", F.try_parse_json(sealed)).withColumn("status", status)
+    is_long = F.zeroifnull(F.octet_length("payload")) >= _SHORTEST_OVERSIZED
+    may_be_oversized = is_long & F.isnull(F.try_parse_json(sealed))
+
+    parsed = records.where(~may_be_oversized).withColumn("_json", F.try_parse_json(sealed))
     typed = (F.when(F.col("status") == OK, value).alias(name) for name, value in values.items())
-    return checked.select(*records.columns, "status", *typed)
+    ordinary = parsed.withColumn("status", status).select(*records.columns, "status", *typed)
+    schema = ordinary.schema.toNullable()
+    parse_again = partial(parse_batches, fields, keys, to_arrow_schema(schema))
+    return ordinary.union(records.where(may_be_oversized).mapInArrow(parse_again, schema))
 
 
 def _seal() -> Column:

@@ -8,6 +8,7 @@ from reelbook.plans.catalog import loading
 from reelbook.sources.audio_files import audio_file_name
 from reelbook.sources.request_files import REQUEST_DIALECT
 from reelbook.sources.schemas import TABLES, VIDEO_FIELDS
+from reelbook.workers.strict_json import parse_record
 from tests.comparing import rows_of, run_sql
 from tests.tables import at, evaluate, frame
 
@@ -59,6 +60,31 @@ def test_each_record_is_typed_or_quarantined(spark, land, output):
     assert quarantined == [(n, *case) for n, case in enumerate(cases)][n_sound:]
 
 
+def test_the_second_parser_agrees_with_the_first():
+    for status, payloads in PAYLOADS.items():
+        for payload in payloads:
+            record = parse_record(payload or "", VIDEO_FIELDS, ["video_id", "watch_url"])
+            assert record["status"] == status, payload
+            assert tuple(map(record.get, VIDEO_FIELDS)) == decoded(payload, status)
+
+
+def test_no_record_is_too_large_to_be_judged(spark, land):
+    number, title = "1" * 1001, "t" * 21_000_000
+    members = {
+        f'"length_s": {number}': "bad_type",
+        f'"unknown": {number}': "ok",
+        f'"unknown": {"[" * 50_000}{"]" * 50_000}': "ok",
+        f'"unknown": {"[" * 50_000}{"]" * 49_999}': "malformed",
+        f'"{"n" * 60_000}": 1': "ok",
+        f'"title": "{title}"': "ok",
+    }
+    data_dir = land(video_records=enumerate(f"{{{KEYS}, {member}}}" for member in members))
+    records = loading.read_video_records(spark, data_dir)
+    found = rows_of(records.select("record_id", "status", F.length("title")))
+    assert [status for _, status, _ in found] == list(members.values())
+    assert found[-1][-1] == len(title)
+
+
 def test_sample_records_agree_with_the_standard_parser(spark, sample_dir):
     def fits(value, kind):
         is_long = type(value) is int and -(2**63) <= value < 2**63
