@@ -1,35 +1,74 @@
-"""Joining time spans of any length by overlap, as an equi-join."""
+"""Matching time spans of any length by their longest overlap, with equi-joins."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelbook.operators.joins import fan_out, lookup
+from reelbook.operators.joins import lacking_key, lookup
+from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS
+from reelbook.workers.overlaps import best_of_each_kind
 from reelbook.workspace import keep
 
 # Cell widths as powers of two in milliseconds: 16 seconds, then sixteen times as wide each.
 _SCALES = [14, 18, 22, 26, 30, 34, 38, 42, 46, 50, 54, 58, 62]
 
+# A span is compared with all others in its cell only if they are no more than this.
+_FEW_SPANS = 32
 
-def overlapping_spans(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs of rows with equal `keys` whose `start_ms` to `end_ms` overlap, once each.
 
-    The result has the keys, the other columns of either side in the structs `left` and `right`,
-    and `overlap_ms`. Time is cut into cells at several scales, and a span's own scale is the
-    finest at which it touches at most two. A pair meets at the scale of its longer span, so a
-    long track is spread over many cells and a long span is copied only a few times.
+def longest_overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each `left` span from `start_ms` to `end_ms` that a `right` one with equal `keys` overlaps,
+    with the greatest `overlap_ms` and the least `id` of the right spans that reach it.
+
+    Time is cut into cells at several scales, and a span's own scale is the finest at which it
+    touches at most two. A pair meets at the scale of its longer span, so a long track is spread
+    over many cells and a long span is copied only a few times. A crowded cell is searched by
+    sorting instead of by forming its pairs.
     """
     left, right = _scaled(left), _scaled(right)
-    pairs = fan_out(
-        _in_cells(left, right, keys, "left"),
-        _in_cells(right, left, keys, "right"),
-        [*keys, "scale", "cell_no", "left_sets_scale"],
-    )
+    cell = [*keys, "scale", "cell_no", "left_sets_scale"]
+    lefts, rights = _in_cells(left, right, keys, "left"), _in_cells(right, left, keys, "right")
+    few = min(_FEW_SPANS, BLOCK_ROWS.of(left))
+    sizes = rights.groupBy(*cell).agg(F.count("*").alias("n_right"))
+    crowded = keep(sizes.where(F.col("n_right") > few))
+    pairs = lookup(lefts, lacking_key(rights, crowded, cell), cell).select(*keys, "left", "right")
+    if not crowded.isEmpty():
+        pairs = pairs.union(_search_cells(lefts, rights, crowded, cell).select(*pairs.columns))
+
     start = F.greatest("left.start_ms", "right.start_ms")
     end = F.least("left.end_ms", "right.end_ms")
-    first_meeting = pairs.where((start < end) & (_cell_no(start) == F.col("cell_no")))
-    return first_meeting.select(*keys, "left", "right", (end - start).alias("overlap_ms"))
+    return (
+        pairs.where(start < end)
+        .groupBy(*keys, "left.start_ms", "left.end_ms")
+        .agg(
+            F.min_by("right.id", F.struct(start - end, "right.id")).alias("id"),
+            F.max(end - start).alias("overlap_ms"),
+        )
+    )
+
+
+def _search_cells(
+    lefts: DataFrame, rights: DataFrame, crowded: DataFrame, cell: Sequence[str]
+) -> DataFrame:
+    """The promising pairs of `crowded` cells, each cut into tiles with a block of either side."""
+    counted = lefts.groupBy(*cell).agg(F.count("*").alias("n_left")).join(crowded, list(cell))
+    tile = [*cell, "left_block", "right_block"]
+
+    def spread(spans: DataFrame, side: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"n_{s}") / BLOCK_ROWS.of(spans)) for s in (side, other))
+        placed = lookup(spans, counted, cell).select(
+            *spans.columns,
+            F.pmod(F.xxhash64(side), n_own).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
+        )
+        return keep(placed).repartition(SHUFFLE_PARTITIONS.of(spans), *tile)
+
+    lefts, rights = spread(lefts, "left", "right"), spread(rights, "right", "left")
+    schema = StructType([*lefts.schema, rights.schema["right"]])
+    tiles = lefts.groupBy(*tile).cogroup(rights.groupBy(*tile))
+    return tiles.applyInArrow(best_of_each_kind, schema)
 
 
 def _cell_no(time: Column) -> Column:

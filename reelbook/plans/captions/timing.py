@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.intervals import overlapping_spans
+from reelbook.operators.intervals import longest_overlaps
 from reelbook.operators.joins import having_key, lookup
 from reelbook.operators.sequences import Sequences, max_before
 from reelbook.sources.catalog import Catalog
@@ -42,16 +42,11 @@ def bilingual_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     english, vietnamese = (cues.where(F.col("lang_code") == code) for code in ("en", "vi"))
 
     # Cues with the same times have the same partner, so only distinct spans are matched.
-    overlaps = overlapping_spans(
+    best = longest_overlaps(
         english.select(*VIDEO, *SPAN).distinct(),
-        vietnamese.groupBy(*VIDEO, *SPAN).agg(F.min("cue_no").alias("cue_no")),
+        vietnamese.groupBy(*VIDEO, *SPAN).agg(F.min("cue_no").alias("id")),
         VIDEO,
-    )
-    longest_first = F.struct(-F.col("overlap_ms"), "right.cue_no")
-    best = overlaps.groupBy(*VIDEO, "left.start_ms", "left.end_ms").agg(
-        F.min_by("right.cue_no", longest_first).alias("vi_cue_no"),
-        F.max("overlap_ms").alias("overlap_ms"),
-    )
+    ).withColumnRenamed("id", "vi_cue_no")
     texts = vietnamese.select(*VIDEO, "cue_no", "text").toDF(*VIDEO, "vi_cue_no", "vi_text")
     partners = lookup(best, texts.distinct(), [*VIDEO, "vi_cue_no"])
 

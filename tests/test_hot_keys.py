@@ -3,10 +3,13 @@
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelbook.operators.intervals import overlapping_spans
+from reelbook.operators.intervals import longest_overlaps
 from reelbook.operators.joins import fan_out, lookup, prefilter, salted_lookup
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sequences import (
@@ -18,6 +21,7 @@ from reelbook.operators.sequences import (
     sum_before,
 )
 from reelbook.settings import TILE_ROWS
+from reelbook.workers.overlaps import best_of_each_kind
 from tests.comparing import final_plan, rows_of
 from tests.tables import frame
 
@@ -109,21 +113,45 @@ def test_top_rows_limits_groups_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(best)
 
 
-def test_overlapping_spans_equal_all_pairs_compared(strained):
-    dice = Random(0)
+def best_partner(span, others):
+    overlaps = [(max(span[0], a) - min(span[1], b), number) for a, b, number in others]
+    shortfall, number = min(overlaps, default=(0, None))
+    return (number, -shortfall) if shortfall < 0 else None
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_longest_overlaps_equal_all_pairs_compared(request, session):
+    dice, session = Random(0), request.getfixturevalue(session)
 
     def span():
         start = dice.choice([1, 2**14, 2**18]) * dice.randrange(-20, 20)
         length = dice.choice([-5, 0, 9, 2**14, 2**14 + 1, 10**6, 10**15])
         return dice.choice("ab"), start, start + length
 
-    left, right = ({span() for _ in range(80)} for _ in range(2))
+    left, right = {span() for _ in range(80)}, [(*span(), number) for number in range(80)]
     expected = [
-        (key, *a, *b, min(a[1], b[1]) - max(a[0], b[0]))
-        for key, *a in left
-        for other, *b in right
-        if key == other and min(a[1], b[1]) > max(a[0], b[0])
+        (key, *times, *best)
+        for key, *times in left
+        if (best := best_partner(times, [row[1:] for row in right if row[0] == key]))
     ]
     schema = "key string, start_ms bigint, end_ms bigint"
-    pairs = overlapping_spans(*(frame(strained, side, schema) for side in (left, right)), ["key"])
-    assert rows_of(pairs.select("key", "left.*", "right.*", "overlap_ms")) == sorted(expected)
+    sides = frame(session, left, schema), frame(session, right, f"{schema}, id bigint")
+    assert rows_of(longest_overlaps(*sides, ["key"])) == sorted(expected)
+
+
+SPANS = st.lists(st.sets(st.integers(-9, 9), min_size=2, max_size=2).map(sorted), min_size=1)
+
+
+@given(SPANS, SPANS)
+def test_a_crowded_cell_yields_few_pairs_and_among_them_the_best(left, right):
+    names, right = ["start_ms", "end_ms", "id"], [(*span, n) for n, span in enumerate(right)]
+    sides = (
+        pa.table({side: [dict(zip(names, span)) for span in spans]})
+        for side, spans in {"left": left, "right": right}.items()
+    )
+    pairs = best_of_each_kind(*sides).to_pylist()
+    assert len(pairs) <= 4 * len(left)
+    for span in left:
+        partners = (pair["right"] for pair in pairs if pair["left"] == dict(zip(names, span)))
+        offered = [map(partner.get, names) for partner in partners]
+        assert best_partner(span, offered) == best_partner(span, right)
