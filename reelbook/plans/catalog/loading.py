@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Files
-from reelbook.operators.ranking import last_row
 from reelbook.operators.speech import pick_audio_stream
 from reelbook.sources.audio_files import read_audio_files
 from reelbook.sources.catalog import Catalog
@@ -75,16 +74,15 @@ def load_audio(spark: SparkSession, data_dir: str, *, audio_dir: str) -> DataFra
     """Find the downloaded file of each video's first audio-only stream in `audio_dir`.
 
     A file is `loaded`, with its length and SHA-256, or else its download failed; no other stream
-    is tried. Of several files for one stream the longest counts. Files are hashed where they are
-    read, so their bytes are never shuffled.
+    is tried. Of several files for one stream the longest counts. Only the picked files are opened,
+    and they are hashed where they are read, so their bytes are never shuffled.
     """
-    files = read_audio_files(spark, audio_dir).select(
+    chosen = pick_audio_stream(Catalog(spark, data_dir)["media_streams"]).select(*STREAM)
+    files = read_audio_files(spark, audio_dir, chosen).select(
         *STREAM,
         F.length("content").cast("long").alias("n_bytes"),
         F.sha2("content", 256).alias("content_sha256"),
     )
-    chosen = pick_audio_stream(Catalog(spark, data_dir)["media_streams"])
     status = F.when(F.isnull("n_bytes"), DOWNLOAD_FAILED).otherwise("loaded")
-    longest = last_row(files.where("n_bytes > 0"), STREAM, ["n_bytes", "content_sha256"])
-    found = chosen.join(longest, STREAM, "left")
+    found = chosen.join(files, STREAM, "left")
     return found.select(*STREAM, status.alias("status"), "n_bytes", "content_sha256")
