@@ -32,6 +32,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "load_summarizer": _FUNCTION,
     "open_client": _FUNCTION,
 }
+# These have defaults that fit only the sample tables, so a command must always state them.
+_REQUIRED = {"url", "phrase", "words", "load_model"}
 _FEED_OPTIONS = {"inbox": str, "files_per_batch": int, "poll_every": str}
 
 
@@ -87,7 +89,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             default = parameter.default
             plain = {"type": type(default) if isinstance(default, (int, float)) else str}
             form = _OPTIONS.get(name, plain)
-            command.add_argument(_flag(name), required=default is parameter.empty, **form)
+            required = default is parameter.empty or name in _REQUIRED
+            command.add_argument(_flag(name), required=required, **form)
 
 
 def _flag(parameter: str) -> str:

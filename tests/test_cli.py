@@ -24,6 +24,13 @@ def test_a_model_is_named_by_its_loader(land, capsys):
     assert "<spoken> aloud" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["video_report", "single_url_listing", "caption_phrase_search"])
+def test_sample_defaults_are_not_offered(name, capsys):
+    with pytest.raises(SystemExit):
+        main([name, "folder"])
+    assert "arguments are required" in capsys.readouterr().err
+
+
 def test_a_stream_takes_an_inbox(empty_dir, tmp_path, capsys):
     deliver(tmp_path, "collection_crawls", [crawl(1, "P", 0, ["newcomer"])])
     main(["stream_new_videos", empty_dir, "--inbox", str(tmp_path), "--files-per-batch", "1"])
