@@ -2,7 +2,8 @@
 
 A track can be as long as a live broadcast, so its text is handled as *passages*: consecutive
 stretches of cues that are cleaned apart and together equal the track cleaned as a whole. Only a
-job whose result is the whole text ever puts a track into one row.
+job whose result is the whole text ever puts a track into one row, and a job that needs only a
+track's *opening* leaves the rest of it at the scan.
 """
 
 from collections.abc import Sequence
@@ -19,9 +20,11 @@ from reelbook.functions.text import (
     if_not_empty,
     join_in_order,
 )
-from reelbook.operators.ranking import first_row, top_rows
+from reelbook.operators.joins import prefilter
+from reelbook.operators.ranking import first_row
 from reelbook.settings import PASSAGE_CUES
 from reelbook.sources.schemas import TRACK, VIDEO
+from reelbook.workspace import keep
 
 # Caption languages in order of preference: English, Vietnamese, then their automatic versions.
 PREFERRED_LANGUAGES = ("en", "vi", "a.en", "a.vi")
@@ -63,8 +66,35 @@ def track_passages(tracks: DataFrame, cues: DataFrame) -> DataFrame:
     readable = tracks.where(F.isnull("fetch_error"))
     landed_as_text = readable.where(F.isnotnull("srt")).select(*TRACK, F.lit(0), "srt")
     landed_as_cues = _cue_passages(cues, readable.where(F.isnull("srt")).select(*TRACK))
-    cleaned = if_not_empty(subrip.clean_subtitle(F.col("srt")))
-    return landed_as_cues.union(landed_as_text).select(*TRACK, "passage_no", cleaned.alias("text"))
+    return _cleaned(landed_as_cues.union(landed_as_text))
+
+
+def picked_openings(tracks: DataFrame, cues: DataFrame, n_words: int) -> DataFrame:
+    """Each video's preferred track with its `fetch_error` and, as `text`, its first `n_words`
+    cleaned words, or null if it has none. Texts are cut down before they are shuffled.
+
+    Cleaning cues one by one differs from cleaning the track only after a `<` that its cue leaves
+    open. So only a track with a `<` among its first words is read again, in passages.
+    """
+    srt, is_readable = F.col("srt"), F.isnull("fetch_error")
+    shortened = tracks.select(
+        *TRACK,
+        "fetch_error",
+        (is_readable & F.isnull(srt)).alias("is_in_cues"),
+        F.when(is_readable, first_words(subrip.clean_subtitle(srt), n_words)).alias("opening"),
+    )
+    picked = pick_caption(shortened).join(_first_cues(cues, n_words), TRACK, "left")
+    text = F.nullif(F.expr("if(is_in_cues, text, opening)"), F.lit(""))
+    is_unsure = F.expr("is_in_cues and contains(text, '<') is true").alias("is_unsure")
+    openings = keep(picked.select(*TRACK, "fetch_error", text.alias("text"), is_unsure))
+
+    sure = openings.where("not is_unsure").drop("is_unsure")
+    unsure = openings.where("is_unsure").select(*TRACK)
+    if unsure.isEmpty():
+        return sure
+    passages = _cleaned(_cue_passages(prefilter(cues, unsure, TRACK), unsure))
+    reread = unsure.join(opening_words(passages, TRACK, "passage_no", n_words), TRACK, "left")
+    return sure.unionByName(reread, allowMissingColumns=True)
 
 
 def whole_text(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,19 +103,36 @@ def whole_text(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     return passages.groupBy(*keys).agg(text.alias("text"))
 
 
-def opening_pieces(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Those pieces of tidy, non-empty `text` that can add to their group's summary.
+def opening_pieces(
+    pieces: DataFrame, keys: Sequence[str], order: str, n_words: int = SUMMARY_WORDS
+) -> DataFrame:
+    """Those pieces of tidy, non-empty `text` that can add to their group's first `n_words`.
 
-    Every piece has a word, so a summary of n words draws on the first n words of n pieces at most.
+    Every piece has a word, so n words come from the first n words of n pieces at most. Each input
+    partition sends no more than that per group. Repeated rows count once, and are left in.
     """
-    shortened = pieces.select(*keys, order, first_words(F.col("text")).alias("text"))
-    return top_rows(shortened, keys, [order], SUMMARY_WORDS).drop("place")
+    shortened = pieces.select(*keys, order, first_words(F.col("text"), n_words).alias("text"))
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))
+    return shortened.withColumn("place", place).where(F.col("place") <= n_words).drop("place")
+
 
+def opening_words(
+    pieces: DataFrame, keys: Sequence[str], order: str, n_words: int = SUMMARY_WORDS
+) -> DataFrame:
+    """As `text`, the first `n_words` of each group's pieces of tidy, non-empty `text`."""
+    text = first_words(join_in_order(F.col("text"), F.col(order), " "), n_words)
+    return opening_pieces(pieces, keys, order, n_words).groupBy(*keys).agg(text.alias("text"))
 
-def opening_words(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """As `text`, the words of each group's summary, from pieces of tidy, non-empty `text`."""
-    text = first_words(join_in_order(F.col("text"), F.col(order), " "))
-    return opening_pieces(pieces, keys, order).groupBy(*keys).agg(text.alias("text"))
+
+def _first_cues(cues: DataFrame, n_words: int) -> DataFrame:
+    """The `opening_words` of each track, with every cue cleaned on its own."""
+    lines = _cleaned(cues.select(*TRACK, "cue_no", _visible_block().alias("srt")))
+    return opening_words(lines, TRACK, "cue_no", n_words)
+
+
+def _cleaned(pieces: DataFrame) -> DataFrame:
+    text = if_not_empty(subrip.clean_subtitle(F.col("srt")))
+    return pieces.withColumn("text", text).drop("srt")
 
 
 def _stretch_no(cues: DataFrame) -> Column:
@@ -96,12 +143,16 @@ def _block() -> Column:
     return subrip.format_block(*map(F.col, ("cue_no", "start_ms", "end_ms", "text")))
 
 
+def _visible_block() -> Column:
+    """A cue with its number and time lines only where cleaning would leave something of them."""
+    is_plain = subrip.header_cleans_away(F.col("cue_no"), F.col("start_ms"), F.col("end_ms"))
+    return F.when(is_plain, F.col("text")).otherwise(_block())
+
+
 def _cue_passages(cues: DataFrame, tracks: DataFrame) -> DataFrame:
     """The cues of `tracks` as passages of `srt` that no tag runs into or out of."""
-    # Number and time lines are rendered only where cleaning would leave something of them.
-    is_plain = subrip.header_cleans_away(F.col("cue_no"), F.col("start_ms"), F.col("end_ms"))
-    srt = F.when(is_plain, F.col("text")).otherwise(_block())
-    blocks = cues.select(*TRACK, _stretch_no(cues).alias("stretch_no"), "cue_no", srt.alias("srt"))
+    srt = _visible_block().alias("srt")
+    blocks = cues.select(*TRACK, _stretch_no(cues).alias("stretch_no"), "cue_no", srt)
 
     stretches = _bracket_positions(blocks).join(tracks, TRACK, "left_semi")
     placed = blocks.join(_tag_overhangs(stretches), [*TRACK, "stretch_no"])

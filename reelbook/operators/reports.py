@@ -19,13 +19,14 @@ from reelbook.operators.metadata import (
     lookup_video,
     reportable,
 )
+from reelbook.operators.routing import requested_entries
 from reelbook.operators.sequences import Sequences, count_before
 from reelbook.operators.transcripts import summarize_videos
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.csv_exports import REPORT_COLUMNS
+from reelbook.sources.csv_exports import REPORT_COLUMNS, write_export_errors, write_report_csv
 from reelbook.sources.schemas import COLLECTION, REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keep_only
 
 PREVIEW_ROWS = 20
 
@@ -34,7 +35,8 @@ REPORT_SCHEMA = (
     " Author string, Views string, Source_Type string, Summary string"
 )
 ERRORS_SCHEMA = (
-    "request_id bigint, item_no bigint, stage string, url string, reason string, message string"
+    "request_id bigint, item_no bigint, stage string, url string, reason string, message string,"
+    " model_error string"
 )
 
 
@@ -71,6 +73,8 @@ def describe_videos(videos: DataFrame, summaries: DataFrame) -> DataFrame:
         "outcome",
         failure_reason().alias("dropped_for"),
         F.coalesce("fetch_error", "message").alias("message"),
+        "model_error",
+        "n_bytes",
     )
 
 
@@ -88,26 +92,37 @@ def describe_entries(entries: DataFrame, catalog: Catalog, load_model: SpeechLoa
     return attach_descriptions(entries, videos, summaries)
 
 
+def serve_requests(routed: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
+    """One described entry per routed request and entry of its collection, as a kept table."""
+
+    def serve() -> DataFrame:
+        entries = keep(requested_entries(routed, catalog["collection_items"]))
+        return per_request(routed, describe_entries(entries, catalog, load_model), entries)
+
+    return keep_only(catalog.spark, serve)
+
+
 def reported(described: DataFrame) -> DataFrame:
     """The described entries that the report keeps."""
     return described.where(F.isnull("dropped_for"))
 
 
-def project_report(described: DataFrame, *keys: str) -> DataFrame:
-    """`keys` and the report's seven fields, for the described entries that the report keeps."""
+def project_report(described: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFrame:
+    """`keys`, the report's seven fields and `also` more, for the entries that the report keeps."""
     tagged = reported(described).withColumnRenamed("source_type", "Source_Type")
-    return tagged.select(*keys, *REPORT_COLUMNS)
+    return tagged.select(*keys, *REPORT_COLUMNS, *also)
 
 
 def entry_errors(described: DataFrame, *keys: str) -> DataFrame:
-    """`keys`, `stage`, `url`, `reason` and `message` of the described entries that the report
-    drops (stage `metadata`) or keeps without a summary (stage `summary`)."""
+    """`keys`, `stage`, `url`, `reason`, `message` and `model_error` of the described entries that
+    the report drops (stage `metadata`) or keeps without a summary (stage `summary`)."""
     return described.where("dropped_for is not null or Summary is null").select(
         *keys,
         F.when(F.isnull("dropped_for"), "summary").otherwise("metadata").alias("stage"),
         F.coalesce("URL", F.lit(UNKNOWN_URL)).alias("url"),
         F.coalesce("dropped_for", "outcome").alias("reason"),
         "message",
+        "model_error",
     )
 
 
@@ -126,3 +141,17 @@ def collect_errors(routed: DataFrame, served: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, order: Sequence[str], n: int = PREVIEW_ROWS) -> DataFrame:
     """The first `n` rows by `order`, found without sorting the rest."""
     return rows.orderBy(*order).limit(n)
+
+
+def show(report: DataFrame, order: Sequence[str]) -> None:
+    """Print the `preview` of a report with its cells in full."""
+    preview(report, order).show(PREVIEW_ROWS, truncate=False)
+
+
+def export_report(routed: DataFrame, served: DataFrame, folder: str) -> DataFrame:
+    """Write the report of the `served` entries and its errors, show its first rows, and give it."""
+    report = project_report(served, *REQUESTED_ENTRY)
+    write_export_errors(collect_errors(routed, served), folder)
+    show(report, REQUESTED_ENTRY)
+    write_report_csv(report, folder, REQUESTED_ENTRY)
+    return report

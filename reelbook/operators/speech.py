@@ -4,11 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from reelbook.operators.joins import prefilter
+from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, VIDEO
-from reelbook.workers.speech import DOWNLOAD_FAILED, SpeechLoader, recognize_batches
+from reelbook.workers.models import once_per_worker
+from reelbook.workers.speech import DOWNLOAD_FAILED, RESULT_COLUMNS, SpeechLoader, recognize_batches
+from reelbook.workspace import keep
 
 SPEECH = "speech"
 NO_AUDIO_STREAM = "no_audio_stream"
@@ -26,29 +30,43 @@ def pick_audio_stream(streams: DataFrame) -> DataFrame:
     )
 
 
-def transcribe_audio(audio: DataFrame, load_model: SpeechLoader) -> DataFrame:
-    """`audio` with its `content` replaced by the model's `text`, or else an `error`.
+def transcribe_audio(
+    audio: DataFrame, load_model: SpeechLoader, chosen: DataFrame | None = None
+) -> DataFrame:
+    """`audio` with its `content` replaced by the `n_bytes` that the model was given and its `text`,
+    or else an `error` and a `model_error`. Given `chosen` streams, only those are heard, once each.
 
-    The model runs whenever the result is computed, so store the result before reading it twice.
+    The model costs far more than the bytes suggest, so the files are spread over all shuffle
+    partitions. Choosing them and dropping repeats share that one shuffle. The model runs whenever
+    the result is computed, so store the result before reading it twice.
     """
-    fields = list(audio.drop("content").schema)
-    schema = StructType(fields).add("text", "string").add("error", "string")
-    return audio.mapInArrow(partial(recognize_batches, load_model), schema)
+    n_tasks = SHUFFLE_PARTITIONS.of(audio)
+    if chosen is None:
+        files = audio.repartition(n_tasks, *STREAM)
+    else:
+        spread = prefilter(audio, chosen, STREAM).repartition(n_tasks, *STREAM)
+        files = spread.join(chosen.select(*STREAM), STREAM).dropDuplicates(STREAM)
+    files = files.withColumn("n_bytes", F.nullifzero(F.length("content")).cast("long"))
+    results = (StructField(name, StringType()) for name in RESULT_COLUMNS)
+    load_once = once_per_worker(audio.sparkSession.sparkContext, load_model)
+    return files.mapInArrow(
+        partial(recognize_batches, load_once), StructType([*files.drop("content").schema, *results])
+    )
 
 
 def recognize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Each video's `outcome` and, if that is `speech`, the `text` of its first audio-only stream.
 
-    Streams are chosen on their metadata, so only the chosen files' bytes reach the model.
+    Streams are chosen on their metadata, so only the chosen files' bytes reach the model. If it
+    fails, `model_error` has its reason.
     """
     streams = pick_audio_stream(catalog["media_streams"]).select(*STREAM)
-    chosen = videos.select(*VIDEO).join(streams, VIDEO, "left")
-    audio = catalog.narrowed_to(videos)["audio"].join(chosen, STREAM, "left_semi")
-    speech = transcribe_audio(audio, load_model)
+    chosen = keep(videos.select(*VIDEO).join(streams, VIDEO, "left"))
+    speech = transcribe_audio(catalog["audio"], load_model, chosen)
     outcome = (
         F.when(F.isnull("stream_no"), NO_AUDIO_STREAM)
         .when(F.isnotnull("text"), SPEECH)
         .otherwise(F.coalesce("error", F.lit(DOWNLOAD_FAILED)))
     )
     heard = chosen.join(speech.drop("stream_no"), VIDEO, "left")
-    return heard.select(*VIDEO, outcome.alias("outcome"), "text")
+    return heard.select(*VIDEO, outcome.alias("outcome"), "model_error", "n_bytes", "text")

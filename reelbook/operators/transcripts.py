@@ -6,19 +6,26 @@ Every video gets an `outcome` that names the source of its transcript or the rea
 - `caption_failed`: that caption could not be read, and nothing else is tried;
 - `speech`, `no_audio_stream`, `download_failed` or `model_failed`: the audio was tried.
 
+A failed caption's error is its `message`, and a failed model's own reason its `model_error`.
 Before the audio is tried, the videos that need it are `no_caption` or `empty_caption`. Caption
 and speech results are stored as separate steps, so a lost executor repeats neither.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from reelbook.functions.text import lead_summary
-from reelbook.operators.captions import opening_words, pick_caption, track_passages
+from pyspark.sql.types import StructType
+
+from reelbook.functions.text import SUMMARY_WORDS, lead_summary
+from reelbook.operators.captions import (
+    PREFERRED_LANGUAGES,
+    pick_caption,
+    picked_openings,
+    track_passages,
+)
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.speech import pick_audio_stream, recognize_videos
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import TRACK, VIDEO
+from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader
 from reelbook.workspace import keep
 
@@ -26,19 +33,21 @@ NO_CAPTION = "no_caption"
 EMPTY_CAPTION = "empty_caption"
 CAPTION_FAILED = "caption_failed"
 
-SUMMARY_SCHEMA = "video_id string, outcome string, message string, Summary string"
+SUMMARY_SCHEMA = (
+    "video_id string, outcome string, message string, model_error string, n_bytes bigint,"
+    " Summary string"
+)
 
 
 def caption_passages(videos: DataFrame, catalog: Catalog) -> DataFrame:
     """The text of the videos' preferred captions: `video_id`, `outcome`, `passage_no`, `text`."""
-    passages = track_passages(_picked_tracks(videos, catalog), catalog["caption_cues"])
+    passages = track_passages(_picked_tracks(videos, catalog), _preferred_cues(catalog))
     return passages.withColumnRenamed("lang_code", "outcome")
 
 
 def caption_summaries(videos: DataFrame, catalog: Catalog) -> DataFrame:
     """Each video's `outcome`, `message` and `Summary` from captions alone."""
-    openings = opening_words(caption_passages(videos, catalog), VIDEO, "passage_no")
-    return _summarized(_caption_outcomes(videos, catalog, openings))
+    return _summarized(_caption_openings(videos.select(*VIDEO), catalog, SUMMARY_WORDS))
 
 
 def needs_transcription(captions: DataFrame) -> DataFrame:
@@ -49,9 +58,8 @@ def needs_transcription(captions: DataFrame) -> DataFrame:
 def uncaptioned_videos(catalog: Catalog) -> DataFrame:
     """The readable videos that need speech, with their metadata and the `reason`."""
     videos = drop_failed(catalog["videos"])
-    with_text = caption_passages(videos, catalog).select(*VIDEO).distinct()
-    needy = needs_transcription(_caption_outcomes(videos, catalog, with_text))
-    return videos.join(needy.select(*VIDEO, F.col("outcome").alias("reason")), VIDEO)
+    needy = needs_transcription(_caption_openings(videos, catalog, n_words=1))
+    return needy.select(*videos.columns, F.col("outcome").alias("reason"))
 
 
 def queued_streams(catalog: Catalog) -> DataFrame:
@@ -60,9 +68,8 @@ def queued_streams(catalog: Catalog) -> DataFrame:
 
 
 def speech_summaries(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    """Each video's `outcome`, `message` and `Summary` from its audio alone."""
-    speech = recognize_videos(videos, catalog, load_model)
-    return _summarized(speech.withColumn("message", F.lit(None).cast("string")))
+    """Each video's `outcome`, `model_error` and `Summary` from its audio alone."""
+    return _summarized(recognize_videos(videos, catalog, load_model))
 
 
 def with_speech(captions: DataFrame, speech: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def with_speech(captions: DataFrame, speech: DataFrame) -> DataFrame:
 
 
 def summarize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
-    """Each video's `outcome`, `message` and `Summary`, which is null without a transcript.
+    """Each video's `outcome`, errors and `Summary`, which is null without a transcript.
 
     The model hears only the videos that need it, once each. `videos` holds each video once.
     """
@@ -87,28 +94,38 @@ def catalog_passages(catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """
     videos = drop_failed(catalog["videos"])
     written = keep(caption_passages(videos, catalog))
-    outcomes = _caption_outcomes(videos, catalog, written.select(*VIDEO).distinct())
-    textless = keep(outcomes.where(F.isnull("has_text")).select(*VIDEO, "outcome"))
+    unwritten = videos.join(written.select(*VIDEO).distinct(), VIDEO, "left_anti")
+    outcomes = _caption_outcomes(unwritten, pick_caption(catalog["caption_tracks"]), F.lit(False))
+    textless = keep(outcomes.select(*VIDEO, "outcome"))
     speech = keep(recognize_videos(needs_transcription(textless), catalog, load_model))
-    return written.unionByName(with_speech(textless, speech).withColumn("passage_no", F.lit(0)))
+    others = with_speech(textless, speech.select(*VIDEO, "outcome", "text"))
+    return written.unionByName(others.withColumn("passage_no", F.lit(0)))
 
 
 def _picked_tracks(videos: DataFrame, catalog: Catalog) -> DataFrame:
     return pick_caption(catalog["caption_tracks"].join(videos, VIDEO, "left_semi"))
 
 
-def _caption_outcomes(videos: DataFrame, catalog: Catalog, with_text: DataFrame) -> DataFrame:
-    """Each video's caption `outcome` and `message`, given one row for each video `with_text`."""
-    tracks = _picked_tracks(videos, catalog).select(*TRACK, F.col("fetch_error").alias("message"))
-    texts = with_text.withColumn("has_text", F.lit(True))
+def _preferred_cues(catalog: Catalog) -> DataFrame:
+    return catalog["caption_cues"].where(F.col("lang_code").isin(*PREFERRED_LANGUAGES))
+
+
+def _caption_openings(videos: DataFrame, catalog: Catalog, n_words: int) -> DataFrame:
+    """`videos` with their caption's `outcome`, `message` and, as `text`, its first `n_words`."""
+    openings = picked_openings(catalog["caption_tracks"], _preferred_cues(catalog), n_words)
+    return _caption_outcomes(videos, openings, F.isnotnull("text"))
+
+
+def _caption_outcomes(videos: DataFrame, picked: DataFrame, has_text: Column) -> DataFrame:
+    """`videos` with the columns of their `picked` track, and its `outcome` and `message`."""
     outcome = (
         F.when(F.isnull("lang_code"), NO_CAPTION)
         .when(F.isnotnull("message"), CAPTION_FAILED)
-        .when(F.isnull("has_text"), EMPTY_CAPTION)
+        .when(~has_text, EMPTY_CAPTION)
         .otherwise(F.col("lang_code"))
     )
-    joined = videos.select(*VIDEO).join(tracks, VIDEO, "left").join(texts, VIDEO, "left")
-    return joined.withColumn("outcome", outcome)
+    tracks = picked.withColumnRenamed("fetch_error", "message")
+    return videos.join(tracks, VIDEO, "left").withColumn("outcome", outcome)
 
 
 def _is_left_to_audio() -> Column:
@@ -116,4 +133,6 @@ def _is_left_to_audio() -> Column:
 
 
 def _summarized(texts: DataFrame) -> DataFrame:
-    return texts.select(*VIDEO, "outcome", "message", lead_summary(F.col("text")).alias("Summary"))
+    """`texts` in the `SUMMARY_SCHEMA`, with nulls for the columns that they lack."""
+    summaries = texts.withColumn("Summary", lead_summary(F.col("text")))
+    return summaries.to(StructType.fromDDL(SUMMARY_SCHEMA))

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators import metadata, reports
-from reelbook.operators.routing import entries_of_url, requested_entries, route_seeds
+from reelbook.operators.routing import entries_of_url, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
-from reelbook.sources.csv_exports import write_export_errors, write_report_csv, write_report_file
-from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
+from reelbook.sources.csv_exports import write_export_errors, write_report_file
+from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, new_output_path, output_path, write_table
+from reelbook.workspace import (
+    frees_scratch,
+    keep,
+    keep_only,
+    new_output_path,
+    output_path,
+    write_table,
+)
 
 EXAMPLE_PLAYLIST = "https://www.videosite.example/playlist?list=PLq7Vn2xArchive0Tz"
 
@@ -46,10 +53,12 @@ def single_url_report(
         return spark.createDataFrame([], reports.REPORT_SCHEMA).drop("request_id")
 
     output = output_path(spark, output, "report")
-    described = keep(reports.describe_entries(keep(entries), catalog, load_model))
+    described = keep_only(
+        spark, lambda: reports.describe_entries(keep(entries), catalog, load_model)
+    )
     report = reports.project_report(described, "item_no")
     write_export_errors(reports.entry_errors(described, "item_no"), output)
-    _show(report, "item_no")
+    reports.show(report, ["item_no"])
     write_report_file(report, output)
     return report
 
@@ -69,15 +78,13 @@ def video_report(
     count. A video is summarized once however often it is listed, and keeps its rows if that fails.
     The first rows are shown, and the table of `collect_errors` goes to `<output>_errors`.
     """
-    output = output_path(spark, output, "report")
-    routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
-    report = reports.project_report(served, *REQUESTED_ENTRY)
-    write_export_errors(reports.collect_errors(routed, served), output)
-    _show(report, *REQUESTED_ENTRY)
-    write_report_csv(report, output, REQUESTED_ENTRY)
-    return report
+    catalog = Catalog(spark, data_dir)
+    routed = keep(route_seeds(catalog.read_seeds(urls), site))
+    served = reports.serve_requests(routed, catalog, load_model)
+    return reports.export_report(routed, served, output_path(spark, output, "report"))
 
 
+@frees_scratch
 def collect_errors(
     spark: SparkSession,
     data_dir: str,
@@ -90,22 +97,10 @@ def collect_errors(
     """Account for all that `video_report` loses, with each loss's URL, stage and reason.
 
     Stage `collection` is a request without entries, `metadata` an entry that the report drops,
-    and `summary` a report row without a summary.
+    and `summary` a report row without a summary. The stored table also has the speech model's own
+    reasons, as `model_error`.
     """
-    output = new_output_path(spark, output, "errors")
-    routed, served = _serve_requests(Catalog(spark, data_dir), urls, site, load_model)
-    return write_table(reports.collect_errors(routed, served), output)
-
-
-def _serve_requests(
-    catalog: Catalog, urls: Urls, site: Site, load_model: SpeechLoader
-) -> tuple[DataFrame, DataFrame]:
-    """The routed requests, and one described entry per request and entry of its collection."""
+    catalog, output = Catalog(spark, data_dir), new_output_path(spark, output, "errors")
     routed = keep(route_seeds(catalog.read_seeds(urls), site))
-    entries = keep(requested_entries(routed, catalog["collection_items"]))
-    described = reports.describe_entries(entries, catalog, load_model)
-    return routed, keep(reports.per_request(routed, described, entries))
-
-
-def _show(report: DataFrame, *order: str) -> None:
-    reports.preview(report, order).show(reports.PREVIEW_ROWS, truncate=False)
+    served = reports.serve_requests(routed, catalog, load_model)
+    return write_table(reports.collect_errors(routed, served), output).drop("model_error")

@@ -10,13 +10,14 @@ from reelbook.operators.routing import requested_entries, route_seeds
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.stored_tables import AppendTable
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import output_path
+from reelbook.workspace import frees_scratch, output_path
 
 _PORTIONS_SCHEMA = (
     "request_id bigint, url string, source_type string, collection_key string, portion bigint"
 )
 
 
+@frees_scratch
 def report_resume(
     spark: SparkSession,
     data_dir: str,

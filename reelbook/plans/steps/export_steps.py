@@ -8,7 +8,7 @@ from reelbook.sources import csv_exports
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import output_path
+from reelbook.workspace import frees_scratch, output_path
 
 
 def write_listing_csv(
@@ -24,6 +24,7 @@ def write_listing_csv(
     return _read_back(listings, output, csv_exports.LISTING_DIALECT)
 
 
+@frees_scratch
 def write_report_csv(
     spark: SparkSession,
     data_dir: str,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reelbook.functions import display, subrip, text
 from reelbook.operators import reports, speech, transcripts
+from reelbook.operators.joins import having_key
+from reelbook.operators.metadata import reportable
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import TRACK, VIDEO
+from reelbook.sources.schemas import COLLECTION, TRACK, VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep
 
@@ -73,9 +75,15 @@ def project_report(
 def preview(
     spark: SparkSession, data_dir: str, *, load_model: SpeechLoader = load_stand_in
 ) -> DataFrame:
-    """The first rows of `project_report` in order, as a report job shows them."""
-    report = project_report(spark, data_dir, load_model=load_model)
-    return reports.preview(report, ["Source_Type", "collection_key", "item_no"])
+    """The first rows of `project_report` in order, as a report job shows them.
+
+    The rows are chosen on their metadata, so only their own videos are summarized.
+    """
+    catalog, order = Catalog(spark, data_dir), [*COLLECTION, "item_no"]
+    reported = having_key(catalog["collection_items"], reportable(catalog["videos"]), VIDEO)
+    entries = keep(reports.preview(reported.distinct(), order))
+    described = reports.describe_entries(entries, catalog, load_model)
+    return reports.preview(reports.project_report(described, "collection_key", "item_no"), order)
 
 
 def _map_srt(spark: SparkSession, data_dir: str, step: Callable[[Column], Column]) -> DataFrame:

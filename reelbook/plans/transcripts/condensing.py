@@ -13,15 +13,18 @@ from reelbook.operators.transcripts import catalog_passages
 from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
+from reelbook.workers.models import once_per_worker
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workers.summarizer import SummarizerLoader, load_extractive, summarize_batches
-from reelbook.workspace import keep, new_output_path, write_table
+from reelbook.workspace import frees_scratch, keep, new_output_path, write_table
 
 _CHUNK_SCHEMA = (
-    "video_id string, chunk_no bigint, last_chunk_no bigint, n_words bigint, text string"
+    "video_id string, chunk_no bigint, last_chunk_no bigint, n_words bigint, text string,"
+    " model_error string"
 )
 
 
+@frees_scratch
 def model_summaries(
     spark: SparkSession,
     data_dir: str,
@@ -35,7 +38,7 @@ def model_summaries(
     """Condense each readable video's whole transcript into about `summary_words` words.
 
     `n_words` is the length of the transcript. Without a `Summary`, `error` is `no_transcript`
-    (see `outcome`), `no_words` or `summarizer_failed`.
+    (see `outcome`), `no_words` or `summarizer_failed`, whose reason is stored as `model_error`.
     """
     output = new_output_path(spark, output, "model_summaries")
     passages = catalog_passages(Catalog(spark, data_dir), load_model)
@@ -52,14 +55,15 @@ def model_summaries(
         F.zeroifnull("n_words").alias("n_words"),
         F.col("text").alias("Summary"),
         error.alias("error"),
+        "model_error",
     )
-    return write_table(results, output)
+    return write_table(results, output).drop("model_error")
 
 
 def condense(
     passages: DataFrame, load_summarizer: SummarizerLoader, summary_words: int, context_words: int
 ) -> DataFrame:
-    """Per video with a word, its `n_words` and one summary `text`; null if any model call fails.
+    """Per video with a word, its `n_words` and one summary `text`, or else a `model_error`.
 
     The transcript is cut into chunks that fit the model's context. The chunks are summarized in
     parallel, their summaries are joined into new chunks, and so on until one is left. The model
@@ -68,7 +72,8 @@ def condense(
     per_chunk = context_words // summary_words
     if per_chunk < 2:
         raise ValueError("context_words must be at least twice summary_words")
-    summarize = partial(summarize_batches, load_summarizer, summary_words)
+    load_once = once_per_worker(passages.sparkSession.sparkContext, load_summarizer)
+    summarize = partial(summarize_batches, load_once, summary_words)
 
     chunks = _first_chunks(passages, context_words)
     finished = []
@@ -78,7 +83,7 @@ def condense(
         finished.append(summaries.where("last_chunk_no = 0"))
         partial_summaries = summaries.where("last_chunk_no > 0")
         if partial_summaries.isEmpty():
-            return reduce(DataFrame.union, finished).select(*VIDEO, "n_words", "text")
+            return reduce(DataFrame.union, finished).drop("chunk_no", "last_chunk_no")
         chunks = _joined_chunks(partial_summaries, per_chunk)
 
 
@@ -92,6 +97,7 @@ def _first_chunks(passages: DataFrame, size: int) -> DataFrame:
         "last_chunk_no",
         F.size("words").cast("long").alias("n_words"),
         F.array_join("words", " ").alias("text"),
+        F.lit(None).cast("string").alias("model_error"),
     )
 
 
@@ -101,4 +107,5 @@ def _joined_chunks(summaries: DataFrame, per_chunk: int) -> DataFrame:
     return summaries.groupBy(*VIDEO, *numbers).agg(
         F.sum("n_words").alias("n_words"),
         F.when(F.every(F.isnotnull("text")), text).alias("text"),
+        F.min("model_error").alias("model_error"),
     )

@@ -13,7 +13,7 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, new_output_path, output_path, write_table
+from reelbook.workspace import frees_scratch, keep, new_output_path, output_path, write_table
 
 
 def transcribe_audio(
@@ -23,12 +23,16 @@ def transcribe_audio(
     load_model: SpeechLoader = load_stand_in,
     output: str | None = None,
 ) -> DataFrame:
-    """Run the speech model over all downloaded audio, and store one text or one error per file."""
+    """Run the speech model over all downloaded audio, and store one text or one error per file.
+
+    The stored table also has the model's own reason for each failure, as `model_error`.
+    """
     output = new_output_path(spark, output, "speech")
     results = speech.transcribe_audio(Catalog(spark, data_dir)["audio"], load_model)
-    return write_table(results, output)
+    return write_table(results, output).drop("n_bytes", "model_error")
 
 
+@frees_scratch
 def speech_recognition(
     spark: SparkSession,
     data_dir: str,
@@ -44,12 +48,13 @@ def speech_recognition(
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "recognized_speech")
-    table = KeyedTable(spark, output, "video_id string, outcome string, text string", VIDEO)
+    schema = "video_id string, outcome string, text string, model_error string"
+    table = KeyedTable(spark, output, schema, VIDEO)
     recognized = table.read().where(F.col("outcome") == speech.SPEECH)
     due = keep(uncaptioned_videos(catalog).select(*VIDEO).join(recognized, VIDEO, "left_anti"))
     results = speech.recognize_videos(due, catalog, load_model)
     table.upsert(table.next_commit(), results)
-    return table.read()
+    return table.read().drop("model_error")
 
 
 def speech_word_error_rate(

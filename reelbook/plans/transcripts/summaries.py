@@ -17,9 +17,10 @@ from reelbook.operators.metadata import drop_failed, failure_reason, lookup_vide
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, new_output_path, write_table
+from reelbook.workspace import frees_scratch, keep, new_output_path, write_table
 
 
+@frees_scratch
 def resolve_transcript(
     spark: SparkSession,
     data_dir: str,
@@ -39,6 +40,7 @@ def resolve_transcript(
     return write_table(resolved, output)
 
 
+@frees_scratch
 def summarize_videos(
     spark: SparkSession,
     data_dir: str,

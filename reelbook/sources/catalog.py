@@ -9,33 +9,40 @@ from pyspark.sql.types import StructType
 
 from reelbook.operators.joins import prefilter
 from reelbook.sources.schemas import TABLES, VIDEO
+from reelbook.sources.stored_tables import COMMIT
 
-_BULKY_TABLES = ("caption_cues", "audio")
+_CAPTION_TABLES = ("caption_tracks", "caption_cues")
 
 Urls = Sequence[str | None] | DataFrame | None
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """A folder that holds each table as the Parquet file or folder `<name>.parquet`."""
+    """A folder that holds each table as the Parquet file or folder `<name>.parquet`.
+
+    The audio table, by far the largest, may lie elsewhere, at `audio_path`.
+    """
 
     spark: SparkSession
     root: str
     wanted_videos: DataFrame | None = None
+    audio_path: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-        if self.wanted_videos is not None and name in _BULKY_TABLES:
+        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop(COMMIT)
+        if self.wanted_videos is not None and name in _CAPTION_TABLES:
             return prefilter(table, self.wanted_videos, VIDEO)
         return table
 
     def narrowed_to(self, videos: DataFrame) -> "Catalog":
-        """The same tables, except that most cues and audio of other videos end at the scan."""
+        """The same tables, except that most captions of other videos end at the scan."""
         return replace(self, wanted_videos=videos)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
+        if name == "audio" and self.audio_path:
+            return self.audio_path
         return f"{self.root}/{name}.parquet"
 
     def read_seeds(self, urls: Urls = None) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbook.files import Files
-from reelbook.operators.joins import lacking_key, lookup
+from reelbook.operators.joins import having_key, lacking_key, lookup, prefilter
+
+# The column that Spark makes of the names of the commits' folders.
+COMMIT = "commit"
 
 # Marks a commit that holds the whole table, so that reading can start there.
 _SNAPSHOT = ".snapshot"
@@ -41,13 +44,13 @@ class _CommittedTable:
         self._files.touch(f"{self.path}/_commits/{number:012d}{suffix}")
 
     def _write(self, number: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/commit={number}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/{COMMIT}={number}")
 
     def _read(self, numbers: Sequence[int], schema: str) -> DataFrame:
         if not numbers:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/commit={number}" for number in numbers))
+        return reader.parquet(*(f"{self.path}/{COMMIT}={number}" for number in numbers))
 
 
 class AppendTable(_CommittedTable):
@@ -93,15 +96,22 @@ class KeyedTable(_CommittedTable):
         self.key = key
         self.snapshot_every = snapshot_every
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not show in the result."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later commits do not show in the result.
+
+        Given `matching` values of some key columns, it is only the rows that have them. The others
+        end at the scan, before any shuffle.
+        """
         live = self._live_commits()
-        rows = self._read(live, f"{self.schema}, _cleared boolean, commit bigint")
+        rows = self._read(live, f"{self.schema}, _cleared boolean, {COMMIT} bigint")
+        if matching is not None:
+            names = matching.columns
+            rows = having_key(prefilter(rows, matching, names), matching, names)
         if len(live) > 1:
-            changes = rows.where(F.col("commit") > live[0])
-            latest = changes.groupBy(*self.key).agg(F.max("commit").alias("_latest"))
+            changes = rows.where(F.col(COMMIT) > live[0])
+            latest = changes.groupBy(*self.key).agg(F.max(COMMIT).alias("_latest"))
             rows = lookup(rows, latest, self.key, "left")
-            rows = rows.where(F.col("commit") == F.coalesce("_latest", "commit"))
+            rows = rows.where(F.col(COMMIT) == F.coalesce("_latest", COMMIT))
         return rows.where(F.isnull("_cleared")).select(*self.columns)
 
     def upsert(self, number: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:

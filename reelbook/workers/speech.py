@@ -4,7 +4,6 @@ Jobs take a *loader*: a picklable function without arguments that returns a func
 to text. It is called in the worker, so that weights never travel with a task.
 """
 
-import logging
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -12,17 +11,28 @@ from functools import cache
 
 import pyarrow as pa
 
+from reelbook.workers.models import reason_for
+
 SpeechModel = Callable[[bytes], str]
 SpeechLoader = Callable[[], SpeechModel]
 
 DOWNLOAD_FAILED = "download_failed"
 MODEL_FAILED = "model_failed"
 
+RESULT_COLUMNS = ("text", "error", "model_error")
+
 
 def load_stand_in() -> SpeechModel:
     """A model for stand-in audio: words in strict UTF-8, with runs of zero bytes as pauses."""
-    pause = re.compile(b"\0+")
-    return lambda content: pause.sub(b" ", content).decode()
+    pause = re.compile("\0+")
+
+    def transcribe(content: bytes) -> str:
+        try:
+            return pause.sub(" ", content.decode())
+        except UnicodeDecodeError as error:
+            raise ValueError(f"invalid byte at {error.start}") from error
+
+    return transcribe
 
 
 def load_whisper(size: str = "base") -> SpeechModel:
@@ -46,27 +56,28 @@ def load_whisper(size: str = "base") -> SpeechModel:
 def recognize_batches(
     load_model: SpeechLoader, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the column `content` by `text` and `error`, exactly one of which is null.
+    """Replace the column `content` by `text` and `error`, exactly one of which is null, and by
+    the model's own reason for a failure, `model_error`.
 
     The model is loaded at the first file that needs it. A model that cannot be loaded fails the
     task, whereas a file that it cannot read only fails its own row.
     """
     load_once = cache(load_model)
 
-    def recognize(content: bytes | None) -> tuple[bytes | None, str | None]:
+    def recognize(content: bytes | None) -> dict[str, bytes | str]:
         if not content:
-            return None, DOWNLOAD_FAILED
+            return {"error": DOWNLOAD_FAILED}
         model = load_once()
         try:
             # Encoding here makes an answer that is no valid text fail like any other.
-            return model(content).encode(), None
+            return {"text": model(content).encode()}
         except Exception as error:
-            logging.getLogger(__name__).info("The speech model failed on a file: %s", error)
-            return None, MODEL_FAILED
+            return {"error": MODEL_FAILED, "model_error": reason_for(error)}
 
     for batch in batches:
         results = [recognize(content.as_py()) for content in batch["content"]]
-        texts = pa.array([text for text, _ in results], pa.string())
-        errors = pa.array([error for _, error in results], pa.string())
-        keys = batch.drop_columns("content")
-        yield keys.append_column("text", texts).append_column("error", errors)
+        rows = batch.drop_columns("content")
+        for name in RESULT_COLUMNS:
+            values = pa.array([result.get(name) for result in results], pa.string())
+            rows = rows.append_column(name, values)
+        yield rows

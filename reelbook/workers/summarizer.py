@@ -4,7 +4,6 @@ Jobs take a *loader*: a picklable function without arguments that returns a func
 and a number of words to a summary of about that length.
 """
 
-import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -12,6 +11,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from reelbook.workers.models import reason_for
+
 Summarizer = Callable[[str, int], str]
 SummarizerLoader = Callable[[], Summarizer]
 
@@ -34,19 +35,21 @@ def load_extractive() -> Summarizer:
 def summarize_batches(
     load_summarizer: SummarizerLoader, n_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each `text` by its summary, which is null if the text is null or the model fails."""
+    """Replace each `text` by its summary or, if the model fails, by null and a `model_error`.
+
+    A row without a text has failed before, and stays as it is.
+    """
     load_once = cache(load_summarizer)
 
-    def summarize(text: str | None) -> str | None:
+    def summarize(text: str | None) -> dict[str, bytes | str | None]:
         if text is None:
-            return None
+            return {}
         model = load_once()
         try:
-            return " ".join(model(text, n_words).split())
+            return {"text": " ".join(model(text, n_words).split()).encode()}
         except Exception as error:
-            logging.getLogger(__name__).info("The language model failed on a text: %s", error)
-            return None
+            return {"text": None, "model_error": reason_for(error)}
 
     for batch in batches:
-        summaries = pa.array([summarize(text.as_py()) for text in batch["text"]], pa.string())
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", summaries)
+        rows = [row | summarize(row["text"]) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)

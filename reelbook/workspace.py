@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,3 +86,14 @@ def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     path = scratch_path(spark)
     with scratch_scope(spark):
         return write_table(build(), path)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job that returns what it has written: free the tables that it kept on the way."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run

@@ -51,6 +51,13 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def formatted_plan(result: DataFrame) -> str:
+    """The physical plan of `result` before it runs, with a paragraph on each node."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from reelbook.settings import BLOCK_ROWS, PASSAGE_CUES, STRIP_TERMS, TILE_ROWS
@@ -95,7 +96,8 @@ class RecordingModel:
             model = load_stand_in()
 
             def transcribe(content):
-                (folder / uuid.uuid4().hex).write_bytes(content)
+                task = TaskContext.get().partitionId()
+                (folder / f"{uuid.uuid4().hex}.{task}").write_bytes(content)
                 return model(content)
 
             return transcribe
@@ -106,6 +108,10 @@ class RecordingModel:
     def heard(self) -> list[bytes]:
         return sorted(path.read_bytes() for path in self._folder.iterdir())
 
+    @property
+    def n_tasks(self) -> int:
+        return len({path.suffix for path in self._folder.iterdir()})
+
 
 @pytest.fixture
 def model(tmp_path_factory):

@@ -1,12 +1,16 @@
+import re
+import time
 from itertools import product
 
 import pytest
 
 from reelbook.functions.subrip import clean_subtitle
 from reelbook.operators import captions
+from reelbook.operators.transcripts import caption_summaries
 from reelbook.plans.captions import moments, tracks
 from reelbook.sources.catalog import Catalog
-from tests.comparing import rows_of
+from reelbook.workspace import keep
+from tests.comparing import formatted_plan, rows_of
 
 
 def cues(video_id, texts):
@@ -20,7 +24,40 @@ def test_passages_clean_like_the_whole_track_for_every_placing_of_brackets(strai
     data_dir = land(caption_cues=rows, caption_tracks={(row[0], "en", None, None) for row in rows})
     whole = tracks.render_srt(strained, data_dir)
     expected = whole.select("video_id", "lang_code", clean_subtitle(whole["srt"]))
-    assert rows_of(tracks.clean_subtitle(strained, data_dir)) == rows_of(expected)
+    expected = rows_of(expected)
+    assert rows_of(tracks.clean_subtitle(strained, data_dir)) == expected
+
+    catalog = Catalog(strained, data_dir)
+    for n in (1, 3):
+        found = captions.picked_openings(catalog["caption_tracks"], catalog["caption_cues"], n)
+        openings = [(*track, " ".join(text.split()[:n])) for *track, text in expected]
+        assert rows_of(found.drop("fetch_error")) == openings
+
+
+def test_stray_brackets_take_linear_time(spark, land):
+    rows = cues("as cues", ["i <3 you"] * 100_000)
+    srt = "\n\n".join(f"{n}\n00:00:00,000 --> 00:00:01,000\ni <3 you" for n in range(100_000))
+    landed = [("as cues", "en", None, None), ("as text", "en", srt, None)]
+    data_dir, began = land(caption_cues=rows, caption_tracks=landed), time.monotonic()
+    cleaned = rows_of(tracks.clean_subtitle(spark, data_dir))
+    assert [text == " ".join(["i <3 you"] * 100_000) for *_, text in cleaned] == [True, True]
+    assert time.monotonic() - began < 120
+
+
+def test_summaries_read_only_preferred_cues_and_shuffle_no_whole_track(
+    strained, awkward_dir, monkeypatch
+):
+    steps = []
+    monkeypatch.setattr(captions, "keep", lambda step: steps.append(step) or keep(step))
+    catalog = Catalog(strained, awkward_dir)
+    steps.append(caption_summaries(catalog["videos"], catalog))
+    first, rereading = (re.split(r"\n(?=\(\d+\) )", formatted_plan(step)) for step in steps)
+
+    scans = [node for node in first + rereading if "ReadSchema" in node and "cue_no" in node]
+    assert scans and all("In(lang_code, [a.en,a.vi,en,vi])" in scan for scan in scans)
+    shuffles = [node for node in first if re.match(r"\(\d+\) Exchange", node)]
+    assert shuffles and not any("srt#" in shuffle for shuffle in shuffles)
+    assert any(re.search(r"dense_rank.*, 30, Partial", node) for node in first)
 
 
 @pytest.mark.parametrize(

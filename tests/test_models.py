@@ -7,7 +7,7 @@ import pytest
 
 from reelbook.plans.playlists.recommendations import playlist_recommendations
 from reelbook.plans.transcripts.condensing import condense, model_summaries
-from reelbook.plans.transcripts.topics import transcript_topics
+from reelbook.plans.transcripts.topics import _centres, _nearest_topics, transcript_topics
 from reelbook.workers.summarizer import load_extractive
 from tests.comparing import rows_of, sql_rows
 from tests.tables import frame, playlist, video
@@ -65,6 +65,24 @@ def test_topics_of_transcripts_that_nothing_sets_apart(spark, land):
     assert rows_of(topics) == [(name, 0, ["same", "words"]) for name in "ab"]
 
 
+def test_a_topic_attracts_by_its_lightest_term_too(spark):
+    rows = [("wide", f"t{n}", 2000 - n) for n in range(1500)] + [("narrow", "other", 9)]
+    weights = frame(spark, [*rows, ("new", "t1499", 9)], "video_id string, term string, weight int")
+    topics = frame(spark, [("narrow", 0), ("wide", 1)], "video_id string, topic int")
+    videos = frame(spark, [("new", 0)], "video_id string, content_hash long")
+    assert rows_of(_nearest_topics(videos, weights, _centres(weights, topics), 2)) == [("new", 1)]
+
+
+def test_videos_far_apart_in_a_playlist_suggest_each_other(spark, land):
+    shared = [f"s{n}" for n in range(30)]
+    entries = playlist("P", [*shared, "hidden"])
+    entries += playlist("Q", ["far", *(f"q{n}" for n in range(8)), *shared, "hidden"])
+    entries += playlist("R", [*shared, *(f"r{n}" for n in range(8)), "far", "hidden"])
+    entries += [entry for n in range(9) for entry in playlist(f"O{n}", [f"o{n}", f"hit{n % 2}"])]
+    suggestions = playlist_recommendations(spark, land(collection_items=entries), top=1)
+    assert rows_of(suggestions)[0] == ("P", 1, "far", "hidden")
+
+
 def test_suggestions_beat_popularity_on_hidden_videos(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     training = defaultdict(dict)
@@ -116,9 +134,9 @@ def test_condensing_reads_every_word_in_order_and_within_the_context(strained):
     rows += [("bad", 0, " ".join([*words[:8], "unreadable"]))]
     passages = frame(strained, rows, "video_id string, passage_no bigint, text string")
     assert rows_of(condense(passages, load, summary_words=1, context_words=4)) == [
-        ("bad", 9, None),
-        ("long", 50, "0-49"),
-        ("short", 1, "0-0"),
+        ("bad", 9, None, "invalid literal for int() with base 10: 'unreadable'"),
+        ("long", 50, "0-49", None),
+        ("short", 1, "0-0", None),
     ]
 
 

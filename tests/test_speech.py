@@ -1,4 +1,5 @@
 import sys
+import uuid
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from reelbook.operators.alignment import edit_distances
 from reelbook.plans.transcripts import recognition
 from reelbook.workers.edit_distance import solve_tile
+from reelbook.workers.models import once_per_worker
 from reelbook.workers.speech import load_whisper, recognize_batches
 from tests.comparing import rows_of, sql_rows
 from tests.tables import frame, video
@@ -83,6 +85,30 @@ def test_a_later_run_recognizes_only_what_was_missing(spark, land, model, output
     assert model.heard == [b"first", b"second"]
 
 
+@pytest.mark.parametrize("job", [recognition.transcribe_audio, recognition.speech_recognition])
+def test_the_files_of_one_small_table_are_heard_by_many_tasks(spark, land, model, job):
+    names = [f"v{n:02}" for n in range(60)]
+    data_dir = land(
+        videos=map(video, names),
+        media_streams=[(name, 0, True, 1) for name in names],
+        audio=[(name, 0, name.encode()) for name in names],
+    )
+    job(spark, data_dir, load_model=model.load)
+    assert model.heard == [name.encode() for name in names]
+    assert model.n_tasks == 8
+
+
+def test_a_worker_keeps_its_model_from_task_to_task(spark):
+    load = once_per_worker(spark.sparkContext, lambda: uuid.uuid4().hex)
+
+    def name_model(batches):
+        return (pa.record_batch({"model": [load()]}) for _ in batches)
+
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    models = rows_of(spark.range(0, n_tasks, 1, n_tasks).mapInArrow(name_model, "model string"))
+    assert len(set(models)) < len(models) == n_tasks
+
+
 @settings(max_examples=500)
 @given(st.lists(sequences, min_size=1, max_size=3), st.lists(sequences, min_size=1, max_size=3))
 def test_tiles_add_up_to_the_edit_distance(down_strips, across_strips):
