@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TABLES
+from reelbook.sources.stored_tables import COMMIT
 from reelbook.workspace import keep, scratch_scope
 
 
@@ -29,7 +30,7 @@ class Feed:
         reader = catalog.spark.readStream.schema(TABLES[table])
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.parquet(path)
+        return reader.parquet(path).drop(COMMIT)
 
     def run(
         self,

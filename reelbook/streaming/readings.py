@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import having_key, lookup
-from reelbook.operators.ranking import first_row
+from reelbook.operators.joins import lookup, prefilter
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION, FETCH_ORDER, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
@@ -20,7 +19,6 @@ _SIGHTINGS_SCHEMA = (
     "video_id string, first_seen_at timestamp, crawl_id bigint, source_type string,"
     " collection_key string"
 )
-_LAST_GOOD = ["last_good_at", "last_good_id", "title", "view_count"]
 
 
 def stream_video_status(
@@ -28,27 +26,28 @@ def stream_video_status(
 ) -> DataFrame:
     """Keep each video's last good metadata and its number of failures since then up to date.
 
-    A late good fetch can fall among failures that were already counted. So the failures after
-    each video's last good fetch are stored as rows of their own, in `<output>_open_failures`.
+    The latest readings live in the stream's state, so a batch never reads the status table. A late
+    good fetch can fall among failures that were already counted, so the failures after each
+    video's last good fetch are stored as rows of their own, in `<output>_open_failures`.
     """
     output = output_path(spark, output, "video_status")
     statuses = KeyedTable(spark, output, _STATUS_SCHEMA, VIDEO)
     failures = KeyedTable(spark, f"{output}_open_failures", _FAILURES_SCHEMA, VIDEO)
 
-    def store(number: int, fetches: DataFrame) -> None:
-        latest = keep(_latest_readings(having_key(statuses.read(), fetches, VIDEO), fetches))
-        failed = fetches.where(F.isnotnull("fetch_error")).select(*failures.columns)
-        candidates = lookup(failed.union(failures.read()), latest, VIDEO)
+    def store(number: int, changes: DataFrame) -> None:
+        latest = changes.where(F.isnull("failure")).select(*VIDEO, "last_fetched_at", "good.*")
+        failed = changes.where(F.isnotnull("failure")).select(*VIDEO, "failure.*")
+        were_open = keep(failures.read(matching=latest.select(*VIDEO)))
+        candidates = lookup(failed.union(were_open), latest, VIDEO)
         is_open = F.struct(*FETCH_ORDER) > F.struct("last_good_at", "last_good_id")
         still_open = keep(candidates.where(is_open).select(*failures.columns).distinct())
-        failures.upsert(number, still_open, cleared=having_key(latest, failures.read(), VIDEO))
+        failures.upsert(number, still_open, cleared=were_open.select(*VIDEO).distinct())
 
         counts = still_open.groupBy(*VIDEO).agg(F.count("*").alias("n_failures_since"))
         statuses.upsert(number, latest.join(counts, VIDEO, "left").fillna({"n_failures_since": 0}))
 
     fetches = feed.read(Catalog(spark, data_dir), "video_fetches")
-    columns = [*VIDEO, *FETCH_ORDER, "title", "view_count", "fetch_error"]
-    feed.run(fetches.select(*columns), output, store)
+    feed.run(_latest_readings(fetches), output, store, stateful=True)
     return statuses.read().drop("last_good_id")
 
 
@@ -57,33 +56,37 @@ def stream_new_videos(
 ) -> DataFrame:
     """Record the first sighting, in any successful crawl, of each video that the catalog lacks.
 
-    A late crawl with an earlier time replaces the sighting stored so far.
+    A late crawl with an earlier time replaces the sighting stored so far. Sightings live in the
+    stream's state, so a batch never reads the stored table, and writes only the videos it saw.
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "new_videos")
     table = KeyedTable(spark, output, _SIGHTINGS_SCHEMA, VIDEO)
-    earliest = ["first_seen_at", "crawl_id"]
 
-    def store(number: int, crawls: DataFrame) -> None:
-        seen = crawls.select(F.explode("video_ids").alias("video_id"), *earliest, *COLLECTION)
-        firsts = first_row(seen.where(F.isnotnull("video_id")), VIDEO, earliest)
-        stored = table.read().select(*VIDEO, F.struct(*earliest).alias("stored"))
-        unknown = firsts.join(catalog["videos"], VIDEO, "left_anti").join(stored, VIDEO, "left")
-        is_news = F.isnull("stored") | (F.struct(*earliest) < F.col("stored"))
-        table.upsert(number, unknown.where(is_news))
+    def store(number: int, sightings: DataFrame) -> None:
+        known = prefilter(catalog["videos"], sightings, VIDEO)
+        table.upsert(number, sightings.join(known, VIDEO, "left_anti"))
 
     crawls = feed.read(catalog, "collection_crawls").where(F.isnull("fetch_error"))
-    feed.run(crawls.withColumnRenamed("crawled_at", "first_seen_at"), output, store)
+    sighting = F.struct(F.col("crawled_at").alias("first_seen_at"), "crawl_id", *COLLECTION)
+    seen = crawls.withColumn("video_id", F.explode(F.array_compact("video_ids")))
+    firsts = seen.groupBy(*VIDEO).agg(F.min(sighting).alias("first"))
+    feed.run(firsts.select(*VIDEO, "first.*"), output, store, stateful=True)
     return table.read()
 
 
-def _latest_readings(statuses: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each video's last fetch time and last good fetch, over its stored status and new fetches."""
-    good = F.struct(*FETCH_ORDER, "title", "view_count")
-    stored = statuses.select(*VIDEO, "last_fetched_at", F.struct(*_LAST_GOOD).alias("good"))
-    arrived = fetches.select(*VIDEO, "fetched_at", F.when(F.isnull("fetch_error"), good))
-    readings = stored.union(arrived)
-    latest = readings.groupBy(*VIDEO).agg(
-        F.max("last_fetched_at").alias("last_fetched_at"), F.max("good").alias("good")
+def _latest_readings(fetches: DataFrame) -> DataFrame:
+    """Each video's `last_fetched_at` and last `good` fetch, and one more row for each `failure`."""
+    is_good = F.isnull("fetch_error")
+    of_video = F.array(F.lit(None))
+    subjects = F.when(is_good, of_video).otherwise(F.array(F.lit(None), F.struct(*FETCH_ORDER)))
+    good = F.struct(
+        F.col("fetched_at").alias("last_good_at"),
+        F.col("fetch_id").alias("last_good_id"),
+        "title",
+        "view_count",
+    )
+    grouped = fetches.withColumn("failure", F.explode(subjects)).groupBy(*VIDEO, "failure")
+    return grouped.agg(
+        F.max("fetched_at").alias("last_fetched_at"), F.max(F.when(is_good, good)).alias("good")
     )
-    return latest.select(*VIDEO, "last_fetched_at", "good.*")

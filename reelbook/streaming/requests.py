@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import later_by_more_than, period_no, utc_hour
 from reelbook.functions.urls import DEFAULT_SITE, Site, classify_url
-from reelbook.operators.joins import having_key
-from reelbook.operators.metadata import reportable
+from reelbook.operators.joins import lookup
 from reelbook.operators.report_store import ReportStore
 from reelbook.operators.routing import with_route
 from reelbook.sources.catalog import Catalog
@@ -20,7 +19,7 @@ from reelbook.sources.schemas import COLLECTION
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.streaming.feed import LANDED_FILES, Feed
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import output_path
+from reelbook.workspace import keep, output_path
 
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
@@ -37,13 +36,12 @@ def stream_video_report(
 ) -> DataFrame:
     """Add each arriving request's report rows and errors to stored tables, exactly once.
 
-    A video is summarized once: its speech is recognized for the first request that needs it and
-    reused for all later ones.
+    A video is summarized once, for the first request that needs it, and the summary is reused for
+    all later ones. Videos that nobody asks for are never summarized.
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "served_reports")
     store = ReportStore(catalog, output, load_model)
-    store.prepare(reportable(catalog["videos"]))
     seeds = _new_requests(catalog, feed).select("request_id", "url")
     feed.run(with_route(seeds, site), output, store.add_portion, stateful=True)
     return store.report.read()
@@ -84,13 +82,14 @@ def stream_request_bursts(
     """Group the requests for each collection into bursts that one reading of it could serve.
 
     A pause of more than 30 minutes starts a new burst, and a late request can join two bursts.
+    A batch rewrites only the bursts within reach of its own requests.
     """
     output = output_path(spark, output, "request_bursts")
     schema = (
         "source_type string, collection_key string, first_at timestamp, last_at timestamp,"
         " n_requests bigint"
     )
-    table = KeyedTable(spark, output, schema, COLLECTION)
+    table = KeyedTable(spark, output, schema, [*COLLECTION, "first_at"])
 
     def store(number: int, routed: DataFrame) -> None:
         # Requests within one period as long as the gap always share a burst. Combining them
@@ -100,8 +99,15 @@ def stream_request_bursts(
             F.max("requested_at").alias("last_at"),
             F.count("*").alias("n_requests"),
         )
-        earlier = having_key(table.read(), routed, COLLECTION)
-        table.upsert(number, _merge_bursts(earlier.unionByName(periods.select(*table.columns))))
+        reaches = routed.groupBy(*COLLECTION).agg(
+            F.min("requested_at").alias("earliest"), F.max("requested_at").alias("latest")
+        )
+        stored = lookup(table.read(matching=routed.select(*COLLECTION)), reaches, COLLECTION)
+        ended_before = later_by_more_than(F.col("earliest"), F.col("last_at"), BURST_GAP)
+        begins_after = later_by_more_than(F.col("first_at"), F.col("latest"), BURST_GAP)
+        near = keep(stored.where(~ended_before & ~begins_after).select(*table.columns))
+        merged = _merge_bursts(near.union(periods.select(*table.columns)))
+        table.upsert(number, merged, cleared=near)
 
     routed = with_route(_new_requests(Catalog(spark, data_dir), feed), site)
     feed.run(routed.select(*COLLECTION, "requested_at").dropna(), output, store, stateful=True)

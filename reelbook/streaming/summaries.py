@@ -12,11 +12,11 @@ from reelbook.functions.text import (
     word_count,
 )
 from reelbook.operators.captions import opening_pieces
-from reelbook.operators.joins import having_key
+from reelbook.operators.joins import prefilter
 from reelbook.operators.speech import transcribe_audio
 from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import STREAM, TRACK, VIDEO
+from reelbook.sources.schemas import STREAM, TRACK
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
 from reelbook.streaming.feed import LANDED_FILES, Feed
 from reelbook.workers.speech import SpeechLoader, load_stand_in
@@ -26,7 +26,9 @@ _TRACKS_SCHEMA = (
     "video_id string, lang_code string, last_cue_no bigint, last_end_ms bigint, Summary string,"
     " opening array<struct<cue_no: bigint, text: string>>"
 )
-_SPEECH_SCHEMA = "video_id string, stream_no bigint, Summary string, error string"
+_SPEECH_SCHEMA = (
+    "video_id string, stream_no bigint, Summary string, error string, model_error string"
+)
 
 
 def stream_caption_summaries(
@@ -41,7 +43,8 @@ def stream_caption_summaries(
     table = KeyedTable(spark, output, _TRACKS_SCHEMA, TRACK)
 
     def store(number: int, cues: DataFrame) -> None:
-        table.upsert(number, _advance_tracks(keep(having_key(table.read(), cues, TRACK)), cues))
+        stored = keep(table.read(matching=keep(cues.select(*TRACK).distinct())))
+        table.upsert(number, _advance_tracks(stored, cues))
 
     feed.run(feed.read(Catalog(spark, data_dir), "caption_cues").drop("start_ms"), output, store)
     return table.read().drop("opening")
@@ -68,13 +71,12 @@ def stream_transcription(
         queue.append(0, queued_streams(catalog))
 
     def store(number: int, audio: DataFrame) -> None:
-        due = queue.read().join(results.read(), VIDEO, "left_anti")
-        files = audio.join(due, STREAM, "left_semi").dropDuplicates(STREAM)
-        heard = transcribe_audio(files, load_model)
+        queued, stored = (prefilter(table.read(), audio, STREAM) for table in (queue, results))
+        heard = transcribe_audio(audio, load_model, keep(queued.join(stored, STREAM, "left_anti")))
         results.append(number, heard.withColumn("Summary", lead_summary(F.col("text"))))
 
     feed.run(feed.read(catalog, "audio"), output, store)
-    return results.read()
+    return results.read().drop("model_error")
 
 
 def _advance_tracks(stored: DataFrame, cues: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def test_reports_are_served_exactly_once(spark, land, model, tmp_path):
     assert report == sql_rows("video_report", data_dir)
     assert stream.repeat(batch=1) == report
     errors = AppendTable(spark, f"{stream.output}/errors", ERRORS_SCHEMA).read()
-    assert rows_of(errors) == sql_rows("collect_errors", data_dir)
+    assert rows_of(errors.drop("model_error")) == sql_rows("collect_errors", data_dir)
+    assert spark.read.parquet(f"{stream.output}/captions").where("video_id = 'unlisted'").isEmpty()
     assert model.heard == HEARD
 
 
@@ -79,6 +80,9 @@ def test_a_late_request_joins_two_bursts(strained, empty_dir, tmp_path):
     bursts = stream.take_with_stop([request(7, 30), request(8, 100), request(2, 60)], batch=1)
     assert bursts == [("Playlist", "P", at(0), at(60), 3), ("Playlist", "P", at(90.01), at(120), 4)]
     assert stream.repeat(batch=1) == bursts
+    assert stream.take([request(9, 150)]) == [bursts[0], ("Playlist", "P", at(90.01), at(150), 5)]
+    rewritten = strained.read.parquet(f"{stream.output}/commit=2").select("first_at")
+    assert set(rows_of(rewritten)) == {(at(90.01),)}
 
 
 def test_a_late_good_fetch_falls_among_counted_failures(spark, empty_dir, tmp_path):
@@ -146,3 +150,4 @@ def test_only_queued_audio_is_heard_and_only_once(spark, land, model, tmp_path):
         ("spoken", 1, "<spoken> aloud...", None),
     ]
     assert model.heard == HEARD
+    assert model.n_tasks > 1
