@@ -1,24 +1,21 @@
 """Landing the tables from the remote site."""
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
-from reelbook.operators.joins import lacking_key
-from reelbook.operators.metadata import NOT_FOUND, UNKNOWN_URL, drop_failed
+from reelbook.operators.harvesting import CALLS_PER_COMMIT, Harvest
+from reelbook.operators.metadata import drop_failed
 from reelbook.operators.routing import route_seeds
-from reelbook.operators.transcripts import queued_streams
+from reelbook.operators.transcripts import uncaptioned_videos
 from reelbook.sources.catalog import Catalog, Urls
-from reelbook.sources.schemas import COLLECTION, STREAM, TABLES, TRACK, VIDEO
-from reelbook.workers.site_client import Connection, SiteClient
-from reelbook.workspace import keep, new_output_path, write_table
+from reelbook.sources.schemas import VIDEO
+from reelbook.workers.site_client import SiteClient
+from reelbook.workspace import frees_scratch, keep, output_path
 
 
+@frees_scratch
 def harvest_collections(
     spark: SparkSession,
     data_dir: str,
@@ -28,70 +25,22 @@ def harvest_collections(
     site: Site = DEFAULT_SITE,
     output: str | None = None,
     connections: int | None = None,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> DataFrame:
-    """Land the requested collections from the site as a new folder of tables for the other jobs.
+    """Land the requested collections from the site as a folder of tables for the other jobs.
 
     Every collection and video is read once, however often it is requested or listed, by at most
-    `connections` clients at a time. Audio is downloaded only where captions give no text. The
-    result, also written to `<output>_log`, has one row per call: its `step`, `subject`, the
-    `n_records` it gave and its `fetch_error`.
-    """
-    output = new_output_path(spark, output, "landed")
-    landed = Catalog(spark, output)
-    connections = connections or spark.sparkContext.defaultParallelism
-    harvest = _Harvest(landed, Connection(open_client), connections)
-
-    routed = route_seeds(Catalog(spark, data_dir).read_seeds(urls), site)
-    listed = harvest.ask("entries", routed.select(*COLLECTION).dropna(), "video_id string")
-    complete = lacking_key(listed, listed.where(F.isnotnull("fetch_error")), COLLECTION)
-    visible = complete.where(F.isnotnull("video_id")).withColumnRenamed("position", "item_no")
-    items = harvest.land("collection_items", visible)
-
-    fields = "watch_url string, title string, author string, length_s bigint, view_count bigint"
-    read = harvest.ask("video", items.select(*VIDEO), fields)
-    error = F.coalesce("fetch_error", F.when(F.isnull("position"), NOT_FOUND))
-    read = read.withColumn("fetch_error", error).fillna({"watch_url": UNKNOWN_URL})
-    videos = drop_failed(harvest.land("videos", read)).select(*VIDEO)
-
-    tracks = harvest.ask("languages", videos, "lang_code string").select(*TRACK).dropna()
-    harvest.ask("caption", tracks, "srt string", land_as="caption_tracks")
-    harvest.land("caption_cues", spark.createDataFrame([], TABLES["caption_cues"]).limit(0))
-
-    offered = harvest.ask("streams", videos, "audio_only boolean, size_bytes bigint")
-    offered = offered.where(F.isnotnull("position")).withColumnRenamed("position", "stream_no")
-    harvest.land("media_streams", offered)
-    harvest.ask("audio", queued_streams(landed).select(*STREAM), "content binary", land_as="audio")
-
-    return write_table(reduce(DataFrame.union, harvest.logs), f"{output}_log")
+    `connections` clients at a time. Audio is downloaded only where captions give no text. A failed
+    or mistyped answer fails only its own video. Started again on the same `output`, the job makes
+    only the calls whose answers are not committed there.
 
-
-class _Harvest:
-    def __init__(self, landed: Catalog, connection: Connection, n_tasks: int):
-        self._landed = landed
-        self._connection = connection
-        self._n_tasks = n_tasks
-        self.logs: list[DataFrame] = []
-
-    def ask(self, step: str, keys: DataFrame, fields: str, land_as: str = "") -> DataFrame:
-        """Call the client's method `step` once per distinct key, and store what it answers.
-
-        Bulky answers go straight into the table `land_as`, so that they are written only once.
-        """
-        answer = StructType.fromDDL(f"{fields}, position bigint, fetch_error string")
-        schema = StructType([*keys.schema, *answer]).toNullable()
-        call = partial(self._connection.call, step, to_arrow_schema(schema))
-        spread = keys.distinct().repartition(self._n_tasks, *keys.columns)
-        answers = spread.mapInArrow(call, schema)
-        answers = write_table(answers, self._landed.path(land_as)) if land_as else keep(answers)
-
-        calls = answers.groupBy(*keys.columns).agg(
-            F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")
-        )
-        asked = F.lit(step).alias("step"), F.concat_ws(" ", *keys.columns).alias("subject")
-        self.logs.append(calls.select(*asked, "n_records", "fetch_error"))
-        return answers
-
-    def land(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write `rows` as one of the landed tables."""
-        columns = StructType.fromDDL(TABLES[table]).names
-        return write_table(rows.select(*columns), self._landed.path(table))
+    The result has one row per call: its `step`, `subject`, `n_records` and `fetch_error`.
+    """
+    landed = Catalog(spark, output_path(spark, output, "landed"))
+    harvest = Harvest(landed, open_client, connections, calls_per_commit)
+    routed = keep(route_seeds(Catalog(spark, data_dir).read_seeds(urls), site))
+    videos = keep(drop_failed(harvest.land_videos(harvest.land_entries(routed))).select(*VIDEO))
+    harvest.land_captions(videos)
+    harvest.land_streams(videos)
+    harvest.land_audio(uncaptioned_videos(landed))
+    return harvest.log()

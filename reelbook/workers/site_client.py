@@ -3,13 +3,18 @@
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import Any, Protocol
 
 import pyarrow as pa
 
+from reelbook.workers.models import reason_for
+
 Records = Iterable[Mapping[str, Any]]
 
+# The methods that answer with one record rather than a list.
+_SINGLE_RECORD = {"video", "caption", "audio"}
+
 # Results are handed to Spark in batches of about this many bytes.
 _BATCH_BYTES = 8 * 2**20
 
@@ -54,13 +59,15 @@ class Connection:
         """Call `method` with the columns of each row, on one client per task.
 
         Each record comes back with those columns and its `position` from 0. A call that fails or
-        gives nothing ends in a row without a position, which has the `fetch_error`, if any.
+        gives nothing ends in a row without a position, which has the `fetch_error`, if any. A
+        record that does not fit `schema` fails its call.
         """
         client = cache(self.open_client)
         rows, size = [], 0
         for batch in batches:
             for key in batch.to_pylist():
-                for record in self._records(getattr(client(), method), key.values()):
+                read = partial(_checked_records, client(), method, schema)
+                for record in self._records(read, key.values()):
                     rows.append({**record, **key})
                     size += sum(_size(value) for value in rows[-1].values())
                     if size >= _BATCH_BYTES:
@@ -82,10 +89,22 @@ class Connection:
             except Exception as error:
                 may_pass = isinstance(error, (ConnectionError, TimeoutError)) and position == 0
                 if not may_pass or attempt == self.attempts:
-                    yield {"fetch_error": str(error) or type(error).__name__}
+                    yield {"fetch_error": reason_for(error)}
                     return
             time.sleep(self.pause_s * 2 ** (attempt - 1))
 
 
+def _checked_records(client: SiteClient, method: str, schema: pa.Schema, *arguments) -> Records:
+    records = getattr(client, method)(*arguments)
+    for record in list(records)[:1] if method in _SINGLE_RECORD else records:
+        for field in schema:
+            try:
+                if record.get(field.name) is not None:
+                    pa.scalar(record[field.name], field.type)
+            except (ValueError, TypeError, OverflowError) as error:
+                raise TypeError(f"{field.name} is no {field.type}") from error
+        yield record
+
+
 def _size(value: Any) -> int:
     return 64 + (len(value) if isinstance(value, (str, bytes)) else 0)

@@ -1,13 +1,18 @@
 import uuid
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from reelbook.plans.catalog.harvest import harvest_collections
+from reelbook.plans.reports.from_sources import url_to_report
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO_FIELDS
 from reelbook.workers.site_client import Connection
 from tests.comparing import rows_of, sql_rows
-from tests.tables import at, every_outcome, playlist_url
+from tests.stopping import Stopped, stop_before_recording
+from tests.tables import HEARD, at, every_outcome, playlist, playlist_url, video
 
 
 def client_of(tables, call_folder):
@@ -34,14 +39,18 @@ def client_of(tables, call_folder):
             return [dict(zip(VIDEO_FIELDS, self._sound_row("videos", video_id)))]
 
         def languages(self, video_id):
-            return [{"lang_code": row[1]} for row in self._rows("caption_tracks", video_id)]
+            yield from ({"lang_code": row[1]} for row in self._rows("caption_tracks", video_id))
+            if video_id.endswith("_languages"):
+                raise LookupError("list broke off")
 
         def caption(self, *track):
             return [{"srt": self._sound_row("caption_tracks", *track)[2]}]
 
         def streams(self, video_id):
             rows = self._rows("media_streams", video_id)
-            return [{"audio_only": row[2], "size_bytes": row[3]} for row in rows]
+            yield from ({"audio_only": row[2], "size_bytes": row[3]} for row in rows)
+            if video_id.endswith("_streams"):
+                raise LookupError("list broke off")
 
         def audio(self, *stream):
             return [{"content": self._sound_row("audio", *stream)[2]}]
@@ -75,6 +84,71 @@ def test_harvested_tables_give_the_same_report(spark, land, tmp_path_factory, ou
     assert len(calls) == len(set(calls)) == log.count()
 
 
+def test_a_stopped_harvest_repeats_no_committed_call(spark, empty_dir, tmp_path_factory, output):
+    names, call_folder = [f"v{n}" for n in range(20)], tmp_path_factory.mktemp("calls")
+    tables = every_outcome() | {"collection_items": playlist("P", names)}
+    client = client_of(tables | {"videos": list(map(video, names))}, call_folder)
+    options = {"open_client": client, "urls": [playlist_url("P")], "output": output}
+    start = partial(harvest_collections, spark, empty_dir, connections=2, **options)
+    with stop_before_recording(f"{output}/videos.parquet", 1), pytest.raises(Stopped):
+        start(calls_per_commit=7)
+    unrecorded = spark.read.parquet(f"{output}/videos.parquet/commit=1").count()
+
+    log = start()
+    assert rows_of(Catalog(spark, output)["videos"]) == sorted(map(video, names))
+    assert len(list(call_folder.iterdir())) - unrecorded == log.count() == 1 + 3 * len(names)
+    assert 0 < unrecorded < len(names)
+
+
+def test_from_a_url_to_its_report_with_every_kind_of_failure(
+    spark, model, tmp_path_factory, output, capsys
+):
+    tables, call_folder = every_outcome(), tmp_path_factory.mktemp("calls")
+    troubled = ["no_languages", "cut_languages", "no_streams", "cut_streams"]
+    listed = [row[3] for row in tables["collection_items"][:-1]]
+    tables["collection_items"] = playlist("P", [*listed, None, *troubled, "mistyped", "spoken"])
+    tables["videos"] += [*map(video, troubled), video("mistyped", length_s="n/a")]
+    tables["caption_tracks"].append(("cut_languages", "vi", "listed in time", None))
+    tables["media_streams"].append(("cut_streams", 0, True, 1))
+    landing, client = str(tmp_path_factory.mktemp("landing")), client_of(tables, call_folder)
+    run = partial(url_to_report, spark, landing, open_client=client, load_model=model.load)
+
+    assert run(url="vid.example/spoken", output=output).isEmpty()
+    assert not Path(output).exists()
+    report = run(url=playlist_url("P"), output=output, connections=2)
+    assert rows_of(report.select("item_no", "outcome", "Summary").dropna()) == [
+        (0, "vi", "xin chào..."),
+        (2, "speech", "<empty> aloud..."),
+        (3, "speech", "<spoken> aloud..."),
+        (4, "speech", "..."),
+        (18, "speech", "<spoken> aloud..."),
+    ]
+    errors = spark.read.parquet(f"{output}_errors")
+    assert rows_of(errors.selectExpr("item_no", "reason", "coalesce(message, model_error)")) == [
+        (1, "caption_failed", "timed out"),
+        (5, "no_audio_stream", None),
+        (6, "download_failed", "does not exist"),
+        (7, "model_failed", "invalid byte at 0"),
+        (8, "fetch_failed", "is private"),
+        (9, "no_length", None),
+        (10, "no_views", None),
+        (11, "fetch_failed", "does not exist"),
+        (13, "caption_failed", "list broke off"),
+        (14, "caption_failed", "list broke off"),
+        (15, "download_failed", "list broke off"),
+        (16, "download_failed", "list broke off"),
+        (17, "fetch_failed", "length_s is no int64"),
+    ]
+    (part,) = Path(output).glob("part-*")
+    assert len(part.read_text(encoding="utf-8").splitlines()) == 1 + report.count() == 14
+    assert "xin chào..." in capsys.readouterr().out
+    assert model.heard == HEARD
+    calls = [path.read_text() for path in call_folder.iterdir()]
+    assert len(calls) == len(set(calls))
+    unneeded = [("caption_tracks", "caption", "a.en"), ("media_streams", "no_languages")]
+    assert not set(map(repr, unneeded)) & set(calls)
+
+
 def test_only_passing_failures_are_tried_again():
     failures = {
         "flaky": [TimeoutError(), ConnectionError()],

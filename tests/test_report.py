@@ -1,11 +1,15 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from reelbook.plans.reports.from_sources import report_from_audio_files
 from reelbook.plans.reports.report import single_url_report, video_info, video_report
 from reelbook.plans.reports.totals import top_videos_digest
+from reelbook.plans.steps.summary_steps import preview
 from reelbook.plans.transcripts.summaries import summarize_video_urls, summarize_videos
-from tests.comparing import rows_of
+from reelbook.workspace import scratch_path, scratch_scope
+from tests.comparing import rows_of, sql_rows
 from tests.tables import HEARD, SITE, every_outcome, playlist, playlist_url, video
 
 
@@ -26,7 +30,9 @@ def test_every_entry_is_reported_or_accounted_for(spark, data_dir, model, output
         (6, "watch/lost", None),
         (7, "watch/garbled", None),
     ]
-    assert rows_of(spark.read.parquet(f"{output}_errors").where("request_id != 2")) == [
+    errors = spark.read.parquet(f"{output}_errors").where("request_id != 2")
+    assert rows_of(errors.select("item_no", "model_error").dropna()) == [(7, "invalid byte at 0")]
+    assert rows_of(errors.drop("model_error")) == [
         (1, 1, "summary", "watch/broken", "caption_failed", "timed out"),
         (1, 5, "summary", "watch/mute", "no_audio_stream", None),
         (1, 6, "summary", "watch/lost", "download_failed", None),
@@ -77,13 +83,15 @@ def test_dropped_videos_are_set_aside(spark, data_dir, output):
 
 
 def test_failed_summaries_are_set_aside(spark, data_dir, output):
-    summarize_videos(spark, data_dir, output=output)
+    with scratch_scope(spark):
+        summarize_videos(spark, data_dir, output=output)
+        assert not list(Path(urlparse(scratch_path(spark)).path).parent.iterdir())
     assert rows_of(spark.read.parquet(f"{output}_errors")) == [
-        ("broken", "caption_failed", "timed out"),
-        ("garbled", "model_failed", None),
-        ("lost", "download_failed", None),
-        ("mute", "no_audio_stream", None),
-        ("no_length", "no_audio_stream", None),
+        ("broken", "caption_failed", "timed out", None, None),
+        ("garbled", "model_failed", None, "invalid byte at 0", 1),
+        ("lost", "download_failed", None, None, None),
+        ("mute", "no_audio_stream", None, None, None),
+        ("no_length", "no_audio_stream", None, None, None),
     ]
 
 
@@ -102,3 +110,35 @@ def test_only_the_videos_of_a_digest_are_heard(spark, data_dir, model):
     digest = top_videos_digest(spark, data_dir, load_model=model.load, top=1)
     assert [row[3] for row in rows_of(digest)] == ["spoken", "caption"]
     assert model.heard == [b"<spoken>\0\0aloud"]
+
+
+def test_only_the_previewed_videos_are_heard(spark, land, model):
+    entries = playlist("P", ["private", "spoken", *["caption"] * 19, "empty"])
+    data_dir = land(**every_outcome() | {"collection_items": entries})
+    assert preview(spark, data_dir, load_model=model.load).count() == 20
+    assert model.heard == [b"<spoken>\0\0aloud"]
+
+
+def test_from_audio_files_to_the_report_file(spark, land, data_dir, model, tmp_path, output):
+    tables, folder = every_outcome(), tmp_path / "audio files" / "day 1"
+    folder.mkdir(parents=True)
+    audio = tables.pop("audio")
+    for video_id, stream_no, content in [*audio, ("lost", 1, b"")]:
+        (folder / f"stream{stream_no}.{video_id}.m4a").write_bytes(content)
+    options = {"audio_dir": str(folder.parent), "audio_table": f"{tmp_path}/all", "output": output}
+    report = report_from_audio_files(spark, land(**tables), load_model=model.load, **options)
+
+    written = spark.read.csv(output, report.select(report.columns[:9]).schema, header=True)
+    assert rows_of(written) == sql_rows("video_report", data_dir)
+    assert rows_of(spark.read.parquet(options["audio_table"])) == sorted(audio)
+    assert [row[9:] for row in rows_of(report.where("request_id = 1"))] == [
+        ("vi", None, None),
+        ("caption_failed", None, "timed out"),
+        ("speech", 14, None),
+        ("speech", 15, None),
+        ("speech", 2, None),
+        ("no_audio_stream", None, None),
+        ("download_failed", None, None),
+        ("model_failed", 1, "invalid byte at 0"),
+    ]
+    assert model.heard == HEARD
