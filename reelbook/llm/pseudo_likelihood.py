@@ -24,12 +24,11 @@ from reelbook.llm.corpus import plain_texts
 from reelbook.llm.workers import masked_words
 from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.window_network import WindowNetwork
-from reelbook.operators.joins import lookup
 from reelbook.settings import SHUFFLE_PARTITIONS, Setting
 from reelbook.workspace import keep
 
 # The most words whose counts are broadcast; the others are joined. It never changes a result.
-BROADCAST_WORDS = Setting("spark.reelbook.broadcastWords", 2**20)
+BROADCAST_WORDS = Setting("spark.reelbook.broadcastWords", 2**19)
 _LONGEST_BROADCAST_WORD = 48
 
 _MODELS_PER_AVERAGE = 32
@@ -111,7 +110,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     # Whole numbers add up alike in any order.
     log_count = F.round(F.log("count") * 2**30).cast("long")
     owed = (
-        lookup(rare, model.counts.select("word", log_count.alias("log_count")), ["word"])
+        rare.join(model.counts.select("word", log_count.alias("log_count")), "word")
         .groupBy("row_no")
         .agg((F.sum("log_count") / 2**30).alias("owed"))
     )
@@ -131,11 +130,11 @@ def _lexicon(counts: DataFrame, training: Training) -> dict:
     for form, count in counts.groupBy("form").sum("count").collect():
         form_counts[form] = count
 
-    common = _commonest(counts, training.n_embedded, int(form_counts.sum()))
+    n_single = training.n_classes // 2
+    common = _commonest(counts, max(training.n_embedded, n_single))
     common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     word_counts, forms = common["count"].to_numpy(), common["form"].to_numpy()
 
-    n_single = training.n_classes // 2
     np.subtract.at(form_counts, forms[:n_single], word_counts[:n_single])
     form_ranks = np.argsort(np.argsort(-form_counts, kind="stable"))
     form_classes = np.minimum(n_single + form_ranks, training.n_classes - 1)
@@ -149,13 +148,18 @@ def _lexicon(counts: DataFrame, training: Training) -> dict:
     }
 
 
-def _commonest(counts: DataFrame, n_embedded: int, n_words: int) -> DataFrame:
-    """The words with embeddings, and those with at least 1/n of all occurrences, which are n at
-    most. Both are short, so the whole has a fixed bound."""
+def _commonest(counts: DataFrame, n_needed: int) -> DataFrame:
+    """The commonest short words: as many as may be broadcast, and at least `n_needed`."""
     short = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    is_frequent = F.col("count") >= n_words / BROADCAST_WORDS.of(counts)
-    embedded = short.orderBy(F.desc("count"), "word").limit(n_embedded)
-    return short.where(is_frequent).union(embedded.where(~is_frequent))
+    band = F.floor(4 * F.log2("count")).alias("band")
+    n_words, lowest_band, most = 0, math.inf, BROADCAST_WORDS.of(counts)
+    for number, size in sorted(short.groupBy(band).count().collect(), reverse=True):
+        if n_words + size > most:
+            break
+        n_words, lowest_band = n_words + size, number
+    if n_words < n_needed:
+        return short.orderBy(F.desc("count"), "word").limit(n_needed)
+    return short.where(band >= lowest_band)
 
 
 def _train_and_average(shards: DataFrame, train: Callable, n_shards: int) -> DataFrame:

@@ -25,12 +25,13 @@ FIRST_WORD_INPUT = OUTSIDE + 1 + N_FORMS
 
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each `word` of each slice of texts, with its `form` and its `count` there."""
-    for batch in slices(batches):
-        words = Words.split(batch["text"])
-        counts = np.bincount(words.codes, minlength=len(words.distinct))
-        columns = {"word": words.distinct, "form": _forms(words.distinct), "count": counts}
-        yield pa.record_batch(columns).filter(counts > 0)
+    """Each `word` of each batch of texts, with its `form` and its `count` there."""
+    for batch in filter(len, batches):
+        counts = pa.concat_tables(map(_count_slice, slices([batch])))
+        totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        for part in totals.to_batches():
+            words, count = part["word"], part["count_sum"]
+            yield pa.record_batch({"word": words, "form": _forms(words), "count": count})
 
 
 def train_shard(
@@ -39,7 +40,9 @@ def train_shard(
     """One row of the `weights` that training on a `shard`'s `n_words` makes of those at `start`."""
     number = shard["shard"][0].as_py()
     words = Words.split(shard.sort_by("lot")["text"].combine_chunks())
-    windows, classes, _ = _encode(network, lexicon.value, words)
+    n_known = max(network.n_inputs - FIRST_WORD_INPUT, network.n_classes // 2)
+    ranks = _ranks(words.distinct, lexicon.value["words"][:n_known])
+    windows, classes = _encode(network, lexicon.value, words, ranks)
     weights = network.train(start.value, windows, classes[words.codes], seed=number)
     return _model_row(number, len(words.codes), weights)
 
@@ -65,7 +68,8 @@ def score_batches(
     log_class_counts = np.log(lexicon.value["class_counts"] + 1)
     for batch in slices(batches):
         words = Words.split(batch["text"])
-        windows, classes, ranks = _encode(network, lexicon.value, words)
+        ranks = _ranks(words.distinct, lexicon.value["words"])
+        windows, classes = _encode(network, lexicon.value, words, ranks)
         of_classes = network.log_probabilities(weights.value, windows, classes[words.codes])
         within_classes = words.total(log_counts[ranks] - log_class_counts[classes], np.float64)
         rare = words.where(ranks < 0)
@@ -77,6 +81,20 @@ def score_batches(
         )
 
 
+def _count_slice(batch: pa.RecordBatch) -> pa.Table:
+    words = Words.split(batch["text"])
+    counts = np.bincount(words.codes, minlength=len(words.distinct))
+    return pa.table({"word": words.distinct, "count": counts}).filter(counts > 0)
+
+
+def _ranks(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """The position of each of the distinct `words` in `known`, or -1."""
+    places = to_numpy(pc.index_in(known, words).fill_null(len(words)))
+    ranks = np.full(len(words) + 1, -1)
+    ranks[places] = np.arange(len(known))
+    return ranks[:-1]
+
+
 def _forms(words: pa.Array) -> np.ndarray:
     data, offsets = raw_bytes(words)
     data = np.append(data, np.uint8(0))
@@ -85,16 +103,15 @@ def _forms(words: pa.Array) -> np.ndarray:
 
 
 def _encode(
-    network: WindowNetwork, lexicon: dict, words: Words
-) -> tuple[Windows, np.ndarray, np.ndarray]:
-    """The windows of `words`, and each distinct word's class and rank, which is -1 if rare."""
-    ranks = to_numpy(pc.index_in(words.distinct, lexicon["words"]).fill_null(-1))
+    network: WindowNetwork, lexicon: dict, words: Words, ranks: np.ndarray
+) -> tuple[Windows, np.ndarray]:
+    """The windows of `words`, and the class of each distinct word."""
     forms = _forms(words.distinct)
     has_input = (ranks >= 0) & (ranks < network.n_inputs - FIRST_WORD_INPUT)
     inputs = np.where(has_input, FIRST_WORD_INPUT + ranks, OUTSIDE + 1 + forms)
     has_class = (ranks >= 0) & (ranks < network.n_classes // 2)
     classes = np.where(has_class, ranks, lexicon["form_classes"][forms])
-    return Windows.over(inputs[words.codes], words.offsets, network.reach), classes, ranks
+    return Windows.over(inputs[words.codes], words.offsets, network.reach), classes
 
 
 def _model_row(shard: int, n_words: int, weights: np.ndarray) -> pa.Table:
