@@ -1,7 +1,7 @@
 """The array code that the corpus operators run in Python workers.
 
-These modules import only each other and are sent along with each task, so executors need no
-copy of the package. Broadcast values are not sent that way, and so hold only plain data.
+These modules import only other worker code and are sent along with each task, so executors need
+no copy of the package. Broadcast values are not sent that way, and so hold only plain data.
 """
 
 import sys

@@ -39,7 +39,9 @@ def fit(features: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
     `tags` is chains by positions, and `features` has a third axis of feature numbers. The result
     holds the `features` seen, their `weights` per tag, and the `transitions` between tags.
     """
-    seen, numbers = np.unique(features, return_inverse=True)
+    seen = np.unique(features)
+    rows = np.zeros(seen.max(initial=0) + 1, np.intp)
+    rows[seen] = np.arange(len(seen))
     parameters = np.zeros((len(seen) + N_TAGS, N_TAGS))
     weights, transitions = parameters[:-N_TAGS], parameters[-N_TAGS:]
     squares, random = np.ones_like(parameters), np.random.default_rng(0)
@@ -47,7 +49,7 @@ def fit(features: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
     n_steps = max(_EPOCHS * len(tags) // _CHAINS_PER_STEP, _LEAST_STEPS) if len(tags) else 0
     for _ in range(n_steps):
         chains = random.integers(len(tags), size=_CHAINS_PER_STEP)
-        present = numbers[chains].T
+        present = rows[features[chains].T]
         scores = sum(weights.take(plane, axis=0) for plane in present)
         by_scores, by_transitions = gradients(scores, transitions, tags[chains].T)
         by_weights = [

@@ -1,4 +1,4 @@
-"""Arrow batches, and ragged arrays: sequences laid end to end, each from its offset to the next."""
+"""Arrow batches, and ragged arrays: sequences end to end, each from its offset to the next."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise

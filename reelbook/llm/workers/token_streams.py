@@ -8,11 +8,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 
 from reelbook.llm.workers.ragged import as_lists, slices, to_numpy
 from reelbook.llm.workers.tokenizing import TextEncoder
+from reelbook.workers.stored_files import open_folder
 
 
 @dataclass(frozen=True)
@@ -102,9 +102,8 @@ def write_stream(
     encoder, packer = TextEncoder(*shared.value, layout.dtype), _Packer(layout)
     file_no = TaskContext.get().partitionId()
     name = f"part-{file_no:06d}-{uuid.uuid4().hex}.arrows"
-    system, path = _resolve(folder, name)
-    n_documents = n_tokens = 0
-    with system.open_output_stream(path) as sink, pa.ipc.new_stream(sink, layout.schema) as stream:
+    sink, n_documents, n_tokens = open_folder(folder).open_output_stream(name), 0, 0
+    with sink, pa.ipc.new_stream(sink, layout.schema) as stream:
         for batch in chain([first], pending):
             ids, offsets = encoder.encode(batch["text"])
             stream.write_batch(packer.add(batch["doc_id"], ids, offsets))
@@ -118,8 +117,7 @@ def write_stream(
 def read_streams(folder: str, manifest: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents in each `file`: `doc_id`, `start` from the file's `first_token`, and `ids`."""
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
-        system, path = _resolve(folder, entry["file"])
-        with system.open_input_stream(path) as source:
+        with open_folder(folder).open_input_stream(entry["file"]) as source:
             yield from _unpack(pa.ipc.open_stream(source), entry["first_token"])
 
 
@@ -135,8 +133,3 @@ def _unpack(batches: Iterable[pa.RecordBatch], start: int) -> Iterator[pa.Record
         packed_ids = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
         yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "ids": packed_ids})
         start, unfinished = start + offsets[-1], ids[offsets[-1] :]
-
-
-def _resolve(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop and Arrow name the same store differently.
-    return fs.FileSystem.from_uri(f"{folder}/{name}".replace("s3a://", "s3://", 1))
