@@ -1,7 +1,9 @@
 """Choosing the lines of a page that make its article, by their ratio of text to tags."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,17 @@ from reelbook.llm.workers.ragged import replace_text, slices
 _RADIUS = 3
 _KERNEL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2) / np.sqrt(2 * np.pi)
 
-# How much more a text counts if the page calls it an article, and if it follows the headline.
+# How much more an element's text counts if the page calls it an article, if it holds a headline,
+# and if it only follows one.
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 8
+_AFTER_HEADLINE_WEIGHT = 3
+
+# How many lines, such as a byline, may stand between a headline and its article.
+_MOST_LEAD_LINES = 2
+
+_ROOTS = ("html", "body")
+_TABLE_PARTS = ("td", "th", "tr", "thead", "tbody", "tfoot", "table")
 
 
 def extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +78,9 @@ class _Page:
         in_region = smoothed >= min(two_means_threshold(smoothed), smoothed[chars > 0].max())
 
         content = np.flatnonzero(~is_furniture).tolist()
-        headline = next((i for i in content if self._lines[i].block.tag == "h1"), None)
-        anchor = self._densest_container(chars * in_region, headline)
-        first, stop = self._extent(anchor, content, headline)
+        headlines = [i for i in content if self._lines[i].block.tag == "h1"]
+        anchor = self._densest_container(chars * in_region, [i for i in headlines if chars[i]])
+        first, stop = self._extent(anchor, content, headlines)
         return [
             self._lines[i]
             for i in content
@@ -98,32 +108,51 @@ class _Page:
         is_heading = np.array([line.block.tag in HEADINGS for line in self._lines])
         return in_furniture | (in_own_header & ~is_heading)
 
-    def _densest_container(self, dense_chars: np.ndarray, headline: int | None) -> Element:
+    def _densest_container(self, dense_chars: np.ndarray, headlines: list[int]) -> Element:
         """The element that directly holds the most text of the content regions."""
-        votes, after_headline = Counter(), None
-        for i in np.flatnonzero(dense_chars).tolist():
-            container = self._containers[self._lines[i].block]
+        votes, weights, dense = Counter(), {}, np.flatnonzero(dense_chars).tolist()
+        for i in dense:
+            container = self._container_of(i)
             is_article = self._articles[container] is not None
             votes[container] += int(dense_chars[i]) * (_ARTICLE_WEIGHT if is_article else 1)
-            if after_headline is None and headline is not None and i > headline:
-                after_headline = container
-        if after_headline is not None:
-            votes[after_headline] *= _HEADLINE_WEIGHT
-        return max(votes, key=votes.get)
-
-    def _extent(self, anchor: Element, content: list[int], headline: int | None) -> tuple[int, int]:
-        """The lines of the `<article>` around `anchor`. Without one, those from its headline to
-        the last that lies in the anchor or in a sibling of the same kind."""
+        for headline in headlines:
+            if (following := bisect_right(dense, headline)) < len(dense):
+                container = self._container_of(dense[following])
+                holds_it = container.first <= headline
+                weights[container] = _HEADLINE_WEIGHT if holds_it else _AFTER_HEADLINE_WEIGHT
+        return max(votes, key=lambda container: votes[container] * weights.get(container, 1))
+
+    def _extent(self, anchor: Element, content: list[int], headlines: list[int]) -> tuple[int, int]:
+        """The lines of the `<article>` around `anchor` or, without one, from the first to the last
+        of its own text. A headline just before them is taken too."""
         article = self._articles[anchor]
         if article is not None and article.tag == "article":
             first, stop = article.first, article.stop
         else:
-            own = [i for i in content if _is_like(self._containers[self._lines[i].block], anchor)]
+            own = self._own_lines(anchor, content, headlines)
             first, stop = own[0], own[-1] + 1
-        if headline is not None and sum(headline <= i < first for i in content) in (1, 2, 3):
-            first = headline
+        if not any(first <= headline < stop for headline in headlines):
+            just_before = content[: bisect_left(content, first)][-1 - _MOST_LEAD_LINES :]
+            first = max(set(just_before) & set(headlines), default=first)
         return first, stop
 
+    def _own_lines(self, anchor: Element, content: list[int], headlines: list[int]) -> list[int]:
+        """The lines directly in `anchor`, in its tables, or in siblings that continue it: those of
+        the same template, or of the same tag under a common headline."""
+        parent, is_root = anchor.parent, anchor.tag in _ROOTS
+        shares_headline = parent in map(self._container_of, headlines) and parent.tag not in _ROOTS
+
+        @cache
+        def is_own(container: Element) -> bool:
+            while container is not anchor and container.tag in _TABLE_PARTS and not is_root:
+                container = container.parent
+            return _is_like(container, anchor) or (shares_headline and _is_twin(container, anchor))
+
+        return [i for i in content if is_own(self._container_of(i))]
+
+    def _container_of(self, line_no: int) -> Element:
+        return self._containers[self._lines[line_no].block]
+
     def _is_aside(self, line: Line, anchor: Element, in_region: bool) -> bool:
         """Whether a line within the article's extent is a nested article or a list of links."""
         article, main = self._articles[line.block], self._articles[anchor]
@@ -135,15 +164,15 @@ class _Page:
 
 
 def _is_subsection(block: Element) -> bool:
-    return block.tag == "section" and not block.classes and block.parent.tag not in ("html", "body")
+    return block.tag == "section" and not block.classes and block.parent.tag not in _ROOTS
+
+
+def _is_twin(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
 
 
 def _is_like(container: Element, anchor: Element) -> bool:
     """Whether `container` is the anchor, or a sibling that the same template made."""
-    if container is anchor:
-        return True
-    if container.parent is not anchor.parent:
-        return False
     is_paragraph = container.stop - container.first == anchor.stop - anchor.first == 1
-    is_same = (container.tag, container.classes) == (anchor.tag, anchor.classes)
-    return is_same and (bool(anchor.classes) or is_paragraph)
+    is_repeat = _is_twin(container, anchor) and (bool(anchor.classes) or is_paragraph)
+    return container is anchor or is_repeat

@@ -40,6 +40,12 @@ PAGES = {
         <tr><td>{prose(22, 12)}</table>""",
     "paragraphs as divs": f"""<div><ul>{LINKS}</ul></div><div>{HEADLINE}
         {"".join(f'<div class="x1">{line}</div>' for line in LINES)}</div><div>Imprint</div>""",
+    "site name as headline": f"""<div><h1>Site</h1></div><div>{prose(20, 40)}</div>
+        <div>{HEADLINE}{BODY}</div>""",
+    "in two parts": f"""<div>{LINKS}</div><div>{HEADLINE}
+        <div>{BODY.replace("</p>", "</p></div><div>", 2)}</div></div><div>{prose(22, 20)}</div>""",
+    "ends in a table": f"""<div>{LINKS}</div>
+        <div>{HEADLINE}{BODY.rpartition("<p>")[0]}<table><tr><td>{LINES[-1]}</table></div>""",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form>",
     "nested articles": f"""<article>{HEADLINE}{BODY}<ul>{LINKS}</ul>
         <article><p>{prose(30, 300)}</article></article>""",
