@@ -2,8 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it left, and the folder of
 tables. All but the last return rows of their input unchanged, whatever columns it has.
+
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,7 @@ from reelbook.llm.mixing import mix_documents
 from reelbook.llm.near_duplicates import drop_near_duplicates
 from reelbook.llm.quality import drop_low_quality
 from reelbook.llm.queries import N_SHARDS, SOURCE_WEIGHTS
-from reelbook.llm.sharding import assign_shards
+from reelbook.llm.sharding import assign_shards, write_shards
 from reelbook.workspace import keep_only
 
 
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the command line's folder, and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    write_shards(run(spark, options.folder), options.output)
+
+
+if __name__ == "__main__":
+    main()
