@@ -1,13 +1,18 @@
 """Where a stream's files arrive, and running a job over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TABLES
 from reelbook.sources.stored_tables import COMMIT
+from reelbook.workers.stream_states import advance_key
 from reelbook.workspace import keep, scratch_scope
 
 
@@ -67,3 +72,31 @@ class Feed:
 
 
 LANDED_FILES = Feed()
+
+
+def with_state(
+    stream: DataFrame,
+    keys: Sequence[str],
+    *,
+    combine: Callable,
+    advance: Callable,
+    state: str,
+    result: str,
+) -> DataFrame:
+    """The `keys` and `result` columns that `advance` gives for each key that a batch touches.
+
+    `combine` first reduces the rows to the columns of the `state`, before they are shuffled. Both
+    are described in `reelbook.workers.stream_states`.
+    """
+
+    def keyed(columns: str) -> StructType:
+        return StructType([*stream.select(*keys).schema, *StructType.fromDDL(columns)]).toNullable()
+
+    combined = stream.mapInArrow(partial(combine, to_arrow_schema(keyed(state))), keyed(state))
+    return combined.groupBy(*keys).applyInPandasWithState(
+        partial(advance_key, advance, keyed(result).names),
+        keyed(result),
+        state,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -5,21 +5,22 @@ id. On a cluster, keep that state in RocksDB.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.functions.numbers import later_by_more_than, period_no, utc_hour
+from reelbook.functions.numbers import later_by_more_than, utc_hour
 from reelbook.functions.urls import DEFAULT_SITE, Site, classify_url
-from reelbook.operators.joins import lookup
 from reelbook.operators.report_store import ReportStore
 from reelbook.operators.routing import with_route
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION
 from reelbook.sources.stored_tables import KeyedTable
-from reelbook.streaming.feed import LANDED_FILES, Feed
+from reelbook.streaming.feed import LANDED_FILES, Feed, with_state
+from reelbook.workers import stream_states
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep, output_path
+from reelbook.workspace import output_path
 
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
@@ -82,7 +83,7 @@ def stream_request_bursts(
     """Group the requests for each collection into bursts that one reading of it could serve.
 
     A pause of more than 30 minutes starts a new burst, and a late request can join two bursts.
-    A batch rewrites only the bursts within reach of its own requests.
+    Bursts live in the stream's state, so a batch reads no table and writes only those it changes.
     """
     output = output_path(spark, output, "request_bursts")
     schema = (
@@ -91,41 +92,23 @@ def stream_request_bursts(
     )
     table = KeyedTable(spark, output, schema, [*COLLECTION, "first_at"])
 
-    def store(number: int, routed: DataFrame) -> None:
-        # Requests within one period as long as the gap always share a burst. Combining them
-        # first leaves a collection two rows per hour at most, however often it is requested.
-        periods = routed.groupBy(*COLLECTION, period_no(F.col("requested_at"), BURST_GAP)).agg(
-            F.min("requested_at").alias("first_at"),
-            F.max("requested_at").alias("last_at"),
-            F.count("*").alias("n_requests"),
-        )
-        reaches = routed.groupBy(*COLLECTION).agg(
-            F.min("requested_at").alias("earliest"), F.max("requested_at").alias("latest")
-        )
-        stored = lookup(table.read(matching=routed.select(*COLLECTION)), reaches, COLLECTION)
-        ended_before = later_by_more_than(F.col("earliest"), F.col("last_at"), BURST_GAP)
-        begins_after = later_by_more_than(F.col("first_at"), F.col("latest"), BURST_GAP)
-        near = keep(stored.where(~ended_before & ~begins_after).select(*table.columns))
-        merged = _merge_bursts(near.union(periods.select(*table.columns)))
-        table.upsert(number, merged, cleared=near)
+    def store(number: int, changes: DataFrame) -> None:
+        table.upsert(number, changes.where("n_requests > 0"), changes.where("n_requests = 0"))
 
     routed = with_route(_new_requests(Catalog(spark, data_dir), feed), site)
-    feed.run(routed.select(*COLLECTION, "requested_at").dropna(), output, store, stateful=True)
+    gap = BURST_GAP // timedelta(microseconds=1)
+    bursts = with_state(
+        routed.select(*COLLECTION, F.unix_micros("requested_at").alias("time")).dropna(),
+        COLLECTION,
+        combine=partial(stream_states.combine_requests, gap),
+        advance=partial(stream_states.advance_bursts, gap),
+        state=stream_states.BURST_STATE,
+        result="first_at long, last_at long, n_requests long",
+    )
+    times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+    feed.run(bursts.withColumns(times), output, store, stateful=True)
     return table.read()
 
 
 def _new_requests(catalog: Catalog, feed: Feed) -> DataFrame:
     return feed.read(catalog, "url_requests").dropDuplicates(["request_id"])
-
-
-def _merge_bursts(spans: DataFrame) -> DataFrame:
-    by_start = Window.partitionBy(*COLLECTION).orderBy("first_at")
-    reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = later_by_more_than(F.col("first_at"), reached, BURST_GAP)
-    marked = spans.withColumn("after_pause", after_pause)
-    numbered = marked.withColumn("burst_no", F.count_if("after_pause").over(by_start))
-    return numbered.groupBy(*COLLECTION, "burst_no").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("n_requests").alias("n_requests"),
-    )

@@ -1,30 +1,25 @@
 """Keeping summaries current while cues and audio arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.subrip import clean_subtitle
-from reelbook.functions.text import (
-    SUMMARY_WORDS,
-    first_words,
-    if_not_empty,
-    lead_summary,
-    word_count,
-)
-from reelbook.operators.captions import opening_pieces
+from reelbook.functions.text import SUMMARY_WORDS, first_words, lead_summary
 from reelbook.operators.joins import prefilter
 from reelbook.operators.speech import transcribe_audio
 from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
-from reelbook.streaming.feed import LANDED_FILES, Feed
+from reelbook.streaming.feed import LANDED_FILES, Feed, with_state
+from reelbook.workers import stream_states
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep, output_path
 
 _TRACKS_SCHEMA = (
-    "video_id string, lang_code string, last_cue_no bigint, last_end_ms bigint, Summary string,"
-    " opening array<struct<cue_no: bigint, text: string>>"
+    "video_id string, lang_code string, last_cue_no bigint, last_end_ms bigint, Summary string"
 )
 _SPEECH_SCHEMA = (
     "video_id string, stream_no bigint, Summary string, error string, model_error string"
@@ -36,18 +31,24 @@ def stream_caption_summaries(
 ) -> DataFrame:
     """Keep a summary of every caption track current while its cues arrive in any order.
 
-    Besides its summary, a track stores only the few cues that can add to it. That is enough to
-    correct the summary when an early cue comes late, however long the broadcast runs.
+    A track's state holds only the few cues that add to its summary. That is enough to correct it
+    when an early cue comes late, however long the broadcast runs, and no batch reads the table.
     """
     output = output_path(spark, output, "caption_summaries")
     table = KeyedTable(spark, output, _TRACKS_SCHEMA, TRACK)
-
-    def store(number: int, cues: DataFrame) -> None:
-        stored = keep(table.read(matching=keep(cues.select(*TRACK).distinct())))
-        table.upsert(number, _advance_tracks(stored, cues))
-
-    feed.run(feed.read(Catalog(spark, data_dir), "caption_cues").drop("start_ms"), output, store)
-    return table.read().drop("opening")
+    text = F.col("text")
+    cues = feed.read(Catalog(spark, data_dir), "caption_cues").drop("start_ms")
+    tracks = with_state(
+        cues.withColumn("text", first_words(clean_subtitle(text))),
+        TRACK,
+        combine=partial(stream_states.combine_cues, SUMMARY_WORDS),
+        advance=partial(stream_states.advance_track, SUMMARY_WORDS),
+        state=stream_states.TRACK_STATE,
+        result="last_cue_no long, last_end_ms long, text string",
+    )
+    summaries = tracks.withColumn("Summary", F.when(text != "", lead_summary(text)))
+    feed.run(summaries, output, table.upsert, stateful=True)
+    return table.read()
 
 
 def stream_transcription(
@@ -77,27 +78,3 @@ def stream_transcription(
 
     feed.run(feed.read(catalog, "audio"), output, store)
     return results.read().drop("model_error")
-
-
-def _advance_tracks(stored: DataFrame, cues: DataFrame) -> DataFrame:
-    """The new state of the tracks that received `cues`."""
-    ends = stored.select(*TRACK, "last_cue_no", "last_end_ms")
-    ends = ends.union(cues.select(*TRACK, "cue_no", "end_ms"))
-    ends = ends.groupBy(*TRACK).max().toDF(*ends.columns)
-
-    words = if_not_empty(first_words(clean_subtitle(F.col("text"))))
-    pieces = stored.select(*TRACK, F.inline("opening")).union(cues.select(*TRACK, "cue_no", words))
-    opening = F.sort_array(F.collect_list(F.struct("cue_no", "text")))
-    openings = _contributing(pieces.distinct()).groupBy(*TRACK).agg(opening.alias("opening"))
-
-    summary = lead_summary(F.array_join("opening.text", " "))
-    return ends.join(openings, TRACK, "left").withColumn("Summary", summary)
-
-
-def _contributing(pieces: DataFrame) -> DataFrame:
-    """The cues that have a word in the summary. Late cues can only push the others further out."""
-    track = Window.partitionBy(*TRACK).orderBy("cue_no")
-    earlier = track.rowsBetween(Window.unboundedPreceding, -1)
-    words_before = F.zeroifnull(F.sum(word_count(F.col("text"))).over(earlier))
-    placed = opening_pieces(pieces, TRACK, "cue_no").withColumn("words_before", words_before)
-    return placed.where(F.col("words_before") < SUMMARY_WORDS)
