@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
+from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.workspace import keep
 
 # How many joins share one plan, and with it one shuffle of the table that they all look into.
@@ -77,10 +78,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     n_nodes = max(numbered.count(), 1)
     shares = _rank_shares(numbered, links, n_nodes, damping)
 
+    # The extra node passes a share to every node, so its rows are spread over many lanes.
+    n_lanes = F.when(F.col("id") == _EVERYONE, SHUFFLE_PARTITIONS.of(nodes)).otherwise(1)
+    shares = shares.withColumn("lane", F.pmod(F.hash("to"), n_lanes))
+    each_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+
     held = nodes.sparkSession.range(_EVERYONE, 0, 1, 1).withColumn("held", F.lit(1.0))
     for step in range(1, steps + 1):
-        flows = lookup(shares, held, ["id"]).groupBy(F.col("to").alias("id"))
-        held = flows.agg(F.expr("sum(held * share) as held"))
+        flows = lookup(shares, held.withColumn("lane", each_lane), ["id", "lane"])
+        held = flows.groupBy(F.col("to").alias("id")).agg(F.expr("sum(held * share) as held"))
         if step % _RANK_STEPS_PER_TABLE == 0 or step == steps:
             held = keep(held)
 
