@@ -7,6 +7,7 @@ track's *opening* leaves the rest of it at the scan.
 """
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from reelbook.functions import subrip
 from reelbook.functions.numbers import quotient
 from reelbook.functions.text import (
     SUMMARY_WORDS,
+    WHITE_SPACE,
     collect_in_order,
     first_words,
     if_not_empty,
     join_in_order,
+    normalize_whitespace,
 )
-from reelbook.operators.joins import prefilter
+from reelbook.operators.joins import lookup, prefilter
 from reelbook.operators.ranking import first_row
 from reelbook.settings import PASSAGE_CUES
 from reelbook.sources.schemas import TRACK, VIDEO
@@ -74,7 +77,7 @@ def picked_openings(tracks: DataFrame, cues: DataFrame, n_words: int) -> DataFra
     cleaned words, or null if it has none. Texts are cut down before they are shuffled.
 
     Cleaning cues one by one differs from cleaning the track only after a `<` that its cue leaves
-    open. So only a track with a `<` among its first words is read again, in passages.
+    open. So only a track with a `<` among its first words is read again, to its end.
     """
     srt, is_readable = F.col("srt"), F.isnull("fetch_error")
     shortened = tracks.select(
@@ -92,9 +95,8 @@ def picked_openings(tracks: DataFrame, cues: DataFrame, n_words: int) -> DataFra
     unsure = openings.where("is_unsure").select(*TRACK)
     if unsure.isEmpty():
         return sure
-    passages = _cleaned(_cue_passages(prefilter(cues, unsure, TRACK), unsure))
-    reread = unsure.join(opening_words(passages, TRACK, "passage_no", n_words), TRACK, "left")
-    return sure.unionByName(reread, allowMissingColumns=True)
+    their_cues = lookup(prefilter(cues, unsure, TRACK), unsure, TRACK, "left_semi")
+    return sure.unionByName(_openings_across_tags(their_cues, n_words), allowMissingColumns=True)
 
 
 def whole_text(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,6 +132,45 @@ def _first_cues(cues: DataFrame, n_words: int) -> DataFrame:
     return opening_words(lines, TRACK, "cue_no", n_words)
 
 
+def _openings_across_tags(cues: DataFrame, n_words: int) -> DataFrame:
+    """As `text`, each track's first `n_words`, or null, however far its tags run.
+
+    Each stretch is cut down to its first words in four versions: starting inside a tag or not, and
+    ending inside one or not. The brackets of the other stretches then say which one is right.
+    """
+    srt, stretch_no = F.col("srt"), F.col("stretch_no")
+    joined = join_in_order(_visible_block(), F.col("cue_no"), "\n")
+    stretches = cues.groupBy(*TRACK, _stretch_no(cues).alias("stretch_no")).agg(
+        subrip.strip_timestamps(subrip.strip_cue_numbers(joined)).alias("srt")
+    )
+
+    def version(before: str, after: str) -> Column:
+        visible = subrip.strip_tags(F.concat(F.lit(before), srt, F.lit(after)))
+        return first_words(F.regexp_replace(visible, f"{WHITE_SPACE}+", " "), n_words + 2)
+
+    closes, opens = srt.contains(">"), F.substring_index(srt, ">", -1).contains("<")
+    shortened = stretches.select(
+        *TRACK,
+        stretch_no,
+        F.array(*starmap(version, product(["", "<\n"], ["\n", "\n>"]))).alias("versions"),
+        F.when(closes, stretch_no).alias("closes_in"),
+        F.when(opens | closes, opens).alias("is_open"),
+    )
+
+    track = Window.partitionBy(*TRACK).orderBy(stretch_no)
+    earlier = track.rowsBetween(Window.unboundedPreceding, -1)
+    is_open = F.last("is_open", ignorenulls=True)
+    last_close = F.max("closes_in").over(Window.partitionBy(*TRACK))
+    starts_in_tag = F.when(is_open.over(earlier) & (stretch_no <= last_close), 1).otherwise(0)
+    ends_in_tag = F.when(is_open.over(track) & (stretch_no < last_close), 1).otherwise(0)
+    pieces = shortened.withColumn("text", F.get("versions", 2 * starts_in_tag + ends_in_tag))
+
+    n_ended = F.zeroifnull(F.sum(F.regexp_count("text", F.lit("[^ ] "))).over(earlier))
+    needed = pieces.withColumn("n_ended", n_ended).where(F.col("n_ended") < n_words)
+    text = first_words(normalize_whitespace(join_in_order(F.col("text"), stretch_no, "")), n_words)
+    return needed.groupBy(*TRACK).agg(F.when(text != "", text).alias("text"))
+
+
 def _cleaned(pieces: DataFrame) -> DataFrame:
     text = if_not_empty(subrip.clean_subtitle(F.col("srt")))
     return pieces.withColumn("text", text).drop("srt")

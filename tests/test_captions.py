@@ -55,7 +55,7 @@ def test_summaries_read_only_preferred_cues_and_shuffle_no_whole_track(
 
     scans = [node for node in first + rereading if "ReadSchema" in node and "cue_no" in node]
     assert scans and all("In(lang_code, [a.en,a.vi,en,vi])" in scan for scan in scans)
-    shuffles = [node for node in first if re.match(r"\(\d+\) Exchange", node)]
+    shuffles = [node for node in first + rereading if re.match(r"\(\d+\) Exchange", node)]
     assert shuffles and not any("srt#" in shuffle for shuffle in shuffles)
     assert any(re.search(r"dense_rank.*, 30, Partial", node) for node in first)
 
