@@ -66,7 +66,8 @@ def _classify_texts(texts: DataFrame, rule: Resemblance) -> DataFrame:
     circles = keep(_circles(_rarest_values(nodes, rule)))
     links = _link_tiles(_tiles_around_hubs(circles), nodes, texts, rule)
     if not (large := circles.where("n_blocks > 1")).isEmpty():
-        links = links.union(_link_tiles(_tiles_for_strays(large, links), nodes, texts, rule))
+        more_tiles = keep(_tiles_for_strays(large, links))
+        links = links.union(_link_tiles(more_tiles, nodes, texts, rule))
 
     components = connected_components(links.select("node", "root"))
     placed = nodes.drop("sketch").join(components, "node", "left")
@@ -102,22 +103,19 @@ def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     If two sketches share n values, the rarest of them is not among either's n - 1 commonest.
     """
     entries = nodes.select("node", F.explode("sketch").alias("value"))
-    shared = entries.groupBy("value").count().where("count > 1")
-    ranked = (
-        lookup(entries, shared, ["value"])
-        .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("values"),
-            F.sum("count").alias("centrality"),
-        )
-    )
+    # As a stored table, this shares no shuffle with the join, so Spark can split a hot value.
+    shared = keep(entries.groupBy("value").count().where("count > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))
+    ranked = entries.join(shared, "value").groupBy("node").agg(rarest_first.alias("shared"))
+
     n_shingles = F.col("n_shingles")
-    n_rarest = F.size("values") - _least_overlap(n_shingles, rule).cast("int") + 1
+    n_rarest = F.size("shared") - _least_overlap(n_shingles, rule).cast("int") + 1
+    centrality = F.aggregate("shared.count", F.lit(0).cast("long"), lambda a, b: a + b)
     return keep(
         ranked.join(nodes.select("node", "n_shingles"), "node").select(
-            F.explode(F.slice("values", 1, F.greatest(n_rarest, F.lit(0)))).alias("value"),
+            F.explode(F.slice("shared.value", 1, F.greatest(n_rarest, F.lit(0)))).alias("value"),
             "node",
-            "centrality",
+            centrality.alias("centrality"),
             F.ceil(n_shingles / _SHINGLES_PER_PLACE).alias("places"),
         )
     )
@@ -174,11 +172,11 @@ def _link_tiles(
     tiles: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Resemblance
 ) -> DataFrame:
     """Screen each tile by its sketches, then link what is left by the whole texts."""
-    sketched = lookup(tiles, nodes, ["node"])
+    sketched = lookup(tiles, prefilter(nodes, tiles, ["node"]), ["node"])
     schema = sketched.drop("sketch", "n_shingles").withColumn("crowd", F.col("node")).schema
     likely = keep(sketched.groupBy(*_TILE).applyInArrow(per_group(screen_tile, rule), schema))
 
-    wanted = prefilter(texts, likely, DOCUMENT).drop("doc_id").dropDuplicates(["text_key"])
+    wanted = prefilter(texts, likely, ["doc_id"]).drop("doc_id").dropDuplicates(["text_key"])
     crowds = lookup(likely, wanted, ["text_key"]).select(*_TILE, "crowd", "node", "text")
     # Near copies compress so well that Spark would merge their tiles into too few tasks.
     spread = crowds.repartition(SHUFFLE_PARTITIONS.of(crowds), *_TILE, "crowd")
