@@ -9,9 +9,12 @@
 5. Only the remaining texts are fetched and compared exactly. A tile returns one link per node.
 
 A large circle is first tiled around its hub, which settles a crowd of near copies in linear
-time. Only the members that did not reach the hub then meet all the others, so no link is lost.
+time. If members are left over, as when many pages share a template, sketches are too coarse to
+part them. Steps 2 to 5 then run again for those circles, with lists of all their shingles. Only
+the members that still do not reach their hub meet all the others, so no link is lost.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +25,7 @@ from reelbook.llm.corpus import DOCUMENT, keyed_texts, without
 from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.sketches import Resemblance, link_crowd, screen_tile, sketch_batches
 from reelbook.operators.graphs import connected_components
-from reelbook.operators.joins import lookup, prefilter
+from reelbook.operators.joins import having_key, lookup, prefilter
 from reelbook.settings import SHUFFLE_PARTITIONS, Setting
 from reelbook.workspace import keep, keep_only
 
@@ -32,6 +35,9 @@ BLOCK_TEXTS = Setting("spark.reelbook.blockTexts", 512)
 # A text with more shingles than this takes up the room of several in its block.
 _SHINGLES_PER_PLACE = 1024
 
+_MOST_SHINGLES = 2**30
+
+_SKETCH = "n_shingles long, sketch array<long>"
 _TILE = ["hub", "block", "other_block"]
 
 
@@ -63,23 +69,38 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def _classify_texts(texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Per `text_key` with any words: `n_shingles` and the `least_id` of its component."""
     nodes = keep(_sketch_distinct_texts(texts, rule))
-    circles = keep(_circles(_rarest_values(nodes, rule)))
-    links = _link_tiles(_tiles_around_hubs(circles), nodes, texts, rule)
-    if not (large := circles.where("n_blocks > 1")).isEmpty():
-        more_tiles = keep(_tiles_for_strays(large, links))
-        links = links.union(_link_tiles(more_tiles, nodes, texts, rule))
-
-    components = connected_components(links.select("node", "root"))
+    components = connected_components(_find_links(nodes, texts, rule).select("node", "root"))
     placed = nodes.drop("sketch").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("least_id"))
     return lookup(placed, least, ["component"]).select("text_key", "n_shingles", "least_id")
 
 
+def _find_links(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    link = partial(_link_tiles, nodes=nodes, texts=texts, rule=rule)
+
+    def link_to_hubs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        circles = keep(_circles(entries))
+        links = link(_tiles_around_hubs(circles))
+        return links, keep(_unsettled(circles, links))
+
+    links, unsettled = link_to_hubs(_rarest_values(nodes, rule))
+    if unsettled.isEmpty():
+        return links
+
+    whole = replace(rule, sketch_size=_MOST_SHINGLES)
+    members = having_key(nodes.select("node", *DOCUMENT), unsettled, ["node"])
+    sets = _with_texts(members, texts, ["node"]).select("node", "text")
+    sets = keep(sets.mapInArrow(partial(sketch_batches, whole), f"node long, {_SKETCH}"))
+    more_links, unsettled = link_to_hubs(_rarest_values(sets, whole))
+    if not unsettled.isEmpty():
+        more_links = more_links.union(link(_tiles_for_strays(unsettled)))
+    return links.union(more_links)
+
+
 def _sketch_distinct_texts(texts: DataFrame, rule: Resemblance) -> DataFrame:
     sketched = texts.mapInArrow(
-        partial(sketch_batches, rule),
-        "doc_id long, text_key binary, n_shingles long, sketch array<long>",
+        partial(sketch_batches, rule), f"doc_id long, text_key binary, {_SKETCH}"
     )
     distinct = (
         sketched.where("n_shingles > 0")
@@ -98,9 +119,11 @@ def _least_overlap(n_shingles: Column, rule: Resemblance) -> Column:
 
 
 def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The entries of the inverted lists: `value`, `node`, and its `centrality` and `places`.
+    """The entries of the inverted lists: `value`, `node`, `slack`, `centrality` and `places`.
 
-    If two sketches share n values, the rarest of them is not among either's n - 1 commonest.
+    If two sketches share n values, the rarest of them is not among either's n - 1 commonest. For
+    whole sets, all rarer values are differences, and two `slack`s that sum to less than 0 mean
+    that there are too many of those.
     """
     entries = nodes.select("node", F.explode("sketch").alias("value"))
     # As a stored table, this shares no shuffle with the join, so Spark can split a hot value.
@@ -108,24 +131,42 @@ def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))
     ranked = entries.join(shared, "value").groupBy("node").agg(rarest_first.alias("shared"))
 
-    n_shingles = F.col("n_shingles")
-    n_rarest = F.size("shared") - _least_overlap(n_shingles, rule).cast("int") + 1
-    centrality = F.aggregate("shared.count", F.lit(0).cast("long"), lambda a, b: a + b)
+    n_shingles, n_shared = F.col("n_shingles"), F.size("shared")
+    n_values = F.least(n_shingles, F.lit(rule.sketch_size)).cast("int")
+    n_rarest = n_shared - _least_overlap(n_shingles, rule).cast("int") + 1
+    n_rarer = n_shingles - n_shared + F.col("index")
+    slack = n_shingles * (100 - rule.percent) - n_rarer * (100 + rule.percent)
     return keep(
-        ranked.join(nodes.select("node", "n_shingles"), "node").select(
-            F.explode(F.slice("shared.value", 1, F.greatest(n_rarest, F.lit(0)))).alias("value"),
+        ranked.join(nodes.select("node", "n_shingles"), "node")
+        .where(n_rarest > 0)
+        .withColumn("centrality", _centrality(F.col("shared"), n_values))
+        .select("*", F.posexplode(F.slice("shared.value", 1, n_rarest)).alias("index", "value"))
+        .select(
+            "value",
             "node",
-            centrality.alias("centrality"),
+            F.when(n_values == n_shingles, slack).otherwise(float("inf")).alias("slack"),
+            "centrality",
             F.ceil(n_shingles / _SHINGLES_PER_PLACE).alias("places"),
         )
     )
 
 
+def _centrality(shared: Column, n_values: Column) -> Column:
+    """A node's values that are about as common as its median one, less its others. Among edited
+    copies this is greatest for the original, and among pages for the bare template."""
+    median = F.get(shared, F.size(shared) - 1 - F.shiftright(n_values, 1))["count"]
+    return 2 * F.size(F.filter(shared, lambda value: 2 * value["count"] >= median)) - n_values
+
+
 def _circles(entries: DataFrame) -> DataFrame:
     """Each `hub` with every `node` of its lists, itself included, and the circle's `n_blocks`."""
-    hub = F.max(F.struct("centrality", "node"))["node"]
-    lists = entries.groupBy("value").agg(hub.alias("hub"), F.count("*").alias("length"))
+    lists = entries.groupBy("value").agg(
+        F.max(F.struct("centrality", "node"))["node"].alias("hub"),
+        F.max("slack").alias("most_slack"),
+        F.count("*").alias("length"),
+    )
     listed = lookup(entries, lists.where("length > 1"), ["value"])
+    listed = listed.where("slack + most_slack >= 0 or node = hub")
     members = listed.select("hub", "node", "places").distinct()
     sizes = members.groupBy("hub").agg(_count_blocks(members, F.lit(True)).alias("n_blocks"))
     return lookup(members, sizes, ["hub"])
@@ -148,19 +189,27 @@ def _tiles_around_hubs(circles: DataFrame) -> DataFrame:
     return placed.withColumn("other_block", F.col("block"))
 
 
-def _tiles_for_strays(circles: DataFrame, links: DataFrame) -> DataFrame:
-    """Tiles of two blocks, in which each member that did not reach its hub meets all others."""
+def _unsettled(circles: DataFrame, links: DataFrame) -> DataFrame:
+    """The circles of several blocks in which some member `is_stray`: it did not reach the hub.
+
+    `n_stray` and `n_settled` are the blocks that the two kinds of member fill.
+    """
     settled = links.where("reaches_hub and node != hub").select("hub", "node", "reaches_hub")
-    members = circles.join(settled, ["hub", "node"], "left")
-    is_stray = F.expr("reaches_hub is null and node != hub")
+    members = circles.where("n_blocks > 1").join(settled, ["hub", "node"], "left")
+    members = members.withColumn("is_stray", F.expr("reaches_hub is null and node != hub"))
     sizes = members.groupBy("hub").agg(
-        _count_blocks(members, is_stray).alias("n_stray"),
-        _count_blocks(members, ~is_stray).alias("n_settled"),
+        _count_blocks(members, F.col("is_stray")).alias("n_stray"),
+        _count_blocks(members, ~F.col("is_stray")).alias("n_settled"),
     )
-    n_stray = F.col("n_stray")
+    return lookup(members, sizes.where("n_stray > 0"), ["hub"])
+
+
+def _tiles_for_strays(members: DataFrame) -> DataFrame:
+    """Tiles of two blocks, in which each stray of the `_unsettled` circles meets all others."""
+    is_stray, n_stray = F.col("is_stray"), F.col("n_stray")
     own = F.when(is_stray, _own_block("n_stray")).otherwise(n_stray + _own_block("n_settled"))
     n_met = n_stray + F.when(is_stray, F.col("n_settled")).otherwise(0)
-    meetings = lookup(members, sizes.where(n_stray > 0), ["hub"]).select(
+    meetings = members.select(
         "hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
     )
     return meetings.where("own != met").selectExpr(
@@ -176,9 +225,15 @@ def _link_tiles(
     schema = sketched.drop("sketch", "n_shingles").withColumn("crowd", F.col("node")).schema
     likely = keep(sketched.groupBy(*_TILE).applyInArrow(per_group(screen_tile, rule), schema))
 
-    wanted = prefilter(texts, likely, ["doc_id"]).drop("doc_id").dropDuplicates(["text_key"])
-    crowds = lookup(likely, wanted, ["text_key"]).select(*_TILE, "crowd", "node", "text")
-    # Near copies compress so well that Spark would merge their tiles into too few tasks.
-    spread = crowds.repartition(SHUFFLE_PARTITIONS.of(crowds), *_TILE, "crowd")
+    crowd = [*_TILE, "crowd"]
+    crowds = _with_texts(likely, texts, crowd).groupBy(*crowd)
     schema = "hub long, node long, root long, reaches_hub boolean"
-    return keep(spread.groupBy(*_TILE, "crowd").applyInArrow(per_group(link_crowd, rule), schema))
+    return keep(crowds.applyInArrow(per_group(link_crowd, rule), schema))
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame, spread_by: list[str]) -> DataFrame:
+    """`rows` with the `text` in place of their `DOCUMENT` columns."""
+    wanted = prefilter(texts, rows, ["doc_id"]).drop("doc_id").dropDuplicates(["text_key"])
+    found = lookup(rows, wanted, ["text_key"]).drop(*DOCUMENT)
+    # Near copies compress so well that Spark would merge them into too few tasks.
+    return found.repartition(SHUFFLE_PARTITIONS.of(rows), *spread_by)

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from reelbook.llm import queries
+from reelbook.llm import near_duplicates, queries
 from reelbook.llm.near_duplicates import BLOCK_TEXTS, Resemblance, find_near_duplicates
 from reelbook.plain_sql import plain_sql
 from tests.comparing import assert_same_table, rows_of, run_sql
@@ -45,6 +45,16 @@ def test_classes_match_a_comparison_of_all_pairs(small_blocks):
     assert rows_of(classes.drop("text_key")) == expected
 
 
+def test_pages_that_share_a_long_template_do_not_all_meet(small_blocks, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tiles_for_strays")
+    own_words = [" ".join(f"w{page}_{i}" for i in range(20 + 3 * page)) for page in range(70)]
+    rows = [(page, f"{prose(0, 600)} {words}", None) for page, words in enumerate(own_words)]
+    classes = find_near_duplicates(documents(small_blocks, rows))
+    expected = near_classes(rows, 5, 80)
+    assert rows_of(classes.drop("text_key", "kept")) == expected
+    assert 16 < len({least_id for *_, least_id in expected}) < 54
+
+
 def test_the_sample_corpus_matches_its_sql(spark, small_dir):
     expected = run_sql(plain_sql("near_duplicate_classes"), small_dir)
     assert_same_table(queries.near_duplicate_classes(spark, small_dir).toArrow(), expected)
