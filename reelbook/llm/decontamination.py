@@ -19,28 +19,27 @@ from reelbook.operators.joins import lookup, prefilter
 from reelbook.workspace import keep
 
 # Words are made of ASCII letters and digits, and of everything beyond ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 PASSAGE_WORDS = 10
 
+# A shorter item has no room for a window. Its fingerprint is the longest of these runs that fits.
+_SHORT_GRAMS = (4, 2, 1)
+
 _POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
 class _Winnowing:
-    """Fingerprints that find every shared run of `guarantee` words."""
-
-    guarantee: int
+    """Of each `window` of consecutive runs of `gram` words, the one with the least hash."""
 
-    @property
-    def gram(self) -> int:
-        """The number of words in a hashed run."""
-        return self.guarantee // 2 + 1
+    gram: int
+    window: int = 1
 
     @property
-    def window(self) -> int:
-        """The number of consecutive hashes of which the least is kept."""
-        return self.guarantee - self.gram + 1
+    def guarantee(self) -> int:
+        """How many words two texts must share to be sure of sharing a fingerprint."""
+        return self.gram + self.window - 1
 
     def ranked_grams(self, words: Column) -> Column:
         """Per run of words, its hash above its position, so that the leftmost least hash wins."""
@@ -51,10 +50,12 @@ class _Winnowing:
 
         return F.transform(_run_starts(words, self.gram), rank)
 
-    def winners(self, ranked: Column) -> Column:
-        """The least of the `ranked_grams` in each window, each once."""
+    def winners(self, words: Column, ranked: Column) -> Column:
+        """The least of the `ranked_grams` in each window, each once. Without rivals, all runs win,
+        and their bare positions will do."""
         if self.window == 1:
-            return ranked
+            last = (F.size(words) - self.gram if self.gram else F.lit(0)).cast("long")
+            return F.when(last >= 0, F.sequence(F.lit(0), last))
 
         def least(first: Column, start: Column) -> Column:
             return F.least(first, *(F.get(ranked, start + step) for step in range(1, self.window)))
@@ -62,6 +63,10 @@ class _Winnowing:
         return F.array_distinct(F.transform(_run_starts(ranked, self.window), least))
 
 
+# The one fingerprint of no words, by which every document reports its length in the same pass.
+_ROLL_CALL = _Winnowing(gram=0)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS
 ) -> DataFrame:
@@ -74,23 +79,7 @@ def find_leaks(
     A null text has no words and matches nothing. An item with a null id marks words but is not
     listed. Items that share an id count as one.
     """
-    if passage_words < 1:
-        raise ValueError("passage_words must be at least 1")
-    passages = keep(_passages(benchmark, passage_words))
-    found = passages.agg(F.collect_set("guarantee")).first()[0]
-    winnowings = [_Winnowing(guarantee) for guarantee in sorted(found or [passage_words])]
-    wanted = keep(_passage_fingerprints(passages, winnowings))
-
-    worded = keyed_texts(docs).select(*DOCUMENT, _words("text").alias("words"))
-    likely = prefilter(_fingerprints(worded, winnowings), wanted, ["fingerprint"])
-    hits = lookup(_with_surroundings(likely, passage_words), wanted, ["fingerprint"])
-    matches = lookup(_extend(hits), passages.select("passage", "item_ids"), ["passage"])
-
-    per_document = matches.groupBy(*DOCUMENT).agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    return _merge_spans(per_document)
+    return _scan(docs, benchmark, passage_words)[1]
 
 
 def measure_contamination(
@@ -99,9 +88,8 @@ def measure_contamination(
     """Every document's `n_words`, the `n_hit` of them that lie in benchmark passages, and the
     `spans` and `item_ids` of `find_leaks`, which are empty for a clean document."""
     key = F.struct(*DOCUMENT).alias("key")
-    n_words = F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+")).cast("long")
-    sized = keyed_texts(docs).select(key, n_words.alias("n_words"))
-    leaks = find_leaks(docs, benchmark, passage_words).select(key, "spans", "item_ids")
+    sized, leaks = _scan(docs, benchmark, passage_words)
+    sized, leaks = sized.select(key, "n_words"), leaks.select(key, "spans", "item_ids")
     filled = lookup(sized, leaks, ["key"], "left").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
     )
@@ -116,9 +104,39 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, passage_words))
 
 
+def _scan(docs: DataFrame, benchmark: DataFrame, passage_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's `n_words`, and the result of `find_leaks`."""
+    if passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
+    passages = keep(_passages(benchmark, passage_words))
+    needed = passages.agg(F.collect_set("guarantee")).first()[0]
+    full = _Winnowing(gram=(passage_words + 1) // 2, window=passage_words // 2 + 1)
+    short = [_Winnowing(gram) for gram in sorted(needed) if gram < passage_words]
+    wanted = keep(_passage_fingerprints(passages, full, short))
+
+    worded = keyed_texts(docs).select(*DOCUMENT, _words("text").alias("words"))
+    roll_call = docs.sparkSession.range(1).select(F.xxhash64(F.lit(_ROLL_CALL.guarantee)))
+    likely = prefilter(
+        _fingerprints(worded, full, [*short, _ROLL_CALL]),
+        wanted.select("fingerprint").union(roll_call),
+        ["fingerprint"],
+    )
+    likely = keep(_with_surroundings(likely, full))
+    is_roll_call = F.col("kind") == _ROLL_CALL.guarantee
+
+    hits = lookup(likely.where(~is_roll_call), wanted, ["fingerprint"])
+    matches = lookup(_extend(hits), passages.select("passage", "item_ids"), ["passage"])
+    per_document = matches.groupBy(*DOCUMENT).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+    return likely.where(is_roll_call).select(*DOCUMENT, "n_words"), _merge_spans(per_document)
+
+
 def _words(column: str | Column) -> Column:
-    lowered = F.translate(column, ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lowered, f"[{_SEPARATORS}]+"), "")
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(column, ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _run_starts(items: Column, length: int) -> Column:
@@ -126,19 +144,14 @@ def _run_starts(items: Column, length: int) -> Column:
 
 
 def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
-    """Each distinct `passage` with its `item_ids` and the `guarantee` that it needs.
-
-    Short items need denser fingerprints. Their lengths are rounded down to powers of two, so
-    that a few kinds of fingerprints serve them all.
-    """
+    """Each distinct `passage` with its `item_ids` and the `guarantee` that it needs."""
     items = benchmark.select("item_id", _words(text_of()).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - passage_words + 1, F.lit(1)))
     cut = items.withColumn("start", F.explode(starts)).select(
         "item_id", F.slice("words", F.col("start"), passage_words).alias("words")
     )
     length = F.size("words")
-    rounded_down = F.call_function("shiftleft", F.lit(1), F.length(F.bin(length)) - 1)
-    guarantee = F.when(length == passage_words, length).otherwise(rounded_down)
+    guarantee = F.coalesce(*(F.when(length >= n, n) for n in (passage_words, *_SHORT_GRAMS)))
     return (
         cut.where(length > 0)
         .groupBy(F.array_join("words", " ").alias("passage"), guarantee.alias("guarantee"))
@@ -146,19 +159,16 @@ def _passages(benchmark: DataFrame, passage_words: int) -> DataFrame:
     )
 
 
-def _fingerprints(worded: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
+def _fingerprints(worded: DataFrame, full: _Winnowing, short: list[_Winnowing]) -> DataFrame:
     """One row for each `fingerprint` of `words`, with its `position` and its `kind` (guarantee)."""
-    names = {winnowing: f"ranked_{winnowing.guarantee}" for winnowing in winnowings}
-    ranked = worded.withColumns(
-        {name: winnowing.ranked_grams(F.col("words")) for winnowing, name in names.items()}
-    )
+    ranked = worded.withColumn("ranked", full.ranked_grams(F.col("words")))
     kinds = (
         F.struct(
             F.lit(winnowing.guarantee).alias("kind"),
             F.lit(winnowing.gram).alias("gram"),
-            winnowing.winners(F.col(name)).alias("winners"),
+            winnowing.winners(F.col("words"), F.col("ranked")).alias("winners"),
         )
-        for winnowing, name in names.items()
+        for winnowing in (full, *short)
     )
     winners = ranked.select(*worded.columns, F.inline(F.array(*kinds)))
     position = F.col("winner").bitwiseAND(2**_POSITION_BITS - 1).cast("int")
@@ -168,7 +178,9 @@ def _fingerprints(worded: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
     )
 
 
-def _passage_fingerprints(passages: DataFrame, winnowings: list[_Winnowing]) -> DataFrame:
+def _passage_fingerprints(
+    passages: DataFrame, full: _Winnowing, short: list[_Winnowing]
+) -> DataFrame:
     """Each `fingerprint` of a passage's first window, with the `extents` that such passages have:
     how many words they begin `before` it, and their `length`."""
     words = F.split("passage", " ")
@@ -177,17 +189,20 @@ def _passage_fingerprints(passages: DataFrame, winnowings: list[_Winnowing]) ->
         F.size(words).alias("length"),
         F.slice(words, 1, F.col("guarantee")).alias("words"),
     )
-    own = _fingerprints(first_windows, winnowings).where("kind = guarantee")
+    own = _fingerprints(first_windows, full, short).where("kind = guarantee")
     extent = F.struct(F.col("position").alias("before"), "length")
     return own.groupBy("fingerprint").agg(F.collect_set(extent).alias("extents"))
 
 
-def _with_surroundings(fingerprints: DataFrame, passage_words: int) -> DataFrame:
+def _with_surroundings(fingerprints: DataFrame, full: _Winnowing) -> DataFrame:
     """Narrow `words` to those that a passage through the fingerprint can reach, from `first`."""
-    first = F.greatest(F.col("position") - passage_words // 2, F.lit(0))
-    words = F.slice("words", first + 1, F.col("position") - first + passage_words)
-    return fingerprints.select(
-        *DOCUMENT, "fingerprint", "position", first.alias("first"), words.alias("words")
+    first = F.greatest(F.col("position") - full.window + 1, F.lit(0))
+    return fingerprints.withColumns(
+        {
+            "n_words": F.size("words").cast("long"),
+            "first": first,
+            "words": F.slice("words", first + 1, F.col("position") - first + full.guarantee),
+        }
     )
 
 
