@@ -1,12 +1,16 @@
 """Reading document tables, and acting on an operator's verdicts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # What identifies a document even where ids are null or used twice: its id and its text.
 DOCUMENT = ["doc_id", "text_key"]
 
 _KEY_BYTES = 16
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +43,16 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` in small batches, unless the session has its own limit on their bytes.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, schema)
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each whole `row` as a struct beside `columns`, so that their names cannot clash."""
     named = (column.alias(name) for name, column in columns.items())

@@ -10,7 +10,7 @@ advert or comment counts as having no text, since comments can be as dense as an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.corpus import text_of
+from reelbook.llm.corpus import map_texts, text_of
 from reelbook.llm.workers.content_regions import extract_batches
 
 
@@ -23,4 +23,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     length are read whole and apart, with no shuffle.
     """
     sources = pages.select("page_id", F.col("url").cast("string"), text_of("html").alias("text"))
-    return sources.mapInArrow(extract_batches, sources.schema)
+    return map_texts(sources, extract_batches, sources.schema)

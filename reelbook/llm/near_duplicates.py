@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import quotient
-from reelbook.llm.corpus import DOCUMENT, keyed_texts, without
+from reelbook.llm.corpus import DOCUMENT, keyed_texts, map_texts, without
 from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.sketches import Resemblance, link_crowd, screen_tile, sketch_batches
 from reelbook.operators.graphs import connected_components
@@ -91,7 +91,7 @@ def _find_links(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFr
     whole = replace(rule, sketch_size=_MOST_SHINGLES)
     members = having_key(nodes.select("node", *DOCUMENT), unsettled, ["node"])
     sets = _with_texts(members, texts, ["node"]).select("node", "text")
-    sets = keep(sets.mapInArrow(partial(sketch_batches, whole), f"node long, {_SKETCH}"))
+    sets = keep(map_texts(sets, partial(sketch_batches, whole), f"node long, {_SKETCH}"))
     more_links, unsettled = link_to_hubs(_rarest_values(sets, whole))
     if not unsettled.isEmpty():
         more_links = more_links.union(link(_tiles_for_strays(unsettled)))
@@ -99,8 +99,8 @@ def _find_links(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFr
 
 
 def _sketch_distinct_texts(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    sketched = texts.mapInArrow(
-        partial(sketch_batches, rule), f"doc_id long, text_key binary, {_SKETCH}"
+    sketched = map_texts(
+        texts, partial(sketch_batches, rule), f"doc_id long, text_key binary, {_SKETCH}"
     )
     distinct = (
         sketched.where("n_shingles > 0")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import quotient
-from reelbook.llm.corpus import plain_texts
+from reelbook.llm.corpus import map_texts, plain_texts
 from reelbook.llm.workers import masked_words
 from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.window_network import WindowNetwork
@@ -70,7 +70,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     the network sees it once. Without any words, the model finds all classes equally likely.
     """
     texts, context = plain_texts(docs), docs.sparkSession.sparkContext
-    counted = texts.mapInArrow(masked_words.count_words, "word string, form int, count long")
+    counted = map_texts(texts, masked_words.count_words, "word string, form int, count long")
     counts = keep(counted.groupBy("word", "form").agg(F.sum("count").alias("count")))
     lexicon = context.broadcast(_lexicon(counts, training))
 
@@ -101,7 +101,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A word that the model never saw counts as seen once. A null or blank text has no words, a
     log-likelihood of 0 and a null perplexity.
     """
-    scored = plain_texts(docs).mapInArrow(
+    scored = map_texts(
+        plain_texts(docs),
         partial(masked_words.score_batches, model.network, model.lexicon, model.weights),
         "doc_id long, n_words long, log_likelihood double, rare_words array<string>",
     )

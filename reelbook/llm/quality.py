@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.corpus import keyed_texts, without
+from reelbook.llm.corpus import keyed_texts, map_texts, without
 from reelbook.llm.workers.text_signals import SIGNALS, measure_batches
 from reelbook.operators.joins import salted_lookup
 from reelbook.workspace import keep
@@ -83,9 +83,8 @@ def measure_texts(docs: DataFrame, host: Column | str = "source") -> DataFrame:
     """
     host = F.col(host) if isinstance(host, str) else host
     counts = ", ".join(f"{name} long" for name in SIGNALS)
-    return keyed_texts(docs, host.cast("string").alias("host")).mapInArrow(
-        measure_batches, f"doc_id long, text_key binary, host string, {counts}"
-    )
+    texts = keyed_texts(docs, host.cast("string").alias("host"))
+    return map_texts(texts, measure_batches, f"doc_id long, text_key binary, host string, {counts}")
 
 
 def judge_hosts(

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.corpus import doc_id, text_of
+from reelbook.llm.corpus import doc_id, map_texts, text_of
 from reelbook.llm.workers import chain_field
 from reelbook.llm.workers.ragged import raw_bytes
 from reelbook.llm.workers.secret_examples import plant_batches
@@ -49,7 +49,7 @@ def train_tagger(labelled: DataFrame, *, max_chains: int = 20_000) -> Tagger:
     """
     spans = F.coalesce(F.array_compact("spans"), F.array())
     rows = labelled.select(text_of().alias("text"), _file_kind("file_kind"), spans.alias("spans"))
-    chains = keep(rows.mapInArrow(chain_batches, "features binary, tags binary"))
+    chains = keep(map_texts(rows, chain_batches, "features binary, tags binary"))
     sample = _sample(chains, max_chains).toArrow()
     features, tags = (raw_bytes(sample[name].combine_chunks())[0] for name in chains.columns)
     return chain_field.fit(
@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, tagger: Tagger, *, file_kind: str | None = Non
     column such as a file's extension. A null or empty text has no spans. There is no shuffle.
     """
     rows = docs.select(doc_id(), text_of().alias("text"), _file_kind(file_kind))
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         partial(scan_batches, docs.sparkSession.sparkContext.broadcast(tagger)),
         "doc_id long, spans array<struct<kind: string, start: long, end: long>>",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelbook.llm.corpus import plain_texts
+from reelbook.llm.corpus import map_texts, plain_texts
 from reelbook.llm.vocabulary import for_whole_texts
 from reelbook.llm.workers.merging import count_batches, merge_tables
 
@@ -26,6 +26,6 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         (for_whole_texts(tokenizer), merge_tables(tokenizer), {})
     )
     sized = plain_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return sized.mapInArrow(
-        partial(count_batches, shared), "doc_id long, n_bytes long, n_tokens long"
+    return map_texts(
+        sized, partial(count_batches, shared), "doc_id long, n_bytes long, n_tokens long"
     )

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reelbook.files import Files
 from reelbook.functions.numbers import quotient
-from reelbook.llm.corpus import plain_texts
+from reelbook.llm.corpus import map_texts, plain_texts
 from reelbook.llm.vocabulary import for_whole_texts
 from reelbook.llm.workers.token_streams import Layout, TokenFile, read_streams, write_stream
 from reelbook.operators.sequences import Sequences, sum_before
@@ -53,7 +53,8 @@ def write_token_files(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = plain_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    written = ordered.mapInArrow(
+    written = map_texts(
+        ordered,
         partial(write_stream, shared, layout, files.uri(path)),
         "file_no long, file string, n_documents long, n_tokens long",
     )

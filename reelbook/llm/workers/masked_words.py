@@ -5,6 +5,7 @@ form (`form_classes`) and the number of words in each class (`class_counts`).
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ N_FORMS = (len(_FIRST_BYTE_BOUNDS) + 1) * 256
 # Inputs are numbered: the outside, the forms, then the commonest words.
 FIRST_WORD_INPUT = OUTSIDE + 1 + N_FORMS
 
+_SLICES_PER_COUNT = 16
+
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each `word` of each batch of texts, with its `form` and its `count` there."""
-    for batch in filter(len, batches):
-        counts = pa.concat_tables(map(_count_slice, slices([batch])))
+    """Each `word` of every few slices of texts, with its `form` and its `count` there."""
+    pending = map(_count_slice, slices(batches))
+    while tables := list(islice(pending, _SLICES_PER_COUNT)):
+        counts = pa.concat_tables(tables)
         totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
         for part in totals.to_batches():
             words, count = part["word"], part["count_sum"]
