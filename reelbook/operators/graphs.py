@@ -1,11 +1,13 @@
 """Iterative graph operators. Each step is stored, so plans stay short and losses stay local."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.settings import SHUFFLE_PARTITIONS
-from reelbook.workspace import keep
+from reelbook.workspace import iterate, keep
 
 # How many joins share one plan, and with it one shuffle of the table that they all look into.
 _JUMPS_PER_STEP = 3
@@ -83,12 +85,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     shares = shares.withColumn("lane", F.pmod(F.hash("to"), n_lanes))
     each_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
 
-    held = nodes.sparkSession.range(_EVERYONE, 0, 1, 1).withColumn("held", F.lit(1.0))
-    for step in range(1, steps + 1):
-        flows = lookup(shares, held.withColumn("lane", each_lane), ["id", "lane"])
-        held = flows.groupBy(F.col("to").alias("id")).agg(F.expr("sum(held * share) as held"))
-        if step % _RANK_STEPS_PER_TABLE == 0 or step == steps:
-            held = keep(held)
+    def pass_on(n_steps: int, held: DataFrame) -> DataFrame:
+        for _ in range(n_steps):
+            flows = lookup(shares, held.withColumn("lane", each_lane), ["id", "lane"])
+            held = flows.groupBy(F.col("to").alias("id")).agg(F.expr("sum(held * share) as held"))
+        return held
+
+    start = nodes.sparkSession.range(_EVERYONE, 0, 1, 1).withColumn("held", F.lit(1.0))
+    steps_left = range(steps, 0, -_RANK_STEPS_PER_TABLE)
+    held = iterate(start, [partial(pass_on, min(n, _RANK_STEPS_PER_TABLE)) for n in steps_left])
 
     owed_to_all = held.where(F.col("id") == _EVERYONE).agg(F.sum("held")).scalar()
     score = F.zeroifnull("held") + owed_to_all / n_nodes

@@ -12,7 +12,7 @@ from reelbook.operators.joins import lookup
 from reelbook.operators.metadata import drop_failed
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, TRACK, VIDEO
-from reelbook.workspace import new_output_path, write_table
+from reelbook.workspace import keeps_only_result, new_output_path, write_table
 
 REPORT_INPUTS = (
     "collection_items",
@@ -62,6 +62,7 @@ def validate_catalog(spark: SparkSession, data_dir: str, *, output: str | None =
     return write_table(findings, output)
 
 
+@keeps_only_result
 def resolve_channel_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each former channel key through its redirects to the channel's present key.
 

@@ -9,7 +9,7 @@ from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.operators.similarity import SimilarSets
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keeps_only_result
 
 # Two playlists overlap if they share this many videos and this share of their union.
 MIN_SHARED = 3
@@ -55,6 +55,7 @@ def playlist_overlap(
     return pairs.withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
 
 
+@keeps_only_result
 def playlist_families(
     spark: SparkSession,
     data_dir: str,

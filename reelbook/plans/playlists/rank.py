@@ -7,9 +7,10 @@ from reelbook.operators.graphs import page_rank
 from reelbook.operators.playlists import PLAYLIST_KEY, playlist_entries
 from reelbook.operators.sequences import Sequences, max_before
 from reelbook.sources.catalog import Catalog
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keeps_only_result
 
 
+@keeps_only_result
 def video_rank(
     spark: SparkSession, data_dir: str, *, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:

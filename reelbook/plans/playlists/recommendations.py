@@ -14,7 +14,7 @@ from reelbook.operators.ranking import top_rows
 from reelbook.operators.sequences import Sequences, count_before, min_after
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keeps_only_result
 
 # A playlist needs this many videos to spare one for judging the suggestions.
 MIN_VIDEOS = 5
@@ -23,6 +23,7 @@ MIN_VIDEOS = 5
 _EVERYONE = 0
 
 
+@keeps_only_result
 def playlist_recommendations(
     spark: SparkSession, data_dir: str, *, top: int = 10, clusterings: int = 12
 ) -> DataFrame:

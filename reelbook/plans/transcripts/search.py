@@ -13,7 +13,7 @@ from reelbook.operators.transcripts import catalog_passages
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keeps_only_result
 
 EXAMPLE_SEARCH = "belora mirado kenuva"
 
@@ -22,6 +22,7 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
 
+@keeps_only_result
 def transcript_search(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +49,7 @@ def transcript_search(
     return described.select(*hits.columns, F.col("title").alias("Title"), summary.alias("Summary"))
 
 
+@keeps_only_result
 def transcript_keywords(
     spark: SparkSession, data_dir: str, *, load_model: SpeechLoader = load_stand_in, top: int = 5
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def transcript_keywords(
     return keywords.select(*VIDEO, "term", "place", "n_uses", "n_videos", "score")
 
 
+@keeps_only_result
 def approx_frequent_terms(
     spark: SparkSession,
     data_dir: str,

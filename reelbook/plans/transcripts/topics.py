@@ -15,7 +15,7 @@ from reelbook.operators.terms import weighted_terms
 from reelbook.operators.transcripts import caption_passages
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
-from reelbook.workspace import keep
+from reelbook.workspace import iterate, keep, keeps_only_result
 
 ENGLISH = ("en", "a.en")
 
@@ -26,6 +26,7 @@ LABEL_TERMS = 10
 UNIT = 10_000
 
 
+@keeps_only_result
 def transcript_topics(
     spark: SparkSession, data_dir: str, *, n_topics: int = 12, steps: int = 3
 ) -> DataFrame:
@@ -47,9 +48,10 @@ def transcript_topics(
     weight = F.zeroifnull(F.ceil(F.try_divide(UNIT * F.col("score"), "length")))
     weights = keep(lookup(scores, videos, VIDEO).select(*VIDEO, "term", weight.alias("weight")))
 
-    topics = _seeds(videos, n_topics)
-    for _ in range(steps):
-        topics = keep(_nearest_topics(videos, weights, _centres(weights, topics), n_topics))
+    def reassign(topics: DataFrame) -> DataFrame:
+        return _nearest_topics(videos, weights, _centres(weights, topics), n_topics)
+
+    topics = iterate(_seeds(videos, n_topics), [reassign] * steps)
 
     heaviest_first = [F.desc("total"), "term"]
     label_terms = top_rows(_centres(weights, topics), ["topic"], heaviest_first, LABEL_TERMS)

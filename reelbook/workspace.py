@@ -6,8 +6,8 @@ read it, and has a true size from which Spark chooses between a broadcast and a
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
@@ -88,6 +88,29 @@ def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return write_table(build(), path)
 
 
+def iterate(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply `steps` in turn and keep the last result. Each earlier one is stored only until its
+    successor has been written, so a loop of any length holds two tables at most."""
+    if not steps:
+        return state
+    with ExitStack() as latest:
+        for step in steps[:-1]:
+            with latest.pop_all():
+                folder = latest.enter_context(_new_scratch(state.sparkSession))
+                state = write_table(step(state), f"{folder}/state")
+        return keep(steps[-1](state))
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose result is small beside the tables behind it: keep that, and free those."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return keep_only(spark, lambda: job(spark, *arguments, **options))
+
+    return run
+
+
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For a job that returns what it has written: free the tables that it kept on the way."""
 

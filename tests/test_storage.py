@@ -4,10 +4,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from reelbook.plans.catalog.validation import validate_catalog
+from reelbook.plans.catalog.validation import resolve_channel_aliases, validate_catalog
+from reelbook.plans.playlists.rank import video_rank
 from reelbook.sources.csv_exports import write_report_csv
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
-from reelbook.workspace import keep, scratch_scope, shared_folder, write_table
+from reelbook.workspace import iterate, keep, scratch_path, scratch_scope, shared_folder, write_table
 from tests.comparing import rows_of
 from tests.tables import frame
 
@@ -46,10 +47,11 @@ def test_a_commit_replaces_the_rows_of_its_keys(spark, output, snapshot_every):
         assert rows_of(version) == expected
 
 
-def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
-    def location(table):
-        return Path(urlparse(table.inputFiles()[0]).path)
+def location(table):
+    return Path(urlparse(table.inputFiles()[0]).path)
+
 
+def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     lasting = location(keep(spark.range(3)))
     with scratch_scope(spark):
         scoped = location(keep(spark.range(3)))
@@ -58,6 +60,28 @@ def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists()
 
 
+def test_a_loop_frees_each_table_once_the_next_is_written(spark):
+    inputs = []
+
+    def double(numbers):
+        assert not any(path.exists() for path in inputs[1:])
+        inputs.append(location(numbers))
+        return numbers.selectExpr("2 * id as id")
+
+    start = keep(spark.range(3))
+    assert iterate(start, []) is start
+    assert rows_of(iterate(start, [double] * 4)) == [(0,), (16,), (32,)]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+
+
+@pytest.mark.parametrize("job", [resolve_channel_aliases, video_rank])
+def test_a_graph_job_leaves_nothing_but_its_result(spark, awkward_dir, job):
+    with scratch_scope(spark):
+        scratch = Path(urlparse(scratch_path(spark)).path).parent
+        result = job(spark, awkward_dir)
+        assert list(scratch.iterdir()) == [location(result).parent]
+
+
 def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, output):
     for n_rows in (3, 1):
         write_report_csv(spark.range(n_rows), output, ["id"])
