@@ -10,8 +10,9 @@
 
 A large circle is first tiled around its hub, which settles a crowd of near copies in linear
 time. If members are left over, as when many pages share a template, sketches are too coarse to
-part them. Steps 2 to 5 then run again for those circles, with lists of all their shingles. Only
-the members that still do not reach their hub meet all the others, so no link is lost.
+part them. Steps 2 to 5 then run again for those circles, with lists of all their shingles. A
+member that still does not reach its hub meets every other that the positional filter (Xiao and
+others, 2008) cannot rule out, so no link is lost.
 """
 
 from dataclasses import replace
@@ -26,6 +27,7 @@ from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.sketches import Resemblance, link_crowd, screen_tile, sketch_batches
 from reelbook.operators.graphs import connected_components
 from reelbook.operators.joins import having_key, lookup, prefilter
+from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.settings import SHUFFLE_PARTITIONS, Setting
 from reelbook.workspace import keep, keep_only
 
@@ -38,7 +40,7 @@ _SHINGLES_PER_PLACE = 1024
 _MOST_SHINGLES = 2**30
 
 _SKETCH = "n_shingles long, sketch array<long>"
-_TILE = ["hub", "block", "other_block"]
+_TILE = ["hub", "tile"]
 
 
 def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -119,11 +121,11 @@ def _least_overlap(n_shingles: Column, rule: Resemblance) -> Column:
 
 
 def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The entries of the inverted lists: `value`, `node`, `slack`, `centrality` and `places`.
+    """The inverted lists: `value`, `node`, `size`, `largest_partner`, `centrality` and `places`.
 
     If two sketches share n values, the rarest of them is not among either's n - 1 commonest. For
-    whole sets, all rarer values are differences, and two `slack`s that sum to less than 0 mean
-    that there are too many of those.
+    whole sets, all rarer values are differences, which bounds the size of a partner that is first
+    met in this list. A set that is sketched only in part has bounds that rule out nobody.
     """
     entries = nodes.select("node", F.explode("sketch").alias("value"))
     # As a stored table, this shares no shuffle with the join, so Spark can split a hot value.
@@ -134,8 +136,10 @@ def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     n_shingles, n_shared = F.col("n_shingles"), F.size("shared")
     n_values = F.least(n_shingles, F.lit(rule.sketch_size)).cast("int")
     n_rarest = n_shared - _least_overlap(n_shingles, rule).cast("int") + 1
-    n_rarer = n_shingles - n_shared + F.col("index")
-    slack = n_shingles * (100 - rule.percent) - n_rarer * (100 + rule.percent)
+    most_overlap = (n_shared - F.col("index")).cast("long")
+    largest = quotient(most_overlap * (100 + rule.percent), rule.percent) - n_shingles
+    is_whole = n_values == n_shingles
+    largest_partner = F.when(is_whole, F.greatest(largest, F.lit(0))).otherwise(_MOST_SHINGLES)
     return keep(
         ranked.join(nodes.select("node", "n_shingles"), "node")
         .where(n_rarest > 0)
@@ -144,7 +148,8 @@ def _rarest_values(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         .select(
             "value",
             "node",
-            F.when(n_values == n_shingles, slack).otherwise(float("inf")).alias("slack"),
+            F.when(is_whole, n_shingles).otherwise(0).alias("size"),
+            largest_partner.alias("largest_partner"),
             "centrality",
             F.ceil(n_shingles / _SHINGLES_PER_PLACE).alias("places"),
         )
@@ -162,59 +167,82 @@ def _circles(entries: DataFrame) -> DataFrame:
     """Each `hub` with every `node` of its lists, itself included, and the circle's `n_blocks`."""
     lists = entries.groupBy("value").agg(
         F.max(F.struct("centrality", "node"))["node"].alias("hub"),
-        F.max("slack").alias("most_slack"),
+        F.min(F.when(_can_host(), F.col("size"))).alias("smallest_host"),
+        F.max("largest_partner").alias("largest_guest"),
         F.count("*").alias("length"),
     )
     listed = lookup(entries, lists.where("length > 1"), ["value"])
-    listed = listed.where("slack + most_slack >= 0 or node = hub")
-    members = listed.select("hub", "node", "places").distinct()
+    members = (
+        listed.where("node = hub or (largest_partner >= smallest_host and size <= largest_guest)")
+        .groupBy("hub", "node", "places", "size")
+        .agg(F.max("largest_partner").alias("largest_partner"))
+    )
     sizes = members.groupBy("hub").agg(_count_blocks(members, F.lit(True)).alias("n_blocks"))
     return lookup(members, sizes, ["hub"])
 
 
+def _can_host() -> Column:
+    """Whether a node can be a *host*, the smaller set of a near pair. The other is its *guest*."""
+    return F.col("largest_partner") >= F.col("size")
+
+
 def _count_blocks(members: DataFrame, is_counted: Column) -> Column:
     places = F.sum(F.when(is_counted, F.col("places")).otherwise(0))
     return F.ceil(places / BLOCK_TEXTS.of(members))
 
 
-def _own_block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
-
-
 def _tiles_around_hubs(circles: DataFrame) -> DataFrame:
     """Tiles of one block each, with the hub in all of them."""
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.expr("node = hub"), every_block).otherwise(F.array(_own_block("n_blocks")))
-    placed = circles.select("hub", "node", F.explode(blocks).alias("block"))
-    return placed.withColumn("other_block", F.col("block"))
+    own_block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
+    blocks = F.when(F.expr("node = hub"), every_block).otherwise(F.array(own_block))
+    return circles.select("hub", "node", F.explode(blocks).alias("tile"))
 
 
 def _unsettled(circles: DataFrame, links: DataFrame) -> DataFrame:
-    """The circles of several blocks in which some member `is_stray`: it did not reach the hub.
-
-    `n_stray` and `n_settled` are the blocks that the two kinds of member fill.
-    """
+    """The circles of several blocks in which some member `is_stray`: it did not reach the hub."""
     settled = links.where("reaches_hub and node != hub").select("hub", "node", "reaches_hub")
     members = circles.where("n_blocks > 1").join(settled, ["hub", "node"], "left")
     members = members.withColumn("is_stray", F.expr("reaches_hub is null and node != hub"))
-    sizes = members.groupBy("hub").agg(
-        _count_blocks(members, F.col("is_stray")).alias("n_stray"),
-        _count_blocks(members, ~F.col("is_stray")).alias("n_settled"),
-    )
-    return lookup(members, sizes.where("n_stray > 0"), ["hub"])
+    return having_key(members, members.where("is_stray"), ["hub"])
 
 
 def _tiles_for_strays(members: DataFrame) -> DataFrame:
-    """Tiles of two blocks, in which each stray of the `_unsettled` circles meets all others."""
-    is_stray, n_stray = F.col("is_stray"), F.col("n_stray")
-    own = F.when(is_stray, _own_block("n_stray")).otherwise(n_stray + _own_block("n_settled"))
-    n_met = n_stray + F.when(is_stray, F.col("n_settled")).otherwise(0)
-    meetings = members.select(
-        "hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
+    """Tiles of a block of hosts and a block of guests, which hold every possible pair with a stray.
+
+    Members queue by the size of the largest host that would suit them, so each need only visit the
+    hosts before it. Stray hosts receive everybody. Settled ones, in a second queue, only strays.
+    """
+    queue, block_texts = ["hub", "hosts_stray"], BLOCK_TEXTS.of(members)
+    roles = members.withColumn("hosts_stray", F.explode(F.lit([True, False]))).select(
+        *queue,
+        "node",
+        "places",
+        (2 * F.least("size", "largest_partner") - _can_host().cast("int")).alias("turn"),
+        (_can_host() & F.expr("is_stray = hosts_stray")).alias("is_host"),
+        F.expr("is_stray or hosts_stray").alias("is_guest"),
+    )
+    queues = Sequences.by_range(roles.where("is_host or is_guest"), queue, ["turn", "node"])
+    placed = queues.scan(
+        hosts_before=sum_before(F.expr("if(is_host, places, 0)")),
+        guests_before=sum_before(F.expr("if(is_guest, places, 0)")),
     )
-    return meetings.where("own != met").selectExpr(
-        "hub", "node", "least(own, met) as block", "greatest(own, met) as other_block"
+    n_guest_blocks = _count_blocks(members, F.col("is_guest")).alias("n_guest_blocks")
+    placed = lookup(placed.rows, queues.rows.groupBy(*queue).agg(n_guest_blocks), queue)
+
+    host_block = quotient(F.col("hosts_before"), block_texts)
+    guest_block = quotient(F.col("guests_before"), block_texts)
+    later_guests = F.sequence(guest_block, F.col("n_guest_blocks") - 1)
+    earlier_hosts = F.sequence(F.lit(0), quotient(F.col("hosts_before") - 1, block_texts))
+    hosts = placed.where(F.col("is_host") & (guest_block < F.col("n_guest_blocks")))
+    guests = placed.where("is_guest and hosts_before > 0")
+    visits = hosts.select(*queue, "node", host_block, F.explode(later_guests)).union(
+        guests.select(*queue, "node", F.explode(earlier_hosts), guest_block)
     )
+    # Should two tiles hash alike, they are merely compared as one.
+    tile = F.xxhash64("hosts_stray", "host_block", "guest_block").alias("tile")
+    visits = visits.toDF(*queue, "node", "host_block", "guest_block")
+    return keep(visits.select("hub", "node", tile).distinct())
 
 
 def _link_tiles(

@@ -1,3 +1,5 @@
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -55,6 +57,43 @@ def test_pages_that_share_a_long_template_do_not_all_meet(small_blocks, monkeypa
     assert 16 < len({least_id for *_, least_id in expected}) < 54
 
 
+def test_copies_that_just_miss_the_limit_take_linear_work(small_blocks, monkeypatch):
+    link_tiles, n_seats = near_duplicates._link_tiles, []
+
+    def counting(tiles, **others):
+        n_seats.append(tiles.count())
+        return link_tiles(tiles, **others)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    random, original = Random(1), [f"w{i}" for i in range(60)]
+    texts = [original, original[4:], original[:-4]]
+    for copy in range(600):
+        places = random.sample(range(6, 54, 3), 2 if copy % 3 else 1)
+        texts.append([f"own{copy}" if i in places else word for i, word in enumerate(original)])
+    rows = [(i, " ".join(words), None) for i, words in enumerate(texts)]
+
+    classes = find_near_duplicates(documents(small_blocks, rows), Resemblance(3, 85))
+    assert rows_of(classes.drop("text_key", "kept")) == near_classes(rows, 3, 85)
+    assert sum(n_seats) < 12 * len(rows)
+
+
+def test_a_stray_shares_a_tile_with_every_member_that_sizes_allow(small_blocks):
+    random = Random(2)
+    members = [
+        (node % 2, node, random.choice([1, 1, 3, 20]), *random.choices(range(50, 58), k=2), stray)
+        for node, stray in enumerate(random.choices([True, False], k=160))
+    ]
+    schema = "hub long, node long, places long, size long, largest_partner long, is_stray boolean"
+    circles = small_blocks.createDataFrame(members, schema)
+    tiles = defaultdict(set)
+    for hub, node, tile in near_duplicates._tiles_for_strays(circles).collect():
+        tiles[node].add((hub, tile))
+    for one, other in combinations(circles.collect(), 2):
+        fit = one.size <= other.largest_partner and other.size <= one.largest_partner
+        if fit and one.hub == other.hub and (one.is_stray or other.is_stray):
+            assert tiles[one.node] & tiles[other.node]
+
+
 def test_the_sample_corpus_matches_its_sql(spark, small_dir):
     expected = run_sql(plain_sql("near_duplicate_classes"), small_dir)
     assert_same_table(queries.near_duplicate_classes(spark, small_dir).toArrow(), expected)
