@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelbook.llm.corpus import digest, doc_id, packed, text_of
 from reelbook.llm.workers.loads import schedule_sizes
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lacking_key, lookup
 from reelbook.operators.sequences import Sequences, count_before, sum_before
+from reelbook.settings import BLOCK_ROWS
 from reelbook.workspace import keep, keep_only
 
 _ADDED = ("size", "shard", "slot")
@@ -40,8 +41,7 @@ def assign_shards(
         size=F.greatest(size.cast("long"), F.lit(1)),
     )
     seats = keep_only(docs.sparkSession, lambda: _seat_members(rows.drop("row"), n_shards))
-    repeat_no = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
-    seated = rows.join(seats, "member").withColumn("slot", F.col("first_slot") + repeat_no)
+    seated = _number_repeats(rows, seats).withColumn("slot", F.expr("first_slot + repeat_no"))
     others = (name for name in docs.columns if name.lower() not in _ADDED)
     return seated.select(*(F.col("row")[name].alias(name) for name in others), *_ADDED)
 
@@ -56,7 +56,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _seat_members(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Per `member`, which is an id within a group: its `shard` and its rows' `first_slot`."""
+    """Per `member`, which is an id within a group: its `shard`, `n_rows` and `first_slot`."""
     members = keep(
         rows.groupBy("member")
         .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
@@ -68,7 +68,24 @@ def _seat_members(rows: DataFrame, n_shards: int) -> DataFrame:
     )
     shards = Sequences.by_range(placed, ["shard"], ["lot", "member"])
     seats = shards.scan(first_slot=sum_before(F.col("n_rows"))).rows
-    return seats.select("member", "shard", "first_slot")
+    return seats.select("member", "shard", "n_rows", "first_slot")
+
+
+def _number_repeats(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each row with its member's seat, and a `repeat_no` from 0 among that member's rows.
+
+    A member with more rows than a block, as where ids are missing, is numbered by many tasks.
+    """
+    repeat_no = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
+    crowded = seats.where(F.col("n_rows") > BLOCK_ROWS.of(rows))
+    if crowded.isEmpty():
+        return rows.join(seats, "member").withColumn("repeat_no", repeat_no)
+
+    few = lacking_key(rows, crowded, ["member"]).join(seats, "member")
+    many = lookup(rows, crowded, ["member"]).withColumn("row_no", F.monotonically_increasing_id())
+    queues = Sequences.by_range(keep(many), ["member"], ["size", "row_no"])
+    numbered = queues.scan(repeat_no=count_before()).rows.drop("row_no")
+    return few.withColumn("repeat_no", repeat_no).unionByName(numbered)
 
 
 def _schedule(groups: DataFrame, n_shards: int) -> DataFrame:

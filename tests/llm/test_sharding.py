@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelbook.llm import queries
 from reelbook.llm.sharding import assign_shards, write_shards
@@ -52,6 +53,15 @@ def test_odd_rows_ties_and_a_hot_group(strained):
     assert ordered(assign_shards(docs.repartition(5), 3).collect()) == ordered(sharded)
 
 
+def test_the_repeats_of_one_row_are_spread_over_tasks(strained):
+    rows = [(None, "same", "a")] * 900 + [(i, prose(i), "a") for i in range(30)]
+    sharded = assign_shards(documents(strained, rows), 3)
+    sharded = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert len(sharded) == len(rows)
+    assert_scheduled(sharded, lambda row: row.text, 3)
+    assert len({row.task for row in sharded if row.text == "same"}) > 1
+
+
 def test_whole_sources_are_written_in_slot_order(strained, output):
     rows = [(i, prose(i, i), f"source{i % 11}") for i in range(90)]
     sharded = assign_shards(documents(strained, rows), 4, group="source")
