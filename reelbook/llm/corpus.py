@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelbook.operators.joins import lacking_key
+
 # What identifies a document even where ids are null or used twice: its id and its text.
 DOCUMENT = ["doc_id", "text_key"]
 
@@ -65,8 +67,11 @@ def without(docs: DataFrame, rejected: DataFrame, *, once: bool = False) -> Data
     With `once`, a single row stays of those that agree in id and text.
     """
     rows = packed(docs, key=F.struct(doc_id(), _text_key()))
-    rest = rows.join(rejected.select(F.struct(*DOCUMENT).alias("key")), "key", "left_anti")
-    return (rest.dropDuplicates(["key"]) if once else rest).select("row.*")
+    keys = rejected.select(F.struct(*DOCUMENT).alias("key"))
+    if not once:
+        return lacking_key(rows, keys, ["key"]).select("row.*")
+    # Repeats collapse in each task before the one shuffle, which the join then shares.
+    return rows.dropDuplicates(["key"]).join(keys.distinct(), "key", "left_anti").select("row.*")
 
 
 def _text_key() -> Column:
