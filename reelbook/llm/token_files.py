@@ -19,12 +19,18 @@ from reelbook.files import Files
 from reelbook.functions.numbers import quotient
 from reelbook.llm.corpus import map_texts, plain_texts
 from reelbook.llm.vocabulary import for_whole_texts
-from reelbook.llm.workers.token_streams import Layout, TokenFile, read_streams, write_stream
+from reelbook.llm.workers.token_streams import (
+    Layout,
+    TokenFile,
+    TokenFolder,
+    read_streams,
+    write_stream,
+)
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.workspace import keep, write_table
 
-__all__ = ["TokenFile", "read_token_files", "write_token_files"]
+__all__ = ["TokenFile", "TokenFolder", "read_token_files", "write_token_files"]
 
 
 def write_token_files(

@@ -3,17 +3,21 @@
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast, TaskContext
 
-from reelbook.llm.workers.ragged import as_lists, slices, to_numpy
+from reelbook.llm.workers.ragged import as_lists, offsets_of, slices, to_numpy
 from reelbook.llm.workers.tokenizing import TextEncoder
 from reelbook.workers.stored_files import open_folder
 
+_MOST_MAPPED_FILES = 512
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -52,6 +56,32 @@ class TokenFile:
         return ids.to_numpy(zero_copy_only=True), mask
 
 
+class TokenFolder:
+    """Random access to the sequences of all files in a local folder, numbered as in its manifest.
+
+    A file is mapped when it is first needed, so the object can be sent to a loader's processes.
+    """
+
+    def __init__(self, path: str):
+        manifest = pq.read_table(f"{path}/manifest").sort_by("file_no")
+        self._paths = [f"{path}/{name}" for name in manifest["file"].to_pylist()]
+        self._offsets = offsets_of(manifest["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._offsets[-1])
+
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The views that `TokenFile` gives. A negative `index` counts from the end."""
+        index = range(len(self))[index]
+        place = self._offsets.searchsorted(index, "right") - 1
+        return _mapped(self._paths[place])[index - self._offsets[place]]
+
+
+@lru_cache(maxsize=_MOST_MAPPED_FILES)
+def _mapped(path: str) -> TokenFile:
+    return TokenFile(path)
+
+
 class _Packer:
     """Lays documents end to end, and hands out each sequence as soon as it is full."""
 

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer, models
 
 from reelbook.llm import queries
 from reelbook.llm.token_counts import count_tokens
-from reelbook.llm.token_files import TokenFile, read_token_files, write_token_files
+from reelbook.llm.token_files import TokenFile, TokenFolder, read_token_files, write_token_files
 from reelbook.llm.vocabulary import load_tokenizer
 from reelbook.llm.workers import tokenizing
 from reelbook.llm.workers.merging import MergeTable, TokenCounter, merge_tables
@@ -94,6 +95,11 @@ def test_files_round_trip_and_map_without_copying(strained, tokenizer, tmp_path)
         n_sequences += len(file)
     assert stream == [i for _, ids in found for i in ids]
 
+    folder = pickle.loads(pickle.dumps(TokenFolder(output)))
+    assert len(folder) == n_sequences
+    assert [i for ids, mask in folder for i in ids[mask.to_pylist()]] == stream
+    assert folder[-1][0].tolist() == sequences[-1][0].tolist()
+
     with pytest.raises(FileExistsError):
         write_token_files(docs, output, tokenizer, end_id=1)
 
@@ -103,6 +109,7 @@ def test_an_empty_table(strained, output):
     assert count_tokens(docs, tokenizer).isEmpty()
     assert write_token_files(docs, output, tokenizer, end_id=1).isEmpty()
     assert read_token_files(strained, output).isEmpty()
+    assert list(TokenFolder(output)) == []
 
 
 def test_the_sample_corpus(spark, small_dir, sample_rows):
