@@ -15,9 +15,15 @@ SUMMARY_WORDS = 30
 SUMMARY_SUFFIX = "..."
 
 
+def collapse_whitespace(text: Column) -> Column:
+    """Turn each run of white space into one space."""
+    # Most runs are one space already, and passing them over costs less than replacing them.
+    return F.regexp_replace(text, f"{WHITE_SPACE}(?:{WHITE_SPACE}++|(?<! ))", " ")
+
+
 def normalize_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    return F.trim(collapse_whitespace(text))
 
 
 def first_words(tidy_text: Column, n: int = SUMMARY_WORDS) -> Column:

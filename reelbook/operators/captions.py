@@ -16,7 +16,7 @@ from reelbook.functions import subrip
 from reelbook.functions.numbers import quotient
 from reelbook.functions.text import (
     SUMMARY_WORDS,
-    WHITE_SPACE,
+    collapse_whitespace,
     collect_in_order,
     first_words,
     if_not_empty,
@@ -146,7 +146,7 @@ def _openings_across_tags(cues: DataFrame, n_words: int) -> DataFrame:
 
     def version(before: str, after: str) -> Column:
         visible = subrip.strip_tags(F.concat(F.lit(before), srt, F.lit(after)))
-        return first_words(F.regexp_replace(visible, f"{WHITE_SPACE}+", " "), n_words + 2)
+        return first_words(collapse_whitespace(visible), n_words + 2)
 
     closes, opens = srt.contains(">"), F.substring_index(srt, ">", -1).contains("<")
     shortened = stretches.select(
