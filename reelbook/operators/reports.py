@@ -26,7 +26,7 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.csv_exports import REPORT_COLUMNS, write_export_errors, write_report_csv
 from reelbook.sources.schemas import COLLECTION, REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader
-from reelbook.workspace import keep, keep_only
+from reelbook.workspace import keep, keep_only, side_by_side
 
 PREVIEW_ROWS = 20
 
@@ -151,7 +151,10 @@ def show(report: DataFrame, order: Sequence[str]) -> None:
 def export_report(routed: DataFrame, served: DataFrame, folder: str) -> DataFrame:
     """Write the report of the `served` entries and its errors, show its first rows, and give it."""
     report = project_report(served, *REQUESTED_ENTRY)
-    write_export_errors(collect_errors(routed, served), folder)
-    show(report, REQUESTED_ENTRY)
-    write_report_csv(report, folder, REQUESTED_ENTRY)
+    side_by_side(
+        served.sparkSession,
+        lambda: write_export_errors(collect_errors(routed, served), folder),
+        lambda: show(report, REQUESTED_ENTRY),
+        lambda: write_report_csv(report, folder, REQUESTED_ENTRY),
+    )
     return report

@@ -15,6 +15,7 @@ from reelbook.workspace import (
     keep_only,
     new_output_path,
     output_path,
+    side_by_side,
     write_table,
 )
 
@@ -57,9 +58,12 @@ def single_url_report(
         spark, lambda: reports.describe_entries(keep(entries), catalog, load_model)
     )
     report = reports.project_report(described, "item_no")
-    write_export_errors(reports.entry_errors(described, "item_no"), output)
-    reports.show(report, ["item_no"])
-    write_report_file(report, output)
+    side_by_side(
+        spark,
+        lambda: write_export_errors(reports.entry_errors(described, "item_no"), output),
+        lambda: reports.show(report, ["item_no"]),
+        lambda: write_report_file(report, output),
+    )
     return report
 
 

@@ -17,7 +17,7 @@ from reelbook.operators.metadata import drop_failed, failure_reason, lookup_vide
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
-from reelbook.workspace import frees_scratch, keep, new_output_path, write_table
+from reelbook.workspace import frees_scratch, keep, new_output_path, side_by_side, write_table
 
 
 @frees_scratch
@@ -55,8 +55,13 @@ def summarize_videos(
     catalog = Catalog(spark, data_dir)
     output = new_output_path(spark, output, "summaries")
     summaries = transcripts.summarize_videos(drop_failed(catalog["videos"]), catalog, load_model)
-    write_table(summaries.where(F.isnull("Summary")).drop("Summary"), f"{output}_errors")
-    return write_table(summaries.select(*VIDEO, "Summary"), output)
+    errors = summaries.where(F.isnull("Summary")).drop("Summary")
+    written, _ = side_by_side(
+        spark,
+        lambda: write_table(summaries.select(*VIDEO, "Summary"), output),
+        lambda: write_table(errors, f"{output}_errors"),
+    )
+    return written
 
 
 def summarize_video_urls(

@@ -7,11 +7,13 @@ read it, and has a true size from which Spark chooses between a broadcast and a
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import wraps
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.files import Files, TemporaryFolder
@@ -101,6 +103,17 @@ def iterate(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]])
         return keep(steps[-1](state))
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that the last tasks of one leave no executor idle.
+
+    They share the caller's job group and scratch scope. All of them end before an error is raised.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For a job whose result is small beside the tables behind it: keep that, and free those."""
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -8,7 +9,15 @@ from reelbook.plans.catalog.validation import resolve_channel_aliases, validate_
 from reelbook.plans.playlists.rank import video_rank
 from reelbook.sources.csv_exports import write_report_csv
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
-from reelbook.workspace import iterate, keep, scratch_path, scratch_scope, shared_folder, write_table
+from reelbook.workspace import (
+    iterate,
+    keep,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+    side_by_side,
+    write_table,
+)
 from tests.comparing import rows_of
 from tests.tables import frame
 
@@ -60,6 +69,22 @@ def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists()
 
 
+def test_actions_side_by_side_overlap_share_the_scope_and_pass_on_errors(spark):
+    both_began = Barrier(2, timeout=60)
+
+    def numbers(n):
+        both_began.wait()
+        return keep(spark.range(n))
+
+    with scratch_scope(spark):
+        tables = side_by_side(spark, lambda: numbers(1), lambda: numbers(2))
+        assert [table.count() for table in tables] == [1, 2]
+        paths = list(map(location, tables))
+    assert not any(path.exists() for path in paths)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_a_loop_frees_each_table_once_the_next_is_written(spark):
     inputs = []
 
