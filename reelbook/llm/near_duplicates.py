@@ -230,19 +230,23 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame:
     n_guest_blocks = _count_blocks(members, F.col("is_guest")).alias("n_guest_blocks")
     placed = lookup(placed.rows, queues.rows.groupBy(*queue).agg(n_guest_blocks), queue)
 
-    host_block = quotient(F.col("hosts_before"), block_texts)
-    guest_block = quotient(F.col("guests_before"), block_texts)
-    later_guests = F.sequence(guest_block, F.col("n_guest_blocks") - 1)
-    earlier_hosts = F.sequence(F.lit(0), quotient(F.col("hosts_before") - 1, block_texts))
-    hosts = placed.where(F.col("is_host") & (guest_block < F.col("n_guest_blocks")))
-    guests = placed.where("is_guest and hosts_before > 0")
-    visits = hosts.select(*queue, "node", host_block, F.explode(later_guests)).union(
-        guests.select(*queue, "node", F.explode(earlier_hosts), guest_block)
+    def tile(host_block: Column, guest_block: Column) -> Column:
+        # Should two tiles hash alike, they are merely compared as one.
+        return F.xxhash64("hosts_stray", host_block, guest_block)
+
+    def blocks(is_needed: str, first: Column, stop: Column) -> Column:
+        numbers = F.when(F.col(is_needed) & (first < stop), F.sequence(first, stop - 1))
+        return numbers.otherwise(F.array())
+
+    as_host = quotient(F.col("hosts_before"), block_texts)
+    as_guest = quotient(F.col("guests_before"), block_texts)
+    later_guests = blocks("is_host", as_guest, F.col("n_guest_blocks"))
+    earlier_hosts = blocks("is_guest", F.lit(0), F.ceil(F.col("hosts_before") / block_texts))
+    tiles = F.array_union(
+        F.transform(later_guests, lambda block: tile(as_host, block)),
+        F.transform(earlier_hosts, lambda block: tile(block, as_guest)),
     )
-    # Should two tiles hash alike, they are merely compared as one.
-    tile = F.xxhash64("hosts_stray", "host_block", "guest_block").alias("tile")
-    visits = visits.toDF(*queue, "node", "host_block", "guest_block")
-    return keep(visits.select("hub", "node", tile).distinct())
+    return keep(placed.select("hub", "node", F.explode(tiles).alias("tile")))
 
 
 def _link_tiles(
