@@ -55,6 +55,13 @@ def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) ->
     return rows.mapInArrow(function, schema)
 
 
+def sample_rows(rows: DataFrame, most: int) -> DataFrame:
+    """The `most` rows with the least `lot`. A generous cut first spares sorting all the others."""
+    lot = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    share = (2 * most + 100) / max(rows.count(), 1)
+    return rows.withColumn("lot", lot).where(lot <= share * 2**63).orderBy("lot").limit(most)
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each whole `row` as a struct beside `columns`, so that their names cannot clash."""
     named = (column.alias(name) for name, column in columns.items())

@@ -1,20 +1,25 @@
 """Each operator applied to a folder of tables, with one row of figures per document or page."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import quotient
+from reelbook.llm.conversations import audit_repairs, plan_repairs
 from reelbook.llm.corpus import read_table, text_of
 from reelbook.llm.decontamination import measure_contamination
 from reelbook.llm.main_text import extract_main_text
 from reelbook.llm.mixing import assign_copies
 from reelbook.llm.near_duplicates import Resemblance, find_near_duplicates
+from reelbook.llm.periodic_runs import find_periodic_runs
 from reelbook.llm.pseudo_likelihood import score_documents, train_masked_model
 from reelbook.llm.quality import BASE_RULES, judge_documents
 from reelbook.llm.secret_scan import find_secrets, plant_secrets, train_tagger
 from reelbook.llm.sharding import assign_shards
 from reelbook.llm.token_counts import count_tokens
 from reelbook.llm.token_files import read_token_files, write_token_files
+from reelbook.llm.toxicity import attach_labels, score_toxicity, train_toxicity_model
 from reelbook.llm.vocabulary import load_tokenizer
 from reelbook.llm.workers.secret_spans import PATTERNS, TAGGED
 from reelbook.workspace import output_path
@@ -24,6 +29,7 @@ END_ID = 1
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 8
+TOXIC_FROM = 0.7
 
 
 def token_file_index(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -138,6 +144,43 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third, which is `held_out`, are never learnt."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = train_toxicity_model(attach_labels(docs, labels.where(~held_out)))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def conversation_audits(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each conversation whose `conv_id` is `expected`. One
+    without any `turns` needs no repair."""
+    audits = audit_repairs(plan_repairs(turns)).withColumnRenamed("conv_id", "found")
+    ids = expected.select("conv_id").distinct()
+    listed = ids.join(audits, F.expr("conv_id <=> found"), "left").drop("found")
+    return listed.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and checksums of all runs and the collapsed text."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return find_periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _count_spans(kind: str) -> Column:
     return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.corpus import doc_id, map_texts, text_of
+from reelbook.llm.corpus import doc_id, map_texts, sample_rows, text_of
 from reelbook.llm.workers import chain_field
 from reelbook.llm.workers.ragged import raw_bytes
 from reelbook.llm.workers.secret_examples import plant_batches
@@ -34,7 +34,7 @@ def plant_secrets(
     hold a made-up secret. The others hold something harmless that looks like one, such as a UUID.
     """
     rows = docs.select(doc_id(), text_of().alias("text"), _file_kind(file_kind))
-    hosts = keep(_sample(rows, max_rows))
+    hosts = keep(sample_rows(rows, max_rows))
     return hosts.mapInArrow(
         partial(plant_batches, math.ceil(n_plants / max(hosts.count(), 1))),
         "text string, file_kind string, spans array<struct<start: long, end: long>>",
@@ -50,7 +50,7 @@ def train_tagger(labelled: DataFrame, *, max_chains: int = 20_000) -> Tagger:
     spans = F.coalesce(F.array_compact("spans"), F.array())
     rows = labelled.select(text_of().alias("text"), _file_kind("file_kind"), spans.alias("spans"))
     chains = keep(map_texts(rows, chain_batches, "features binary, tags binary"))
-    sample = _sample(chains, max_chains).toArrow()
+    sample = sample_rows(chains, max_chains).toArrow()
     features, tags = (raw_bytes(sample[name].combine_chunks())[0] for name in chains.columns)
     return chain_field.fit(
         features.view(np.int32).reshape(-1, CHAIN_TOKENS, N_TEMPLATES),
@@ -79,10 +79,3 @@ def find_secrets(docs: DataFrame, tagger: Tagger, *, file_kind: str | None = Non
 
 def _file_kind(column: str | None) -> Column:
     return (F.lit(None) if column is None else F.col(column)).cast("string").alias("file_kind")
-
-
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """The `most` rows with the least `lot`. A generous cut first spares sorting all the others."""
-    lot = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
-    share = (2 * most + 100) / max(rows.count(), 1)
-    return rows.withColumn("lot", lot).where(lot <= share * 2**63).orderBy("lot").limit(most)
