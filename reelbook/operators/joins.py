@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
-from reelbook.workspace import keep
+from reelbook.workspace import keep_counted
 
 # Bounds on the broadcast list of salted keys and on their copies. Adaptive execution splits
 # whatever is still too large beyond them.
@@ -70,6 +70,15 @@ def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     This spares an exact join that follows from shuffling text or audio that nobody asked for.
     What is broadcast is a Bloom filter, whose size has a fixed bound however many keys there are.
     """
+    return _bloom_join(rows, others, keys, "left_semi")
+
+
+def ruled_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `prefilter` leaves out. Their keys certainly do not occur in `others`."""
+    return _bloom_join(rows, others, keys, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     word_no = key_hash.bitwiseAND(_FILTER_WORDS - 1)
     # A shift uses the lowest six bits of its distance.
@@ -80,7 +89,7 @@ def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     )
     words = others.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_bits"))
     may_match = (word_no == F.col("_word_no")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
+    return rows.join(F.broadcast(words), may_match, how)
 
 
 def fan_out(
@@ -95,8 +104,9 @@ def fan_out(
     Both sides are first read to count their keys. If `right` is costly, name the cheaper
     `right_source` that it was made from; the counts shape the tiles and not the result.
     """
-    grids = keep(_grids(left, right if right_source is None else right_source, keys))
-    if grids.isEmpty():
+    counted = right if right_source is None else right_source
+    grids, n_grids = keep_counted(_grids(left, counted, keys))
+    if not n_grids:
         return left.join(right, list(keys))
 
     tile = [*keys, "_row", "_column"]

@@ -11,10 +11,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelbook.files import Files, TemporaryFolder
 
@@ -83,6 +85,19 @@ def keep(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession))
 
 
+def keep_observed(frame: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """`keep` a frame, and take an aggregate `figure` of its rows while they are written. That
+    costs no job, unlike asking the table afterwards."""
+    observation = Observation()
+    table = keep(frame.observe(observation, figure.alias("figure")))
+    return table, observation.get["figure"]
+
+
+def keep_counted(frame: DataFrame, counts: Column | None = None) -> tuple[DataFrame, int]:
+    """`keep` a frame, and observe the number of its rows, or of those for which `counts` holds."""
+    return keep_observed(frame, F.count("*") if counts is None else F.count_if(counts))
+
+
 def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Keep the table that `build` returns, and free the tables that it kept on the way."""
     path = scratch_path(spark)
