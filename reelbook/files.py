@@ -22,6 +22,17 @@ class Files:
         system, location = self._resolve(path)
         return system.makeQualified(location).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """The same as `uri`, but without escapes, as Spark's readers and writers take it."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
+    def split(self, path: str) -> tuple[str, str]:
+        """The folder that holds `path`, and its name there."""
+        system, location = self._resolve(path)
+        location = system.makeQualified(location)
+        return location.getParent().toString(), location.getName()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._resolve(folder)
@@ -47,6 +58,13 @@ class Files:
     def publish(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of any earlier file of that name."""
         system, location = self._resolve(target)
+        system.mkdirs(location.getParent())
+        if system.getUri().getScheme() == "file":
+            # Any other way of renaming leaves the earlier file's checksum beside the new one.
+            local = self._hadoop.LocalFileSystem()
+            local.initialize(system.getUri(), self._conf)
+            if local.rename(self._hadoop.Path(source), location):
+                return
         options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)

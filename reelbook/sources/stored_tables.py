@@ -18,10 +18,12 @@ from reelbook.operators.joins import having_key, lacking_key, lookup, prefilter
 COMMIT = "commit"
 
 # Marks a commit that holds the whole table, so that reading can start there.
-_SNAPSHOT = ".snapshot"
+_SNAPSHOT = "snapshot"
 
 
-class _CommittedTable:
+class CommittedTable:
+    """The commits under `path`, and their markers."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
@@ -29,55 +31,71 @@ class _CommittedTable:
         self.columns = StructType.fromDDL(schema).names
         self._files = Files(spark)
 
+    def notes(self) -> dict[int, str]:
+        """The note that each commit was recorded with, by ascending number."""
+        markers = (name.partition(".") for name in self._files.names(f"{self.path}/_commits"))
+        return {int(number): note for number, _, note in markers}
+
     def commits(self) -> list[int]:
         """The numbers of the recorded commits, ascending."""
-        return [int(marker.removesuffix(_SNAPSHOT)) for marker in self._markers()]
+        return list(self.notes())
 
     def next_commit(self) -> int:
         """The number after the last recorded commit; 0 for a new table."""
         return max(self.commits(), default=-1) + 1
 
-    def _markers(self) -> list[str]:
-        return self._files.names(f"{self.path}/_commits")
+    def folder(self, number: int) -> str:
+        """Where the rows of a commit lie."""
+        return f"{self.path}/{COMMIT}={number}"
 
-    def _record(self, number: int, suffix: str = "") -> None:
-        self._files.touch(f"{self.path}/_commits/{number:012d}{suffix}")
+    def write(self, number: int, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Write the rows of a commit that is not recorded yet."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partitions).parquet(self.folder(number))
 
-    def _write(self, number: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{COMMIT}={number}")
+    def record(self, number: int, note: str = "") -> None:
+        """Make a written commit visible."""
+        self._files.touch(f"{self._marker(number)}.{note}" if note else self._marker(number))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}"
 
     def _read(self, numbers: Sequence[int], schema: str) -> DataFrame:
         if not numbers:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{COMMIT}={number}" for number in numbers))
+        return reader.parquet(*map(self.folder, numbers))
 
 
-class AppendTable(_CommittedTable):
+class AppendTable(CommittedTable):
     """A table to which every commit adds rows."""
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not show in the result."""
         return self._read(self.commits(), self.schema).select(*self.columns)
 
+    def read_commit(self, number: int) -> DataFrame:
+        """The rows of one commit, staged or recorded."""
+        return self._read([number], self.schema).select(*self.columns)
+
+    def is_recorded(self, number: int) -> bool:
+        """Whether a commit is recorded. It takes no longer to tell as commits pile up."""
+        return self._files.exists(self._marker(number))
+
     def stage(self, number: int, rows: DataFrame) -> None:
-        """Write the rows of a commit without making them visible."""
-        if number in self.commits():
+        """Write the rows of a commit, which stay invisible until it is recorded."""
+        if self.is_recorded(number):
             raise ValueError(f"Commit {number} of {self.path} is already recorded")
-        self._write(number, rows.select(*self.columns))
-
-    def record(self, number: int) -> None:
-        """Make a staged commit visible."""
-        self._record(number)
+        self.write(number, rows.select(*self.columns))
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add `rows` as commit `number`, unless that is already recorded."""
-        if number not in self.commits():
+        if not self.is_recorded(number):
             self.stage(number, rows)
             self.record(number)
 
 
-class KeyedTable(_CommittedTable):
+class KeyedTable(CommittedTable):
     """A table in which a commit replaces all rows of each key that it names.
 
     A commit costs what it changes rather than the size of the table. To keep reading cheap, the
@@ -126,17 +144,17 @@ class KeyedTable(_CommittedTable):
             marks = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         if len(self._live_commits()) < self.snapshot_every:
-            self._write(number, changes)
-            self._record(number)
+            self.write(number, changes)
+            self.record(number)
         else:
             untouched = lacking_key(self.read(), changes, self.key)
-            self._write(number, rows.select(*self.columns).unionByName(untouched))
-            self._record(number, _SNAPSHOT)
+            self.write(number, rows.select(*self.columns).unionByName(untouched))
+            self.record(number, _SNAPSHOT)
 
     def _live_commits(self) -> list[int]:
         live: list[int] = []
-        for marker in self._markers():
-            if marker.endswith(_SNAPSHOT):
+        for number, note in self.notes().items():
+            if note == _SNAPSHOT:
                 live.clear()
-            live.append(int(marker.removesuffix(_SNAPSHOT)))
+            live.append(number)
         return live

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.subrip import clean_subtitle
 from reelbook.functions.text import SUMMARY_WORDS, first_words, lead_summary
-from reelbook.operators.joins import prefilter
 from reelbook.operators.speech import transcribe_audio
 from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog
+from reelbook.sources.lookup_tables import LookupTable
 from reelbook.sources.schemas import STREAM, TRACK
-from reelbook.sources.stored_tables import AppendTable, KeyedTable
+from reelbook.sources.stored_tables import KeyedTable
 from reelbook.streaming.feed import LANDED_FILES, Feed, with_state
 from reelbook.workers import stream_states
 from reelbook.workers.speech import SpeechLoader, load_stand_in
@@ -62,18 +62,19 @@ def stream_transcription(
     """Summarize the videos that captions leave without text, as their audio arrives.
 
     The queue of wanted streams is worked out at the first start and kept in `<output>_queue`. The
-    model hears no other audio, and none whose result is already stored.
+    model hears no other audio, and none whose result is already stored. Of the queue and the
+    results, a batch reads only the buckets that hold its own streams.
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "speech_summaries")
-    results = AppendTable(spark, output, _SPEECH_SCHEMA)
-    queue = AppendTable(spark, f"{output}_queue", "video_id string, stream_no bigint")
+    results = LookupTable(spark, output, _SPEECH_SCHEMA, STREAM)
+    queue = LookupTable(spark, f"{output}_queue", "video_id string, stream_no bigint", STREAM)
     if not queue.commits():
         queue.append(0, queued_streams(catalog))
 
     def store(number: int, audio: DataFrame) -> None:
-        queued, stored = (prefilter(table.read(), audio, STREAM) for table in (queue, results))
-        heard = transcribe_audio(audio, load_model, keep(queued.join(stored, STREAM, "left_anti")))
+        queued = keep(queue.read(matching=keep(audio.select(*STREAM))))
+        heard = transcribe_audio(audio, load_model, keep(results.lacking(queued)))
         results.append(number, heard.withColumn("Summary", lead_summary(F.col("text"))))
 
     feed.run(feed.read(catalog, "audio"), output, store)
