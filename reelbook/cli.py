@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbook import plans, streaming
 from reelbook.functions.urls import Site
+from reelbook.operators.models import WithResources
+from reelbook.sources.catalog import UrlFiles
 from reelbook.streaming.feed import Feed
 from reelbook.workspace import write_table
 
@@ -28,6 +30,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "languages": {"nargs": "+", "metavar": "CODE"},
     "days": {"nargs": "+", "metavar": "YYYY-MM-DD"},
     "connections": {"type": int},
+    "n_buckets": {"type": int},
     "load_model": _FUNCTION,
     "load_summarizer": _FUNCTION,
     "open_client": _FUNCTION,
@@ -36,6 +39,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _REQUIRED = {"url", "phrase", "words", "load_model"}
 _FEED_OPTIONS = {"inbox": str, "files_per_batch": int, "poll_every": str}
 
+# The options that name a model's loader, and what each of that model's tasks may ask for.
+_LOADERS = {"load_model", "load_summarizer"}
+_RESOURCES = {"cpus": int, "gpus": float}
+
 
 def find_jobs() -> dict[str, Job]:
     """The jobs by name: the public functions that take a session and return a DataFrame."""
@@ -91,6 +98,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             form = _OPTIONS.get(name, plain)
             required = default is parameter.empty or name in _REQUIRED
             command.add_argument(_flag(name), required=required, **form)
+        if name == "urls":
+            command.add_argument("--url-files", dest=name, type=UrlFiles, metavar="PATH")
+    if _LOADERS & inspect.signature(job).parameters.keys():
+        for resource, kind in _RESOURCES.items():
+            command.add_argument(f"--model-{resource}", dest=resource, type=kind)
 
 
 def _flag(parameter: str) -> str:
@@ -99,6 +111,11 @@ def _flag(parameter: str) -> str:
 
 def _run(job: Job, folder: str, options: dict[str, Any]) -> None:
     spark = SparkSession.builder.appName(f"reelbook {job.__name__}").getOrCreate()
+    if resources := {name: options.pop(name) for name in _RESOURCES if name in options}:
+        for name, parameter in inspect.signature(job).parameters.items():
+            if name in _LOADERS:
+                load = options.get(name, parameter.default)
+                options[name] = WithResources.per_task(load, **resources)
     output = options.pop("output", None)
     if output is None:
         job(spark, folder, **options).show()

@@ -6,7 +6,7 @@ job whose result is the whole text ever puts a track into one row, and a job tha
 track's *opening* leaves the rest of it at the scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,7 @@ from reelbook.operators.joins import lookup, prefilter
 from reelbook.operators.ranking import first_row
 from reelbook.settings import PASSAGE_CUES
 from reelbook.sources.schemas import TRACK, VIDEO
-from reelbook.workspace import keep
+from reelbook.workspace import keep_counted
 
 # Caption languages in order of preference: English, Vietnamese, then their automatic versions.
 PREFERRED_LANGUAGES = ("en", "vi", "a.en", "a.vi")
@@ -60,6 +60,18 @@ def render_srt(cues: DataFrame) -> DataFrame:
     )
 
 
+def track_blocks(tracks: DataFrame, cues: DataFrame) -> DataFrame:
+    """The SubRip `text` of the readable `tracks` in pieces by `cue_no`, which blank lines separate.
+
+    A track's `srt` is one piece, unchanged. Where that is null, each of its cues is one, repeats
+    included. A track without any character has no row.
+    """
+    readable = tracks.where(F.isnull("fetch_error"))
+    their_cues = lookup(cues, readable.where(F.isnull("srt")).select(*TRACK), TRACK, "left_semi")
+    landed_as_text = readable.where(F.col("srt") != "").select(*TRACK, F.lit(0), "srt")
+    return their_cues.select(*TRACK, "cue_no", _block().alias("text")).union(landed_as_text)
+
+
 def track_passages(tracks: DataFrame, cues: DataFrame) -> DataFrame:
     """The cleaned text of the readable `tracks`, as rows of `passage_no` and non-empty `text`.
 
@@ -72,12 +84,18 @@ def track_passages(tracks: DataFrame, cues: DataFrame) -> DataFrame:
     return _cleaned(landed_as_cues.union(landed_as_text))
 
 
-def picked_openings(tracks: DataFrame, cues: DataFrame, n_words: int) -> DataFrame:
+def picked_openings(
+    tracks: DataFrame,
+    cues: DataFrame,
+    n_words: int,
+    cues_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each video's preferred track with its `fetch_error` and, as `text`, its first `n_words`
     cleaned words, or null if it has none. Texts are cut down before they are shuffled.
 
     Cleaning cues one by one differs from cleaning the track only after a `<` that its cue leaves
-    open. So only a track with a `<` among its first words is read again, to its end.
+    open. So only a track with a `<` among its first words is read again, to its end. `cues_of` may
+    know a cheaper way to the cues of some tracks than through all `cues`.
     """
     srt, is_readable = F.col("srt"), F.isnull("fetch_error")
     shortened = tracks.select(
@@ -89,13 +107,15 @@ def picked_openings(tracks: DataFrame, cues: DataFrame, n_words: int) -> DataFra
     picked = pick_caption(shortened).join(_first_cues(cues, n_words), TRACK, "left")
     text = F.nullif(F.expr("if(is_in_cues, text, opening)"), F.lit(""))
     is_unsure = F.expr("is_in_cues and contains(text, '<') is true").alias("is_unsure")
-    openings = keep(picked.select(*TRACK, "fetch_error", text.alias("text"), is_unsure))
+    openings = picked.select(*TRACK, "fetch_error", text.alias("text"), is_unsure)
+    openings, n_unsure = keep_counted(openings, F.col("is_unsure"))
 
     sure = openings.where("not is_unsure").drop("is_unsure")
     unsure = openings.where("is_unsure").select(*TRACK)
-    if unsure.isEmpty():
+    if not n_unsure:
         return sure
-    their_cues = lookup(prefilter(cues, unsure, TRACK), unsure, TRACK, "left_semi")
+    candidates = cues_of(unsure) if cues_of else prefilter(cues, unsure, TRACK)
+    their_cues = lookup(candidates, unsure, TRACK, "left_semi")
     return sure.unionByName(_openings_across_tags(their_cues, n_words), allowMissingColumns=True)
 
 

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 
 from reelbook.operators import reports, transcripts
-from reelbook.operators.joins import having_key
 from reelbook.operators.metadata import reportable
 from reelbook.operators.routing import requested_entries
 from reelbook.sources.catalog import Catalog
+from reelbook.sources.lookup_tables import LookupTable
 from reelbook.sources.schemas import REQUESTED_ENTRY, VIDEO
 from reelbook.sources.stored_tables import AppendTable
 from reelbook.workers.speech import SpeechLoader
-from reelbook.workspace import keep, scratch_scope
+from reelbook.workspace import keep, keep_counted, scratch_scope
 
 
 class ReportStore:
     """The tables `captions`, `speech`, `errors` and `report` under one folder.
 
-    A portion stores its new speech, then its errors, then its report rows, each as the commit with
+    A portion stores its new summaries, and then its errors and its report rows as the commits with
     the portion's number. Repeating an interrupted portion skips what it had stored, above all its
     speech. Calling `prepare` with all videos first spares each portion a read of the cues.
+
+    A portion reads only those buckets of the stored summaries that hold its own videos.
     """
 
     def __init__(self, catalog: Catalog, folder: str, load_model: SpeechLoader):
@@ -26,43 +28,42 @@ class ReportStore:
         self.catalog = catalog
         self.folder = folder
         self._load_model = load_model
-        self.captions = AppendTable(spark, f"{folder}/captions", transcripts.SUMMARY_SCHEMA)
-        self.speech = AppendTable(spark, f"{folder}/speech", transcripts.SUMMARY_SCHEMA)
+        self.captions = LookupTable(spark, f"{folder}/captions", transcripts.SUMMARY_SCHEMA, VIDEO)
+        self.speech = LookupTable(spark, f"{folder}/speech", transcripts.SUMMARY_SCHEMA, VIDEO)
         self.errors = AppendTable(spark, f"{folder}/errors", reports.ERRORS_SCHEMA)
         self.report = AppendTable(spark, f"{folder}/report", reports.REPORT_SCHEMA)
 
     def prepare(self, videos: DataFrame) -> None:
         """Summarize the captions of those `videos` that the store does not know yet."""
-        unknown = videos.select(*VIDEO).join(self.captions.read(), VIDEO, "left_anti")
-        if not unknown.isEmpty():
-            unknown = keep(unknown)
+        unknown, n_unknown = keep_counted(self.captions.lacking(videos.select(*VIDEO)))
+        if n_unknown:
             summaries = transcripts.caption_summaries(unknown, self.catalog.narrowed_to(unknown))
             self.captions.append(self.captions.next_commit(), summaries)
 
     def add_portion(self, number: int, routed: DataFrame) -> None:
         """Report on `routed` requests as portion `number`, unless that is already finished."""
-        if number not in self.report.commits():
+        if not self.report.is_recorded(number):
             self.write_portion(number, routed)
             self.report.record(number)
 
     def write_portion(self, number: int, routed: DataFrame) -> None:
         """Do all the work of a portion, short of recording it as finished."""
         with scratch_scope(self.catalog.spark):
-            entries = keep(requested_entries(routed, self.catalog["collection_items"]))
-            videos = keep(having_key(self.catalog["videos"], entries, VIDEO))
-            summaries = self._summarize(number, reportable(videos))
+            entries = keep(requested_entries(routed, self.catalog))
+            videos = keep(self.catalog.having("videos", entries))
+            summaries = self._summarize(reportable(videos))
             described = reports.attach_descriptions(entries, videos, summaries)
             served = keep(reports.per_request(routed, described, entries))
             self.errors.append(number, reports.collect_errors(routed, served))
             self.report.stage(number, reports.project_report(served, *REQUESTED_ENTRY))
 
-    def _summarize(self, number: int, videos: DataFrame) -> DataFrame:
+    def _summarize(self, videos: DataFrame) -> DataFrame:
         """The summaries of `videos`, after storing the speech of those not heard before."""
         self.prepare(videos)
-        captions = self.captions.read().join(videos, VIDEO, "left_semi")
+        captions = keep(self.captions.read(matching=videos))
         needy = transcripts.needs_transcription(captions)
-        unheard = keep(needy.join(self.speech.read(), VIDEO, "left_anti"))
-        heard = transcripts.speech_summaries(unheard, self.catalog, self._load_model)
-        self.speech.append(number, heard)
-        speech = self.speech.read().join(videos, VIDEO, "left_semi")
-        return transcripts.with_speech(captions, speech)
+        unheard, n_unheard = keep_counted(self.speech.lacking(needy))
+        if n_unheard:
+            heard = transcripts.speech_summaries(unheard, self.catalog, self._load_model)
+            self.speech.append(self.speech.next_commit(), heard)
+        return transcripts.with_speech(captions, self.speech.read(matching=needy))

@@ -87,7 +87,7 @@ def attach_descriptions(entries: DataFrame, videos: DataFrame, summaries: DataFr
 
 def describe_entries(entries: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Summarize the reported videos among the stored `entries`, and attach their descriptions."""
-    videos = keep(having_key(catalog["videos"], entries, VIDEO))
+    videos = keep(catalog.having("videos", entries))
     summaries = summarize_videos(reportable(videos), catalog.narrowed_to(videos), load_model)
     return attach_descriptions(entries, videos, summaries)
 
@@ -96,7 +96,7 @@ def serve_requests(routed: DataFrame, catalog: Catalog, load_model: SpeechLoader
     """One described entry per routed request and entry of its collection, as a kept table."""
 
     def serve() -> DataFrame:
-        entries = keep(requested_entries(routed, catalog["collection_items"]))
+        entries = keep(requested_entries(routed, catalog))
         return per_request(routed, describe_entries(entries, catalog, load_model), entries)
 
     return keep_only(catalog.spark, serve)

@@ -12,7 +12,7 @@ from reelbook.functions.urls import (
     classify_url,
     collection_key,
 )
-from reelbook.operators.joins import fan_out, having_key
+from reelbook.operators.joins import fan_out
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION
 
@@ -51,9 +51,9 @@ def requests_per_collection(routed: DataFrame) -> DataFrame:
     return routed.groupBy(*COLLECTION).agg(F.count("*").alias("n_requests"))
 
 
-def requested_entries(routed: DataFrame, items: DataFrame) -> DataFrame:
+def requested_entries(routed: DataFrame, catalog: Catalog) -> DataFrame:
     """The entries of the requested collections, once each however often they are requested."""
-    return having_key(items, routed, COLLECTION).distinct()
+    return catalog.having("collection_items", routed).distinct()
 
 
 def expand_collections(routed: DataFrame, items: DataFrame) -> DataFrame:
@@ -67,9 +67,12 @@ def entries_of_url(catalog: Catalog, url: str, site: Site = DEFAULT_SITE) -> Dat
 
     The URL is routed first so that its key reaches the scan of the entries as a filter.
     """
-    route = route_seeds(catalog.read_seeds([url]), site).first()
+    routed = with_route(catalog.read_seeds([url]), site)
+    route = routed.first()
     if route is None:
         return None
+    if catalog.bucketed("collection_items"):
+        return requested_entries(routed, catalog)
     entries = catalog["collection_items"]
     for name in COLLECTION:
         entries = entries.where(F.col(name) == route[name])

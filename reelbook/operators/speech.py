@@ -1,23 +1,33 @@
 """Choosing audio streams and recognizing their speech."""
 
-from functools import partial
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelbook.operators.joins import prefilter
+from reelbook.operators.models import run_model
 from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import STREAM, VIDEO
-from reelbook.workers.models import once_per_worker
-from reelbook.workers.speech import DOWNLOAD_FAILED, RESULT_COLUMNS, SpeechLoader, recognize_batches
+from reelbook.workers.speech import (
+    DOWNLOAD_FAILED,
+    RESULT_COLUMNS,
+    SpeechLoader,
+    load_stand_in,
+    recognize_batches,
+)
 from reelbook.workspace import keep
 
 SPEECH = "speech"
 NO_AUDIO_STREAM = "no_audio_stream"
 
 
+class StandInModelWarning(UserWarning):
+    """A job hears its audio with the stand-in model, which understands no real speech."""
+
+
 def pick_audio_stream(streams: DataFrame) -> DataFrame:
     """The `stream_no` and `size_bytes` of each video's first audio-only stream."""
     return (
@@ -46,23 +56,22 @@ def transcribe_audio(
     else:
         spread = prefilter(audio, chosen, STREAM).repartition(n_tasks, *STREAM)
         files = spread.join(chosen.select(*STREAM), STREAM).dropDuplicates(STREAM)
-    files = files.withColumn("n_bytes", F.nullifzero(F.length("content")).cast("long"))
-    results = (StructField(name, StringType()) for name in RESULT_COLUMNS)
-    load_once = once_per_worker(audio.sparkSession.sparkContext, load_model)
-    return files.mapInArrow(
-        partial(recognize_batches, load_once), StructType([*files.drop("content").schema, *results])
-    )
+    return _hear(files, load_model)
 
 
 def recognize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Each video's `outcome` and, if that is `speech`, the `text` of its first audio-only stream.
 
     Streams are chosen on their metadata, so only the chosen files' bytes reach the model. If it
-    fails, `model_error` has its reason.
+    fails, `model_error` has its reason. Audio in buckets is heard where it is read, unshuffled.
     """
-    streams = pick_audio_stream(catalog["media_streams"]).select(*STREAM)
-    chosen = keep(videos.select(*VIDEO).join(streams, VIDEO, "left"))
-    speech = transcribe_audio(catalog["audio"], load_model, chosen)
+    listed = catalog.bucketed("media_streams")
+    streams = pick_audio_stream(listed.having(videos) if listed else catalog["media_streams"])
+    chosen = keep(videos.select(*VIDEO).join(streams.select(*STREAM), VIDEO, "left"))
+    if audio := catalog.bucketed("audio"):
+        speech = _hear(audio.having(chosen), load_model)
+    else:
+        speech = transcribe_audio(catalog["audio"], load_model, chosen)
     outcome = (
         F.when(F.isnull("stream_no"), NO_AUDIO_STREAM)
         .when(F.isnotnull("text"), SPEECH)
@@ -70,3 +79,13 @@ def recognize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoad
     )
     heard = chosen.join(speech.drop("stream_no"), VIDEO, "left")
     return heard.select(*VIDEO, outcome.alias("outcome"), "model_error", "n_bytes", "text")
+
+
+def _hear(files: DataFrame, load_model: SpeechLoader) -> DataFrame:
+    if load_model is load_stand_in:
+        advice = "The stand-in speech model fails on all real audio; pass a load_model"
+        warnings.warn(advice, StandInModelWarning, stacklevel=1)
+    files = files.withColumn("n_bytes", F.nullifzero(F.length("content")).cast("long"))
+    results = (StructField(name, StringType()) for name in RESULT_COLUMNS)
+    schema = StructType([*files.drop("content").schema, *results])
+    return run_model(files, recognize_batches, load_model, schema)

@@ -112,7 +112,12 @@ def _preferred_cues(catalog: Catalog) -> DataFrame:
 
 def _caption_openings(videos: DataFrame, catalog: Catalog, n_words: int) -> DataFrame:
     """`videos` with their caption's `outcome`, `message` and, as `text`, its first `n_words`."""
-    openings = picked_openings(catalog["caption_tracks"], _preferred_cues(catalog), n_words)
+
+    def cues_of(tracks: DataFrame) -> DataFrame:
+        return _preferred_cues(catalog.narrowed_to(tracks))
+
+    tracks, cues = catalog["caption_tracks"], _preferred_cues(catalog)
+    openings = picked_openings(tracks, cues, n_words, cues_of)
     return _caption_outcomes(videos, openings, F.isnotnull("text"))
 
 

@@ -55,7 +55,7 @@ def plan_portions(store: ReportStore, routed: DataFrame, portions: int) -> dict[
     plan.append(0, routed.withColumn("portion", portion).sortWithinPartitions("portion"))
 
     planned = plan.read()
-    entries = requested_entries(planned, catalog["collection_items"])
+    entries = requested_entries(planned, catalog)
     store.prepare(reported_videos(entries, catalog["videos"]))
     numbers = planned.agg(F.collect_set("portion")).first()[0]
     return {number: planned.where(F.col("portion") == number) for number in sorted(numbers)}

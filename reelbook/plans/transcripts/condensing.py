@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelbook.functions.numbers import quotient
 from reelbook.functions.text import join_in_order, normalize_whitespace
 from reelbook.operators.joins import lookup
+from reelbook.operators.models import run_model
 from reelbook.operators.sequences import cut_into_strips
 from reelbook.operators.transcripts import catalog_passages
 from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
-from reelbook.workers.models import once_per_worker
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workers.summarizer import SummarizerLoader, load_extractive, summarize_batches
 from reelbook.workspace import frees_scratch, keep, new_output_path, write_table
@@ -72,14 +72,13 @@ def condense(
     per_chunk = context_words // summary_words
     if per_chunk < 2:
         raise ValueError("context_words must be at least twice summary_words")
-    load_once = once_per_worker(passages.sparkSession.sparkContext, load_summarizer)
-    summarize = partial(summarize_batches, load_once, summary_words)
+    summarize = partial(summarize_batches, summary_words)
 
     chunks = _first_chunks(passages, context_words)
     finished = []
     while True:
         spread = chunks.repartition(SHUFFLE_PARTITIONS.of(chunks), *VIDEO, "chunk_no")
-        summaries = keep(spread.mapInArrow(summarize, _CHUNK_SCHEMA))
+        summaries = keep(run_model(spread, summarize, load_summarizer, _CHUNK_SCHEMA))
         finished.append(summaries.where("last_chunk_no = 0"))
         partial_summaries = summaries.where("last_chunk_no > 0")
         if partial_summaries.isEmpty():

@@ -12,7 +12,6 @@ from reelbook.functions.urls import (
 )
 from reelbook.operators import transcripts
 from reelbook.operators.captions import whole_text
-from reelbook.operators.joins import having_key
 from reelbook.operators.metadata import drop_failed, failure_reason, lookup_video
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
@@ -82,7 +81,7 @@ def summarize_video_urls(
     requests = links.select("request_id", linked_video_id(url).alias("video_id"))
     requests = keep(requests.distinct())
 
-    videos = keep(having_key(catalog["videos"], requests, VIDEO))
+    videos = keep(catalog.having("videos", requests))
     readable = drop_failed(videos)
     summaries = transcripts.summarize_videos(readable, catalog.narrowed_to(readable), load_model)
     return lookup_video(requests, videos.join(summaries, VIDEO, "left")).select(

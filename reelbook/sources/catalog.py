@@ -1,44 +1,77 @@
 """The landed tables of one video site."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelbook.operators.joins import prefilter
-from reelbook.sources.schemas import TABLES, VIDEO
-from reelbook.sources.stored_tables import COMMIT
+from reelbook.files import Files
+from reelbook.operators.joins import having_key, prefilter
+from reelbook.sources.bucketed_tables import BucketedTable
+from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, VIDEO
+from reelbook.sources.stored_tables import COMMIT, AppendTable
+from reelbook.sources.text_files import read_lines
 
 _CAPTION_TABLES = ("caption_tracks", "caption_cues")
 
-Urls = Sequence[str | None] | DataFrame | None
+
+@dataclass(frozen=True)
+class UrlFiles:
+    """A text file with one URL per line, or a folder of such files."""
+
+    path: str
+
+
+Urls = Sequence[str | None] | UrlFiles | DataFrame | None
 
 
 @dataclass(frozen=True)
 class Catalog:
     """A folder that holds each table as the Parquet file or folder `<name>.parquet`.
 
-    The audio table, by far the largest, may lie elsewhere, at `audio_path`.
+    The audio table, by far the largest, may lie elsewhere, at `audio_path`. Tables that
+    `bucket_catalog` wrote are known by their folders, and are searched bucket by bucket.
     """
 
     spark: SparkSession
     root: str
     wanted_videos: DataFrame | None = None
     audio_path: str | None = None
+    _bucketed: dict[str, BucketedTable | None] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop(COMMIT)
-        if self.wanted_videos is not None and name in _CAPTION_TABLES:
-            return prefilter(table, self.wanted_videos, VIDEO)
-        return table
+        if self.wanted_videos is None or name not in _CAPTION_TABLES:
+            return self._read(name)
+        if table := self.bucketed(name):
+            return table.having(self.wanted_videos)
+        return prefilter(self._read(name), self.wanted_videos, VIDEO)
+
+    def having(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table whose `LOOKUP_KEYS` occur in `wanted`."""
+        if table := self.bucketed(name):
+            return table.having(wanted)
+        return having_key(self._read(name), wanted, LOOKUP_KEYS[name])
 
     def narrowed_to(self, videos: DataFrame) -> "Catalog":
         """The same tables, except that most captions of other videos end at the scan."""
         return replace(self, wanted_videos=videos)
 
+    def bucketed(self, name: str) -> BucketedTable | None:
+        """A table with its buckets, if it has any."""
+        path = self.path(name)
+        if path not in self._bucketed:
+            layout = TABLES[name], LOOKUP_KEYS[name]
+            self._bucketed[path] = BucketedTable.at(self.spark, path, *layout)
+        return self._bucketed[path]
+
+    def provisional(self, name: str) -> AppendTable:
+        """The rows of a table that stand for failed calls which a harvest may yet make good. Only
+        the last commit counts, and it is read with the table."""
+        return AppendTable(self.spark, f"{self.path(name)}/_provisional", TABLES[name])
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         if name == "audio" and self.audio_path:
@@ -48,15 +81,17 @@ class Catalog:
     def read_seeds(self, urls: Urls = None) -> DataFrame:
         """The URLs to work on, as `request_id` and `url`. Repeated rows are left in.
 
-        `urls` is a list, numbered from 0, or a DataFrame with those two columns. Without it,
-        they are the landed `url_requests`.
+        `urls` is a list, numbered from 0, files, whose lines are numbered from 1, or a DataFrame
+        with those two columns. Without it, they are the landed `url_requests`.
         """
         if urls is None:
             urls = self["url_requests"]
         if isinstance(urls, DataFrame):
             return urls.select("request_id", "url")
+        if isinstance(urls, UrlFiles):
+            return read_lines(self.spark, urls.path).toDF("request_id", "url")
         if isinstance(urls, str):
-            raise TypeError("urls must be a list of URLs or a DataFrame, not one string")
+            raise TypeError("urls must be a list of URLs, UrlFiles or a DataFrame, not one string")
         ids = pa.array(range(len(urls)), pa.int64())
         return self.spark.createDataFrame(
             pa.table({"request_id": ids, "url": pa.array(urls, pa.string())})
@@ -76,3 +111,11 @@ class Catalog:
                     faults.append(f"{name}.{field.name} should be {declared} but is {found}")
         if faults:
             raise ValueError("; ".join(faults))
+
+    def _read(self, name: str) -> DataFrame:
+        table = self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop(COMMIT)
+        if Files(self.spark).is_folder(self.path(name)):
+            provisional = self.provisional(name)
+            for latest in provisional.commits()[-1:]:
+                table = table.unionByName(provisional.read_commit(latest))
+        return table

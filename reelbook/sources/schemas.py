@@ -10,6 +10,22 @@ STREAM = ["video_id", "stream_no"]
 VIDEO = ["video_id"]
 REQUESTED_ENTRY = ["request_id", "item_no"]
 
+# What jobs look the largest tables up by, and what tells the rows of one such key apart.
+LOOKUP_KEYS = {
+    "collection_items": COLLECTION,
+    "videos": VIDEO,
+    "caption_tracks": VIDEO,
+    "caption_cues": VIDEO,
+    "media_streams": VIDEO,
+    "audio": STREAM,
+}
+WITHIN_KEY = {
+    "collection_items": ["item_no"],
+    "caption_tracks": ["lang_code"],
+    "caption_cues": ["lang_code", "cue_no"],
+    "media_streams": ["stream_no"],
+}
+
 # Readings can tie in time, and then the greater id is the later one.
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 CRAWL_ORDER = ["crawled_at", "crawl_id"]
@@ -23,6 +39,7 @@ VIDEO_FIELDS = {
     "view_count": "bigint",
     "fetch_error": "string",
 }
+VIDEO_KEY_FIELDS = ["video_id", "watch_url"]
 _VIDEO_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in VIDEO_FIELDS.items())
 
 TABLES = {

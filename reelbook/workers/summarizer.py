@@ -33,7 +33,7 @@ def load_extractive() -> Summarizer:
 
 
 def summarize_batches(
-    load_summarizer: SummarizerLoader, n_words: int, batches: Iterable[pa.RecordBatch]
+    n_words: int, load_summarizer: SummarizerLoader, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each `text` by its summary or, if the model fails, by null and a `model_error`.
 
