@@ -3,7 +3,6 @@
 The stream comes first because Spark skips files whose name starts with `_`, as a video id may.
 """
 
-import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from reelbook.files import Files
 from reelbook.operators.ranking import last_row
 from reelbook.settings import SHUFFLE_PARTITIONS
+from reelbook.sources.file_listing import list_files
 from reelbook.sources.schemas import STREAM, TABLES
 from reelbook.workers.stored_files import read_files
 
@@ -30,21 +30,19 @@ def read_audio_files(
     """The files at any depth of `folder`, or only those of `streams`, as an `audio` table.
 
     Empty files give no row, and of several files for one stream the longest counts. Files are
-    chosen by name and length, and only then opened, by the task that passes them on.
+    listed by tasks, chosen by name and length, and only then opened, by the task that passes them
+    on. The driver never hears of a single one.
     """
-    reader = spark.read.format("binaryFile")
-    listing = reader.options(recursiveFileLookup=True, pathGlobFilter="stream*").load(folder)
-    uri, name = Files(spark).uri(folder), F.substring_index("path", "/", -1)
-    depth = len(re.split("/+", uri.rstrip("/")))
+    listing, name = list_files(spark, folder), F.substring_index("file", "/", -1)
     files = listing.where(name.rlike(_FILE_NAME) & (F.col("length") > 0)).select(
         F.try_url_decode(F.regexp_extract(name, _FILE_NAME, 2)).alias("video_id"),
         F.regexp_extract(name, _FILE_NAME, 1).try_cast("long").alias("stream_no"),
         "length",
-        F.split("path", "/+", depth + 1)[depth].alias("file"),
+        "file",
     )
     if streams is not None:
         files = files.join(streams, STREAM, "left_semi")
     chosen = last_row(files.dropna(), STREAM, ["length", "file"]).drop("length")
     # A file's bytes are not in its row yet, so Spark would put all of them into one task.
     spread = chosen.repartition(SHUFFLE_PARTITIONS.of(chosen), "file")
-    return spread.mapInArrow(partial(read_files, uri), TABLES["audio"])
+    return spread.mapInArrow(partial(read_files, Files(spark).uri(folder)), TABLES["audio"])

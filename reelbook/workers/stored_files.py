@@ -1,12 +1,16 @@
-"""Opening files in workers, on the file systems that Arrow supports."""
+"""Listing and opening files in workers, on the file systems that Arrow supports."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 
 # Files are handed to Spark in batches of about this many bytes.
 _BATCH_BYTES = 8 * 2**20
+_BATCH_ROWS = 4096
+
+_ENTRY = pa.schema({"file": pa.string(), "length": pa.int64()})
 
 
 def open_folder(uri: str) -> fs.FileSystem:
@@ -16,6 +20,26 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, system)
 
 
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Small `rows` as batches with the columns of `schema`."""
+    while some := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each `file`, a folder within `uri`, by its entries. Only files have a `length`."""
+    root = open_folder(uri)
+    entries = (
+        {"file": entry.path, "length": entry.size if entry.is_file else None}
+        for batch in batches
+        for folder in batch["file"].to_pylist()
+        for entry in root.get_file_info(fs.FileSelector(folder))
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+        and not entry.base_name.startswith((".", "_temporary"))
+    )
+    return in_batches(entries, _ENTRY)
+
+
 def read_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each `file`, a path within the folder `uri`, by its `content`."""
     folder = open_folder(uri)
