@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelbook.functions import subrip
 from reelbook.operators import captions
+from reelbook.operators.transcripts import CAPTION_FAILED
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import TRACK
-from reelbook.workspace import keep, new_output_path, write_table
+from reelbook.sources.subtitle_files import read_manifest, write_subtitle_files
+from reelbook.workspace import frees_scratch, keep, new_output_path, output_path, write_table
 
 
 def pick_caption(
@@ -25,6 +27,25 @@ def render_srt(spark: SparkSession, data_dir: str) -> DataFrame:
     return captions.render_srt(Catalog(spark, data_dir)["caption_cues"])
 
 
+@frees_scratch
+def export_subtitle_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write every readable track that has any text as a SubRip file of its own, however long.
+
+    A track that landed as text is written unchanged, and any other as `render_srt` renders it. The
+    folder `output` replaces an earlier export. It also holds the manifest, which is returned: each
+    track's `status`, which is `written`, `empty` or `caption_failed`, and the `n_bytes` and
+    `content_sha256` of its file. The stored manifest has the path as well, as `file`.
+    """
+    catalog, output = Catalog(spark, data_dir), output_path(spark, output, "subtitles")
+    tracks = catalog["caption_tracks"]
+    blocks = captions.track_blocks(tracks, catalog["caption_cues"])
+    without_file = F.when(F.isnull("fetch_error"), "empty").otherwise(CAPTION_FAILED)
+    write_subtitle_files(tracks.withColumn("status", without_file), blocks, output)
+    return read_manifest(spark, output).drop("file")
+
+
 def parse_srt(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Import the tracks that landed as SubRip text as timed cues, one row per block.
 

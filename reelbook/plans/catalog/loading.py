@@ -13,7 +13,7 @@ from reelbook.sources.audio_files import read_audio_files
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.records import OK, read_records
 from reelbook.sources.request_files import DAY_FOLDER, read_request_files
-from reelbook.sources.schemas import STREAM, TABLES, VIDEO_FIELDS
+from reelbook.sources.schemas import STREAM, TABLES, VIDEO_FIELDS, VIDEO_KEY_FIELDS
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import DOWNLOAD_FAILED
 from reelbook.workspace import keep, new_output_path, output_path, write_table
@@ -63,7 +63,7 @@ def read_video_records(
     output = new_output_path(spark, output, "video_records")
     raw = Catalog(spark, data_dir)["video_records"]
     is_ok = F.col("status") == OK
-    checked = read_records(raw, VIDEO_FIELDS, ["video_id", "watch_url"])
+    checked = read_records(raw, VIDEO_FIELDS, VIDEO_KEY_FIELDS)
     checked = keep(checked.withColumn("payload", F.when(~is_ok, F.col("payload"))))
     write_table(checked.where(is_ok).select("record_id", *VIDEO_FIELDS), output)
     write_table(checked.where(~is_ok).select(*raw.columns, "status"), f"{output}_quarantine")

@@ -8,22 +8,35 @@ from reelbook.operators import readings
 from reelbook.operators.graphs import follow_chains
 from reelbook.operators.joins import fan_out, lacking_key, lookup, null_safe
 from reelbook.operators.metadata import drop_failed, failed_videos, lookup_video, project_listing
+from reelbook.operators.ranking import last_row
 from reelbook.operators.reports import listed_entries, per_request
 from reelbook.operators.routing import (
     dated_requests,
     entries_of_url,
     requested_entries,
     route_seeds,
+    unrouted_seeds,
+    with_route,
 )
-from reelbook.sources.catalog import Catalog, Urls
+from reelbook.sources.catalog import Catalog, UrlFiles, Urls
 from reelbook.sources.csv_exports import (
     LISTING_COLUMNS,
     write_export_errors,
     write_listing_csv,
     write_listing_file,
 )
-from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, REQUESTED_ENTRY, VIDEO
-from reelbook.workspace import keep, output_path
+from reelbook.sources.exports import write_side_table
+from reelbook.sources.records import OK, read_record_files
+from reelbook.sources.schemas import (
+    COLLECTION,
+    CRAWL_ORDER,
+    FETCH_ORDER,
+    REQUESTED_ENTRY,
+    VIDEO,
+    VIDEO_FIELDS,
+    VIDEO_KEY_FIELDS,
+)
+from reelbook.workspace import keep, keeps_only_result, output_path, side_by_side
 
 EXAMPLE_CHANNEL = "https://www.videosite.example/@velomirwire"
 
@@ -77,6 +90,54 @@ def list_videos(
     return listings
 
 
+@keeps_only_result
+def listing_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url_files: str,
+    record_files: str,
+    site: Site = DEFAULT_SITE,
+    output: str | None = None,
+) -> DataFrame:
+    """List the URLs in text files into the CSV folder `output`, with metadata from JSON lines.
+
+    `url_files` and `record_files` are each a file or a folder of files, and `data_dir` need only
+    hold the entries. Every row names the lines that it comes from, `url_line` and `record_line`. A
+    video's last sound record counts, even if it tells of a failed reading.
+
+    No line fails the job. Records that break the schema go to `<output>_quarantine`, lines that
+    name no playlist or channel to `<output>_unrouted`, and unreadable entries to `<output>_errors`.
+    """
+    catalog, output = Catalog(spark, data_dir), output_path(spark, output, "listings")
+    seeds, records = side_by_side(
+        spark,
+        lambda: catalog.read_seeds(UrlFiles(url_files)),
+        lambda: keep(read_record_files(spark, record_files, VIDEO_FIELDS, VIDEO_KEY_FIELDS)),
+    )
+    is_ok = F.col("status") == OK
+    videos = last_row(records.where(is_ok).select("line_no", *VIDEO_FIELDS), VIDEO, ["line_no"])
+    routed = keep(with_route(seeds, site))
+    looked_up = keep(lookup_video(requested_entries(routed, catalog), videos))
+    rows = per_request(routed, listed_entries(looked_up), looked_up)
+    lines = {"request_id": "url_line", "line_no": "record_line"}
+    keys = ["url_line", "item_no", "row_index"]
+    listings = project_listing(rows.withColumnsRenamed(lines), *keys, "record_line")
+    listings = keep(listings.select(*keys, *LISTING_COLUMNS, "record_line"))
+
+    rejected = records.where(~is_ok).select("line_no", "payload", "status")
+    unrouted = unrouted_seeds(seeds, site)
+    unreadable = failed_videos(looked_up, [*COLLECTION, "item_no", *VIDEO, "line_no"])
+    side_by_side(
+        spark,
+        lambda: write_side_table(rejected.withColumnsRenamed(lines), output, "quarantine"),
+        lambda: write_side_table(unrouted.withColumnsRenamed(lines), output, "unrouted"),
+        lambda: write_export_errors(unreadable.withColumnsRenamed(lines), output),
+        lambda: write_listing_csv(listings, output, keys),
+    )
+    return listings
+
+
 def list_renamed_channels(
     spark: SparkSession, data_dir: str, *, urls: Urls = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
@@ -125,7 +186,7 @@ def listing_as_of_request(
 
 
 def _requested_videos(routed: DataFrame, catalog: Catalog) -> DataFrame:
-    entries = requested_entries(routed, catalog["collection_items"])
+    entries = requested_entries(routed, catalog)
     return keep(lookup_video(entries, catalog["videos"]))
 
 

@@ -1,11 +1,14 @@
 """Listings and reports as CSV. An export takes the place of the one before it."""
 
-from collections.abc import Sequence
-from fnmatch import fnmatch
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from reelbook.files import Files
+from reelbook.sources.exports import earlier_parts, replacing, write_side_table
+from reelbook.workers.file_parts import join_tables
 
 # The columns of the two exports, in the order in which they are written.
 LISTING_COLUMNS = ["Title", "URL", "Duration", "Author"]
@@ -23,8 +26,7 @@ LISTING_DIALECT = {
 # A report escapes quotes with a backslash, trims outer spaces and writes empty text as "".
 REPORT_DIALECT = {"header": True}
 
-# What a finished or interrupted Spark write leaves in its folder besides the part files.
-_WRITE_MARKS = ("_SUCCESS", "_temporary")
+_ONLY_PART = "part-00000.csv"
 
 
 def write_listing_file(listing: DataFrame, path: str) -> None:
@@ -36,47 +38,59 @@ def write_listing_file(listing: DataFrame, path: str) -> None:
     files = Files(listing.sparkSession)
     if files.is_folder(path):
         raise IsADirectoryError(f"The listing needs a file name, but {path} is a folder")
-    rows = _in_one_part(listing, ["row_index"]).select("row_index", *LISTING_COLUMNS)
-    parent, slash, _ = path.rpartition("/")
-    with files.new_temporary_folder(parent if slash else ".", "_listing-") as staging:
-        rows.toDF("", *LISTING_COLUMNS).write.options(**LISTING_DIALECT).csv(f"{staging}/csv")
-        (part,) = (name for name in files.names(f"{staging}/csv") if name.startswith("part-"))
-        files.publish(f"{staging}/csv/{part}", path)
+    rows = listing.orderBy("row_index").select("row_index", *LISTING_COLUMNS)
+    with _one_file(rows.toDF("", *LISTING_COLUMNS), LISTING_DIALECT, beside=path) as finished:
+        files.publish(finished, path)
 
 
 def write_report_file(report: DataFrame, folder: str) -> None:
-    """Overwrite `folder` with one file that holds one collection's report in entry order."""
-    rows = _in_one_part(report, ["item_no"]).select(*REPORT_COLUMNS)
-    _replacing(rows, folder, "csv").options(**REPORT_DIALECT).save(folder)
+    """Overwrite `folder` with one file that holds one collection's report in entry order.
+
+    As with a listing, an earlier report of one file stays whole until the new one takes its name.
+    """
+    files = Files(report.sparkSession)
+    earlier = earlier_parts(files, folder, "csv")
+    rows = report.orderBy("item_no").select(*REPORT_COLUMNS)
+    with _one_file(rows, REPORT_DIALECT, beside=folder) as finished:
+        if len(earlier) > 1:
+            write_report_csv(rows.limit(0), folder, REPORT_COLUMNS)
+            earlier = earlier_parts(files, folder, "csv")
+        files.publish(finished, f"{folder}/{earlier[0] if earlier else _ONLY_PART}")
+    if not files.exists(f"{folder}/_SUCCESS"):
+        files.touch(f"{folder}/_SUCCESS")
 
 
 def write_listing_csv(listings: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Overwrite `folder` with many listings, in files that are written and sorted in parallel."""
     rows = listings.sortWithinPartitions(*order)
-    _replacing(rows, folder, "csv").options(**LISTING_DIALECT).save(folder)
+    replacing(rows, folder, "csv").options(**LISTING_DIALECT).save(folder)
 
 
 def write_report_csv(reports: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Overwrite `folder` with many reports, in files that are written and sorted in parallel."""
     rows = reports.sortWithinPartitions(*order)
-    _replacing(rows, folder, "csv").options(**REPORT_DIALECT).save(folder)
+    replacing(rows, folder, "csv").options(**REPORT_DIALECT).save(folder)
 
 
 def write_export_errors(errors: DataFrame, export_path: str) -> None:
     """Write what an export leaves out as the Parquet table `<export_path>_errors`."""
-    folder = f"{export_path}_errors"
-    _replacing(errors, folder, "parquet").save(folder)
+    write_side_table(errors, export_path, "errors")
 
 
-def _replacing(rows: DataFrame, folder: str, file_format: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export in `folder`, but fails if anything else is there."""
-    for name in Files(rows.sparkSession).names(folder):
-        if name not in _WRITE_MARKS and not fnmatch(name, f"part-*.{file_format}"):
-            raise FileExistsError(f"{folder} is not an earlier export: it holds {name}")
-    return rows.write.format(file_format).mode("overwrite")
+@contextmanager
+def _one_file(ordered: DataFrame, dialect: dict, beside: str) -> Iterator[str]:
+    """The path of one CSV file with the `ordered` rows, in a passing folder next to `beside`.
 
-
-def _in_one_part(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One file needs one writer. The range shuffle keeps all earlier work parallel, and the
-    writer then takes up one bounded range after another."""
-    return rows.orderBy(*order).coalesce(1)
+    Many tasks sort and format a range of rows each. If that gives several parts, one more task
+    copies their bytes end to end.
+    """
+    spark, files = ordered.sparkSession, Files(ordered.sparkSession)
+    with files.new_temporary_folder(files.split(beside)[0], "_export-") as staging:
+        ordered.write.options(**dialect).csv(f"{staging}/parts", compression="none")
+        names = sorted(earlier_parts(files, f"{staging}/parts", "csv"), key=len)
+        whole, *more = parts = [f"parts/{name}" for name in names]
+        if more:
+            join = partial(join_tables, files.uri(staging), parts)
+            schema = "part string, n_bytes bigint, content_sha256 string"
+            whole = spark.range(0, 1, 1, 1).mapInArrow(join, schema).first().part
+        yield f"{staging}/{whole}"

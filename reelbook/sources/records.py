@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelbook.sources.text_files import read_lines
 from reelbook.workers.strict_json import OK, parse_batches
 
 # No shorter payload can reach a limit of Spark's parser.
@@ -53,6 +54,15 @@ def read_records(records: DataFrame, fields: Mapping[str, str], keys: Sequence[s
     return ordinary.union(records.where(may_be_oversized).mapInArrow(parse_again, schema))
 
 
+def read_record_files(
+    spark: SparkSession, path: str, fields: Mapping[str, str], keys: Sequence[str]
+) -> DataFrame:
+    """`read_records` of a JSON-lines file or a folder of them, with each record's `line_no`. Only
+    a record that is not `ok` keeps its `payload`."""
+    records = read_records(read_lines(spark, path).toDF("line_no", "payload"), fields, keys)
+    return records.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
+
+
 def _seal() -> Column:
     """The parser stops after one value. So a payload is parsed as the first element of an array
     whose second is a text that the payload cannot contain; anything in between displaces it."""
