@@ -1,9 +1,9 @@
-"""Landing tables from the remote site in portions, so that no finished call is ever made again."""
+"""Landing tables from the remote site in portions, so that no answered call is ever made again."""
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,55 +14,44 @@ from reelbook.operators.captions import PREFERRED_LANGUAGES, pick_caption
 from reelbook.operators.joins import having_key, lacking_key
 from reelbook.operators.metadata import NOT_FOUND, UNKNOWN_URL
 from reelbook.operators.speech import pick_audio_stream
+from reelbook.sources.call_records import STEPS, UNLISTED, CallRecords
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import COLLECTION, STREAM, TABLES, TRACK, VIDEO
+from reelbook.sources.schemas import COLLECTION, TABLES, VIDEO
 from reelbook.sources.stored_tables import AppendTable
-from reelbook.workers.site_client import Connection, SiteClient
-from reelbook.workspace import keep, scratch_scope
+from reelbook.workers.site_client import Connection
+from reelbook.workspace import keep, keep_counted, scratch_scope
 
 CALLS_PER_COMMIT = 100_000
+MAX_ATTEMPTS = 5
 
-# The position of a row that stands for a list which could not be read.
-_UNLISTED = -1
-
-
-class _Step(NamedTuple):
-    """A method of the client: its arguments, those with the fields of its records, and the landed
-    table that its answers go straight into, if any."""
-
-    keys: list[str]
-    columns: str
-    table: str | None = None
-
-
-_STEPS = {
-    "entries": _Step(COLLECTION, "source_type string, collection_key string, video_id string"),
-    "video": _Step(VIDEO, TABLES["videos"].removesuffix(", fetch_error string"), "videos"),
-    "languages": _Step(VIDEO, "video_id string, lang_code string"),
-    "caption": _Step(TRACK, "video_id string, lang_code string, srt string", "caption_tracks"),
-    "streams": _Step(VIDEO, "video_id string, audio_only boolean, size_bytes bigint"),
-    "audio": _Step(STREAM, TABLES["audio"], "audio"),
-}
+Shape = Callable[[DataFrame], DataFrame]
 
 
 class Harvest:
     """Fills the `landed` tables through at most `connections` clients at a time.
 
-    Answers, failures among them, are committed about `calls_per_commit` calls at a time. Each
-    method asks only for what has no committed answer, so a stopped harvest can simply run again.
+    Answers are committed about `calls_per_commit` calls at a time. Each method asks only for what
+    has no committed answer, so a stopped harvest can simply run again. A call that meets a passing
+    failure is made once more by each later harvest, until it has had `max_attempts`. Meanwhile the
+    landed tables show it as failed, in provisional rows.
     """
 
     def __init__(
         self,
         landed: Catalog,
-        open_client: Callable[[], SiteClient],
+        connection: Connection,
         connections: int | None = None,
         calls_per_commit: int = CALLS_PER_COMMIT,
+        max_attempts: int = MAX_ATTEMPTS,
     ):
+        if min(calls_per_commit, max_attempts) < 1:
+            raise ValueError("calls_per_commit and max_attempts must be at least 1")
+        self.calls = CallRecords(landed)
         self._landed = landed
-        self._connection = Connection(open_client)
+        self._connection = connection
         self._n_tasks = connections or landed.spark.sparkContext.defaultParallelism
         self._calls_per_commit = calls_per_commit
+        self._max_attempts = max_attempts
 
     def land_entries(self, routed: DataFrame) -> DataFrame:
         """The entries of the `routed` collections. A list that breaks off counts for nothing."""
@@ -73,80 +62,95 @@ class Harvest:
 
     def land_videos(self, entries: DataFrame) -> DataFrame:
         """The metadata of the videos in `entries`, or the reason that there is none."""
-        self._ask("video", entries, _as_videos)
+        with self._showing_open_calls("videos", video=_as_videos):
+            self._ask("video", entries, _as_videos)
         return having_key(self._landed["videos"], entries, VIDEO)
 
     def land_captions(self, videos: DataFrame, only_preferred: bool = False) -> None:
         """Land the videos' tracks. If a video's languages cannot be listed, nothing says that it
         lacks the most preferred one, so that track is landed as failed."""
-        listed, failed = self._ask_for_lists("languages", videos)
-        tracks = having_key(listed, videos, VIDEO).where(F.isnotnull("lang_code"))
-        self._ask("caption", pick_caption(tracks) if only_preferred else tracks)
-        unknown = {
-            "lang_code": F.lit(PREFERRED_LANGUAGES[0]),
-            "srt": F.lit(None).cast("string"),
-            "position": F.lit(_UNLISTED).cast("long"),
-        }
-        self._add(self._answers("caption"), failed.withColumns(unknown), VIDEO)
+        with self._showing_open_calls("caption_tracks", languages=_as_tracks, caption=_unchanged):
+            listed, failed = self._ask_for_lists("languages", videos)
+            tracks = having_key(listed, videos, VIDEO).where(F.isnotnull("lang_code"))
+            self._ask("caption", pick_caption(tracks) if only_preferred else tracks)
+            self._add(self.calls.answers("caption"), _as_tracks(failed), VIDEO)
         cues = self._table("caption_cues")
         cues.append(0, cues.read())
 
     def land_streams(self, videos: DataFrame) -> None:
         """Land the videos' streams. A list that cannot be read becomes one audio stream that is
         never downloaded, so that the video counts as a failed download and not as silent."""
-        listed, failed = self._ask_for_lists("streams", videos)
-        unknown = failed.withColumns({"position": F.lit(_UNLISTED), "audio_only": F.lit(True)})
-        streams = listed.fillna({"audio_only": False}).unionByName(unknown)
-        self._add(
-            self._table("media_streams"), streams.withColumnRenamed("position", "stream_no"), VIDEO
-        )
+        with self._showing_open_calls("media_streams", streams=_as_streams):
+            listed, failed = self._ask_for_lists("streams", videos)
+            known = listed.fillna({"audio_only": False}).withColumnRenamed("position", "stream_no")
+            self._add(self._table("media_streams"), known.unionByName(_as_streams(failed)), VIDEO)
 
     def land_audio(self, videos: DataFrame) -> None:
         """Download the first audio-only stream of each video."""
         picked = pick_audio_stream(self._landed["media_streams"].join(videos, VIDEO, "left_semi"))
-        self._ask("audio", picked.where(F.col("stream_no") != _UNLISTED))
-
-    def failures(self, step: str) -> DataFrame:
-        """The arguments and the `fetch_error` of each failed call of the client's method `step`."""
-        failed = self._answers(step).read().where(F.isnotnull("fetch_error"))
-        return failed.select(*_STEPS[step].keys, "fetch_error")
-
-    def log(self) -> DataFrame:
-        """One row per call: its `step`, `subject`, `n_records` and `fetch_error`."""
-        return reduce(DataFrame.union, map(self._log_of, _STEPS))
-
-    def _log_of(self, step: str) -> DataFrame:
-        keys = _STEPS[step].keys
-        answers = self._answers(step).read().where(~F.col("position").eqNullSafe(_UNLISTED))
-        calls = answers.groupBy(*keys).agg(
-            F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")
-        )
-        asked = F.lit(step).alias("step"), F.concat_ws(" ", *keys).alias("subject")
-        return calls.select(*asked, "n_records", "fetch_error")
-
-    def _ask(
-        self, step: str, wanted: DataFrame, shape: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+        self._ask("audio", picked.where(F.col("stream_no") != UNLISTED))
+
+    def _ask(self, step: str, wanted: DataFrame, shape: Shape | None = None) -> None:
         """Call the client's method `step` for each key in `wanted` that has no answer yet."""
-        keys, answers = _STEPS[step].keys, self._answers(step)
-        schema = StructType.fromDDL(answers.schema)
+        keys, answers = STEPS[step].keys, self.calls.answers(step)
+        schema = StructType.fromDDL(f"{answers.schema}, may_pass boolean")
         call = partial(self._connection.call, step, to_arrow_schema(schema))
+        given_up = self.calls.attempts(step).read().where(F.col("attempt_no") >= self._max_attempts)
+        settled = answers.read().select(*keys).union(given_up.select(*keys))
+        pending = lacking_key(wanted.select(*keys).distinct(), settled, keys)
         with scratch_scope(self._landed.spark):
-            pending = keep(lacking_key(wanted.select(*keys).distinct(), answers.read(), keys))
             for portion in self._portions(pending):
                 rows = portion.repartition(self._n_tasks, *keys).mapInArrow(call, schema)
-                answers.append(answers.next_commit(), shape(rows) if shape else rows)
+                with scratch_scope(self._landed.spark):
+                    self._store(step, shape(rows) if shape else rows)
+
+    def _store(self, step: str, replies: DataFrame) -> None:
+        """Make the calls behind `replies`, and commit each as an answer or as an attempt. The
+        records of a list that broke off for a passing reason are no answer either."""
+        keys = STEPS[step].keys
+        replies, n_open = keep_counted(replies, F.col("may_pass"))
+        if n_open:
+            failed, attempts = replies.where("may_pass"), self.calls.attempts(step)
+            outcomes = having_key(replies, failed, keys).groupBy(*keys)
+            outcomes = outcomes.agg(
+                F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")
+            )
+            earlier = self.calls.last_attempts(step).select(*keys, "attempt_no")
+            numbered = outcomes.join(earlier, keys, "left")
+            numbered = numbered.withColumn("attempt_no", F.zeroifnull("attempt_no") + 1)
+            attempts.append(attempts.next_commit(), numbered)
+            replies = lacking_key(replies, failed, keys)
+        answers = self.calls.answers(step)
+        answers.append(answers.next_commit(), replies)
+
+    @contextmanager
+    def _showing_open_calls(self, table: str, **shapes: Shape) -> Iterator[None]:
+        """After the block, give a landed `table` a provisional row for each open call of some
+        steps. During the block it has none, so that no answer ever stands beside its failure."""
+        provisional = self._landed.provisional(table)
+        if provisional.commits():
+            provisional.append(provisional.next_commit(), provisional.read().limit(0))
+        yield
+        rows = []
+        for step, shape in shapes.items():
+            if self.calls.attempts(step).commits():
+                as_answers = StructType.fromDDL(self.calls.answers(step).schema)
+                failed = shape(self.calls.open_calls(step).to(as_answers))
+                rows.append(failed.select(*provisional.columns))
+        if rows:
+            provisional.append(provisional.next_commit(), reduce(DataFrame.union, rows))
 
     def _ask_for_lists(self, step: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The elements of all lists that were read to their end, and a row for each other."""
         self._ask(step, wanted)
-        answers = self._answers(step).read()
+        answers = self.calls.answers(step).read()
         failed = answers.where(F.isnotnull("fetch_error") & F.isnull("position"))
         elements = answers.where(F.isnotnull("position"))
-        return lacking_key(elements, failed, _STEPS[step].keys), failed
+        return lacking_key(elements, failed, STEPS[step].keys), failed
 
     def _portions(self, keys: DataFrame) -> Iterator[DataFrame]:
-        n_portions = math.ceil(keys.count() / self._calls_per_commit)
+        keys, n_calls = keep_counted(keys)
+        n_portions = math.ceil(n_calls / self._calls_per_commit)
         if n_portions <= 1:
             yield keys
             return
@@ -155,12 +159,6 @@ class Harvest:
         for number in range(n_portions):
             yield ordered.where(F.col("portion") == number).drop("portion")
 
-    def _answers(self, step: str) -> AppendTable:
-        _, columns, table = _STEPS[step]
-        path = self._landed.path(table) if table else f"{self._landed.root}/lists/{step}"
-        schema = f"{columns}, position bigint, fetch_error string"
-        return AppendTable(self._landed.spark, path, schema)
-
     def _table(self, name: str) -> AppendTable:
         return AppendTable(self._landed.spark, self._landed.path(name), TABLES[name])
 
@@ -172,3 +170,21 @@ class Harvest:
 def _as_videos(answers: DataFrame) -> DataFrame:
     error = F.coalesce("fetch_error", F.when(F.isnull("position"), NOT_FOUND))
     return answers.withColumn("fetch_error", error).fillna({"watch_url": UNKNOWN_URL})
+
+
+def _as_tracks(failed_lists: DataFrame) -> DataFrame:
+    unknown = {
+        "lang_code": F.lit(PREFERRED_LANGUAGES[0]),
+        "srt": F.lit(None).cast("string"),
+        "position": F.lit(UNLISTED).cast("long"),
+    }
+    return failed_lists.withColumns(unknown)
+
+
+def _as_streams(failed_lists: DataFrame) -> DataFrame:
+    unknown = {"stream_no": F.lit(UNLISTED).cast("long"), "audio_only": F.lit(True)}
+    return failed_lists.drop("position").withColumns(unknown)
+
+
+def _unchanged(answers: DataFrame) -> DataFrame:
+    return answers

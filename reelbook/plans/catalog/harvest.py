@@ -3,15 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
-from reelbook.operators.harvesting import CALLS_PER_COMMIT, Harvest
+from reelbook.operators.harvesting import CALLS_PER_COMMIT, MAX_ATTEMPTS, Harvest
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.routing import route_seeds
 from reelbook.operators.transcripts import uncaptioned_videos
+from reelbook.sources.call_records import CallRecords
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.schemas import VIDEO
-from reelbook.workers.site_client import SiteClient
+from reelbook.workers.site_client import Connection, SiteClient
 from reelbook.workspace import frees_scratch, keep, output_path
 
 
@@ -26,6 +28,8 @@ def harvest_collections(
     output: str | None = None,
     connections: int | None = None,
     calls_per_commit: int = CALLS_PER_COMMIT,
+    max_attempts: int = MAX_ATTEMPTS,
+    pause_s: float = 1.0,
 ) -> DataFrame:
     """Land the requested collections from the site as a folder of tables for the other jobs.
 
@@ -34,13 +38,38 @@ def harvest_collections(
     or mistyped answer fails only its own video. Started again on the same `output`, the job makes
     only the calls whose answers are not committed there.
 
+    A timeout or a lost connection is no answer. The call is tried twice more, `pause_s` seconds and
+    then twice as long later. That is one attempt, and each later start makes another, up to
+    `max_attempts`. Whatever a late answer leads to, such as a video's captions, is landed too.
+
     The result has one row per call: its `step`, `subject`, `n_records` and `fetch_error`.
     """
     landed = Catalog(spark, output_path(spark, output, "landed"))
-    harvest = Harvest(landed, open_client, connections, calls_per_commit)
+    connection = Connection(open_client, pause_s=pause_s)
+    harvest = Harvest(landed, connection, connections, calls_per_commit, max_attempts)
     routed = keep(route_seeds(Catalog(spark, data_dir).read_seeds(urls), site))
     videos = keep(drop_failed(harvest.land_videos(harvest.land_entries(routed))).select(*VIDEO))
     harvest.land_captions(videos)
     harvest.land_streams(videos)
     harvest.land_audio(uncaptioned_videos(landed))
-    return harvest.log()
+    return harvest.calls.log().drop("is_open", "n_attempts")
+
+
+def failed_calls(
+    spark: SparkSession, landing_dir: str, *, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """List the calls of a harvest that have ever failed, to tell whether another start would help.
+
+    Each has its `step`, `subject`, `n_attempts`, its last `fetch_error` and a `status`: `recovered`
+    if it has succeeded since, `final` if the site refused it, `open` if the next start would make
+    it again, and `given_up` if that takes more than `max_attempts`.
+    """
+    calls = CallRecords(Catalog(spark, landing_dir)).log()
+    status = (
+        F.when(F.isnull("fetch_error"), "recovered")
+        .when(~F.col("is_open"), "final")
+        .when(F.col("n_attempts") < max_attempts, "open")
+        .otherwise("given_up")
+    )
+    troubled = calls.where("fetch_error is not null or n_attempts > 1")
+    return troubled.select("step", "subject", status.alias("status"), "n_attempts", "fetch_error")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.urls import DEFAULT_SITE, Site
 from reelbook.operators import reports, transcripts
-from reelbook.operators.harvesting import Harvest
+from reelbook.operators.harvesting import MAX_ATTEMPTS, Harvest
 from reelbook.operators.metadata import reportable
 from reelbook.operators.routing import route_seeds
 from reelbook.sources.audio_files import read_audio_files
 from reelbook.sources.catalog import Catalog, Urls
 from reelbook.sources.csv_exports import write_export_errors, write_report_file
 from reelbook.sources.schemas import COLLECTION, REQUESTED_ENTRY, VIDEO
-from reelbook.workers.site_client import SiteClient
+from reelbook.workers.site_client import Connection, SiteClient
 from reelbook.workers.speech import SpeechLoader
 from reelbook.workspace import keep, keep_only, new_output_path, output_path, write_table
 
@@ -29,13 +29,15 @@ def url_to_report(
     site: Site = DEFAULT_SITE,
     output: str | None = None,
     connections: int | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Read one playlist or channel from the site, and report on it as one CSV file in `output`.
 
     Only what the report needs is asked for: each video's preferred caption, and its streams and
     audio if that gives no text. The answers are landed in `landing_dir`, so a stopped run goes on
-    where it was. The first rows are shown, and every failure goes to `<output>_errors` with its
-    message. Without any row, as for another kind of URL, no CSV is written.
+    where it was, and up to `max_attempts` runs try the calls that failed for a passing reason. The
+    first rows are shown, and every failure goes to `<output>_errors` with its message. Without any
+    row, as for another kind of URL, no CSV is written.
     """
     landed = Catalog(spark, landing_dir)
     routed = route_seeds(landed.read_seeds([url]), site)
@@ -44,9 +46,9 @@ def url_to_report(
         return spark.createDataFrame([], schema).drop("request_id")
 
     output = output_path(spark, output, "report")
-    harvest = Harvest(landed, open_client, connections)
+    harvest = Harvest(landed, Connection(open_client), connections, max_attempts=max_attempts)
     described = keep_only(spark, lambda: _describe_from_site(harvest, landed, routed, load_model))
-    unlisted = routed.join(harvest.failures("entries"), COLLECTION).selectExpr(
+    unlisted = routed.join(harvest.calls.failures("entries"), COLLECTION).selectExpr(
         "'collection' as stage", "url", "'fetch_failed' as reason", "fetch_error as message"
     )
     errors = reports.entry_errors(described, "item_no")
@@ -99,7 +101,8 @@ def _describe_from_site(
     needy = transcripts.needs_transcription(captions)
     harvest.land_streams(needy)
     harvest.land_audio(needy)
-    failures = harvest.failures("streams").union(harvest.failures("audio").drop("stream_no"))
+    failures = harvest.calls.failures("audio").drop("stream_no")
+    failures = failures.union(harvest.calls.failures("streams"))
     speech = keep(transcripts.speech_summaries(needy, landed, load_model)).drop("message")
     explained = speech.join(failures.toDF(*VIDEO, "message"), VIDEO, "left")
     summaries = transcripts.with_speech(captions, explained)

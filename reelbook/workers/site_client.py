@@ -20,7 +20,10 @@ _BATCH_BYTES = 8 * 2**20
 
 
 class SiteClient(Protocol):
-    """Reads from the site. Each method gives any number of records, and raises if it fails."""
+    """Reads from the site. Each method gives any number of records, and raises if it fails.
+
+    `ConnectionError` and `TimeoutError` mean that the failure may pass. Any other is final.
+    """
 
     def entries(self, source_type: str, collection_key: str) -> Records:
         """The `video_id` of each entry, in order. A generator keeps long lists out of memory."""
@@ -59,8 +62,8 @@ class Connection:
         """Call `method` with the columns of each row, on one client per task.
 
         Each record comes back with those columns and its `position` from 0. A call that fails or
-        gives nothing ends in a row without a position, which has the `fetch_error`, if any. A
-        record that does not fit `schema` fails its call.
+        gives nothing ends in a row without a position, which has the `fetch_error`, if any, and
+        whether that `may_pass`. A record that does not fit `schema` fails its call.
         """
         client = cache(self.open_client)
         rows, size = [], 0
@@ -87,9 +90,9 @@ class Connection:
                     yield {}
                 return
             except Exception as error:
-                may_pass = isinstance(error, (ConnectionError, TimeoutError)) and position == 0
-                if not may_pass or attempt == self.attempts:
-                    yield {"fetch_error": reason_for(error)}
+                may_pass = isinstance(error, (ConnectionError, TimeoutError))
+                if not may_pass or position > 0 or attempt == self.attempts:
+                    yield {"fetch_error": reason_for(error), "may_pass": may_pass}
                     return
             time.sleep(self.pause_s * 2 ** (attempt - 1))
 

@@ -1,12 +1,14 @@
 import uuid
+from ast import literal_eval
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from reelbook.plans.catalog.harvest import harvest_collections
+from reelbook.plans.catalog.harvest import failed_calls, harvest_collections
 from reelbook.plans.reports.from_sources import url_to_report
+from reelbook.plans.reports.report import video_report
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO_FIELDS
 from reelbook.workers.site_client import Connection
@@ -149,6 +151,64 @@ def test_from_a_url_to_its_report_with_every_kind_of_failure(
     assert not set(map(repr, unneeded)) & set(calls)
 
 
+def shaky(client, outages):
+    """The same site, except that the calls in `outages` time out after their first record."""
+
+    class Shaky:
+        def __getattr__(self, step):
+            def call(*key):
+                for record in getattr(client(), step)(*key):
+                    yield record
+                    if (step, " ".join(map(str, key))) in outages:
+                        raise TimeoutError("timed out")
+
+            return call
+
+    return Shaky
+
+
+def test_a_later_start_makes_good_passing_failures_and_repeats_no_answered_call(
+    spark, land, tmp_path_factory, output
+):
+    tables = every_outcome()
+    data_dir, landed = land(**tables), Catalog(spark, output)
+    urls = Catalog(spark, data_dir).read_seeds()
+
+    def start(outages, **options):
+        folder = tmp_path_factory.mktemp("calls")
+        options |= {"open_client": shaky(client_of(tables, folder), outages), "connections": 1}
+        harvest_collections(spark, data_dir, output=output, pause_s=0, **options)
+        return {literal_eval(path.read_text()) for path in folder.iterdir()}
+
+    def statuses(**options):
+        failed = failed_calls(spark, output, **options).where("status != 'final'")
+        return {row[:2]: row[2:4] for row in rows_of(failed)}
+
+    outages = [
+        ("entries", "Channel @c"),
+        ("video", "spoken"),
+        ("languages", "empty"),
+        ("caption", "caption vi"),
+        ("streams", "silent"),
+        ("audio", "garbled 1"),
+    ]
+    first_calls = start(outages)
+    assert statuses() == dict.fromkeys(outages, ("open", 1))
+    timed_out = [
+        rows_of(landed[table].where("fetch_error = 'timed out'").select("video_id"))
+        for table in ("videos", "caption_tracks")
+    ]
+    assert timed_out == [[("spoken",)], [("broken",), ("caption",), ("empty",)]]
+    assert rows_of(landed["media_streams"].where("stream_no < 0")) == [("silent", -1, True, None)]
+
+    assert len(start(outages[:1], max_attempts=2) & first_calls) == len(outages)
+    expected = dict.fromkeys(outages, ("recovered", 2)) | {outages[0]: ("given_up", 2)}
+    assert statuses(max_attempts=2) == expected
+    assert start([], max_attempts=2) == set()
+    assert start([], max_attempts=3) == {("collection_items", "Channel", "@c")}
+    assert rows_of(video_report(spark, output, urls=urls)) == sql_rows("video_report", data_dir)
+
+
 def test_only_passing_failures_are_tried_again():
     failures = {
         "flaky": [TimeoutError(), ConnectionError()],
