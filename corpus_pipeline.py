@@ -32,17 +32,28 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words of a benchmark item, or all of a shorter one."""
+    """Drop documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty benchmark drops none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, ids unchanged, so that sources meet their weights."""
+    """Take each document up to three times, ids unchanged, so that sources meet their weights.
+
+    Null is the last source, a text without words is taken once, repeated rows are rounded one by
+    one, and ties are broken by hash. An empty table stays empty.
+    """
     return mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `size`, `shard` and `slot`. The copies of a text share a shard."""
+    """Add each row's `size`, `shard` and `slot`. The copies of a text share a shard.
+
+    A null text counts as empty, ties are broken by hash, and repeated rows get consecutive slots.
+    An empty table stays empty, with the added columns.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
