@@ -1,12 +1,12 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar and others, 2020).
 
-Every word is masked in turn and predicted from its neighbours on both sides. The prediction has
-two factors, so that it costs the same for any vocabulary: a window network gives the word's
-class, and the corpus counts give the word within its class. The commonest words are classes of
-their own, and the others are classed by how they begin and end. Every word has its own count.
+Every word is masked in turn and predicted by a network from its neighbours on both sides. The
+vocabulary is a table of all words in the corpus, and each of them has an input and an output of
+its own in the network, whose size grows with their number. Words are ranked by their counts, in
+powers of two, and then by how they begin and end, so that neighbouring ranks behave alike.
 
-The network learns from all documents. They are dealt into shards, each task trains a copy on
-its shard, and the copies are averaged before the next wave of shards begins.
+The network learns from all texts. They are dealt into shards, each task trains a copy on its
+shard, and the copies are averaged before the next wave of shards begins.
 """
 
 import math
@@ -16,160 +16,181 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import quotient
-from reelbook.llm.corpus import map_texts, plain_texts
+from reelbook.functions.text import collect_in_order
+from reelbook.llm.corpus import DOCUMENT, keyed_texts, map_texts, text_of
 from reelbook.llm.workers import masked_words
 from reelbook.llm.workers.ragged import per_group
 from reelbook.llm.workers.window_network import WindowNetwork
+from reelbook.operators.joins import lookup
+from reelbook.operators.sequences import Sequences, count_before
 from reelbook.settings import SHUFFLE_PARTITIONS, Setting
-from reelbook.workspace import keep
+from reelbook.workspace import keep, keep_counted, keep_observed, keep_only
 
-# The most words whose counts are broadcast; the others are joined. It never changes a result.
-BROADCAST_WORDS = Setting("spark.reelbook.broadcastWords", 2**19)
-_LONGEST_BROADCAST_WORD = 48
+# The most words whose ranks are broadcast; the others are joined. It never changes a result.
+BROADCAST_WORDS = Setting("spark.reelbook.broadcastWords", 2**20)
 
-_MODELS_PER_AVERAGE = 32
+# A shard has this many words for each row of the network, so that it outweighs the model it sends.
+_SHARD_WORDS_PER_ROW = 96
+
+_MODELS_PER_AVERAGE = 16
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network, and how its training is divided.
 
-    It sees `reach` words on either side. The `n_embedded` commonest have embeddings of their own,
-    and the others share one per form. Each of the `epochs` has up to `waves` waves of shards.
+    It sees `reach` words on either side. Its tables have eight rows per square root of the number
+    of words, from `least_rows` to `most_rows`; that bounds what is broadcast, and leaves no word
+    out. Shards grow with the tables unless `shard_words` is given. An epoch has one more wave for
+    each doubling of the shards, and a corpus with fewer shards than `least_waves` is gone through
+    again. The `epochs` all use the same shards.
     """
 
     reach: int = 2
-    n_embedded: int = 4096
     embedding: int = 16
     hidden: int = 32
-    n_classes: int = 64
+    least_rows: int = 2**12
+    most_rows: int = 2**18
+    shard_words: int | None = None
+    least_waves: int = 3
     epochs: int = 1
-    waves: int = 3
-    shard_words: int = 2**19
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `ranks` of all `n_words` words, their `n_uses` in all, and the `common` ones' ranks."""
+
+    ranks: DataFrame
+    n_words: int
+    n_uses: int
+    common: Broadcast
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, its lexicon, and the table of every `word`'s `count`."""
+    """A vocabulary, and a network with the weights that it learnt."""
 
+    vocabulary: Vocabulary
     network: WindowNetwork
     weights: Broadcast
-    lexicon: Broadcast
-    counts: DataFrame
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count and learn all words of all `docs`. Words lie between ASCII white space.
 
-    The model does not depend on how `docs` is partitioned. A repeated row counts each time, but
-    the network sees it once. Without any words, the model finds all classes equally likely.
+    The model does not depend on how `docs` is partitioned: words that tie are ranked by their
+    hash. A repeated text counts each time, but the network sees it once. Without any words, the
+    model finds all digits of a rank equally likely.
     """
-    texts, context = plain_texts(docs), docs.sparkSession.sparkContext
-    counted = map_texts(texts, masked_words.count_words, "word string, form int, count long")
-    counts = keep(counted.groupBy("word", "form").agg(F.sum("count").alias("count")))
-    lexicon = context.broadcast(_lexicon(counts, training))
-
-    n_inputs = masked_words.FIRST_WORD_INPUT + training.n_embedded
-    network = WindowNetwork(
-        n_inputs, training.n_classes, training.reach, training.embedding, training.hidden
-    )
-    class_counts = lexicon.value["class_counts"]
-    weights = context.broadcast(network.initial_weights(class_counts, training.seed))
-
-    n_shards = math.ceil(class_counts.sum() / training.shard_words)
-    n_waves = min(training.waves, n_shards)
-    for epoch in range(training.epochs):
-        lot = F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id", "text")
-        dealt = texts.select("text", lot.alias("lot"), F.pmod(lot, n_shards).alias("shard"))
-        for wave in range(n_waves):
-            shards = dealt.where(F.col("shard") % n_waves == wave)
-            train = per_group(masked_words.train_shard, network, lexicon, weights)
-            for average in _train_and_average(shards, train, n_shards).collect():
-                weights = context.broadcast(np.frombuffer(average.weights, np.float32))
-    return MaskedModel(network, weights, lexicon, counts.drop("form"))
+    return _train(docs, training)[0]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each document's `n_words`, the sum of their conditional log-probabilities as
     `log_likelihood`, and its `pseudo_perplexity`, which is low for text like the model's own.
 
-    A word that the model never saw counts as seen once. A null or blank text has no words, a
-    log-likelihood of 0 and a null perplexity.
+    The words that the model never saw share the rank after its last. A null or blank text has no
+    words, a log-likelihood of 0 and a null perplexity.
     """
-    scored = map_texts(
-        plain_texts(docs),
-        partial(masked_words.score_batches, model.network, model.lexicon, model.weights),
-        "doc_id long, n_words long, log_likelihood double, rare_words array<string>",
-    )
-    scored = keep(scored.withColumn("row_no", F.monotonically_increasing_id()))
-    rare = scored.select("row_no", F.explode("rare_words").alias("word"))
-    # Whole numbers add up alike in any order.
-    log_count = F.round(F.log("count") * 2**30).cast("long")
-    owed = (
-        rare.join(model.counts.select("word", log_count.alias("log_count")), "word")
-        .groupBy("row_no")
-        .agg((F.sum("log_count") / 2**30).alias("owed"))
+    return _score(docs, _encode(docs, model.vocabulary), model)
+
+
+def score_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """`score_documents` under the model of the same `docs`, which are encoded only once."""
+    model, encoded = _train(docs, training)
+    return _score(docs, encoded, model)
+
+
+def _train(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the encoded texts that it learnt from."""
+    vocabulary, context = _rank_words(docs), docs.sparkSession.sparkContext
+    n_rows = min(max(8 * math.isqrt(vocabulary.n_words), training.least_rows), training.most_rows)
+    sizes = training.reach, training.embedding, training.hidden
+    network = WindowNetwork(vocabulary.n_words + 1, n_rows, *sizes)
+
+    n_shards = 1 + vocabulary.n_uses // (training.shard_words or _SHARD_WORDS_PER_ROW * n_rows)
+    n_waves = min(max(n_shards.bit_length(), training.least_waves), n_shards)
+    per_wave = math.ceil(n_shards / n_waves)
+
+    def deal() -> DataFrame:
+        lots = {"wave": _lot(training.seed, n_waves), "shard": _lot(~training.seed, per_wave)}
+        return _encode(docs, vocabulary).withColumns(lots).sortWithinPartitions("wave")
+
+    dealt = keep_only(docs.sparkSession, deal)
+    weights = context.broadcast(network.initial_weights(training.seed))
+    n_turns = training.epochs * max(n_waves, training.least_waves)
+    for turn in range(n_turns if vocabulary.n_uses else 0):
+        train = per_group(masked_words.train_shard, network, weights, 1 - turn / n_turns)
+        shards = dealt.where(F.col("wave") == turn % n_waves)
+        for average in _train_and_average(shards, train, per_wave).collect():
+            weights.unpersist()
+            weights = context.broadcast(np.frombuffer(average.weights, np.float32))
+    return MaskedModel(vocabulary, network, weights), dealt.drop("wave", "shard")
+
+
+def _lot(seed: int, n_lots: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "text_key"), F.lit(n_lots))
+
+
+def _rank_words(docs: DataFrame) -> Vocabulary:
+    texts = docs.select(text_of().alias("text"))
+    counted = map_texts(texts, masked_words.count_words, "word long, form long, count long")
+    counts = counted.groupBy("word").agg(F.min("form").alias("form"), F.sum("count").alias("count"))
+    counts = counts.withColumn("rarity", -F.length(F.bin("count")))
+    counts, n_uses = keep_observed(counts, F.zeroifnull(F.sum("count")))
+    in_order = Sequences.by_range(counts.drop("count"), [], ["rarity", "form", "word"])
+    ranked = in_order.scan(rank=count_before())
+    ranks, n_words = keep_counted(ranked.rows.select("word", "rank"))
+    common = ranks.where(F.col("rank") < BROADCAST_WORDS.of(docs)).toArrow().sort_by("word")
+    common = [column.to_numpy() for column in common.columns]
+    return Vocabulary(ranks, n_words, n_uses, docs.sparkSession.sparkContext.broadcast(common))
+
+
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each different text as its `text_key`, `ranks` and `rare_ranks`."""
+    encoded = map_texts(
+        keyed_texts(docs).drop("doc_id"),
+        partial(masked_words.encode_batches, vocabulary.common, vocabulary.n_words),
+        "text_key binary, ranks binary, rare_words array<long>",
     )
-    log_likelihood = F.col("log_likelihood") + F.zeroifnull("owed")
-    return scored.join(owed, "row_no", "left").select(
-        "doc_id",
-        "n_words",
-        log_likelihood.alias("log_likelihood"),
-        F.exp(F.try_divide(-log_likelihood, "n_words")).alias("pseudo_perplexity"),
-    )
-
+    if len(vocabulary.common.value[0]) == vocabulary.n_words:
+        return encoded.dropDuplicates(["text_key"]).withColumnRenamed("rare_words", "rare_ranks")
 
-def _lexicon(counts: DataFrame, training: Training) -> dict:
-    """The commonest words, and the classes: half for single words, half for the commonest forms,
-    of which the last takes all other forms too."""
-    form_counts = np.zeros(masked_words.N_FORMS, np.int64)
-    for form, count in counts.groupBy("form").sum("count").collect():
-        form_counts[form] = count
-
-    n_single = training.n_classes // 2
-    common = _commonest(counts, max(training.n_embedded, n_single))
-    common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    word_counts, forms = common["count"].to_numpy(), common["form"].to_numpy()
-
-    np.subtract.at(form_counts, forms[:n_single], word_counts[:n_single])
-    form_ranks = np.argsort(np.argsort(-form_counts, kind="stable"))
-    form_classes = np.minimum(n_single + form_ranks, training.n_classes - 1)
-    class_counts = np.bincount(form_classes, form_counts, training.n_classes)
-    class_counts[: min(n_single, len(common))] = word_counts[:n_single]
-    return {
-        "words": common["word"].combine_chunks(),
-        "counts": word_counts,
-        "form_classes": form_classes,
-        "class_counts": class_counts,
-    }
-
-
-def _commonest(counts: DataFrame, n_needed: int) -> DataFrame:
-    """The commonest short words: as many as may be broadcast, and at least `n_needed`."""
-    short = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    band = F.floor(4 * F.log2("count")).alias("band")
-    n_words, lowest_band, most = 0, math.inf, BROADCAST_WORDS.of(counts)
-    for number, size in sorted(short.groupBy(band).count().collect(), reverse=True):
-        if n_words + size > most:
-            break
-        n_words, lowest_band = n_words + size, number
-    if n_words < n_needed:
-        return short.orderBy(F.desc("count"), "word").limit(n_needed)
-    return short.where(band >= lowest_band)
+    encoded = keep(encoded)
+    rare = encoded.select("text_key", F.posexplode("rare_words").alias("place", "word"))
+    ranks = collect_in_order(F.coalesce("rank", F.lit(vocabulary.n_words)), F.col("place"))
+    found = lookup(rare, vocabulary.ranks, ["word"], "left").groupBy("text_key")
+    distinct = encoded.drop("rare_words").dropDuplicates(["text_key"])
+    return distinct.join(found.agg(ranks.alias("rare_ranks")), "text_key", "left")
 
 
 def _train_and_average(shards: DataFrame, train: Callable, n_shards: int) -> DataFrame:
     """At most one row of `weights`: the mean of the shards' models, taken in a tree."""
     schema = "shard long, n_words long, weights binary"
-    spread = shards.repartition(SHUFFLE_PARTITIONS.of(shards), "shard")
-    models = spread.dropDuplicates(["shard", "lot"]).groupBy("shard").applyInArrow(train, schema)
+    n_tasks = min(n_shards, SHUFFLE_PARTITIONS.of(shards))
+    numbered = shards.withColumn("shard", F.col("shard").cast("int"))
+    models = numbered.repartitionById(n_tasks, "shard").groupBy("shard").applyInArrow(train, schema)
     while n_shards > 1:
         merged = models.withColumn("group", quotient(F.col("shard"), _MODELS_PER_AVERAGE))
         models = merged.groupBy("group").applyInArrow(masked_words.average_models, schema)
         n_shards = math.ceil(n_shards / _MODELS_PER_AVERAGE)
     return models
+
+
+def _score(docs: DataFrame, encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    scores = map_texts(
+        encoded,
+        partial(masked_words.score_batches, model.network, model.weights),
+        "text_key binary, n_words long, log_likelihood double",
+    )
+    return lookup(keyed_texts(docs).select(*DOCUMENT), keep(scores), ["text_key"]).select(
+        "doc_id",
+        "n_words",
+        "log_likelihood",
+        F.exp(F.try_divide(-F.col("log_likelihood"), "n_words")).alias("pseudo_perplexity"),
+    )

@@ -13,7 +13,7 @@ from reelbook.llm.main_text import extract_main_text
 from reelbook.llm.mixing import assign_copies
 from reelbook.llm.near_duplicates import Resemblance, find_near_duplicates
 from reelbook.llm.periodic_runs import find_periodic_runs
-from reelbook.llm.pseudo_likelihood import score_documents, train_masked_model
+from reelbook.llm.pseudo_likelihood import score_corpus
 from reelbook.llm.quality import BASE_RULES, judge_documents
 from reelbook.llm.secret_scan import find_secrets, plant_secrets, train_tagger
 from reelbook.llm.sharding import assign_shards
@@ -112,8 +112,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked model of the whole corpus."""
-    docs = read_table(spark, folder, "documents")
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(read_table(spark, folder, "documents"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

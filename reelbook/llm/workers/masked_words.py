@@ -1,7 +1,7 @@
-"""Counting words, and training and applying the window network on batches of texts.
+"""Counting words, turning texts into ranks, and training and applying the window network on them.
 
-A *lexicon* is a dict of the frequent `words`, commonest first, their `counts`, the class of each
-form (`form_classes`) and the number of words in each class (`class_counts`).
+A word is known by its 64-bit hash. An encoded text has its `ranks` as bytes. A word that was not
+broadcast has the rank `unknown` there, and `rare_ranks` lists the true ones of those in order.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,20 +9,14 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from reelbook.llm.workers.ragged import as_lists, raw_bytes, replace_text, slices, sums, to_numpy
-from reelbook.llm.workers.window_network import OUTSIDE, WindowNetwork, Windows
+from reelbook.llm.workers.window_network import WindowNetwork, strips_of
 from reelbook.llm.workers.words import Words
 
-# A word's form is its last byte and which of these ranges its first byte lies in: punctuation,
-# digits, capitals, small letters, Latin letters beyond ASCII, and other scripts.
+# The first bytes of digits, capitals, small letters, Latin letters beyond ASCII and other scripts.
 _FIRST_BYTE_BOUNDS = np.frombuffer(b"0Aa\x80\xc9", np.uint8)
-N_FORMS = (len(_FIRST_BYTE_BOUNDS) + 1) * 256
-
-# Inputs are numbered: the outside, the forms, then the commonest words.
-FIRST_WORD_INPUT = OUTSIDE + 1 + N_FORMS
 
 _SLICES_PER_COUNT = 16
 
@@ -32,90 +26,97 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = map(_count_slice, slices(batches))
     while tables := list(islice(pending, _SLICES_PER_COUNT)):
         counts = pa.concat_tables(tables)
-        totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        for part in totals.to_batches():
-            words, count = part["word"], part["count_sum"]
-            yield pa.record_batch({"word": words, "form": _forms(words), "count": count})
+        words = counts.group_by("word", use_threads=False)
+        totals = words.aggregate([("form", "min"), ("count", "sum")])
+        yield from totals.rename_columns({"form_min": "form", "count_sum": "count"}).to_batches()
+
+
+def encode_batches(
+    common: Broadcast, unknown: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by `ranks`, given the ascending `common` words and their ranks. If there are
+    more words than those, `rare_words` lists the ones whose ranks are still to be looked up."""
+    known, ranks_of_known = (np.append(column, unknown) for column in common.value)
+    dtype = _rank_type(unknown)
+    for batch in slices(batches):
+        words = Words.split(batch["text"])
+        hashes = words.hashes().view(np.int64)
+        places = known[:-1].searchsorted(hashes)
+        ranks = np.where(known[places] == hashes, ranks_of_known[places], unknown).astype(dtype)
+        rare = words.where((ranks == unknown) & (len(known) <= unknown))
+        buffers = map(pa.py_buffer, (words.offsets * dtype.itemsize, ranks[words.codes]))
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, *buffers])
+        yield replace_text(
+            batch,
+            ranks=encoded.cast(pa.binary()),
+            rare_words=as_lists(hashes[rare.codes], rare.offsets),
+        )
 
 
-def train_shard(
-    network: WindowNetwork, lexicon: Broadcast, start: Broadcast, shard: pa.Table
-) -> pa.Table:
+def train_shard(network: WindowNetwork, start: Broadcast, pace: float, shard: pa.Table) -> pa.Table:
     """One row of the `weights` that training on a `shard`'s `n_words` makes of those at `start`."""
     number = shard["shard"][0].as_py()
-    words = Words.split(shard.sort_by("lot")["text"].combine_chunks())
-    n_known = max(network.n_inputs - FIRST_WORD_INPUT, network.n_classes // 2)
-    ranks = _ranks(words.distinct, lexicon.value["words"][:n_known])
-    windows, classes = _encode(network, lexicon.value, words, ranks)
-    weights = network.train(start.value, windows, classes[words.codes], seed=number)
-    return _model_row(number, len(words.codes), weights)
+    (texts,) = shard.sort_by("text_key").combine_chunks().to_batches()
+    ranks, offsets = _decode(network, texts)
+    strips = strips_of(ranks, offsets, network.reach)
+    return _model_row(number, len(ranks), network.train(start.value, strips, pace, seed=number))
 
 
 def average_models(models: pa.Table) -> pa.Table:
     """The rows of `weights` in one `group` as one, each counting by its `n_words`."""
-    models = models.sort_by("shard")
-    weights = [np.frombuffer(data, np.float32) for data in models["weights"].to_pylist()]
     n_words = models["n_words"].to_numpy()
-    mean = np.average(weights, axis=0, weights=n_words if n_words.any() else None)
+    shares = n_words / n_words.sum() if n_words.any() else np.full(len(models), 1 / len(models))
+    mean = sum(
+        shares[row] * np.frombuffer(models["weights"][row].as_buffer(), np.float32)
+        for row in np.argsort(models["shard"].to_numpy())
+    )
     return _model_row(models["group"][0].as_py(), int(n_words.sum()), mean.astype(np.float32))
 
 
 def score_batches(
-    network: WindowNetwork,
-    lexicon: Broadcast,
-    weights: Broadcast,
-    batches: Iterable[pa.RecordBatch],
+    network: WindowNetwork, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by `n_words`, its `rare_words` and a `log_likelihood` that still lacks the
-    logs of those words' counts, which the lexicon does not hold."""
-    log_counts = np.log(np.append(lexicon.value["counts"], 1))
-    log_class_counts = np.log(lexicon.value["class_counts"] + 1)
-    for batch in slices(batches):
-        words = Words.split(batch["text"])
-        ranks = _ranks(words.distinct, lexicon.value["words"])
-        windows, classes = _encode(network, lexicon.value, words, ranks)
-        of_classes = network.log_probabilities(weights.value, windows, classes[words.codes])
-        within_classes = words.total(log_counts[ranks] - log_class_counts[classes], np.float64)
-        rare = words.where(ranks < 0)
-        yield replace_text(
-            batch,
-            n_words=words.lengths,
-            log_likelihood=sums(of_classes, words.offsets, np.float64) + within_classes,
-            rare_words=as_lists(rare.distinct.take(rare.codes), rare.offsets),
+    """For encoded texts, their `text_key`, `n_words` and `log_likelihood`."""
+    for batch in batches:
+        ranks, offsets = _decode(network, batch)
+        strips = strips_of(ranks, offsets, network.reach)
+        of_words = network.log_probabilities(weights.value, strips)
+        yield pa.record_batch(
+            {
+                "text_key": batch["text_key"],
+                "n_words": np.diff(offsets),
+                "log_likelihood": sums(of_words, offsets, np.float64),
+            }
         )
 
 
 def _count_slice(batch: pa.RecordBatch) -> pa.Table:
     words = Words.split(batch["text"])
     counts = np.bincount(words.codes, minlength=len(words.distinct))
-    return pa.table({"word": words.distinct, "count": counts}).filter(counts > 0)
-
-
-def _ranks(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """The position of each of the distinct `words` in `known`, or -1."""
-    places = to_numpy(pc.index_in(known, words).fill_null(len(words)))
-    ranks = np.full(len(words) + 1, -1)
-    ranks[places] = np.arange(len(known))
-    return ranks[:-1]
-
-
-def _forms(words: pa.Array) -> np.ndarray:
-    data, offsets = raw_bytes(words)
-    data = np.append(data, np.uint8(0))
-    first_kinds = _FIRST_BYTE_BOUNDS.searchsorted(data[offsets[:-1]], "right")
-    return (first_kinds * 256 + data[offsets[1:] - 1]).astype(np.int32)
-
-
-def _encode(
-    network: WindowNetwork, lexicon: dict, words: Words, ranks: np.ndarray
-) -> tuple[Windows, np.ndarray]:
-    """The windows of `words`, and the class of each distinct word."""
-    forms = _forms(words.distinct)
-    has_input = (ranks >= 0) & (ranks < network.n_inputs - FIRST_WORD_INPUT)
-    inputs = np.where(has_input, FIRST_WORD_INPUT + ranks, OUTSIDE + 1 + forms)
-    has_class = (ranks >= 0) & (ranks < network.n_classes // 2)
-    classes = np.where(has_class, ranks, lexicon["form_classes"][forms])
-    return Windows.over(inputs[words.codes], words.offsets, network.reach), classes
+    columns = {"word": words.hashes().view(np.int64), "form": _forms(words), "count": counts}
+    return pa.table(columns).filter(counts > 0)
+
+
+def _forms(words: Words) -> np.ndarray:
+    """For each distinct word, a number for the kind of its first byte and for its last two."""
+    data, offsets = raw_bytes(words.distinct)
+    data, starts, stops = np.append(data, np.uint8(0)), offsets[:-1], offsets[1:]
+    first_kinds = _FIRST_BYTE_BOUNDS.searchsorted(data[starts], "right")
+    return (first_kinds * 256 + data[stops - 1]) * 256 + data[np.maximum(stops - 2, starts)]
+
+
+def _rank_type(unknown: int) -> np.dtype:
+    return np.min_scalar_type(unknown).newbyteorder("<")
+
+
+def _decode(network: WindowNetwork, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of encoded texts as a ragged array."""
+    unknown = network.n_words - 1
+    (data, offsets), dtype = raw_bytes(texts["ranks"]), _rank_type(unknown)
+    ranks = data.view(dtype).astype(np.int64)
+    if len(rare_ranks := to_numpy(texts["rare_ranks"].flatten())):
+        ranks[ranks == unknown] = rare_ranks
+    return ranks, offsets // dtype.itemsize
 
 
 def _model_row(shard: int, n_words: int, weights: np.ndarray) -> pa.Table:

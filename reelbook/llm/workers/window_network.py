@@ -1,135 +1,242 @@
-"""A small network that predicts the class of a masked word from its neighbours on both sides."""
+"""A small network that predicts a masked word from its neighbours on both sides.
+
+Words are known by their rank in the vocabulary. The output is a hierarchical softmax (Morin and
+Bengio, 2005): a rank is spelt as digits, fewer for commoner words, and each digit is predicted
+from the window and the digits before it. So any number of words costs a few small softmaxes.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from reelbook.llm.workers.ragged import owners
 
-# The input that stands for the places before and after a text.
+# What stands for the places before and after a text. Words follow, as their rank plus 1.
 OUTSIDE = 0
 
-_TRAINING_BATCH = 2048
-_SCORING_BATCH = 4096
-_LEARNING_RATE = 0.01
+_DIGIT_BITS = 5
+_BASE = 2**_DIGIT_BITS
+_MOST_DIGITS = 8
 
+# The first digit also says how many follow, so that each length of code has these many of them.
+_HEADS = _BASE // _MOST_DIGITS
+_FIRST_RANKS = np.cumsum([0, *(_HEADS * _BASE**length for length in range(_MOST_DIGITS))])
 
-@dataclass(frozen=True)
-class Windows:
-    """Texts as one array of `inputs` with room between them, and the `centres` of all windows."""
+_STRIP_WORDS = 16
+_MOST_STRIPS_PER_STEP = 128
+_LEAST_STEPS = 512
+_DENSE_RATE = 0.008
+_ROW_RATE = 0.3
 
-    inputs: np.ndarray
-    centres: np.ndarray
-    reach: int
 
-    @classmethod
-    def over(cls, inputs: np.ndarray, offsets: np.ndarray, reach: int) -> "Windows":
-        """A window around every element of a ragged array."""
-        centres = np.arange(len(inputs)) + reach * (owners(offsets) + 1)
-        spaced = np.full(len(inputs) + reach * len(offsets), OUTSIDE, np.int32)
-        spaced[centres] = inputs
-        return cls(spaced, centres, reach)
+def spell(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For the first digit, the second and so on: which `ranks` have one, the number that their
+    earlier digits form, and the digit. No rank's digits begin another's."""
+    n_left = _FIRST_RANKS.searchsorted(ranks, "right") - 1
+    codes = (_HEADS * n_left << _DIGIT_BITS * n_left) + ranks - _FIRST_RANKS[n_left]
+    which = np.arange(len(ranks))
+    while len(which):
+        so_far = codes >> _DIGIT_BITS * n_left
+        yield which, so_far >> _DIGIT_BITS, so_far & _BASE - 1
+        goes_on = np.flatnonzero(n_left)
+        which, codes, n_left = which[goes_on], codes[goes_on], n_left[goes_on] - 1
+
+
+def strips_of(ranks: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """Texts as rows of a few consecutive words with `reach` more on either side. No text is within
+    reach of another. A word is then embedded about once, and not once per window."""
+    n_places = len(ranks) + reach * len(offsets)
+    spaced = np.full(n_places + _STRIP_WORDS + reach, OUTSIDE, np.int64)
+    spaced[np.arange(len(ranks)) + reach * (owners(offsets) + 1)] = ranks + 1
+    rows = np.lib.stride_tricks.sliding_window_view(spaced, _STRIP_WORDS + 2 * reach)
+    return rows[::_STRIP_WORDS]
+
+
+class Layers(NamedTuple):
+    """Views of a model's weights, which lie in one flat array so that they are easy to average."""
+
+    words: np.ndarray
+    prefixes: np.ndarray
+    into_hidden: np.ndarray
+    hidden_biases: np.ndarray
+    into_digits: np.ndarray
+    digit_biases: np.ndarray
 
-    def contexts(self, which: np.ndarray | slice) -> np.ndarray:
-        """The inputs of some windows, one row each, with the centre masked out."""
-        steps = np.concatenate([np.arange(-self.reach, 0), np.arange(1, self.reach + 1)])
-        return self.inputs[self.centres[which, None] + steps]
+
+class Gradient(NamedTuple):
+    """The rows of the two tables that a step uses with their slopes, and all other slopes."""
+
+    words: tuple[np.ndarray, np.ndarray]
+    prefixes: tuple[np.ndarray, np.ndarray]
+    dense: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of `reach` words per side, one tanh layer and a softmax over `n_classes`.
+    """Embeddings of `reach` words per side, one rectified layer, and a softmax per digit.
 
-    All weights lie in one flat array, so that models are easy to send and to average.
+    Each of the `n_words` has an embedding of its own: the sum of two rows, chosen by the remainder
+    and the quotient of its number over `n_rows` (Shi and others, 2020). The digits before a digit
+    choose one of `n_rows` further rows, which is added to the hidden layer.
     """
 
-    n_inputs: int
-    n_classes: int
+    n_words: int
+    n_rows: int
     reach: int
     embedding: int
     hidden: int
 
-    def initial_weights(self, class_counts: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights that predict every class by its frequency alone."""
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights that find all digits equally likely."""
         weights = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
-        embeddings, into_hidden, _, _, class_biases = self._layers(weights)
-        random = np.random.default_rng(seed)
-        embeddings[:] = random.normal(0, 0.1, embeddings.shape)
-        into_hidden[:] = random.normal(0, into_hidden.shape[1] ** -0.5, into_hidden.shape)
-        class_biases[:, 0] = np.log((class_counts + 1) / (class_counts + 1).sum())
+        layers, random = self.layers(weights), np.random.default_rng(seed)
+        layers.words[:] = random.normal(0, 0.1, layers.words.shape)
+        spread = len(layers.into_hidden) ** -0.5
+        layers.into_hidden[:] = random.normal(0, spread, layers.into_hidden.shape)
+        layers.hidden_biases[:] = 0.5
         return weights
 
-    def log_probabilities(
-        self, weights: np.ndarray, windows: Windows, classes: np.ndarray
-    ) -> np.ndarray:
-        """For every window, the log-probability of its centre's class."""
-        result = np.empty(len(classes), np.float32)
-        for first in range(0, len(classes), _SCORING_BATCH):
-            some = slice(first, first + _SCORING_BATCH)
-            *_, logits = self._forward(weights, windows.contexts(some))
-            chosen = logits[classes[some], np.arange(logits.shape[1])]
-            result[some] = chosen - np.log(np.exp(logits).sum(axis=0))
-        return result
-
-    def train(
-        self, weights: np.ndarray, windows: Windows, classes: np.ndarray, seed: int
-    ) -> np.ndarray:
-        """The weights after one pass of Adam over all windows in a shuffled order."""
-        weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-        order = np.random.default_rng(seed).permutation(len(classes))
-        for step, first in enumerate(range(0, len(order), _TRAINING_BATCH), start=1):
-            some = order[first : first + _TRAINING_BATCH]
-            gradient = self.gradient(weights, windows.contexts(some), classes[some])
+    def layers(self, weights: np.ndarray) -> Layers:
+        """The parts of `weights`."""
+        return Layers(*_views(weights, self._shapes))
+
+    def log_probabilities(self, weights: np.ndarray, strips: np.ndarray) -> np.ndarray:
+        """The log-probability of every word in `strips`, given its window."""
+        layers, results = self.layers(weights), []
+        for first in range(0, len(strips), _MOST_STRIPS_PER_STEP):
+            _, windows, ranks = self._windows(layers, strips[first : first + _MOST_STRIPS_PER_STEP])
+            hidden = windows @ layers.into_hidden + layers.hidden_biases
+            results.append(np.zeros(len(ranks), weights.dtype))
+            for depth, which, prefixes, digits in self._digits(ranks):
+                _, logits = self._digit_logits(layers, hidden, depth, which, prefixes)
+                chosen = logits[digits, np.arange(len(which))]
+                results[-1][which] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return np.concatenate(results)
+
+    def train(self, weights: np.ndarray, strips: np.ndarray, pace: float, seed: int) -> np.ndarray:
+        """The weights after one pass over `strips` in a shuffled order, at `pace` times the usual
+        rates: Adagrad for the table rows that a step uses, and Adam for the other weights."""
+        weights = weights.copy()
+        layers = self.layers(weights)
+        dense = weights[layers.words.size + layers.prefixes.size :]
+        mean, square = np.zeros_like(dense), np.zeros_like(dense)
+        wear = [np.full(len(table), 0.1, np.float32) for table in layers[:2]]
+
+        order = np.random.default_rng(seed).permutation(len(strips))
+        per_step = min(1 + len(order) // _LEAST_STEPS, _MOST_STRIPS_PER_STEP)
+        for step, first in enumerate(range(0, len(order), per_step), start=1):
+            gradient = self.gradient(layers, strips[order[first : first + per_step]])
+            for table, worn, (rows, slopes) in zip(layers, wear, gradient, strict=False):
+                worn[rows] += np.einsum("ij,ij->i", slopes, slopes) / table.shape[1]
+                table[rows] -= slopes * (pace * _ROW_RATE / np.sqrt(worn[rows]))[:, None]
             # The tiny terms keep the moments of unused weights from decaying into slow denormals.
-            mean += 0.1 * (gradient - mean + 1e-20)
-            square += 0.01 * (gradient * gradient - square + 1e-20)
-            rate = _LEARNING_RATE * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= rate * mean / (np.sqrt(square) + 1e-6)
+            mean += 0.1 * (gradient.dense - mean + 1e-20)
+            square += 0.01 * (gradient.dense**2 - square + 1e-20)
+            rate = pace * _DENSE_RATE * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            dense -= rate * mean / (np.sqrt(square) + 1e-4)
         return weights
 
-    def gradient(
-        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
-    ) -> np.ndarray:
-        """The gradient of the mean negative log-probability of `classes`."""
-        _, into_hidden, _, into_classes, _ = self._layers(weights)
-        embedded, hidden, logits = self._forward(weights, contexts)
-        errors = np.exp(logits, out=logits)
-        errors *= 1 / (errors.sum(axis=0) * len(classes))
-        errors[classes, np.arange(len(classes))] -= 1 / len(classes)
-        hidden_errors = (into_classes.T @ errors) * (1 - hidden * hidden)
-
-        gradient = np.zeros_like(weights)
-        _, by_into_hidden, by_hidden_bias, by_into_classes, by_class_bias = self._layers(gradient)
-        by_into_classes[:], by_into_hidden[:] = errors @ hidden.T, hidden_errors @ embedded
-        by_class_bias[:, 0], by_hidden_bias[:, 0] = errors.sum(axis=1), hidden_errors.sum(axis=1)
-        cells = contexts.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        np.add.at(gradient, cells.ravel(), (hidden_errors.T @ into_hidden).ravel())
-        return gradient
-
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Embedded contexts by row; hidden units and logits, the greatest being 0, by column."""
-        embeddings, into_hidden, hidden_biases, into_classes, class_biases = self._layers(weights)
-        embedded = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(into_hidden @ embedded.T + hidden_biases)
-        logits = into_classes @ hidden
-        logits += class_biases
+    def gradient(self, layers: Layers, strips: np.ndarray) -> Gradient:
+        """The gradient of the summed negative log-probabilities of the words in `strips`."""
+        places, windows, ranks = self._windows(layers, strips)
+        hidden = windows @ layers.into_hidden + layers.hidden_biases
+        dense = np.zeros(sum(layer.size for layer in layers[2:]), hidden.dtype)
+        by_into_hidden, by_hidden_biases, by_into_digits, by_digit_biases = _views(
+            dense, self._shapes[2:]
+        )
+        by_hidden, prefix_rows, by_prefixes = np.zeros_like(hidden), [ranks[:0]], [hidden[:0]]
+        for depth, which, prefixes, digits in self._digits(ranks):
+            units, logits = self._digit_logits(layers, hidden, depth, which, prefixes)
+            errors = np.exp(logits, out=logits)
+            errors *= 1 / errors.sum(axis=0)
+            errors[digits, np.arange(len(which))] -= 1
+            by_into_digits[depth], by_digit_biases[depth, :, 0] = errors @ units, errors.sum(axis=1)
+            by_units = errors.T @ layers.into_digits[depth]
+            by_units *= units > 0
+            if depth:
+                by_hidden[which] += by_units
+                prefix_rows.append(prefixes)
+                by_prefixes.append(by_units)
+            else:
+                by_hidden = by_units
+        by_into_hidden[:], by_hidden_biases[:] = windows.T @ by_hidden, by_hidden.sum(axis=0)
+
+        by_centres = np.zeros((len(strips) * _STRIP_WORDS, self.hidden), hidden.dtype)
+        by_centres[places] = by_hidden
+        by_words = np.zeros((*strips.shape, self.embedding), hidden.dtype)
+        parts = np.split(layers.into_hidden, 2 * self.reach)
+        for neighbours, part in zip(self._neighbours(by_words), parts, strict=True):
+            neighbours += (by_centres @ part.T).reshape(neighbours.shape)
+        by_words = by_words.reshape(-1, self.embedding)
+        halves = [_sum_by_row(rows.ravel(), by_words) for rows in self._word_rows(strips)]
+        return Gradient(
+            tuple(map(np.concatenate, zip(*halves, strict=True))),
+            _sum_by_row(np.concatenate(prefix_rows), np.concatenate(by_prefixes)),
+            dense,
+        )
+
+    def _windows(self, layers: Layers, strips: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places of the words in `strips`, their embedded neighbours, and their ranks."""
+        remainders, quotients = self._word_rows(strips)
+        embedded = layers.words.take(remainders, axis=0) + layers.words.take(quotients, axis=0)
+        centres = strips[:, self.reach : -self.reach].ravel()
+        places = np.flatnonzero(centres != OUTSIDE)
+        windows = np.concatenate(self._neighbours(embedded), axis=2).reshape(len(centres), -1)
+        return places, windows.take(places, axis=0), centres[places] - 1
+
+    def _digit_logits(
+        self, layers: Layers, hidden: np.ndarray, depth: int, which: np.ndarray, before: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden units of some words by row, and their logits, at most 0, by column."""
+        units = hidden.take(which, axis=0)
+        if depth:
+            units += layers.prefixes.take(before, axis=0)
+        logits = layers.into_digits[depth] @ np.maximum(units, 0, out=units).T
+        logits += layers.digit_biases[depth]
         logits -= logits.max(axis=0)
-        return embedded, hidden, logits
+        return units, logits
+
+    def _neighbours(self, strips: np.ndarray) -> list[np.ndarray]:
+        shifts = (shift for shift in range(2 * self.reach + 1) if shift != self.reach)
+        return [strips[:, shift : shift + _STRIP_WORDS] for shift in shifts]
+
+    def _word_rows(self, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        quotients = strips // self.n_rows
+        return strips - quotients * self.n_rows, self.n_rows + quotients
+
+    def _digits(self, ranks: np.ndarray) -> Iterator[tuple]:
+        """`spell` with each digit's depth, and with the row of each prefix in its place. Prefixes
+        of up to two digits have rows of their own, and longer ones share the others."""
+        for depth, (which, rows, digits) in enumerate(spell(ranks)):
+            if depth > 2:
+                rows = _BASE**2 + rows - rows // self.n_rows * self.n_rows
+            yield depth, which, rows, digits
 
     @property
-    def _shapes(self) -> list[tuple[int, int]]:
+    def _shapes(self) -> list[tuple[int, ...]]:
         return [
-            (self.n_inputs, self.embedding),
-            (self.hidden, 2 * self.reach * self.embedding),
-            (self.hidden, 1),
-            (self.n_classes, self.hidden),
-            (self.n_classes, 1),
+            (self.n_rows + self.n_words // self.n_rows + 1, self.embedding),
+            (_BASE**2 + self.n_rows, self.hidden),
+            (2 * self.reach * self.embedding, self.hidden),
+            (self.hidden,),
+            (_MOST_DIGITS, _BASE, self.hidden),
+            (_MOST_DIGITS, _BASE, 1),
         ]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        layers, start = [], 0
-        for shape in self._shapes:
-            layers.append(weights[start : start + math.prod(shape)].reshape(shape))
-            start += math.prod(shape)
-        return layers
+
+def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> Iterator[np.ndarray]:
+    for shape in shapes:
+        yield flat[: math.prod(shape)].reshape(shape)
+        flat = flat[math.prod(shape) :]
+
+
+def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different `rows`, and the sum of the `slopes` of each."""
+    rows, places = np.unique(rows, return_inverse=True)
+    totals = np.zeros_like(slopes[: len(rows)])
+    cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), slopes.ravel())
+    return rows, totals

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from reelbook.llm.workers.ragged import offsets_of, owners, ranges, sums, to_numpy
 
@@ -39,6 +40,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each of the distinct words."""
+        spellings = to_numpy(self.distinct.cast(pa.large_binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
     def where(self, is_wanted: np.ndarray) -> "Words":
         """Only the occurrences of the wanted ones of the distinct words."""
         if is_wanted.all():

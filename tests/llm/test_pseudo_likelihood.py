@@ -1,49 +1,122 @@
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 
+from reelbook.llm import queries
+from reelbook.llm.corpus import read_table
 from reelbook.llm.pseudo_likelihood import (
     BROADCAST_WORDS,
     Training,
     score_documents,
     train_masked_model,
 )
-from reelbook.llm.workers.window_network import WindowNetwork, Windows
+from reelbook.llm.workers.window_network import WindowNetwork, spell, strips_of
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, ordered, words_of
 
-NETWORK = WindowNetwork(n_inputs=9, n_classes=8, reach=2, embedding=4, hidden=12)
+NETWORK = WindowNetwork(n_words=5000, n_rows=64, reach=2, embedding=4, hidden=12)
+
+
+def digits_of(rank):
+    n_more = 0
+    while rank >= 4 * 32**n_more:
+        rank, n_more = rank - 4 * 32**n_more, n_more + 1
+    first, *more = (rank // 32**place % 32 for place in range(n_more, -1, -1))
+    return [4 * n_more + first, *more]
+
+
+def plain_log_likelihood(network, weights, ranks):
+    """A loop over the words of one text, and over the digits of each."""
+    layers, n_rows, total = network.layers(weights.astype(float)), network.n_rows, 0.0
+    numbers = [0, 0, *(rank + 1 for rank in ranks), 0, 0]
+    embedded = [layers.words[n % n_rows] + layers.words[n_rows + n // n_rows] for n in numbers]
+    for i, rank in enumerate(ranks):
+        window = np.concatenate(embedded[i : i + 2] + embedded[i + 3 : i + 5])
+        hidden, prefix = window @ layers.into_hidden + layers.hidden_biases, 0
+        for depth, digit in enumerate(digits_of(rank)):
+            before = layers.prefixes[prefix if depth < 3 else 1024 + prefix % n_rows] * (depth > 0)
+            units = np.maximum(hidden + before, 0)
+            logits = layers.into_digits[depth] @ units + layers.digit_biases[depth, :, 0]
+            total += logits[digit] - math.log(np.exp(logits).sum())
+            prefix = 32 * prefix + digit
+    return total
+
+
+def test_every_rank_has_digits_of_its_own():
+    ranks = np.array([*range(4300), 135_299, 135_300, 2**32, 10**11])
+    spelt = [[] for _ in ranks]
+    for which, _, digits in spell(ranks):
+        for i, digit in zip(which, digits, strict=True):
+            spelt[i].append(digit)
+    assert spelt == list(map(digits_of, ranks.tolist()))
+    beginnings = {tuple(digits[:n]) for digits in spelt for n in range(len(digits))}
+    assert len(set(map(tuple, spelt)) - beginnings) == len(ranks)
 
 
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights = random.normal(0, 0.5, len(NETWORK.initial_weights(np.ones(8), 0)))
-    windows = Windows.over(random.integers(1, 9, 12), np.array([0, 1, 1, 12]), 2)
-    classes = random.integers(0, 8, 12)
+    weights = random.normal(0, 0.5, len(NETWORK.initial_weights(0)))
+    ranks = np.array([0, 3, 3, 4, 70, 70, 131, 132, 2000, 4300, 4999, 1])
+    strips = strips_of(ranks, np.array([0, 1, 1, 12]), 2)
 
-    def loss(change):
-        return -NETWORK.log_probabilities(weights + change, windows, classes).mean(dtype=float)
+    found, gradient = NETWORK.gradient(NETWORK.layers(weights), strips), np.zeros_like(weights)
+    gradient[-len(found.dense) :] = found.dense
+    for table, (rows, slopes) in zip(NETWORK.layers(gradient), found[:2], strict=False):
+        table[rows] = slopes
 
-    slopes = [(loss(step) - loss(-step)) / 2e-3 for step in 1e-3 * np.eye(len(weights))]
-    gradient = NETWORK.gradient(weights, windows.contexts(slice(None)), classes)
-    assert gradient == pytest.approx(slopes, abs=2e-4)
+    def slope(cell):
+        step = 1e-6 * (np.arange(len(weights)) == cell)
+        low, high = (NETWORK.log_probabilities(weights + way * step, strips) for way in (-1, 1))
+        return (low.sum() - high.sum()) / 2e-6
 
-
-def test_windows_hide_the_centre_and_stay_inside_their_text():
-    windows = Windows.over(np.array([1, 2, 3, 4]), np.array([0, 3, 4]), 2)
-    expected = [[0, 0, 2, 3], [0, 1, 3, 0], [1, 2, 0, 0], [0, 0, 0, 0]]
-    assert windows.contexts(slice(None)).tolist() == expected
+    cells = [*np.flatnonzero(gradient)[::7], *random.integers(len(weights), size=100)]
+    assert gradient[cells] == pytest.approx(list(map(slope, cells)), abs=1e-5)
 
 
-@pytest.mark.parametrize("side", [-1, 1])
-def test_either_neighbour_can_tell_the_class(side):
-    inputs = np.random.default_rng(0).integers(1, 9, 200_000)
-    windows = Windows.over(inputs, np.array([0, len(inputs)]), 2)
-    classes = np.roll(inputs, side) - 1
-    weights = NETWORK.train(NETWORK.initial_weights(np.ones(8), 0), windows, classes, seed=0)
-    assert NETWORK.log_probabilities(weights, windows, classes).mean() > -0.2
+def test_windows_hide_the_centre_and_stay_inside_their_text():
+    weights = np.random.default_rng(0).normal(0, 0.5, len(NETWORK.initial_weights(0)))
+    texts = [[1, 2, 3], [], [4], list(range(0, 4800, 120))]
+    strips = strips_of(np.array(sum(texts, [])), np.array([0, 3, 3, 4, 44]), 2)
+    expected = sum(plain_log_likelihood(NETWORK, weights, ranks) for ranks in texts)
+    assert NETWORK.log_probabilities(weights, strips).sum() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("side", [0, 1])
+def test_either_neighbour_can_tell_a_word(side):
+    firsts = np.random.default_rng(0).integers(0, 8, 20_000)
+    pairs = np.column_stack([firsts, firsts + 8])
+    strips = strips_of(pairs.ravel(), np.arange(0, pairs.size + 1, 2), 2)
+    weights = NETWORK.train(NETWORK.initial_weights(0), strips, pace=1, seed=0)
+    assert NETWORK.log_probabilities(weights, strips)[side::2].mean() > -0.2
+
+
+def test_each_of_many_words_is_predicted_from_its_neighbours(spark):
+    texts = [" ".join(f"w{(7 * n + i) % 600}" for i in range(100)) for n in range(300)]
+    docs = documents(spark, [(*row, None) for row in enumerate(texts)])
+    scores = score_documents(docs, train_masked_model(docs)).collect()
+    assert max(row.pseudo_perplexity for row in scores) < 1.1
+
+
+def test_the_sample_corpus_scores_as_a_plain_loop_does(spark, small_dir, sample_rows):
+    model = train_masked_model(read_table(spark, small_dir, "documents"))
+    ranks = {word % 2**64: rank for word, rank in rows_of(model.vocabulary.ranks)}
+    texts = {
+        doc_id: [ranks[xxhash.xxh3_64_intdigest(word.encode())] for word in words_of(text)]
+        for doc_id, text, _ in sample_rows
+    }
+    counts = Counter(rank for text in texts.values() for rank in text)
+    bands = [counts[rank].bit_length() for rank in range(len(ranks))]
+    assert bands == sorted(bands, reverse=True) and len(counts) == len(ranks) > 2**13
+
+    scores = rows_of(queries.fluency_scores(spark, small_dir))
+    assert {row[0]: row[2] for row in scores} == pytest.approx(
+        {i: plain_log_likelihood(model.network, model.weights.value, t) for i, t in texts.items()},
+        rel=1e-5,
+    )
 
 
 def test_held_out_sentences_beat_their_shuffled_words(strained):
@@ -54,7 +127,7 @@ def test_held_out_sentences_beat_their_shuffled_words(strained):
         return [random.choice(slot.split()) for slot in slots * 40]
 
     corpus = documents(strained, [(i, " ".join(story()), None) for i in range(1200)])
-    model = train_masked_model(corpus, Training(waves=2, shard_words=40_000))
+    model = train_masked_model(corpus, Training(least_waves=2, shard_words=80_001))
 
     held_out = [story() for _ in range(20)]
     held_out += [random.sample(words, len(words)) for words in held_out]
@@ -71,7 +144,7 @@ def test_held_out_sentences_beat_their_shuffled_words(strained):
 
 def test_odd_rows_score_alike_however_work_is_divided(strained):
     rows = odd_rows()
-    docs, training = documents(strained, rows), Training(n_embedded=40, waves=1, shard_words=700)
+    docs, training = documents(strained, rows), Training(least_rows=1, shard_words=9000)
     scores = rows_of(score_documents(docs, train_masked_model(docs, training)))
     assert [row[:2] for row in scores] == ordered((i, len(words_of(text))) for i, text, _ in rows)
     for _, n_words, log_likelihood, perplexity in scores:
@@ -90,4 +163,4 @@ def test_a_model_of_nothing_still_scores(strained):
     model = train_masked_model(documents(strained, []))
     assert score_documents(documents(strained, []), model).isEmpty()
     (score,) = score_documents(documents(strained, [(1, "new words", None)]), model).collect()
-    assert score.pseudo_perplexity == pytest.approx(Training().n_classes)
+    assert score.pseudo_perplexity == pytest.approx(32)
