@@ -2,9 +2,12 @@
 
 A streaming parser cuts a page into lines at its block boundaries. Each line's characters outside
 links, over the tags spent on it, are smoothed with a Gaussian and split into two clusters. The
-upper one marks the content regions, and the element that holds most of them is the article.
-Taking that element whole keeps its shortest paragraphs. What a page itself names as a menu, form,
-advert or comment counts as having no text, since comments can be as dense as any article.
+lines of the upper cluster are the text.
+
+Markup only gives hints. The Gaussian runs over containers rather than line numbers, so that a short
+paragraph is carried by its siblings and a footer is not carried by the article above it. And ratios
+are scaled down in what a page names as furniture, and away from its article or headline, since
+comments can be as dense as any article.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. Broken markup is forgiven. A null or empty page, or one of nothing but
     furniture, has an empty text. If two elements tie as the article, the first wins. Pages of any
-    length are read whole and apart, with no shuffle.
+    length are read whole and apart, in linear time and with no shuffle.
     """
     sources = pages.select("page_id", F.col("url").cast("string"), text_of("html").alias("text"))
     return map_texts(sources, extract_batches, sources.schema)

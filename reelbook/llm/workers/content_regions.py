@@ -1,178 +1,59 @@
 """Choosing the lines of a page that make its article, by their ratio of text to tags."""
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 
-from reelbook.llm.workers.html_lines import HEADINGS, PROSE, Element, Line, LineParser
+from reelbook.llm.workers.html_lines import Element, Line, LineParser
+from reelbook.llm.workers.markup_hints import Hints
 from reelbook.llm.workers.ragged import replace_text, slices
 
-# A Gaussian with a standard deviation of one line.
+# A Gaussian with a standard deviation of one step.
 _RADIUS = 3
-_KERNEL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2) / np.sqrt(2 * np.pi)
+_KERNEL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
 
-# How much more an element's text counts if the page calls it an article, if it holds a headline,
-# and if it only follows one.
-_ARTICLE_WEIGHT = 8
-_HEADLINE_WEIGHT = 8
-_AFTER_HEADLINE_WEIGHT = 3
-
-# How many lines, such as a byline, may stand between a headline and its article.
-_MOST_LEAD_LINES = 2
-
-_ROOTS = ("html", "body")
-_TABLE_PARTS = ("td", "th", "tr", "thead", "tbody", "tfoot", "table")
+# With this many characters per tag a line is plain prose, and more make it no plainer.
+_PROSE_RATIO = 100
 
 
 def extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the HTML in the column `text` by its main text."""
     parser = LineParser()
     for batch in slices(batches):
-        pages = (_Page(*parser.parse(html)) for html in batch["text"].to_pylist())
-        texts = ["\n".join(line.text for line in page.main_lines()) for page in pages]
+        pages = (main_lines(*parser.parse(html)) for html in batch["text"].to_pylist())
+        texts = ["\n".join(line.text for line in lines) for lines in pages]
         yield replace_text(batch, text=pa.array(texts, pa.string()))
 
 
-def smooth(values: np.ndarray) -> np.ndarray:
-    """Blur `values`, so that a short line between long ones is carried along with them."""
-    return np.convolve(values, _KERNEL)[_RADIUS:-_RADIUS]
-
-
-def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the two clusters that differ most in their means."""
-    if len(values) < 3:
-        return values.min()
-    ordered = np.sort(values)
-    n_low, running = np.arange(1, len(values)), np.cumsum(ordered)
-    shortfall = n_low * running[-1] / len(values) - running[:-1]
-    return ordered[1 + np.argmax(shortfall**2 / (n_low * (len(values) - n_low)))]
-
-
-class _Page:
-    """Dense lines say where the article is, and the element around them where it ends."""
-
-    def __init__(self, lines: list[Line], blocks: list[Element]):
-        self._lines, self._blocks = lines, blocks
-        self._containers: dict[Element, Element] = {}
-        self._articles: dict[Element | None, Element | None] = {None: None}
-        for block in blocks:
-            is_inner = block.tag in PROSE or _is_subsection(block)
-            self._containers[block] = self._containers[block.parent] if is_inner else block
-            self._articles[block] = block if block.is_article else self._articles[block.parent]
-        self._own_chars = np.array([max(len(line.text) - line.n_link_chars, 0) for line in lines])
-
-    def main_lines(self) -> list[Line]:
-        """The lines of the article, in page order."""
-        if not self._lines:
-            return []
-        is_furniture = self._furniture()
-        chars = np.where(is_furniture, 0, self._own_chars)
-        if not chars.any():
-            return []
-        ratios = chars / np.maximum([line.n_tags for line in self._lines], 1)
-        smoothed = smooth(np.log1p(ratios))
-        in_region = smoothed >= min(two_means_threshold(smoothed), smoothed[chars > 0].max())
-
-        content = np.flatnonzero(~is_furniture).tolist()
-        headlines = [i for i in content if self._lines[i].block.tag == "h1"]
-        anchor = self._densest_container(chars * in_region, [i for i in headlines if chars[i]])
-        first, stop = self._extent(anchor, content, headlines)
-        return [
-            self._lines[i]
-            for i in content
-            if first <= i < stop and not self._is_aside(self._lines[i], anchor, in_region[i])
-        ]
-
-    def _furniture(self) -> np.ndarray:
-        """Which lines lie in elements that the page itself names as menus, adverts and the like.
-
-        A name does not count on a wrapper around the headline and most of the text, and an
-        article's own header keeps its headings.
-        """
-        running = np.concatenate([[0], np.cumsum(self._own_chars)])
-        headlines = np.cumsum([0, *(line.block.tag == "h1" for line in self._lines)])
-        depths = np.zeros((2, len(running)), np.int64)
-        for block in filter(lambda block: block.is_furniture, self._blocks):
-            first, stop = block.first, block.stop
-            is_header = block.tag == "header" or "header" in block.classes
-            has_most = 2 * (running[stop] - running[first]) > running[-1]
-            if is_header or not (has_most and headlines[stop] > headlines[first]):
-                spares_headings = is_header and self._articles[block] is not None
-                depths[int(spares_headings), first] += 1
-                depths[int(spares_headings), stop] -= 1
-        in_furniture, in_own_header = depths.cumsum(axis=1)[:, :-1] > 0
-        is_heading = np.array([line.block.tag in HEADINGS for line in self._lines])
-        return in_furniture | (in_own_header & ~is_heading)
-
-    def _densest_container(self, dense_chars: np.ndarray, headlines: list[int]) -> Element:
-        """The element that directly holds the most text of the content regions."""
-        votes, weights, dense = Counter(), {}, np.flatnonzero(dense_chars).tolist()
-        for i in dense:
-            container = self._container_of(i)
-            is_article = self._articles[container] is not None
-            votes[container] += int(dense_chars[i]) * (_ARTICLE_WEIGHT if is_article else 1)
-        for headline in headlines:
-            if (following := bisect_right(dense, headline)) < len(dense):
-                container = self._container_of(dense[following])
-                holds_it = container.first <= headline
-                weights[container] = _HEADLINE_WEIGHT if holds_it else _AFTER_HEADLINE_WEIGHT
-        return max(votes, key=lambda container: votes[container] * weights.get(container, 1))
-
-    def _extent(self, anchor: Element, content: list[int], headlines: list[int]) -> tuple[int, int]:
-        """The lines of the `<article>` around `anchor` or, without one, from the first to the last
-        of its own text. A headline just before them is taken too."""
-        article = self._articles[anchor]
-        if article is not None and article.tag == "article":
-            first, stop = article.first, article.stop
-        else:
-            own = self._own_lines(anchor, content, headlines)
-            first, stop = own[0], own[-1] + 1
-        if not any(first <= headline < stop for headline in headlines):
-            just_before = content[: bisect_left(content, first)][-1 - _MOST_LEAD_LINES :]
-            first = max(set(just_before) & set(headlines), default=first)
-        return first, stop
-
-    def _own_lines(self, anchor: Element, content: list[int], headlines: list[int]) -> list[int]:
-        """The lines directly in `anchor`, in its tables, or in siblings that continue it: those of
-        the same template, or of the same tag under a common headline."""
-        parent, is_root = anchor.parent, anchor.tag in _ROOTS
-        shares_headline = parent in map(self._container_of, headlines) and parent.tag not in _ROOTS
-
-        @cache
-        def is_own(container: Element) -> bool:
-            while container is not anchor and container.tag in _TABLE_PARTS and not is_root:
-                container = container.parent
-            return _is_like(container, anchor) or (shares_headline and _is_twin(container, anchor))
-
-        return [i for i in content if is_own(self._container_of(i))]
-
-    def _container_of(self, line_no: int) -> Element:
-        return self._containers[self._lines[line_no].block]
-
-    def _is_aside(self, line: Line, anchor: Element, in_region: bool) -> bool:
-        """Whether a line within the article's extent is a nested article or a list of links."""
-        article, main = self._articles[line.block], self._articles[anchor]
-        if article is not main and article is not None and article.tag == "article":
-            return not article.first <= anchor.first < article.stop
-        is_own_text = line.block.tag != "li" and _is_like(self._containers[line.block], anchor)
-        is_link = 2 * line.n_link_chars > len(line.text) and line.block.tag != "h1"
-        return is_link and not is_own_text and not (in_region and line.block.tag == "p")
-
-
-def _is_subsection(block: Element) -> bool:
-    return block.tag == "section" and not block.classes and block.parent.tag not in _ROOTS
-
-
-def _is_twin(one: Element, other: Element) -> bool:
-    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-
-
-def _is_like(container: Element, anchor: Element) -> bool:
-    """Whether `container` is the anchor, or a sibling that the same template made."""
-    is_paragraph = container.stop - container.first == anchor.stop - anchor.first == 1
-    is_repeat = _is_twin(container, anchor) and (bool(anchor.classes) or is_paragraph)
-    return container is anchor or is_repeat
+def main_lines(lines: list[Line], blocks: list[Element]) -> list[Line]:
+    """The lines whose smoothed ratios, scaled by the markup's hints, fall in the upper cluster."""
+    chars = np.array([line.n_own_chars for line in lines], float)
+    ratios = np.minimum(chars / [max(line.n_tags, 1) for line in lines], _PROSE_RATIO)
+    hints = Hints.of(lines, blocks, chars * ratios)
+    if hints is None:
+        return []
+    weights = chars * hints.factors
+    density = np.log1p(smooth(ratios, hints.places, weights) * hints.factors)
+    return list(compress(lines, density > two_means_threshold(density, weights)))
+
+
+def smooth(values: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The Gaussian mean around each of the `values`, which lie at ascending whole `places` and
+    count by their `weights`. A short line among long ones is carried along with them."""
+    total, weight = (
+        np.convolve(np.bincount(places, terms), _KERNEL)[_RADIUS + places]
+        for terms in (values * weights, weights)
+    )
+    return total / np.maximum(weight, np.finfo(float).tiny)
+
+
+def two_means_threshold(values: np.ndarray, weights: np.ndarray) -> float:
+    """The border between the two tightest clusters of which the lower is centred on 0. With that
+    centre fixed, a page of nothing but content is not cut in two."""
+    order = np.argsort(-values)
+    order = order[weights[order] > 0]
+    weight, total = np.cumsum(weights[order]), np.cumsum((values * weights)[order])
+    best = np.argmax(total**2 / weight)
+    return total[best] / weight[best] / 2

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
+from reelbook.llm.workers.element_names import Naming, naming_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that structure running text, and elements that lay out a page. Both end a line.
@@ -34,23 +36,15 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in roles, classes and ids, by which pages name their furniture.
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager header masthead
-    topbar banner footer foot contentinfo copyright sidebar side aside complementary widget related
-    recommended trending share sharing social ad ads adsbygoogle advert adverts advertisement
-    advertising sponsor sponsored promo cookie cookies consent gdpr notice alert dialog modal popup
-    newsletter subscribe signup login search comment comments reply replies respond discussion
-    disqus""".split()
-)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Input on which the parser would give up: marked sections, and numbers too long to convert.
 _MARKED_SECTION = re.compile(r"<!\[")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
+# A `<` that begins no tag which ends, with its quotes closed, before the next `<`.
+_STRAY_BRACKET = re.compile(r"""<(?!!--|[A-Za-z/!?](?:[^<>"'\0]|"[^<"]*+"|'[^<']*+')*+>)""")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -63,7 +57,7 @@ class Element:
     stop: int = 0
     is_block: bool = True
     is_mute: bool = False
-    is_furniture: bool = False
+    naming: Naming = Naming.NONE
     is_article: bool = False
 
 
@@ -76,13 +70,18 @@ class Line:
     n_tags: int
     block: Element
 
+    @property
+    def n_own_chars(self) -> int:
+        """The characters outside links."""
+        return max(len(self.text) - self.n_link_chars, 0)
+
 
 class LineParser(HTMLParser):
     """Turns parser events into `lines` and `blocks`. It forgives unclosed and stray tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self._names_furniture = lru_cache(maxsize=4096)(_names_furniture)
+        self._naming_of = lru_cache(maxsize=4096)(naming_of)
 
     def parse(self, html: str) -> tuple[list[Line], list[Element]]:
         """The lines of a page in order, and its block elements, each after its parent."""
@@ -95,6 +94,7 @@ class LineParser(HTMLParser):
 
         html = _ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<! [", html))
         self.feed(html.removeprefix("\ufeff"))
+        self._feed_unfinished_rest()
         self.close()
         while self._open:
             self._pop()
@@ -122,10 +122,18 @@ class LineParser(HTMLParser):
             if self._open_tags["a"]:
                 self._n_link_chars += len(" ".join(data.split()))
 
+    def _feed_unfinished_rest(self) -> None:
+        """The parser halts at a tag or comment that never ends, and on closing would search the
+        whole rest of the page for the end of each such one. Escaped, they are text at once."""
+        if self.rawdata.startswith("<") and self.cdata_elem is None:
+            closed, end, rest = self.rawdata.rpartition("-->")
+            self.rawdata = ""
+            self.feed(_STRAY_BRACKET.sub("&lt;", closed + end + rest.replace("<!--", "&lt;!--")))
+
     def _push(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         element = Element(tag, attributes.get("class", ""), self._block, len(self._lines))
         element.is_block, element.is_mute = is_block, tag in _MUTE
-        element.is_furniture = tag in _FURNITURE_TAGS
+        element.naming = self._naming_of(tag, "", "")
         element.is_article = tag in ("article", "main")
         if attributes:
             self._read_attributes(element, attributes)
@@ -142,11 +150,10 @@ class LineParser(HTMLParser):
         role, style = attributes.get("role", ""), attributes.get("style", "")
         # Highlighted code has classes such as `comment`, and a heading's id repeats its words.
         is_code = self._open_tags["pre"] or self._open_tags["code"]
-        own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
-        is_named = not is_code and self._names_furniture(f"{role} {element.classes} {own_id}")
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
-        element.is_furniture |= is_named
-        element.is_mute |= is_hidden or (is_named and not element.is_block)
+        if element.is_block and not is_code and element.tag not in HEADINGS:
+            names = f"{role} {element.classes}"
+            element.naming = self._naming_of(element.tag, names, attributes.get("id", ""))
+        element.is_mute |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         element.is_article |= role == "main" or attributes.get("itemprop") == "articleBody"
 
     def _imply_ends(self, tag: str) -> None:
@@ -177,13 +184,3 @@ class LineParser(HTMLParser):
             self._lines.append(Line(text, self._n_link_chars, self._n_tags, self._block))
             self._n_tags = 0
         self._pieces, self._n_link_chars = [], 0
-
-
-def _names_furniture(names: str) -> bool:
-    """Whether any name has a furniture word. `has-sidebar` or `tag-cookies` only describe."""
-    for name in names.split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        describes = not {"has", "with", "no", "tag", "category"}.isdisjoint(words[:-1])
-        if not describes and not _FURNITURE_WORDS.isdisjoint(words):
-            return True
-    return False

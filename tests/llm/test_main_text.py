@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbook.llm import queries
 from reelbook.llm.main_text import extract_main_text
+from reelbook.llm.workers import content_regions
 from reelbook.llm.workers.content_regions import extract_batches, smooth, two_means_threshold
 from tests.comparing import rows_of
 from tests.llm.corpora import ordered, prose
@@ -21,8 +23,15 @@ HEADLINE = "<h1>The headline</h1>"
 BODY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8))
 REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(50 + n, 80)}</p></div>" for n in range(6))
+WIDGET = "".join(f"<div><span><i></i><b>Item {n}</b></span></div>" for n in range(5))
+SUBHEADED = f"<h2>The headline</h2>{BODY}"
 
 PAGES = {
+    "widgets beside the text": f"<main><div>{HEADLINE}{BODY}</div><center>{WIDGET}</center></main>",
+    "widgets and no hint at all": f"<div>{WIDGET}</div><div>{SUBHEADED}</div><div>{WIDGET}</div>",
+    "wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><div>{SUBHEADED}</div>
+        <div class="sidebar">{prose(20)}</div></div><footer>{prose(22, 900)}</footer>""",
+    "subheaded in a form": f"<form><nav>{LINKS}</nav><div>{SUBHEADED}</div></form>",
     "semantic tags": f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style>
         <script>var t = "</p>";</script></head><body><header><h1>Site</h1></header>
         <nav><ul>{LINKS}</ul></nav><main><article><header>{HEADLINE}<p>By someone</header>{BODY}
@@ -69,8 +78,60 @@ def test_references_white_space_and_inline_markup():
 
 
 def test_smoothing_carries_a_short_line_into_the_upper_cluster():
-    smoothed = smooth(np.array([0, 0, 0, 0, 5, 5, 1, 5, 5, 0, 0, 0, 1, 0, 0], float))
-    assert np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist() == [4, 5, 6, 7, 8]
+    ratios, weights = np.array([0, 0, 0, 0, 5, 5, 1, 5, 5, 0, 0, 0, 1, 0, 0], float), np.ones(15)
+    smoothed = smooth(ratios, np.arange(15), weights)
+    is_upper = smoothed > two_means_threshold(smoothed, weights)
+    assert np.flatnonzero(is_upper).tolist() == [4, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize(
+    ("step", "instead"),
+    [
+        ("smooth", lambda ratios, *_: ratios),
+        ("smooth", lambda ratios, *_: np.full(len(ratios), 100.0)),
+        ("two_means_threshold", lambda *_: 0),
+    ],
+    ids=["smoothing", "ratios", "clustering"],
+)
+@pytest.mark.parametrize("layout", ["widgets beside the text", "widgets and no hint at all"])
+def test_a_page_comes_out_wrong_without_any_one_step(monkeypatch, layout, step, instead):
+    monkeypatch.setattr(content_regions, step, instead)
+    assert main_text(PAGES[layout]) != ARTICLE
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work", "side-effects", "binary-search"])
+@pytest.mark.parametrize("element", ["section id", "div id", "div class"])
+def test_a_part_of_the_article_may_be_about_anything(element, name):
+    part = f'<{element}="{name}"><h2>Last</h2><p>Words.</{element.split()[0]}>'
+    page = f'<article>{HEADLINE}{BODY}{part}<section id="comments">{REMARKS}</section></article>'
+    assert main_text(page) == f"{ARTICLE}\nLast\nWords."
+
+
+def test_names_within_a_sentence_or_a_table_cost_no_text():
+    more = """<p>See <a class="related-link">this</a> and <span class="ad">that</span>.</p>
+        <table><tr class="header"><th>A<th>B<tr><td class="footer">1<td><a href=x>2</a></table>"""
+    expected = f"{ARTICLE}\nSee this and that.\nA\nB\n1\n2"
+    assert main_text(f"<article>{HEADLINE}{BODY}{more}</article>") == expected
+
+
+def test_a_headline_stays_above_a_long_byline():
+    byline = [f"By author number {n}" for n in range(7)]
+    above = f"<div>{HEADLINE}</div><div>{'<br>'.join(byline)}</div>"
+    page = f"<nav>{LINKS}</nav>{above}<div class=story>{BODY}</div><div>{prose(22)}</div>"
+    assert main_text(page).split("\n") == ["The headline", *byline, *LINES]
+
+
+def test_of_two_equal_articles_the_first_wins():
+    one, other = (f"<article><p>{word} {LINES[1]}</p></article>" for word in ("One", "Two"))
+    assert main_text(one + other) == f"One {LINES[1]}"
+
+
+@pytest.mark.parametrize("broken", ["a <b ", "a <!-- > ", "a <b c='> ", "a </b ", "<?b ", "<b c="])
+def test_a_megabyte_of_unclosed_markup_takes_seconds(broken):
+    started = time.process_time()
+    text = main_text(f"<article><p>{broken * (2**20 // len(broken))} The end.")
+    assert time.process_time() - started < 20
+    assert text.endswith("The end.") and text.count("a") >= broken.count("a") * 2**15
 
 
 TAGS = "p li td tr h1 h2 a b nav article section html body head script svg br span".split()
