@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.llm.corpus import doc_id, packed, text_of
-from reelbook.operators.joins import lookup, null_safe
+from reelbook.operators.joins import lookup, null_safe, prefilter, ruled_out
 from reelbook.operators.sequences import Sequences, count_before, sum_before
-from reelbook.workspace import keep, keep_only
+from reelbook.workspace import keep, keep_counted, keep_only
 
 MAX_COPIES = 3
 
@@ -45,10 +45,11 @@ def assign_copies(
     exceeds `max_copies` times its source's size, and the excess goes to the others by weight.
 
     Each source gets its target to within half a document, and reruns agree. The null source is
-    a source like any other. A document without words is taken once. Repeated rows all count, get
-    the same number of copies, and so round like one document.
+    a source like any other. A document without words is taken once. Repeated rows all count, and
+    are rounded one by one like any others. An empty table has an empty mix.
     """
     sized = keep(docs.select(doc_id(), *(c.alias(name) for name, c in _sizing(seed).items())))
+    sized = _drawn_apart(sized, _shared_lots(sized), F.col("doc_id"))
     mix = keep_only(docs.sparkSession, lambda: _solve(sized, weights, budget, max_copies))
     return lookup(sized, mix, ["source"]).select(
         "doc_id",
@@ -71,23 +72,48 @@ def mix_documents(
 ) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as `assign_copies` says."""
     rows = packed(docs, **_sizing(seed))
-    mix = keep_only(
-        docs.sparkSession, lambda: _solve(keep(rows.drop("row")), weights, budget, max_copies)
-    )
+    sized = keep(rows.drop("row"))
+    shared = _shared_lots(sized)
+    sized = _drawn_apart(sized, shared, F.lit(0))
+    rows = _drawn_apart(rows, shared, F.xxhash64(F.col("row").cast("string")))
+    mix = keep_only(docs.sparkSession, lambda: _solve(sized, weights, budget, max_copies))
     repeats = F.explode(F.array_repeat(F.lit(0), _copies(max_copies).cast("int")))
     return lookup(rows, mix, ["source"]).select("row", repeats).select("row.*")
 
 
 def _sizing(seed: int) -> dict[str, Column]:
     """A document's `source` as a join key, its `size`, and its `lot` between 0 and 1."""
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id(), text_of()), 12)
     return {
         "source": null_safe("source").cast("struct<value: string>"),
         "size": _count_words(text_of()),
-        "lot": (random_bits + 0.5) / 2**52,
+        "lot": _draw(F.lit(seed), doc_id(), text_of()),
     }
 
 
+def _draw(*values: Column | str) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2**52
+
+
+def _shared_lots(sized: DataFrame) -> DataFrame | None:
+    """The lots that repeated rows share, if there are any."""
+    shared, n_shared = keep_counted(sized.groupBy("lot").count().where("count > 1"))
+    return shared if n_shared else None
+
+
+def _drawn_apart(rows: DataFrame, shared: DataFrame | None, tie: Column) -> DataFrame:
+    """`rows`, of which those with a `shared` lot draw again, by their number among its rows in the
+    order of source and `tie`. Otherwise they would all be rounded up, or all down."""
+    if shared is None:
+        return rows
+    suspects = prefilter(rows, shared, ["lot"]).withColumn("tie", tie)
+    suspects = keep(suspects.withColumn("row_no", F.monotonically_increasing_id()))
+    queues = Sequences.by_range(suspects, ["lot"], ["source", "tie", "row_no"])
+    numbered = queues.scan(repeat_no=count_before()).rows
+    lot = F.when(F.col("repeat_no") > 0, _draw("lot", "repeat_no")).otherwise(F.col("lot"))
+    redrawn = keep(numbered.withColumn("lot", lot).select(*rows.columns))
+    return ruled_out(rows, shared, ["lot"]).union(redrawn)
+
+
 def _count_words(text: Column) -> Column:
     # Five plain replacements cost a fraction of one pattern.
     for white_space in "\t\n\v\f\r":

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbook.llm import queries
 from reelbook.llm.mixing import assign_copies, mix_documents
-from tests.comparing import final_plan
+from tests.comparing import final_plan, rows_of
 from tests.llm.corpora import documents, odd_rows, ordered, prose, words_of
 
 
@@ -36,14 +37,14 @@ def assert_balanced(mixed, rows, weights, budget=1):
         assert [row.target for row in own] == pytest.approx([target] * len(own))
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-5, abs=1e-5)
         taken = sum(row.copies * row.size for row in own)
-        assert abs(taken - target) <= max(n * row.size for row, n in Counter(own).items()) / 2
+        assert abs(taken - target) <= max(row.size for row in own) / 2
         tilts = [math.log(row.rate) / row.size for row in own if row.size and 1e-99 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
 def test_odd_rows_with_full_unweighted_and_hot_sources(strained):
     random = Random(0)
-    rows = odd_rows()[:-1] + [(20, None, "wordless"), (21, prose(0), "unweighted")]
+    rows = odd_rows() + [(20, None, "wordless"), (21, prose(0), "unweighted")]
     rows += [(100 + i, prose(i, int(random.lognormvariate(4, 1))), "hot") for i in range(150)]
     rows += [(300 + i, prose(0), "ties") for i in range(40)] + [(400, prose(5, 5000), "c")]
     weights = Counter({"a": 50, "b": 0.1, "c": 2, None: 1, "hot": 3, "ties": 2, "wordless": 9})
@@ -59,6 +60,20 @@ def test_odd_rows_with_full_unweighted_and_hot_sources(strained):
     assert Counter(row.doc_id for row in repeated.collect()) == copies
 
 
+def test_the_copies_of_a_row_are_rounded_apart(strained):
+    rows = [(n, prose(n, 10), source) for n, source in enumerate("abc")] * 1000
+    docs = documents(strained, rows)
+    mixed = assign_copies(docs, (5, 2, 1)).collect()
+    assert_balanced(mixed, rows, {"a": 5, "b": 2, "c": 1})
+    numbered = docs.withColumn("own", F.monotonically_increasing_id())
+    repeated = mix_documents(numbered, (5, 2, 1)).groupBy("source").count()
+    assert rows_of(repeated) == [("a", 1875), ("b", 750), ("c", 375)]
+
+
+def test_an_empty_table(strained):
+    assert assign_copies(documents(strained, []), (5, 2, 1)).isEmpty()
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(strained):
     names = ["B", "a", "a10", "a2", "￿", "😀", None]
     rows = [(i, prose(i, 10 + i), names[i % 7]) for i in range(70)]
