@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from reelbook.llm.workers.ragged import raw_bytes, sums
-from reelbook.llm.workers.words import MULTIPLIER
+from reelbook.llm.workers.ragged import offsets_of, ranges, raw_bytes, sums
+from reelbook.llm.workers.words import hash_rows
 
 N_TEMPLATES = 12
 VALUES_PER_TEMPLATE = 2**16
@@ -100,11 +100,20 @@ class Tokens:
         return [np.bincount(some, minlength=len(self.starts)).astype(np.int32) for some in tokens]
 
     def _word_hashes(self) -> np.ndarray:
-        """A 16-bit hash of each token's first eight bytes, with A to Z as lower case."""
-        padded = np.pad(self.data, (0, 8))
-        prefixes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[self.starts]
-        masks = _PREFIX_MASKS.take(self.ends - self.starts, mode="clip")
-        return (((prefixes | _LOWER_CASE_BITS) & masks) * MULTIPLIER >> 48).astype(np.uint16)
+        """A 16-bit hash of each whole token, with A to Z as lower case."""
+        eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+
+        def mixed(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            piece = (eights[starts] | _LOWER_CASE_BITS) & _PREFIX_MASKS.take(n_left, mode="clip")
+            return hash_rows([piece, n_left])
+
+        hashes = mixed(self.starts, self.ends - self.starts)
+        long = np.flatnonzero(self.ends - self.starts > 8)
+        n_more = (self.ends[long] - self.starts[long] - 1) // 8
+        starts = self.starts[long].repeat(n_more) + 8 * ranges(np.ones_like(long), n_more)
+        more = mixed(starts, self.ends[long].repeat(n_more) - starts)
+        hashes[long] += sums(more, offsets_of(n_more), np.uint64)
+        return (hashes >> 48).astype(np.uint16)
 
     def _file_styles(self, is_mark: np.ndarray) -> np.ndarray:
         """Per text, bands of its share of punctuation and of its lines' length, which set prose

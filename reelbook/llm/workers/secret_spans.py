@@ -30,9 +30,6 @@ KINDS = [*PATTERNS, TAGGED]
 
 CHAIN_TOKENS = 24
 
-# One in so many chains without a secret or a digit is trained on.
-_PLAIN_CHAIN_STEP = 3
-
 _SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -65,15 +62,11 @@ def chain_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         features = (values + VALUES_PER_TEMPLATE * np.arange(N_TEMPLATES)).astype(np.int32)
         tags = _tags(tokens, [(span["start"], span["end"]) for span in row["spans"][0].as_py()])
         matched = _tags(tokens, [span[1:] for span in _matched_spans(row["text"])[0]])
-        digits = np.flatnonzero((tokens.data >= ord("0")) & (tokens.data <= ord("9")))
-        is_notable = tags != OUTSIDE
-        is_notable[tokens.starts.searchsorted(digits, "right") - 1] = True
 
         # The last chain is filled up from the start of the text.
         n_chains = -(-len(tags) // CHAIN_TOKENS)
         chains = np.resize(np.arange(len(tags)), (n_chains, CHAIN_TOKENS))
-        is_wanted = is_notable[chains].any(axis=1) | (np.arange(n_chains) % _PLAIN_CHAIN_STEP == 0)
-        is_wanted &= ~((matched != OUTSIDE) & (tags == OUTSIDE))[chains].any(axis=1)
+        is_wanted = ~((matched != OUTSIDE) & (tags == OUTSIDE))[chains].any(axis=1)
         columns = {"features": features[chains[is_wanted]], "tags": tags[chains[is_wanted]]}
         yield pa.record_batch(
             {name: pa.array(map(bytes, rows), pa.binary()) for name, rows in columns.items()}

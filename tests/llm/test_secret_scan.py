@@ -7,11 +7,13 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelbook.llm import queries
 from reelbook.llm.secret_scan import find_secrets, plant_secrets, train_tagger
 from reelbook.llm.workers import chain_field
+from reelbook.llm.workers.secret_features import Tokens
 from tests.llm.corpora import documents, odd_rows, ordered, prose
 
 NAMES = "password|passwd|secret|token|api_?key"
@@ -100,6 +102,55 @@ def test_forms_that_training_never_showed(strained, tagger):
         assert [text[span.start : span.end] for span in row.spans] == [secret] * bool(secret)
 
 
+# Lines written by hand, which neither the patterns nor the planted forms cover. Secrets are in «».
+HAND_WRITTEN = """\
+ENV REGISTRY_AUTH «dXNlcjpub3RSZWFsbHlBUGFzc3dvcmQ5»
+redis://default:«k2Vq8sLw0Zp4»@cache.example.net:6379/0
+amqp://guest:«Rabb1t#Hole77»@queue.example.net/vhost
+<apiKey>«Zx81LmQw7RtY5uIo3PaS9dFg2HjK»</apiKey>
+client = Client("«pk_demo_4fT7hQ2mZ9xB1cV6nL8sD3wR»")
+machine git.example.net login bot password «Gr8-Horse4Battery»
+set :deploy_key, '«q7Wn2Xe9Rc4Tv1Yb6Um3Ik8Ol5Pz0As»'
+Cookie: session=«Hs7dK2lP9qW4eR6tY1uI3oA5sD8fG0hJ»; Path=/
+mysqldump --password «w1nter-Garden42» shop
+headers = {"X-Api-Token" => "«t0Kq83MzLp27VxNc55RbWy19»"}
+Use the key «7GhT2kLm9PqR4sVw6XyZ1aBc3DeF» for the staging server.
+wifi passphrase: «Lemon42!Tree»
+webhook: https://hooks.example.net/services/«B7xQ2mN9vL4kJ8hG3fD6sA1pZ5»
+private static final String SALT = "«n4Jk8Lq2Wz6Xc1Vb9Mh3Gt7Ry5Ue»";
+Order 48213377 ships on 2031-02-14 to 221B Baker Street.
+from collections import OrderedDict, defaultdict
+request id 3f2b8c1e-9d4a-4b7e-a1c6-5e8f0d2b7a93 took 41ms
+password = input("Password: ")
+The key to the garden is under the mat.
+Install libssl3 and python3.12-dev on Ubuntu 24.04.
+class AbstractSingletonProxyFactoryBean extends Object
+See https://docs.example.net/guide/getting-started#step-2 for more.
+token: ${{ secrets.DEPLOY_TOKEN }}
+ISBN 978-0-00-000000-2, pages 113-140
+""".splitlines()
+
+
+def test_lines_written_by_hand(strained, tagger):
+    texts = [f"{prose(1)}\n{line}\n{prose(2)}" for line in HAND_WRITTEN]
+    true = {(i, t.index("«"), t.index("»") - 1) for i, t in enumerate(texts) if "«" in t}
+    docs = documents(strained, [(i, re.sub("[«»]", "", t), None) for i, t in enumerate(texts)])
+    found = {
+        (row.doc_id, span.start, span.end)
+        for row in find_secrets(docs, tagger).collect()
+        for span in row.spans
+        if span.kind == "tagged"
+    }
+    assert len(found & true) >= 2 / 3 * max(len(true), len(found))
+    assert {doc_id for doc_id, *_ in found} <= {doc_id for doc_id, *_ in true}
+
+
+def test_a_word_feature_covers_the_whole_token():
+    words = ["password", "passwordless", "authorization", "authorized", "x" * 90, "x" * 89 + "y"]
+    _, hashes, *_ = Tokens(pa.array([" ".join([*words, "PassWordLess"])])).features([None])
+    assert len(set(hashes)) == len(words) and hashes[1] == hashes[-1]
+
+
 def test_patterns_on_odd_rows(strained, tagger):
     texts = [
         "😀 API_KEY\" : '" + "0f" * 8 + "' passwd=elevenchars",
