@@ -58,9 +58,10 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((for_whole_texts(tokenizer), {}))
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = plain_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Copies of one row are interchangeable, so where they come from may spread them over tasks.
+    ranged = plain_texts(docs).withColumn("origin", F.spark_partition_id())
     written = map_texts(
-        ordered,
+        ranged.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("origin"),
         partial(write_stream, shared, layout, files.uri(path)),
         "file_no long, file string, n_documents long, n_tokens long",
     )

@@ -122,3 +122,10 @@ def test_the_sample_corpus(spark, small_dir, sample_rows):
         start += len(ids)
     assert rows_of(queries.document_token_counts(spark, small_dir)) == counts
     assert rows_of(queries.token_file_index(spark, small_dir)) == index
+
+
+def test_the_copies_of_one_row_are_written_by_many_tasks(strained, tokenizer, output):
+    copies = strained.range(0, 600, 1, 6).selectExpr("1 as doc_id", "'the same' as text")
+    manifest = write_token_files(copies, output, tokenizer, end_id=1).collect()
+    assert sum(row.n_documents for row in manifest) == 600
+    assert max(row.n_documents for row in manifest) <= 400
