@@ -6,4 +6,8 @@ Unless an operator says otherwise, it takes a DataFrame with `doc_id` and `text`
 - every input row gives one result row, so a repeated row is repeated and a null id stays null;
 - other columns are ignored, whatever their names;
 - an empty table gives an empty result with the usual columns.
+
+Operators that use Python workers set `spark.sql.execution.arrow.maxBytesPerBatch` to 4 MB in the
+caller's session, unless it is set already. Spark reads it only when a result is computed, so it
+stays set. Set it yourself, or use `spark.newSession()`, to keep other work at another size.
 """

@@ -66,6 +66,11 @@ def test_an_empty_benchmark(strained):
     assert find_leaks(documents(strained, odd_rows()), benchmark_of(strained, [])).isEmpty()
 
 
+def test_no_documents(strained):
+    benchmark = benchmark_of(strained, [(1, prose(1))])
+    assert measure_contamination(documents(strained, []), benchmark).isEmpty()
+
+
 def test_the_sample_corpus_matches_its_sql_without_python(spark, small_dir):
     result = queries.benchmark_contamination(spark, small_dir)
     expected = run_sql(plain_sql("benchmark_contamination"), small_dir)
