@@ -13,23 +13,35 @@ time. If members are left over, as when many pages share a template, sketches ar
 part them. Steps 2 to 5 then run again for those circles, with lists of all their shingles. A
 member that still does not reach its hub meets every other that the positional filter (Xiao and
 others, 2008) cannot rule out, so no link is lost.
+
+Where such strays fill several blocks, as form letters do, every value is common and no list is
+short. Their sets are then cut into more parts than a near pair has differences, so that such a pair
+agrees in some part (Arasu and others, 2006), and the lists of equal parts take the circles' place.
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbook.functions.numbers import quotient
 from reelbook.llm.corpus import DOCUMENT, keyed_texts, map_texts, without
 from reelbook.llm.workers.ragged import per_group
-from reelbook.llm.workers.sketches import Resemblance, link_crowd, screen_tile, sketch_batches
+from reelbook.llm.workers.sketches import (
+    Resemblance,
+    link_crowd,
+    part_batches,
+    screen_tile,
+    sketch_batches,
+)
 from reelbook.operators.graphs import connected_components
-from reelbook.operators.joins import having_key, lookup, prefilter
+from reelbook.operators.joins import having_key, lacking_key, lookup, prefilter
 from reelbook.operators.sequences import Sequences, sum_before
 from reelbook.settings import SHUFFLE_PARTITIONS, Setting
-from reelbook.workspace import keep, keep_only
+from reelbook.workspace import keep, keep_counted, keep_only
 
 # Texts in one block of a circle; a tile holds one or two blocks. It never changes a result.
 BLOCK_TEXTS = Setting("spark.reelbook.blockTexts", 512)
@@ -40,6 +52,7 @@ _SHINGLES_PER_PLACE = 1024
 _MOST_SHINGLES = 2**30
 
 _SKETCH = "n_shingles long, sketch array<long>"
+_PART = "part long, part_no long, is_own boolean"
 _TILE = ["hub", "tile"]
 
 
@@ -96,7 +109,7 @@ def _find_links(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFr
     sets = keep(map_texts(sets, partial(sketch_batches, whole), f"node long, {_SKETCH}"))
     more_links, unsettled = link_to_hubs(_rarest_values(sets, whole))
     if not unsettled.isEmpty():
-        more_links = more_links.union(link(_tiles_for_strays(unsettled)))
+        more_links = more_links.union(link(_tiles_for_unsettled(unsettled, sets, rule)))
     return links.union(more_links)
 
 
@@ -207,6 +220,78 @@ def _unsettled(circles: DataFrame, links: DataFrame) -> DataFrame:
     return having_key(members, members.where("is_stray"), ["hub"])
 
 
+def _tiles_for_unsettled(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """Tiles that hold every near pair with a stray, given the whole `sets` of the circles' members.
+
+    Circles with many strays are merged, where they overlap, into *crowds*. A crowd is split into
+    lists, and a list that is too long is a crowd to be split again, for as long as that pays.
+    """
+    n_blocks = _count_blocks(members, F.col("is_stray") & _can_host()).alias("n_blocks")
+    crowded, n_crowded = keep_counted(members.groupBy("hub").agg(n_blocks).where("n_blocks > 1"))
+    if not n_crowded:
+        return _tiles_for_strays(members)
+
+    in_crowds = having_key(members, crowded, ["hub"])
+    overlaps = connected_components(in_crowds.select("hub", "node"))
+    in_crowds = in_crowds.join(overlaps, "node", "left")
+    in_crowds = keep(in_crowds.withColumn("crowd", F.coalesce("component", "node")))
+    largest_partner = F.max("largest_partner").alias("largest_partner")
+    crowds = keep(in_crowds.groupBy("crowd", "node", "places", "size").agg(largest_partner))
+
+    left, tiles = [lacking_key(members, crowded, ["hub"])], []
+    for seed in count():
+        listed, whole = _split_crowds(crowds, sets, rule, seed)
+        if seed == 0:
+            left.append(having_key(in_crowds, whole, ["crowd"]))
+        else:
+            left.append(whole.withColumns({"hub": F.col("crowd"), "is_stray": F.lit(True)}))
+        is_long = F.col("length") > BLOCK_TEXTS.of(members)
+        tiles.append(listed.where(~is_long).select("crowd", "node", "tile").distinct())
+        long = listed.where(is_long).withColumn("crowd", F.xxhash64("crowd", "part"))
+        crowds, n_seats = keep_counted(long.select(*crowds.columns))
+        if not n_seats:
+            break
+    columns = "hub", "node", "places", "size", "largest_partner", "is_stray"
+    left = keep(reduce(DataFrame.union, (some.select(*columns) for some in left)))
+    return keep(reduce(DataFrame.union, tiles, _tiles_for_strays(left)))
+
+
+def _split_crowds(
+    crowds: DataFrame, sets: DataFrame, rule: Resemblance, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the lists of equal `part`s, with each list's `length` and `tile`, and the
+    members of the crowds that stay whole.
+
+    A crowd is split if that at least halves its pairs, and at most doubles the seats that tiles of
+    all its pairs would have. Edited copies of one text mostly keep its parts, and stay whole.
+    """
+    block_texts = BLOCK_TEXTS.of(crowds)
+    schema = StructType([*crowds.schema, *StructType.fromDDL(_PART)])
+    with_sets = lookup(crowds, sets, ["node"]).select(*crowds.columns, "sketch")
+    seats = keep(map_texts(with_sets, partial(part_batches, rule, seed), schema))
+    lists = seats.groupBy("crowd", "part").agg(
+        F.sum("places").alias("length"), F.expr("count(*) > 1 and some(is_own)").alias("is_used")
+    )
+    lists = keep(lists.where("is_used").drop("is_used"))
+
+    after = lists.groupBy("crowd").agg(
+        F.sum("length").alias("n_seats"), F.sum(F.pow("length", 2)).alias("n_pairs")
+    )
+    sizes = crowds.groupBy("crowd").agg(F.sum("places").alias("total")).join(after, "crowd", "left")
+    all_pairs = F.pow("total", 2)
+    is_in_vain = (2 * F.col("n_pairs") > all_pairs) | (
+        F.col("n_seats") > 2 * all_pairs / block_texts
+    )
+    sizes = keep(sizes.select("crowd", "total", is_in_vain.eqNullSafe(True).alias("stays_whole")))
+
+    # Short lists share tiles of a quarter block, since each tile has a cost of its own.
+    shared_tile = F.xxhash64("part_no", F.pmod("part", F.ceil(4 * F.col("total") / block_texts)))
+    tile = F.when(8 * F.col("length") > block_texts, F.col("part")).otherwise(shared_tile)
+    used = lookup(lists, sizes.where("not stays_whole"), ["crowd"])
+    listed = keep(lookup(seats, used, ["crowd", "part"]).withColumn("tile", tile))
+    return listed, having_key(crowds, sizes.where("stays_whole"), ["crowd"])
+
+
 def _tiles_for_strays(members: DataFrame) -> DataFrame:
     """Tiles of a block of hosts and a block of guests, which hold every possible pair with a stray.
 

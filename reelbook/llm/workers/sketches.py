@@ -8,7 +8,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from reelbook.llm.workers.ragged import (
     as_lists,
@@ -58,6 +57,16 @@ class Resemblance:
                 return count - 1
         return k - 1
 
+    def part_counts(self, size: int) -> list[int]:
+        """Into how many parts a set of this size is cut: more than it can have differences from a
+        near set in its own class of sizes, and from one in the next class if that can be."""
+        largest = 1
+        while largest < size:
+            largest = largest * 100 // self.percent + 1
+        reaches_next = size * 100 // self.percent > largest
+        classes = [largest, largest * 100 // self.percent + 1][: 1 + reaches_next]
+        return [2 * most * (100 - self.percent) // (100 + self.percent) + 1 for most in classes]
+
 
 def sketch_batches(
     rule: Resemblance, batches: Iterable[pa.RecordBatch]
@@ -65,9 +74,7 @@ def sketch_batches(
     """Replace the column `text` by `n_shingles` and the ascending `sketch`."""
     for batch in slices(batches):
         words = Words.split(pc.ascii_lower(batch["text"]))
-        spellings = words.distinct.cast(pa.large_binary()).to_pylist()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-        hashes = hash_rows(words.shingle_columns(word_hashes, rule.shingle_words)).view(np.int64)
+        hashes = hash_rows(words.shingle_columns(words.hashes(), rule.shingle_words)).view(np.int64)
         offsets = offsets_of(words.shingle_counts(rule.shingle_words))
         sets = [_sorted_set(hashes[start:stop]) for start, stop in pairwise(offsets)]
         sketches = [values[: rule.sketch_size] for values in sets]
@@ -78,6 +85,30 @@ def sketch_batches(
         )
 
 
+def part_batches(
+    rule: Resemblance, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each `sketch`, a whole set, by one row per part: the hash of its values as `part`,
+    its `part_no`, and whether the set's own class of sizes `is_own`. Values are dealt by hash."""
+    for batch in batches:
+        rows, cuts, is_own = [], [], []
+        for row, sketch in enumerate(batch["sketch"]):
+            values = hash_rows([np.full(1, seed), to_numpy(sketch.values)])
+            for number, n_parts in enumerate(rule.part_counts(len(values))):
+                cuts.append(hash_rows([np.full(1, n_parts), np.arange(n_parts)]))
+                np.add.at(cuts[-1], ((values >> 32) % n_parts).astype(np.int64), values)
+                rows.append(row)
+                is_own.append(number == 0)
+        lengths = list(map(len, cuts))
+        members = batch.drop_columns("sketch").take(np.repeat(rows, lengths))
+        parts = {
+            "part": np.concatenate(cuts).view(np.int64),
+            "part_no": np.concatenate(list(map(np.arange, lengths))),
+            "is_own": np.repeat(is_own, lengths),
+        }
+        yield pa.record_batch(dict(zip(members.schema.names, members.columns, strict=True)) | parts)
+
+
 def screen_tile(rule: Resemblance, tile: pa.Table) -> pa.Table:
     """The rows whose `sketch` may be near another's, with the `crowd` that such pairs connect.
 

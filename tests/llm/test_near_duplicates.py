@@ -2,10 +2,14 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from reelbook.llm import near_duplicates, queries
 from reelbook.llm.near_duplicates import BLOCK_TEXTS, Resemblance, find_near_duplicates
+from reelbook.llm.workers.sketches import part_batches
 from reelbook.plain_sql import plain_sql
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.llm.corpora import documents, near_classes, odd_rows, prose, words_of
@@ -57,14 +61,54 @@ def test_pages_that_share_a_long_template_do_not_all_meet(small_blocks, monkeypa
     assert 16 < len({least_id for *_, least_id in expected}) < 54
 
 
-def test_copies_that_just_miss_the_limit_take_linear_work(small_blocks, monkeypatch):
-    link_tiles, n_seats = near_duplicates._link_tiles, []
+@pytest.fixture
+def n_seats(monkeypatch):
+    """The number of rows in the tiles of each pass."""
+    link_tiles, counts = near_duplicates._link_tiles, []
 
     def counting(tiles, **others):
-        n_seats.append(tiles.count())
+        counts.append(tiles.count())
         return link_tiles(tiles, **others)
 
     monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    return counts
+
+
+def form_letters(n_letters, random):
+    """Texts in which every fifth word has four variants. Every tenth is near the one before it."""
+    choices = []
+    for number in range(n_letters):
+        if number % 10 == 9:
+            choices[random.randrange(20)] = choices[random.randrange(20)] = "a"
+        else:
+            choices = random.choices("abcd", k=20)
+        words = [f"w{i}{choices[i // 5] * (i % 5 == 2)}" for i in range(100)]
+        yield " ".join(words[: 100 - number % 4])
+
+
+def test_form_letters_do_not_all_meet(spark, n_seats):
+    session = spark.newSession()
+    session.conf.set(BLOCK_TEXTS.name, 16)
+    rows = [(*row, None) for row in enumerate(form_letters(1200, Random(3)))]
+    classes = find_near_duplicates(documents(session, rows), Resemblance(3, 85))
+    expected = near_classes(rows, 3, 85)
+    assert rows_of(classes.drop("text_key", "kept")) == expected
+    assert sum(doc_id != least_id for doc_id, _, least_id in expected) >= 100
+    assert max(n_seats) < 25 * len(rows)
+
+
+@given(st.integers(1, 400), st.sampled_from([50, 80, 85, 100]), st.data())
+def test_a_near_pair_agrees_in_a_part(n_shared, percent, data):
+    n_apart = n_shared * (100 - percent) // percent
+    cut = data.draw(st.integers(0, n_apart))
+    sets = [list(range(cut + n_shared)), list(range(cut, n_apart + n_shared))]
+    pair = pa.record_batch({"node": [0, 1], "sketch": sets})
+    parts = pa.Table.from_batches(part_batches(Resemblance(percent=percent), 0, [pair]))
+    lists = parts.group_by("part").aggregate([("node", "count_distinct"), ("is_own", "any")])
+    assert (2, True) in rows_of(lists.drop_columns("part"))
+
+
+def test_copies_that_just_miss_the_limit_take_linear_work(small_blocks, n_seats):
     random, original = Random(1), [f"w{i}" for i in range(60)]
     texts = [original, original[4:], original[:-4]]
     for copy in range(600):
