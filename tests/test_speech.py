@@ -1,3 +1,4 @@
+import subprocess
 import sys
 import uuid
 from pathlib import Path
@@ -10,20 +11,18 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from reelbook.cli import main
 from reelbook.operators import speech
 from reelbook.operators.alignment import edit_distances
-from reelbook.operators.models import WithResources
 from reelbook.plans.transcripts import recognition
 from reelbook.sources.schemas import TABLES
 from reelbook.workers.edit_distance import solve_tile
 from reelbook.workers.models import once_per_worker
 from reelbook.workers.speech import load_stand_in, load_whisper, recognize_batches
 from tests.comparing import rows_of, sql_rows
-from tests.tables import every_outcome, frame, video
+from tests.stopping import Stopped
+from tests.tables import frame, video
 
 sequences = st.lists(st.sampled_from("abc"), min_size=1, max_size=12)
 
@@ -105,35 +104,19 @@ def test_the_files_of_one_small_table_are_heard_by_many_tasks(spark, land, model
     assert model.n_tasks == 8
 
 
-@pytest.fixture
-def profiles_allowed(spark):
-    """Spark schedules stages by profile on a local master only while it is being tested."""
-    system = spark.sparkContext._jvm.System
-    system.setProperty("spark.testing", "true")
-    yield
-    system.clearProperty("spark.testing")
+def test_only_the_stage_of_the_model_gets_its_resources():
+    command, root = [sys.executable, "-m", "tests.model_resources"], Path(__file__).parents[1]
+    printed = subprocess.check_output(command, cwd=root, text=True, timeout=300)
+    assert printed.split()[-3:] == ["1", "2", "1"]
 
 
-def test_only_the_stage_of_the_model_gets_its_resources(spark, profiles_allowed):
-    def with_cpus(rows, name):
-        def note(batches):
-            cpus = str(TaskContext.get().cpus())
-            return (batch.append_column(name, pa.repeat(cpus, len(batch))) for batch in batches)
-
-        return rows.mapInArrow(note, rows.withColumn(name, F.lit("")).schema)
-
-    load = WithResources.per_task(lambda: lambda content: str(TaskContext.get().cpus()), cpus=2)
-    audio = with_cpus(frame(spark, [("v", 0, b"x")], TABLES["audio"]), "before")
-    heard = with_cpus(speech.transcribe_audio(audio, load).repartition(1), "after")
-    assert rows_of(heard.select("before", "text", "after")) == [("1", "2", "1")]
-
-
-def test_the_command_line_asks_for_resources(land, profiles_allowed, capsys):
-    options = ["--load-model", "reelbook.workers.speech:load_stand_in", "--model-cpus", "2"]
-    with mock.patch.object(speech, "run_model", wraps=speech.run_model) as run_model:
-        main(["transcribe_audio", land(**every_outcome()), *options])
-    assert run_model.call_args.args[2].profile.taskResources["cpus"].amount == 2
-    assert "<spoken> aloud" in capsys.readouterr().out
+def test_the_command_line_asks_for_resources(empty_dir):
+    options = ["--load-model", "reelbook.workers.speech:load_whisper", "--model-gpus", "0.5"]
+    with mock.patch.object(speech, "run_model", side_effect=Stopped) as run, pytest.raises(Stopped):
+        main(["transcribe_audio", empty_dir, *options, "--model-cpus", "4"])
+    load = run.call_args.args[2]
+    requests = {name: request.amount for name, request in load.profile.taskResources.items()}
+    assert (load.load, requests) == (load_whisper, {"cpus": 4, "gpu": 0.5})
 
 
 def test_only_the_stand_in_model_is_warned_of(spark, model, recwarn):
