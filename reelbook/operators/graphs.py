@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.settings import SHUFFLE_PARTITIONS
-from reelbook.workspace import iterate, keep
+from reelbook.workspace import iterate, keep, keep_counted, keep_observed
 
 # How many joins share one plan, and with it one shuffle of the table that they all look into.
 _JUMPS_PER_STEP = 3
@@ -36,12 +36,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "hops + coalesce(next_hops, 0) as hops",
                 "next_target is null as has_ended",
             )
-        paths = keep(paths)
+        paths, goes_on = keep_observed(paths, F.expr("max(has_ended) and not min(has_ended)"))
         ended = ended.union(paths.where("has_ended").drop("has_ended"))
         still_open = paths.where("not has_ended").drop("has_ended")
         # An open chain that has an end passes a node that reaches it in the next step. So once a
         # step ends no chain, all that is still open runs into a loop.
-        if not paths.selectExpr("some(has_ended) and not every(has_ended)").first()[0]:
+        if not goes_on:
             chains = ended.unionByName(still_open.select("source"), allowMissingColumns=True)
             return chains.withColumnRenamed("target", "end")
 
@@ -53,14 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its least smaller neighbour and the trees so formed shrink to their roots. Every unfinished
     tree merges within two steps, so their number is logarithmic.
     """
-    edges = _ascending(edges)
+    edges, n_edges = _ascending(edges)
     merged = edges.toDF("component", "node").limit(0)
-    while not edges.isEmpty():
+    while n_edges:
         parents = edges.groupBy(F.col("high").alias("source")).agg(F.min("low").alias("target"))
         roots = follow_chains(parents).select("source", "end")
         newly_merged = roots.toDF("node", "component")
         merged = keep(_to_root(merged, "component", roots).unionByName(newly_merged))
-        edges = _ascending(_to_root(_to_root(edges, "low", roots), "high", roots))
+        edges, n_edges = _ascending(_to_root(_to_root(edges, "low", roots), "high", roots))
     return merged.select("node", "component")
 
 
@@ -116,9 +116,9 @@ def _rank_shares(nodes: DataFrame, links: DataFrame, n_nodes: int, damping: floa
     return keep(shares.unionByName(average.withColumn("id", F.lit(_EVERYONE))))
 
 
-def _ascending(edges: DataFrame) -> DataFrame:
+def _ascending(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF("low", "high")
-    return keep(ends.where("low < high").distinct())
+    return keep_counted(ends.where("low < high").distinct())
 
 
 def _to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
