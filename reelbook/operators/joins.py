@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +104,20 @@ def fan_out(
     Both sides are first read to count their keys. If `right` is costly, name the cheaper
     `right_source` that it was made from; the counts shape the tiles and not the result.
     """
-    counted = right if right_source is None else right_source
-    grids, n_grids = keep_counted(_grids(left, counted, keys))
-    if not n_grids:
-        return left.join(right, list(keys))
+    return plan_fan_out(left, right if right_source is None else right_source, keys)(right)
 
+
+def plan_fan_out(
+    left: DataFrame, right_source: DataFrame, keys: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """Count the keys for a `fan_out` now, and give the function that joins a right side later."""
+    grids, n_grids = keep_counted(_grids(left, right_source, keys))
+    return partial(_join_tiles, grids, keys, left) if n_grids else partial(left.join, on=list(keys))
+
+
+def _join_tiles(
+    grids: DataFrame, keys: Sequence[str], left: DataFrame, right: DataFrame
+) -> DataFrame:
     tile = [*keys, "_row", "_column"]
 
     def spread(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:

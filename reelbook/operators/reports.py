@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import fan_out, having_key, lacking_key
+from reelbook.operators.joins import fan_out, having_key, lacking_key, plan_fan_out
 from reelbook.operators.metadata import (
     NOT_FOUND,
     UNKNOWN_URL,
@@ -26,7 +26,7 @@ from reelbook.sources.catalog import Catalog
 from reelbook.sources.csv_exports import REPORT_COLUMNS, write_export_errors, write_report_csv
 from reelbook.sources.schemas import COLLECTION, REQUESTED_ENTRY, VIDEO
 from reelbook.workers.speech import SpeechLoader
-from reelbook.workspace import keep, keep_only, side_by_side
+from reelbook.workspace import keep_narrow, keep_only, side_by_side
 
 PREVIEW_ROWS = 20
 
@@ -87,7 +87,7 @@ def attach_descriptions(entries: DataFrame, videos: DataFrame, summaries: DataFr
 
 def describe_entries(entries: DataFrame, catalog: Catalog, load_model: SpeechLoader) -> DataFrame:
     """Summarize the reported videos among the stored `entries`, and attach their descriptions."""
-    videos = keep(catalog.having("videos", entries))
+    videos = keep_narrow(catalog.having("videos", entries))
     summaries = summarize_videos(reportable(videos), catalog.narrowed_to(videos), load_model)
     return attach_descriptions(entries, videos, summaries)
 
@@ -96,8 +96,13 @@ def serve_requests(routed: DataFrame, catalog: Catalog, load_model: SpeechLoader
     """One described entry per routed request and entry of its collection, as a kept table."""
 
     def serve() -> DataFrame:
-        entries = keep(requested_entries(routed, catalog))
-        return per_request(routed, describe_entries(entries, catalog, load_model), entries)
+        entries = keep_narrow(requested_entries(routed, catalog))
+        described, for_each_request = side_by_side(
+            catalog.spark,
+            lambda: describe_entries(entries, catalog, load_model),
+            lambda: plan_fan_out(routed.select("request_id", *COLLECTION), entries, COLLECTION),
+        )
+        return for_each_request(described)
 
     return keep_only(catalog.spark, serve)
 

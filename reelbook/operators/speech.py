@@ -18,7 +18,7 @@ from reelbook.workers.speech import (
     load_stand_in,
     recognize_batches,
 )
-from reelbook.workspace import keep
+from reelbook.workspace import keep_narrow
 
 SPEECH = "speech"
 NO_AUDIO_STREAM = "no_audio_stream"
@@ -50,12 +50,7 @@ def transcribe_audio(
     partitions. Choosing them and dropping repeats share that one shuffle. The model runs whenever
     the result is computed, so store the result before reading it twice.
     """
-    n_tasks = SHUFFLE_PARTITIONS.of(audio)
-    if chosen is None:
-        files = audio.repartition(n_tasks, *STREAM)
-    else:
-        spread = prefilter(audio, chosen, STREAM).repartition(n_tasks, *STREAM)
-        files = spread.join(chosen.select(*STREAM), STREAM).dropDuplicates(STREAM)
+    files = _spread(audio) if chosen is None else _chosen_files(audio, chosen, "inner")
     return _hear(files, load_model)
 
 
@@ -67,20 +62,28 @@ def recognize_videos(videos: DataFrame, catalog: Catalog, load_model: SpeechLoad
     """
     listed = catalog.bucketed("media_streams")
     streams = pick_audio_stream(listed.having(videos) if listed else catalog["media_streams"])
-    chosen = keep(videos.select(*VIDEO).join(streams.select(*STREAM), VIDEO, "left"))
+    chosen = keep_narrow(videos.select(*VIDEO).join(streams.select(*STREAM), VIDEO, "left"))
     if audio := catalog.bucketed("audio"):
-        speech = _hear(audio.having(chosen), load_model)
+        heard = chosen.join(_hear(audio.having(chosen), load_model), STREAM, "left")
     else:
-        speech = transcribe_audio(catalog["audio"], load_model, chosen)
+        heard = _hear(_chosen_files(catalog["audio"], chosen, "left"), load_model)
     outcome = (
         F.when(F.isnull("stream_no"), NO_AUDIO_STREAM)
         .when(F.isnotnull("text"), SPEECH)
         .otherwise(F.coalesce("error", F.lit(DOWNLOAD_FAILED)))
     )
-    heard = chosen.join(speech.drop("stream_no"), VIDEO, "left")
     return heard.select(*VIDEO, outcome.alias("outcome"), "model_error", "n_bytes", "text")
 
 
+def _spread(streams: DataFrame) -> DataFrame:
+    return streams.repartition(SHUFFLE_PARTITIONS.of(streams), *STREAM)
+
+
+def _chosen_files(audio: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    files = _spread(prefilter(audio, chosen, STREAM)).hint("merge")
+    return _spread(chosen.select(*STREAM)).join(files, STREAM, how).dropDuplicates(STREAM)
+
+
 def _hear(files: DataFrame, load_model: SpeechLoader) -> DataFrame:
     if load_model is load_stand_in:
         advice = "The stand-in speech model fails on all real audio; pass a load_model"

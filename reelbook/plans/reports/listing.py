@@ -36,7 +36,7 @@ from reelbook.sources.schemas import (
     VIDEO_FIELDS,
     VIDEO_KEY_FIELDS,
 )
-from reelbook.workspace import keep, keeps_only_result, output_path, side_by_side
+from reelbook.workspace import keep, keep_narrow, keeps_only_result, output_path, side_by_side
 
 EXAMPLE_CHANNEL = "https://www.videosite.example/@velomirwire"
 
@@ -59,9 +59,12 @@ def single_url_listing(
     entries = entries_of_url(catalog, url, site)
     if entries is None:
         entries = catalog["collection_items"].limit(0)
-    looked_up = keep(lookup_video(entries, catalog["videos"]))
-    write_export_errors(failed_videos(looked_up, ["item_no", *VIDEO]), output)
-    listing = keep(project_listing(listed_entries(looked_up), "row_index"))
+    looked_up = _looked_up(entries, catalog)
+    listing, _ = side_by_side(
+        spark,
+        lambda: keep_narrow(project_listing(listed_entries(looked_up), "row_index")),
+        lambda: write_export_errors(failed_videos(looked_up, ["item_no", *VIDEO]), output),
+    )
     write_listing_file(listing, output)
     return listing
 
@@ -81,12 +84,16 @@ def list_videos(
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "listings")
-    routed = keep(route_seeds(catalog.read_seeds(urls), site))
+    routed = keep_narrow(route_seeds(catalog.read_seeds(urls), site))
     looked_up = _requested_videos(routed, catalog)
-    write_export_errors(failed_videos(looked_up, [*COLLECTION, "item_no", *VIDEO]), output)
     rows = per_request(routed, listed_entries(looked_up), looked_up)
     listings = keep(project_listing(rows, *REQUESTED_ENTRY, "row_index"))
-    write_listing_csv(listings, output, REQUESTED_ENTRY)
+    unreadable = failed_videos(looked_up, [*COLLECTION, "item_no", *VIDEO])
+    side_by_side(
+        spark,
+        lambda: write_export_errors(unreadable, output),
+        lambda: write_listing_csv(listings, output, REQUESTED_ENTRY),
+    )
     return listings
 
 
@@ -186,8 +193,13 @@ def listing_as_of_request(
 
 
 def _requested_videos(routed: DataFrame, catalog: Catalog) -> DataFrame:
-    entries = requested_entries(routed, catalog)
-    return keep(lookup_video(entries, catalog["videos"]))
+    return _looked_up(requested_entries(routed, catalog), catalog)
+
+
+def _looked_up(entries: DataFrame, catalog: Catalog) -> DataFrame:
+    bucketed = catalog.bucketed("videos")
+    videos = bucketed.having(entries) if bucketed else catalog["videos"]
+    return keep_narrow(lookup_video(entries, videos))
 
 
 def _all_versions(stored: DataFrame, later: DataFrame, reading_id: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reelbook.sources.schemas import VIDEO
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import (
     frees_scratch,
-    keep,
+    keep_narrow,
     keep_only,
     new_output_path,
     output_path,
@@ -55,7 +55,7 @@ def single_url_report(
 
     output = output_path(spark, output, "report")
     described = keep_only(
-        spark, lambda: reports.describe_entries(keep(entries), catalog, load_model)
+        spark, lambda: reports.describe_entries(keep_narrow(entries), catalog, load_model)
     )
     report = reports.project_report(described, "item_no")
     side_by_side(
@@ -83,7 +83,7 @@ def video_report(
     The first rows are shown, and the table of `collect_errors` goes to `<output>_errors`.
     """
     catalog = Catalog(spark, data_dir)
-    routed = keep(route_seeds(catalog.read_seeds(urls), site))
+    routed = keep_narrow(route_seeds(catalog.read_seeds(urls), site))
     served = reports.serve_requests(routed, catalog, load_model)
     return reports.export_report(routed, served, output_path(spark, output, "report"))
 
@@ -105,6 +105,6 @@ def collect_errors(
     reasons, as `model_error`.
     """
     catalog, output = Catalog(spark, data_dir), new_output_path(spark, output, "errors")
-    routed = keep(route_seeds(catalog.read_seeds(urls), site))
+    routed = keep_narrow(route_seeds(catalog.read_seeds(urls), site))
     served = reports.serve_requests(routed, catalog, load_model)
     return write_table(reports.collect_errors(routed, served), output).drop("model_error")

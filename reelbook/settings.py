@@ -32,6 +32,9 @@ BLOCK_ROWS = Setting("spark.reelbook.blockRows", 16_384)
 # Rows of a stream's stored results that share a bucket, and so are read to find one of them.
 BUCKET_ROWS = Setting("spark.reelbook.bucketRows", 65_536)
 
+# Short rows that one task groups faster than a shuffle could spread them.
+FEW_ROWS = Setting("spark.reelbook.fewRows", 65_536)
+
 # Cues of one track that are joined into one passage of text.
 PASSAGE_CUES = Setting("spark.reelbook.passageCues", 1_024)
 

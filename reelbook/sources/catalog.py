@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from reelbook.files import Files
 from reelbook.operators.joins import having_key, prefilter
 from reelbook.sources.bucketed_tables import BucketedTable
-from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, VIDEO
+from reelbook.sources.schemas import LOOKUP_KEYS, TABLES
 from reelbook.sources.stored_tables import COMMIT, AppendTable
 from reelbook.sources.text_files import read_lines
 
@@ -45,9 +45,13 @@ class Catalog:
         """A table, read with its declared schema."""
         if self.wanted_videos is None or name not in _CAPTION_TABLES:
             return self._read(name)
+        return self.around(name, self.wanted_videos)
+
+    def around(self, name: str, wanted: DataFrame) -> DataFrame:
+        """What `having` gives and maybe some more, found without shuffling the table."""
         if table := self.bucketed(name):
-            return table.having(self.wanted_videos)
-        return prefilter(self._read(name), self.wanted_videos, VIDEO)
+            return table.having(wanted)
+        return prefilter(self._read(name), wanted, LOOKUP_KEYS[name])
 
     def having(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table whose `LOOKUP_KEYS` occur in `wanted`."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbook.operators.joins import lookup, prefilter
+from reelbook.operators.joins import lookup
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import COLLECTION, FETCH_ORDER, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
@@ -64,7 +64,7 @@ def stream_new_videos(
     table = KeyedTable(spark, output, _SIGHTINGS_SCHEMA, VIDEO)
 
     def store(number: int, sightings: DataFrame) -> None:
-        known = prefilter(catalog["videos"], sightings, VIDEO)
+        known = catalog.around("videos", sightings)
         table.upsert(number, sightings.join(known, VIDEO, "left_anti"))
 
     crawls = feed.read(catalog, "collection_crawls").where(F.isnull("fetch_error"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Files, TemporaryFolder
+from reelbook.settings import FEW_ROWS
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _session_scratch: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
@@ -98,6 +99,13 @@ def keep_counted(frame: DataFrame, counts: Column | None = None) -> tuple[DataFr
     return keep_observed(frame, F.count("*") if counts is None else F.count_if(counts))
 
 
+def keep_narrow(frame: DataFrame) -> DataFrame:
+    """`keep` a frame of short rows. If the write counts few, they come back as one partition, which
+    spares every later aggregate over them its shuffle."""
+    table, n_rows = keep_counted(frame)
+    return table.coalesce(1) if n_rows <= FEW_ROWS.of(frame) else table
+
+
 def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Keep the table that `build` returns, and free the tables that it kept on the way."""
     path = scratch_path(spark)

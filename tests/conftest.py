@@ -9,7 +9,14 @@ from hypothesis import HealthCheck, settings
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from reelbook.settings import BLOCK_ROWS, BUCKET_ROWS, PASSAGE_CUES, STRIP_TERMS, TILE_ROWS
+from reelbook.settings import (
+    BLOCK_ROWS,
+    BUCKET_ROWS,
+    FEW_ROWS,
+    PASSAGE_CUES,
+    STRIP_TERMS,
+    TILE_ROWS,
+)
 from reelbook.workers.speech import load_stand_in
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -47,7 +54,7 @@ def strained(spark):
     nothing is broadcast by its size, and the time zone is an odd way off UTC."""
     session = spark.newSession()
     sizes = {BLOCK_ROWS: 3, BUCKET_ROWS: 8, PASSAGE_CUES: 2, TILE_ROWS: 3, STRIP_TERMS: 16}
-    for setting, value in sizes.items():
+    for setting, value in (sizes | {FEW_ROWS: 2}).items():
         session.conf.set(setting.name, value)
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -4,6 +4,7 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbook.plans.catalog.validation import resolve_channel_aliases, validate_catalog
 from reelbook.plans.playlists.rank import video_rank
@@ -12,13 +13,15 @@ from reelbook.sources.stored_tables import AppendTable, KeyedTable
 from reelbook.workspace import (
     iterate,
     keep,
+    keep_counted,
+    keep_narrow,
     scratch_path,
     scratch_scope,
     shared_folder,
     side_by_side,
     write_table,
 )
-from tests.comparing import rows_of
+from tests.comparing import formatted_plan, rows_of
 from tests.tables import frame
 
 SCHEMA = "key string, value int"
@@ -69,6 +72,23 @@ def test_kept_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not scoped.exists()
 
 
+def test_rows_are_counted_by_the_job_that_writes_them(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counting")
+    try:
+        counts = [keep_counted(spark.range(n), F.col("id") > 2)[1] for n in (0, 10)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert counts == [0, 7]
+    assert len(context.statusTracker().getJobIdsForGroup("counting")) <= 2
+
+
+def test_only_few_narrow_rows_are_grouped_without_a_shuffle(spark, strained):
+    for session, is_shuffled in [(spark, False), (strained, True)]:
+        grouped = keep_narrow(session.range(10)).groupBy("id").count()
+        assert ("Exchange" in formatted_plan(grouped)) == is_shuffled
+
+
 def test_actions_side_by_side_overlap_share_the_scope_and_pass_on_errors(spark):
     both_began = Barrier(2, timeout=60)
 
