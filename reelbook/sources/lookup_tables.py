@@ -18,6 +18,9 @@ BUCKET = "bucket"
 # This also bounds the bucket numbers that a lookup brings to the driver.
 _MOST_BUCKETS = 2**16
 
+# Asking for more folders than this, one by one, takes longer than listing them all.
+_MOST_SINGLE_PROBES = 16
+
 _MERGED_AT_ONCE = 8
 
 
@@ -120,11 +123,15 @@ class LookupTable(CommittedTable):
 
     def _holding(self, segment: _Segment, finest_buckets: list[int]) -> list[str]:
         """The folders of a segment that hold these buckets of the finest division."""
-        buckets = sorted({bucket % segment.n_buckets for bucket in finest_buckets})
+        buckets = {bucket % segment.n_buckets for bucket in finest_buckets}
         if len(buckets) == segment.n_buckets:
             return [segment.folder]
-        folders = (f"{segment.folder}/{BUCKET}={bucket}" for bucket in buckets)
-        return list(filter(self._files.exists, folders))
+        # An empty bucket has no folder.
+        folders = {f"{segment.folder}/{BUCKET}={bucket}" for bucket in buckets}
+        if len(folders) <= _MOST_SINGLE_PROBES:
+            return sorted(filter(self._files.exists, folders))
+        listed = (f"{segment.folder}/{name}" for name in self._files.names(segment.folder))
+        return sorted(folders.intersection(listed))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

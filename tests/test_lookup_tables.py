@@ -50,6 +50,7 @@ def test_a_lookup_opens_one_small_bucket_per_key_and_commit(strained, output):
         assert rows_of(reopened.read(matching=wanted)) == [(7, "7"), (300, "300")]
     assert sum(opened) < 50
     assert rows_of(reopened.lacking(wanted)) == [(None,), (900,)]
+    assert rows_of(reopened.read(numbers(strained, 0, 40))) == rows_of(numbers(strained, 0, 40))
     assert rows_of(reopened.read()) == rows_of(numbers(strained, 0, 310))
 
 
