@@ -48,7 +48,7 @@ def test_summaries_read_only_preferred_cues_and_shuffle_no_whole_track(
     strained, awkward_dir, monkeypatch
 ):
     steps = []
-    monkeypatch.setattr(captions, "keep", lambda step: steps.append(step) or keep(step))
+    monkeypatch.setattr("reelbook.workspace.keep", lambda step: steps.append(step) or keep(step))
     catalog = Catalog(strained, awkward_dir)
     steps.append(caption_summaries(catalog["videos"], catalog))
     first, rereading = (re.split(r"\n(?=\(\d+\) )", formatted_plan(step)) for step in steps)
