@@ -78,13 +78,15 @@ class _Page:
         named = [block for block in self._blocks if block.naming and _may_be_named(block)]
         furniture = [block for block in named if Naming.FURNITURE in block.naming]
         running = [0, *accumulate(prose.tolist())]
-        unnamed_prose = prose[~self._inside(furniture)].sum()
+        is_unnamed = np.append(~self._inside(furniture) & (prose > 0), False)
+        unnamed_prose = prose[is_unnamed[:-1]].sum()
+        has_unnamed_article = any(is_unnamed[i] and is_unnamed[i + 1] for i in self._headlines)
 
         def wraps_article(block: Element) -> bool:
             own_prose = running[block.stop] - running[block.first]
             has_headline = bool(self._between(self._headlines, block.first, block.stop))
             if Naming.WRAPPER in block.naming and not self._in_article(block):
-                return has_headline or own_prose > unnamed_prose
+                return has_headline or (own_prose > unnamed_prose and not has_unnamed_article)
             has_most = 2 * own_prose > running[-1]
             return has_headline and has_most and Naming.HEADER not in block.naming
 
@@ -130,7 +132,7 @@ class _Page:
 
     def asides(self, anchor: Element) -> np.ndarray:
         """Which lines lie in an `<article>` that does not hold the `anchor`, or in a list or box of
-        next to nothing but links."""
+        several links and next to nothing else."""
         own = [0, *accumulate(line.n_own_chars for line in self._lines)]
         every = [0, *accumulate(len(line.text) for line in self._lines)]
 
@@ -138,8 +140,7 @@ class _Page:
             first, stop = block.first, block.stop
             if block.tag == "article":
                 return not (first <= anchor.first and anchor.stop <= stop)
-            is_links = 5 * (own[stop] - own[first]) < every[stop] - every[first]
-            return is_links and (stop - first > 1 or self._lines[first].block is block)
+            return stop - first > 1 and 5 * (own[stop] - own[first]) < every[stop] - every[first]
 
         boxes = (block for block in self._blocks if block.tag in ("article", "ul", "ol", "div"))
         return self._inside(list(filter(is_aside, boxes)))
@@ -178,7 +179,8 @@ class _Page:
             if container.tag in _CELLS and not is_root:
                 if anchor.first <= container.first and container.stop <= anchor.stop:
                     return True
-            return _is_like(container, anchor) or (shares_headline and _is_twin(container, anchor))
+            is_sibling = (container.parent, container.tag) == (parent, anchor.tag)
+            return _is_like(container, anchor) or (shares_headline and is_sibling)
 
         return [i for i in np.flatnonzero(is_content).tolist() if is_own(self._containers[i])]
 
@@ -223,11 +225,8 @@ def _may_be_named(block: Element) -> bool:
     return block.tag not in _TABLE_FRAME[:-1] and not _is_data_cell(block)
 
 
-def _is_twin(one: Element, other: Element) -> bool:
-    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-
-
 def _is_like(one: Element, other: Element) -> bool:
     """Whether two containers are the same, or siblings that one template made."""
     is_paragraph = one.stop - one.first == other.stop - other.first == 1
-    return one is other or (_is_twin(one, other) and (bool(other.classes) or is_paragraph))
+    is_twin = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+    return one is other or (is_twin and (bool(other.classes) or is_paragraph))

@@ -31,6 +31,10 @@ PAGES = {
     "widgets and no hint at all": f"<div>{WIDGET}</div><div>{SUBHEADED}</div><div>{WIDGET}</div>",
     "wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><div>{SUBHEADED}</div>
         <div class="sidebar">{prose(20)}</div></div><footer>{prose(22, 900)}</footer>""",
+    "adverts longer than the text": f"""<div class="ad-container">{prose(20, 400)}</div>
+        <div>{HEADLINE}{BODY}</div><div class="footer-wrap">{prose(22, 400)}</div>""",
+    "a short last section": f"""<div>{HEADLINE}<section class="a">{BODY.rpartition("<p>")[0]}
+        </section><section class="b"><p>{LINES[-1]}</section></div><div>Imprint</div>""",
     "subheaded in a form": f"<form><nav>{LINKS}</nav><div>{SUBHEADED}</div></form>",
     "semantic tags": f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style>
         <script>var t = "</p>";</script></head><body><header><h1>Site</h1></header>
