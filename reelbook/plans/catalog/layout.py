@@ -10,35 +10,39 @@ from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, WITHIN_KEY
-from reelbook.workspace import new_output_path, side_by_side, write_table
+from reelbook.workspace import frees_scratch, output_path, side_by_side
 
 
+@frees_scratch
 def bucket_catalog(
     spark: SparkSession, data_dir: str, *, n_buckets: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Copy the landed tables to the new folder `output`, bucketed by what jobs look them up by.
+    """Copy the landed tables to the folder `output`, bucketed by what jobs look them up by.
 
     Given that folder, listings, reports and the report stream return the same rows, but never
     shuffle the entries, captions or audio that they choose from, and a few requests read only
     their own buckets. Repeated rows are dropped, and large keys are spread over many buckets.
     There is one task per bucket, so `n_buckets` is by default the number of shuffle partitions.
 
-    The result has each bucketed table's `n_rows`, its `n_keys`, and the `most_rows` of one key.
+    Started again on the same `output`, the job adds the rows that have landed since, and completes
+    a copy that was stopped. It fails if a copied row has changed or gone.
+
+    Tables that no job looks up go by their first column, which is their id. For each of the others
+    the result has its `n_rows`, its `n_keys`, and the `most_rows` of one key.
     """
     landed = Catalog(spark, data_dir)
-    laid_out = Catalog(spark, new_output_path(spark, output, "bucketed"))
-    if n_buckets is None:
-        n_buckets = SHUFFLE_PARTITIONS.of(landed["videos"])
+    laid_out = Catalog(spark, output_path(spark, output, "bucketed"))
 
     def copy(name: str) -> None:
-        path = laid_out.path(name)
-        if name in LOOKUP_KEYS:
-            table = BucketedTable(spark, path, TABLES[name], LOOKUP_KEYS[name], n_buckets)
-            table.write(landed[name], WITHIN_KEY.get(name, []))
-        elif Files(spark).exists(landed.path(name)):
-            write_table(landed[name], path)
-
-    side_by_side(spark, *(partial(copy, name) for name in TABLES))
+        rows, path = landed[name], laid_out.path(name)
+        layout = TABLES[name], LOOKUP_KEYS.get(name, rows.columns[:1])
+        table = None if n_buckets else BucketedTable.at(spark, path, *layout)
+        if table is None:
+            table = BucketedTable(spark, path, *layout, n_buckets or SHUFFLE_PARTITIONS.of(rows))
+        table.fill(rows, WITHIN_KEY.get(name, []))
+
+    present = {name for name in TABLES if Files(spark).exists(landed.path(name))}
+    side_by_side(spark, *(partial(copy, name) for name in present | LOOKUP_KEYS.keys()))
     return reduce(DataFrame.union, (_sizes(laid_out, name) for name in LOOKUP_KEYS))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Files
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lookup, prefilter
 from reelbook.settings import BLOCK_ROWS
-from reelbook.workspace import keep_counted, write_table
+from reelbook.workspace import keep_counted
 
 _SLOT = "_slot"
 
@@ -50,34 +50,42 @@ class BucketedTable:
         noted = files.names(f"{path}/_buckets") if files.is_folder(path) else []
         return cls(spark, path, schema, key, int(noted[0])) if noted else None
 
-    def write(self, rows: DataFrame, within_key: Sequence[str]) -> None:
-        """Write `rows` as a new table. Those that agree in the key and in the columns `within_key`
-        are repeats, of which one stays."""
-        files = Files(self.spark)
-        if files.exists(self.path):
-            raise FileExistsError(f"{self.path} already exists")
-        most = F.lit(_MOST_LANES_PER_BUCKET * self.n_buckets)
+    def fill(self, rows: DataFrame, within_key: Sequence[str]) -> None:
+        """Add those of `rows` that the table lacks, which is all if it is new. Rows that agree in
+        the key and in the columns `within_key` are repeats, of which one stays.
+
+        A table only grows, so every row that it has must still be among `rows`. Keys that grow get
+        more lanes, and a write that was stopped is completed by the next.
+        """
+        files, note = Files(self.spark), f"{self.path}/_buckets/{self.n_buckets}"
+        if files.exists(note):
+            added = self._missing(rows)
+        elif files.exists(self.path):
+            raise FileExistsError(f"{self.path} is not a table of {self.n_buckets} buckets")
+        else:
+            added = rows
+            files.touch(note)
+
+        most = F.lit(_MOST_LANES_PER_BUCKET * self.n_buckets if within_key else 1)
         n_lanes = F.least(F.ceil(F.count("*") / BLOCK_ROWS.of(rows)), most).alias("n_lanes")
         lanes = rows.groupBy(*self.key).agg(n_lanes).where("n_lanes > 1")
-        lanes = write_table(lanes if within_key else lanes.limit(0), f"{self.path}/_lanes/keys")
+        lanes.write.mode("append").parquet(f"{self.path}/_lanes/keys")
 
         lane = F.pmod(F.xxhash64(*self.key, *within_key), F.expr("coalesce(n_lanes, 1)"))
-        slotted = lookup(rows, lanes, self.key, "left").select(*rows.columns, self._slot(lane))
+        slotted = lookup(added, self._lanes(), self.key, "left")
+        slotted = slotted.select(*rows.columns, self._slot(lane))
         # Spark hashes partitions as it hashes buckets, so each task writes one file.
         buckets = slotted.repartition(self.n_buckets, _SLOT).dropDuplicates([_SLOT, *within_key])
         writer = buckets.write.bucketBy(self.n_buckets, _SLOT).sortBy(_SLOT)
         with self._registered() as name:
             writer.saveAsTable(name, format="parquet", mode="append")
-        files.touch(f"{self.path}/_buckets/{self.n_buckets}")
 
     def having(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`, one task per bucket. They are neither shuffled
         nor sorted, however many keys there are: each task looks its rows up in its own keys."""
         keys = wanted.select(*self.key).dropna().distinct()
-        lanes = self._rows.select(*self.key).schema.add("n_lanes", "long")
-        lanes = self.spark.read.schema(lanes).parquet(f"{self.path}/_lanes/keys")
         each_lane = F.expr("explode(sequence(0, coalesce(n_lanes, 1) - 1))")
-        laned = keys.join(lanes, list(self.key), "left").withColumn("lane", each_lane)
+        laned = keys.join(self._lanes(), list(self.key), "left").withColumn("lane", each_lane)
         slots, n_slots = keep_counted(laned.select(self._slot(F.col("lane"))))
 
         rows = self._rows
@@ -88,9 +96,28 @@ class BucketedTable:
 
     @cached_property
     def _rows(self) -> DataFrame:
+        """The table as it was at the first lookup, so that its files are listed only once."""
         with self._registered() as name:
             return self.spark.table(name)
 
+    def _lanes(self) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, n_lanes bigint")
+        lanes = reader.parquet(f"{self.path}/_lanes/keys").groupBy(*self.key)
+        return lanes.agg(F.max("n_lanes").alias("n_lanes"))
+
+    def _missing(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that are not stored. Only their checksums are compared and shuffled."""
+        checksum = F.md5(F.to_json(F.struct(*rows.columns))).alias("_checksum")
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        sides = rows.select(checksum, F.lit(1).alias("side"))
+        sides = sides.union(stored.select(checksum, F.lit(2)))
+        unmatched = sides.groupBy("_checksum").agg(F.bit_or("side").alias("side")).where("side < 3")
+        unmatched, n_gone = keep_counted(unmatched, F.col("side") == 2)
+        if n_gone:
+            raise ValueError(f"{n_gone} rows of {self.path} have changed or gone; make a new copy")
+        candidates = prefilter(rows.select("*", checksum), unmatched, ["_checksum"])
+        return lookup(candidates, unmatched, ["_checksum"], "left_semi").drop("_checksum")
+
     def _slot(self, lane: Column) -> Column:
         return F.to_json(F.struct(*self.key, lane.alias("lane"))).alias(_SLOT)
 

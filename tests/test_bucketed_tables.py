@@ -12,8 +12,9 @@ from reelbook import workspace
 from reelbook.cli import find_jobs
 from reelbook.plans.catalog.layout import bucket_catalog
 from reelbook.plans.reports.report import video_report
+from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import LOOKUP_KEYS
+from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, VIDEO, WITHIN_KEY
 from tests.comparing import final_plan, formatted_plan, rows_of, sql_rows
 from tests.tables import frame
 
@@ -94,3 +95,20 @@ def test_a_large_key_fills_all_buckets_and_is_found_whole(strained, land, output
     assert catalog.having("videos", live).isEmpty()
     assert catalog.having("caption_cues", live.limit(0)).isEmpty()
     assert all(catalog.bucketed(name).n_buckets == 4 for name in LOOKUP_KEYS)
+
+
+def test_a_table_takes_up_new_rows_and_refuses_changed_ones(strained, output):
+    def fill(rows, n_buckets=3):
+        table = BucketedTable(strained, output, TABLES["caption_cues"], VIDEO, n_buckets)
+        table.fill(frame(strained, rows, table.schema), WITHIN_KEY["caption_cues"])
+        return rows_of(table.having(frame(strained, "ab", "video_id string")))
+
+    cues = [(name, "en", n, 0, 0, "text") for name in "ab" for n in range(20)]
+    assert fill(cues[:2]) == cues[:2]
+    first_files = set(Path(output).glob("part-*"))
+    assert fill(cues + cues[:5]) == cues
+    assert first_files < set(Path(output).glob("part-*"))
+    with pytest.raises(ValueError, match="1 rows .* have changed"):
+        fill([(*cues[0][:-1], None), *cues[1:]])
+    with pytest.raises(FileExistsError, match="not a table of 4 buckets"):
+        fill(cues, n_buckets=4)
