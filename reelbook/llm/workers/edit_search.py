@@ -86,37 +86,38 @@ class Search:
     exceeds a bound. If no path gets through, the bound rises to the least cost that was refused.
     The first path to get through is thus the cheapest, and among those the first in ASCII order.
 
-    The transposition table holds, for each place and state that failed, the budget that it would
-    need at least. No failure is searched again with less.
+    The transposition table holds, for each place and state, the least budget that might succeed
+    from there. It begins as the cheapest moves of the remaining layers, and every failure raises
+    it, so no failed state is searched again without more to spend.
     """
 
     def __init__(self, layers: Sequence[Layer], goal: int):
         self._layers = layers
         cheapest = [min(move.cost for moves in layer for move in moves) for layer in layers]
-        self._estimates = list(accumulate(reversed(cheapest), initial=0))[::-1]
-        self._failed = {(len(layers), state): math.inf for state in STATES if state != goal}
+        estimates = list(accumulate(reversed(cheapest)))[::-1]
+        # Once the user has spoken there is no way back, and there is none from the end.
+        latest = goal if goal < AFTER_USER else AFTER_ASSISTANT
+        self._table = [[rest if s <= latest else math.inf for s in STATES] for rest in estimates]
+        self._table.append([0 if state == goal else math.inf for state in STATES])
 
     def path_from(self, state: int) -> list[Move] | None:
         """The best path, or None if there is none."""
-        while (bound := self._least_budget(0, state)) < math.inf:
+        while (bound := self._table[0][state]) < math.inf:
             if (path := self._descend(0, state, bound)) is not None:
                 return path
         return None
 
-    def _least_budget(self, place: int, state: int) -> float:
-        return self._failed.get((place, state), self._estimates[place])
-
     def _descend(self, place: int, state: int, budget: float) -> list[Move] | None:
         if place == len(self._layers):
             return []
-        least = math.inf
+        least, needed = math.inf, self._table[place + 1]
         for move in self._layers[place][state]:
-            if move.cost + self._least_budget(place + 1, move.exit) <= budget:
+            if move.cost + needed[move.exit] <= budget:
                 rest = self._descend(place + 1, move.exit, budget - move.cost)
                 if rest is not None:
                     return [move, *rest]
-            least = min(least, move.cost + self._least_budget(place + 1, move.exit))
-        self._failed[place, state] = least
+            least = min(least, move.cost + needed[move.exit])
+        self._table[place][state] = least
         return None
 
 
