@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelbook.operators.joins import lacking_key
+from reelbook.operators.joins import lacking_key, prefilter, ruled_out
 
 # What identifies a document even where ids are null or used twice: its id and its text.
 DOCUMENT = ["doc_id", "text_key"]
@@ -68,17 +68,23 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *named)
 
 
-def without(docs: DataFrame, rejected: DataFrame, *, once: bool = False) -> DataFrame:
-    """`docs`, with all their columns, less the `DOCUMENT`s in `rejected`.
+def without(docs: DataFrame, rejected: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """`docs`, with all their columns, less the `DOCUMENT`s in `rejected`. Of the rows of a
+    `DOCUMENT` in `repeated`, a single one stays.
 
-    With `once`, a single row stays of those that agree in id and text.
+    Only rows whose id may be among those are shuffled. The others pass a Bloom filter and go on.
     """
-    rows = packed(docs, key=F.struct(doc_id(), _text_key()))
+    ids = (rejected if repeated is None else rejected.unionByName(repeated)).select("doc_id")
+    rows = packed(docs, doc_id=doc_id())
+    suspects = prefilter(rows, ids, ["doc_id"]).select("row.*")
+    suspects = packed(suspects, key=F.struct(doc_id(), _text_key()))
     keys = rejected.select(F.struct(*DOCUMENT).alias("key"))
-    if not once:
-        return lacking_key(rows, keys, ["key"]).select("row.*")
-    # Repeats collapse in each task before the one shuffle, which the join then shares.
-    return rows.dropDuplicates(["key"]).join(keys.distinct(), "key", "left_anti").select("row.*")
+    if repeated is None:
+        cleared = lacking_key(suspects, keys, ["key"])
+    else:
+        # Repeats collapse in each task before the one shuffle, which the join then shares.
+        cleared = suspects.dropDuplicates(["key"]).join(keys.distinct(), "key", "left_anti")
+    return ruled_out(rows, ids, ["doc_id"]).select("row.*").union(cleared.select("row.*"))
 
 
 def _text_key() -> Column:

@@ -101,7 +101,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, passage_words: int = PASSAGE_WORDS
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
-    return without(docs, find_leaks(docs, benchmark, passage_words))
+    return without(docs, keep(find_leaks(docs, benchmark, passage_words).select(*DOCUMENT)))
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, passage_words: int) -> tuple[DataFrame, DataFrame]:

@@ -78,7 +78,9 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_near_duplicates` keeps; a repeated row once."""
-    return without(docs, find_near_duplicates(docs, rule).where("not kept"), once=True)
+    verdicts = find_near_duplicates(docs, rule).groupBy(*DOCUMENT, "kept").count()
+    affected = keep(verdicts.where("not kept or count > 1"))
+    return without(docs, affected.where("not kept"), repeated=affected.where("kept"))
 
 
 def _classify_texts(texts: DataFrame, rule: Resemblance) -> DataFrame:

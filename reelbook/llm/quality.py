@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelbook.llm.corpus import keyed_texts, map_texts, without
+from reelbook.llm.corpus import keyed_texts, map_texts, packed, text_of
 from reelbook.llm.workers.text_signals import SIGNALS, measure_batches
-from reelbook.operators.joins import salted_lookup
-from reelbook.workspace import keep
+from reelbook.operators.joins import lacking_key, prefilter, ruled_out, salted_lookup
+from reelbook.workspace import keep, keep_counted
 
 # A rule is an SQL condition on the columns of `measure_texts` under which a document fails.
 BASE_RULES = {
@@ -81,10 +82,7 @@ def measure_texts(docs: DataFrame, host: Column | str = "source") -> DataFrame:
     - `n_letter_words`, `n_capital_words`, `n_echo_words`: the words that have a letter, that are
       in capitals, and that equal the word before them.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    counts = ", ".join(f"{name} long" for name in SIGNALS)
-    texts = keyed_texts(docs, host.cast("string").alias("host"))
-    return map_texts(texts, measure_batches, f"doc_id long, text_key binary, host string, {counts}")
+    return _measure(keyed_texts(docs, _as_host(host)))
 
 
 def judge_hosts(
@@ -137,9 +135,36 @@ def judge_documents(
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, unchanged, that `judge_documents` keeps with these `options`."""
-    return without(docs, judge_documents(docs, **options).where("not kept"))
+def drop_low_quality(
+    docs: DataFrame,
+    *,
+    host: Column | str = "source",
+    rules: Mapping[str, str] = RULES,
+    max_failure_rate: float = 0.5,
+) -> DataFrame:
+    """The rows of `docs`, unchanged, that `judge_documents` keeps.
+
+    Rows travel with their counts, so only those that may be of a rejected host are shuffled.
+    """
+    measured = _measure(packed(docs, host=_as_host(host), text=text_of()))
+    passes = F.size(_failed_rules(rules)) == 0
+    measured = keep(measured.withColumn("row", F.when(passes, F.col("row"))))
+    hosts = judge_hosts(measured, rules, max_failure_rate)
+    rejected, n_rejected = keep_counted(hosts.where("host_rejected").select("host"))
+    rows = measured.where(passes).select("host", "row")
+    if n_rejected:
+        cleared = lacking_key(prefilter(rows, rejected, ["host"]), rejected, ["host"])
+        rows = ruled_out(rows, rejected, ["host"]).unionByName(cleared)
+    return rows.select("row.*")
+
+
+def _as_host(host: Column | str) -> Column:
+    return (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
+
+
+def _measure(rows: DataFrame) -> DataFrame:
+    counts = StructType.fromDDL(", ".join(f"{name} long" for name in SIGNALS))
+    return map_texts(rows, measure_batches, StructType([*rows.drop("text").schema, *counts]))
 
 
 def _failed_rules(rules: Mapping[str, str]) -> Column:

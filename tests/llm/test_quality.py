@@ -1,4 +1,5 @@
 import re
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from reelbook.llm import queries
 from reelbook.llm.corpus import read_table
 from reelbook.llm.quality import BetaPrior, drop_low_quality, host_of, judge_documents
 from reelbook.llm.workers.text_signals import SIGNALS, measure_batches
-from tests.comparing import rows_of
+from tests.comparing import formatted_plan, rows_of
 from tests.llm.corpora import documents, odd_rows, ordered, prose, words_of
 
 PIECES = ["a ", "b ", "a b " * 5, "\n", "\r\n", " ", "é#", "\xa0", "<|>", "\x0b"]
@@ -53,6 +54,38 @@ def test_a_bad_host_goes_whole_but_an_unlucky_small_one_stays(strained):
     assert rows_of(kept) == [row for row in rows if row[1] != "buy now" and row[2] != "farm"]
 
 
+def test_host_verdicts_match_plain_python(strained):
+    junk_and_all = {"farm": (45, 50), "unsure": (5, 7), "tiny": (1, 1), "fine": (0, 30)}
+    junk_and_all |= {f"site{n}": (n, 12 + n) for n in range(6)}
+    rows = [
+        (number, "buy now" if number < n_junk else prose(number), host)
+        for host, (n_junk, n_docs) in junk_and_all.items()
+        for number in range(n_docs)
+    ]
+    rates = [n_junk / n_docs for n_junk, n_docs in junk_and_all.values()]
+    mean, noise = statistics.mean(rates), statistics.mean(1 / n for _, n in junk_and_all.values())
+    correlation = (statistics.variance(rates) / (mean * (1 - mean)) - noise) / (1 - noise)
+    strength, expected = max(1 / correlation - 1, 2), []
+    for host, (n_junk, n_docs) in sorted(junk_and_all.items()):
+        a, b = mean * strength + n_junk, (1 - mean) * strength + n_docs - n_junk
+        rate, deviation = a / (a + b), (a * b / (a + b) ** 2 / (a + b + 1)) ** 0.5
+        expected.append((host, pytest.approx(rate), rate - 2 * deviation > 0.5))
+
+    judged = judge_documents(documents(strained, rows))
+    verdicts = judged.select("host", "host_failure_rate", "host_rejected").distinct()
+    assert rows_of(verdicts) == expected
+    assert [host for host, _, is_rejected in expected if is_rejected] == ["farm"]
+
+
+def test_without_a_bad_host_no_text_is_shuffled(strained):
+    docs = documents(strained, odd_rows()).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
+    kept = drop_low_quality(docs)
+    assert "Exchange" not in formatted_plan(kept)
+    assert kept.dtypes == docs.dtypes
+    expected = ordered(row for row in odd_rows() if len(words_of(row[1])) >= 20)
+    assert rows_of(kept.select("doc_id", "text", "source")) == expected
+
+
 def test_odd_rows_and_each_rule(strained):
     words = words_of(prose(9))
     junk = {
