@@ -1,4 +1,4 @@
-"""Each operator applied to a folder of tables, with one row of figures per document or page."""
+"""Each operator with its usual parameters: one row of figures per document, page or chat."""
 
 import hashlib
 
@@ -21,6 +21,7 @@ from reelbook.llm.token_counts import count_tokens
 from reelbook.llm.token_files import read_token_files, write_token_files
 from reelbook.llm.toxicity import attach_labels, score_toxicity, train_toxicity_model
 from reelbook.llm.vocabulary import load_tokenizer
+from reelbook.llm.workers.repair_audits import COUNTS
 from reelbook.llm.workers.secret_spans import PATTERNS, TAGGED
 from reelbook.workspace import output_path
 
@@ -162,7 +163,8 @@ def conversation_audits(turns: DataFrame, expected: DataFrame) -> DataFrame:
     audits = audit_repairs(plan_repairs(turns)).withColumnRenamed("conv_id", "found")
     ids = expected.select("conv_id").distinct()
     listed = ids.join(audits, F.expr("conv_id <=> found"), "left").drop("found")
-    return listed.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+    untouched = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return listed.fillna(untouched | dict.fromkeys(COUNTS, 0))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

@@ -121,9 +121,10 @@ def test_a_conversation_by_hand(spark):
         ("user", "Why?"),
         ("assistant", "Because."),
     ]
-    audits = rows_of(conversation_audits(turns, spark.range(7, 9).toDF("conv_id")))
-    assert audits[0][:-1] == (7, 1, 1, 1, 1, 3, 7, "KKDRDD")
-    assert audits[1] == (8, *audit_of([]))
+    expected = spark.createDataFrame([(7,), (None,)], "conv_id long")
+    without_turns, audit = rows_of(conversation_audits(turns, expected))
+    assert audit[:-1] == (7, 1, 1, 1, 1, 3, 7, "KKDRDD")
+    assert without_turns == (None, *audit_of([]))
 
 
 @pytest.mark.parametrize(
