@@ -42,8 +42,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MARKED_SECTION = re.compile(r"<!\[")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
-# A `<` that begins no tag which ends, with its quotes closed, before the next `<`.
-_STRAY_BRACKET = re.compile(r"""<(?!!--|[A-Za-z/!?](?:[^<>"'\0]|"[^<"]*+"|'[^<']*+')*+>)""")
+# A `<` that begins no tag which ends, with its quotes closed, before the next `<`; and, for pages
+# whose quotes cannot be trusted, one that begins no tag without any.
+_STRAY_BRACKETS = (
+    re.compile(r"""<(?!!--|[A-Za-z/!?](?:[^<>"']|"[^<"]*+"|'[^<']*+')*+>)"""),
+    re.compile(r"""<(?![A-Za-z/][^<>"']*+>)"""),
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -125,10 +129,11 @@ class LineParser(HTMLParser):
     def _feed_unfinished_rest(self) -> None:
         """The parser halts at a tag or comment that never ends, and on closing would search the
         whole rest of the page for the end of each such one. Escaped, they are text at once."""
-        if self.rawdata.startswith("<") and self.cdata_elem is None:
-            closed, end, rest = self.rawdata.rpartition("-->")
-            self.rawdata = ""
-            self.feed(_STRAY_BRACKET.sub("&lt;", closed + end + rest.replace("<!--", "&lt;!--")))
+        for stray in _STRAY_BRACKETS:
+            if self.rawdata.startswith("<") and self.cdata_elem is None:
+                closed, end, rest = self.rawdata.rpartition("-->")
+                self.rawdata = ""
+                self.feed(stray.sub("&lt;", closed + end + rest.replace("<!--", "&lt;!--")))
 
     def _push(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         element = Element(tag, attributes.get("class", ""), self._block, len(self._lines))

@@ -130,7 +130,9 @@ def test_of_two_equal_articles_the_first_wins():
     assert main_text(one + other) == f"One {LINES[1]}"
 
 
-@pytest.mark.parametrize("broken", ["a <b ", "a <!-- > ", "a <b c='> ", "a </b ", "<?b ", "<b c="])
+@pytest.mark.parametrize(
+    "broken", ["a <b ", "a <!-- > ", "a <b c='> ", "a </b ", "<?b ", "<b c=", "a <b c=x'y d='z>"]
+)
 def test_a_megabyte_of_unclosed_markup_takes_seconds(broken):
     started = time.process_time()
     text = main_text(f"<article><p>{broken * (2**20 // len(broken))} The end.")
