@@ -85,7 +85,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 
     The model does not depend on how `docs` is partitioned: words that tie are ranked by their
     hash. A repeated text counts each time, but the network sees it once. Without any words, the
-    model finds all digits of a rank equally likely.
+    model is sure that every word is an unseen one.
     """
     return _train(docs, training)[0]
 

@@ -41,7 +41,9 @@ def encode_batches(
     for batch in slices(batches):
         words = Words.split(batch["text"])
         hashes = words.hashes().view(np.int64)
-        places = known[:-1].searchsorted(hashes)
+        # Searches in ascending order mostly find their way in the cache.
+        ascending, places = np.argsort(hashes), np.empty_like(hashes)
+        places[ascending] = known[:-1].searchsorted(hashes[ascending])
         ranks = np.where(known[places] == hashes, ranks_of_known[places], unknown).astype(dtype)
         rare = words.where((ranks == unknown) & (len(known) <= unknown))
         buffers = map(pa.py_buffer, (words.offsets * dtype.itemsize, ranks[words.codes]))

@@ -8,6 +8,7 @@ from the window and the digits before it. So any number of words costs a few sma
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -32,17 +33,15 @@ _DENSE_RATE = 0.008
 _ROW_RATE = 0.3
 
 
-def spell(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the first digit, the second and so on: which `ranks` have one, the number that their
-    earlier digits form, and the digit. No rank's digits begin another's."""
-    n_left = _FIRST_RANKS.searchsorted(ranks, "right") - 1
-    codes = (_HEADS * n_left << _DIGIT_BITS * n_left) + ranks - _FIRST_RANKS[n_left]
-    which = np.arange(len(ranks))
-    while len(which):
-        so_far = codes >> _DIGIT_BITS * n_left
-        yield which, so_far >> _DIGIT_BITS, so_far & _BASE - 1
-        goes_on = np.flatnonzero(n_left)
-        which, codes, n_left = which[goes_on], codes[goes_on], n_left[goes_on] - 1
+def spell(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first digit, the second and so on: the number that the earlier digits form, and the
+    digit, for as many of the descending `ranks` as have it. No rank's digits begin another's."""
+    n_more = _FIRST_RANKS.searchsorted(ranks, "right") - 1
+    shifts = _DIGIT_BITS * n_more
+    codes = (_HEADS * n_more << shifts) + ranks - _FIRST_RANKS[n_more]
+    for depth, n_ranks in enumerate(np.bincount(n_more)[::-1].cumsum()[::-1]):
+        so_far = codes[:n_ranks] >> shifts[:n_ranks] - _DIGIT_BITS * depth
+        yield so_far >> _DIGIT_BITS, so_far & _BASE - 1
 
 
 def strips_of(ranks: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
@@ -107,13 +106,13 @@ class WindowNetwork:
         """The log-probability of every word in `strips`, given its window."""
         layers, results = self.layers(weights), []
         for first in range(0, len(strips), _MOST_STRIPS_PER_STEP):
-            _, windows, ranks = self._windows(layers, strips[first : first + _MOST_STRIPS_PER_STEP])
+            some = strips[first : first + _MOST_STRIPS_PER_STEP]
+            places, windows, ranks = self._windows(layers, some)
             hidden = windows @ layers.into_hidden + layers.hidden_biases
-            results.append(np.zeros(len(ranks), weights.dtype))
-            for depth, which, prefixes, digits in self._digits(ranks):
-                _, logits = self._digit_logits(layers, hidden, depth, which, prefixes)
-                chosen = logits[digits, np.arange(len(which))]
-                results[-1][which] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            totals = np.zeros(len(ranks), weights.dtype)
+            for _, _, logits, cells in self._digits(layers, hidden, ranks):
+                totals[: len(cells)] += logits.take(cells) - np.log(_exp(logits).sum(axis=0))
+            results.append(totals[np.argsort(places)])
         return np.concatenate(results)
 
     def train(self, weights: np.ndarray, strips: np.ndarray, pace: float, seed: int) -> np.ndarray:
@@ -148,17 +147,16 @@ class WindowNetwork:
             dense, self._shapes[2:]
         )
         by_hidden, prefix_rows, by_prefixes = np.zeros_like(hidden), [ranks[:0]], [hidden[:0]]
-        for depth, which, prefixes, digits in self._digits(ranks):
-            units, logits = self._digit_logits(layers, hidden, depth, which, prefixes)
-            errors = np.exp(logits, out=logits)
+        for depth, (rows, units, logits, cells) in enumerate(self._digits(layers, hidden, ranks)):
+            errors = _exp(logits)
             errors *= 1 / errors.sum(axis=0)
-            errors[digits, np.arange(len(which))] -= 1
+            errors.ravel()[cells] -= 1
             by_into_digits[depth], by_digit_biases[depth, :, 0] = errors @ units, errors.sum(axis=1)
             by_units = errors.T @ layers.into_digits[depth]
             by_units *= units > 0
             if depth:
-                by_hidden[which] += by_units
-                prefix_rows.append(prefixes)
+                by_hidden[: len(cells)] += by_units
+                prefix_rows.append(rows)
                 by_prefixes.append(by_units)
             else:
                 by_hidden = by_units
@@ -179,25 +177,34 @@ class WindowNetwork:
         )
 
     def _windows(self, layers: Layers, strips: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The places of the words in `strips`, their embedded neighbours, and their ranks."""
+        """The places of the words in `strips`, their embedded neighbours, and their ranks. The
+        rarest come first, so that those with a further digit are always the first few."""
         remainders, quotients = self._word_rows(strips)
         embedded = layers.words.take(remainders, axis=0) + layers.words.take(quotients, axis=0)
         centres = strips[:, self.reach : -self.reach].ravel()
-        places = np.flatnonzero(centres != OUTSIDE)
+        places = np.argsort(-centres)[: np.count_nonzero(centres != OUTSIDE)]
         windows = np.concatenate(self._neighbours(embedded), axis=2).reshape(len(centres), -1)
         return places, windows.take(places, axis=0), centres[places] - 1
 
-    def _digit_logits(
-        self, layers: Layers, hidden: np.ndarray, depth: int, which: np.ndarray, before: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden units of some words by row, and their logits, at most 0, by column."""
-        units = hidden.take(which, axis=0)
-        if depth:
-            units += layers.prefixes.take(before, axis=0)
-        logits = layers.into_digits[depth] @ np.maximum(units, 0, out=units).T
-        logits += layers.digit_biases[depth]
-        logits -= logits.max(axis=0)
-        return units, logits
+    def _digits(self, layers: Layers, hidden: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
+        """For each depth: the rows of the words' prefixes, their hidden units by row, their logits
+        by column, and the cells of their own digits there. Digits that lead to no word get none.
+
+        Prefixes of up to two digits have rows of their own, and longer ones share the others.
+        """
+        for depth, (prefixes, digits) in enumerate(spell(ranks)):
+            rows, units = prefixes, hidden[: len(digits)]
+            if depth > 2:
+                rows = _BASE**2 + prefixes - prefixes // self.n_rows * self.n_rows
+            if depth:
+                units = layers.prefixes.take(rows, axis=0) + units
+            units = np.maximum(units, 0)
+            logits = layers.into_digits[depth] @ units.T
+            logits += layers.digit_biases[depth]
+            last_prefix, last_digit = self._last_word[depth]
+            logits[last_digit + 1 :, : np.count_nonzero(prefixes == last_prefix)] = -np.inf
+            logits -= logits.max(axis=0)
+            yield rows, units, logits, digits * len(digits) + np.arange(len(digits))
 
     def _neighbours(self, strips: np.ndarray) -> list[np.ndarray]:
         shifts = (shift for shift in range(2 * self.reach + 1) if shift != self.reach)
@@ -207,13 +214,9 @@ class WindowNetwork:
         quotients = strips // self.n_rows
         return strips - quotients * self.n_rows, self.n_rows + quotients
 
-    def _digits(self, ranks: np.ndarray) -> Iterator[tuple]:
-        """`spell` with each digit's depth, and with the row of each prefix in its place. Prefixes
-        of up to two digits have rows of their own, and longer ones share the others."""
-        for depth, (which, rows, digits) in enumerate(spell(ranks)):
-            if depth > 2:
-                rows = _BASE**2 + rows - rows // self.n_rows * self.n_rows
-            yield depth, which, rows, digits
+    @cached_property
+    def _last_word(self) -> list[tuple[int, int]]:
+        return [(prefix[0], digit[0]) for prefix, digit in spell(np.array([self.n_words - 1]))]
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -233,10 +236,22 @@ def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> Iterator[np.ndarr
         flat = flat[math.prod(shape) :]
 
 
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """The odds, in place of the `logits`. None is so small that it becomes a slow denormal."""
+    return np.exp(np.maximum(logits, -40, out=logits), out=logits)
+
+
 def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different `rows`, and the sum of the `slopes` of each."""
-    rows, places = np.unique(rows, return_inverse=True)
-    totals = np.zeros_like(slopes[: len(rows)])
-    cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
-    np.add.at(totals.ravel(), cells.ravel(), slopes.ravel())
-    return rows, totals
+    """The different `rows`, and the sum of the `slopes` of each. It takes no sorting, and only the
+    slopes beyond a row's first are added one by one."""
+    numbers, firsts = np.arange(len(rows)), np.full(rows.max(initial=0) + 1, len(rows))
+    np.minimum.at(firsts, rows, numbers)
+    is_first = firsts[rows] == numbers
+    distinct, totals = rows[is_first], slopes.compress(is_first, axis=0)
+    firsts[distinct] = numbers[: len(distinct)]
+    # As complex numbers, two slopes are added at a time.
+    unit = slopes.dtype if slopes.shape[1] % 2 else np.result_type(slopes, np.complex64)
+    sums, others = totals.view(unit), slopes.compress(~is_first, axis=0).view(unit)
+    cells = np.arange(sums.size).reshape(sums.shape).take(firsts[rows[~is_first]], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), others.ravel())
+    return distinct, totals

@@ -32,25 +32,26 @@ def digits_of(rank):
 def plain_log_likelihood(network, weights, ranks):
     """A loop over the words of one text, and over the digits of each."""
     layers, n_rows, total = network.layers(weights.astype(float)), network.n_rows, 0.0
-    numbers = [0, 0, *(rank + 1 for rank in ranks), 0, 0]
+    numbers, last = [0, 0, *(rank + 1 for rank in ranks), 0, 0], digits_of(network.n_words - 1)
     embedded = [layers.words[n % n_rows] + layers.words[n_rows + n // n_rows] for n in numbers]
     for i, rank in enumerate(ranks):
         window = np.concatenate(embedded[i : i + 2] + embedded[i + 3 : i + 5])
         hidden, prefix = window @ layers.into_hidden + layers.hidden_biases, 0
-        for depth, digit in enumerate(digits_of(rank)):
+        for depth, digit in enumerate(digits := digits_of(rank)):
             before = layers.prefixes[prefix if depth < 3 else 1024 + prefix % n_rows] * (depth > 0)
             units = np.maximum(hidden + before, 0)
             logits = layers.into_digits[depth] @ units + layers.digit_biases[depth, :, 0]
-            total += logits[digit] - math.log(np.exp(logits).sum())
+            n_digits = last[depth] + 1 if digits[:depth] == last[:depth] else 32
+            total += logits[digit] - math.log(np.exp(logits[:n_digits]).sum())
             prefix = 32 * prefix + digit
     return total
 
 
 def test_every_rank_has_digits_of_its_own():
-    ranks = np.array([*range(4300), 135_299, 135_300, 2**32, 10**11])
+    ranks = np.array([*range(4300), 135_299, 135_300, 2**32, 10**11])[::-1]
     spelt = [[] for _ in ranks]
-    for which, _, digits in spell(ranks):
-        for i, digit in zip(which, digits, strict=True):
+    for _, digits in spell(ranks):
+        for i, digit in enumerate(digits):
             spelt[i].append(digit)
     assert spelt == list(map(digits_of, ranks.tolist()))
     beginnings = {tuple(digits[:n]) for digits in spelt for n in range(len(digits))}
@@ -85,6 +86,12 @@ def test_windows_hide_the_centre_and_stay_inside_their_text():
     assert NETWORK.log_probabilities(weights, strips).sum() == pytest.approx(expected)
 
 
+def test_the_chances_of_all_words_add_up_to_one():
+    weights = np.random.default_rng(0).normal(0, 0.5, len(NETWORK.initial_weights(0)))
+    alone = strips_of(np.arange(NETWORK.n_words), np.arange(NETWORK.n_words + 1), 2)
+    assert np.exp(NETWORK.log_probabilities(weights, alone)).sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("side", [0, 1])
 def test_either_neighbour_can_tell_a_word(side):
     firsts = np.random.default_rng(0).integers(0, 8, 20_000)
@@ -163,4 +170,4 @@ def test_a_model_of_nothing_still_scores(strained):
     model = train_masked_model(documents(strained, []))
     assert score_documents(documents(strained, []), model).isEmpty()
     (score,) = score_documents(documents(strained, [(1, "new words", None)]), model).collect()
-    assert score.pseudo_perplexity == pytest.approx(32)
+    assert score.pseudo_perplexity == pytest.approx(1)
