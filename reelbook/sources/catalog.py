@@ -39,7 +39,7 @@ class Catalog:
     root: str
     wanted_videos: DataFrame | None = None
     audio_path: str | None = None
-    _bucketed: dict[str, BucketedTable | None] = field(default_factory=dict, repr=False)
+    _bucketed: dict[str, BucketedTable | None] = field(default_factory=dict, compare=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
