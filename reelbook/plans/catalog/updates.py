@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from reelbook.operators import readings
 from reelbook.sources.catalog import Catalog
+from reelbook.sources.lookup_tables import KeyedLookupTable
 from reelbook.sources.schemas import COLLECTION, CRAWL_ORDER, FETCH_ORDER, TABLES, VIDEO
 from reelbook.sources.stored_tables import AppendTable, KeyedTable
-from reelbook.workspace import keep, output_path
+from reelbook.workspace import keep, keep_counted, output_path, scratch_scope
 
 
 class StoredVideos:
-    """The video catalog. Each row remembers its fetch, so that no older one can replace it."""
+    """The video catalog. Each row remembers its fetch, so that no older one can replace it.
+
+    A delivery reads only the buckets of its own videos, and writes only the videos that it changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{TABLES['videos']}, fetch_id bigint, fetched_at timestamp, change string"
-        self.table = KeyedTable(spark, path, schema, VIDEO)
+        self.table = KeyedLookupTable(spark, path, schema, VIDEO)
 
     def start_from(self, videos: DataFrame) -> None:
         """Store `videos` as the first state of the catalog, unless it has one."""
@@ -26,10 +30,10 @@ class StoredVideos:
 
     def merge(self, fetches: DataFrame) -> None:
         """Store each video's latest fetch in one delivery, if it is later than the stored one."""
-        stored = self.table.read().select(*VIDEO, F.struct(*FETCH_ORDER).alias("stored"), "change")
-        newer = _newer(readings.latest_fetches(fetches), stored, VIDEO, FETCH_ORDER)
-        change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")
-        self.table.upsert(self.table.next_commit(), newer.withColumn("change", change))
+        change = F.when(F.col("stored.change") != "inserted", "updated").otherwise("inserted")
+        with scratch_scope(self.table.spark):
+            newer = _newer(keep(readings.latest_fetches(fetches)), self.table, FETCH_ORDER)
+            self.table.upsert(self.table.next_commit(), newer.withColumn("change", change))
 
 
 class StoredEntries:
@@ -40,7 +44,7 @@ class StoredEntries:
         crawls = "source_type string, collection_key string, crawled_at timestamp, crawl_id bigint"
         self.table = KeyedTable(spark, path, entries, COLLECTION)
         self.unusable = AppendTable(spark, f"{path}_unusable", TABLES["collection_crawls"])
-        self._applied = KeyedTable(spark, f"{path}_crawls", crawls, COLLECTION)
+        self._applied = KeyedLookupTable(spark, f"{path}_crawls", crawls, COLLECTION)
 
     def start_from(self, items: DataFrame) -> None:
         """Store `items` as the first state of the entries, unless they have one."""
@@ -52,12 +56,13 @@ class StoredEntries:
         unseen = unusable.join(self.unusable.read(), "crawl_id", "left_anti")
         self.unusable.append(self.unusable.next_commit(), unseen)
 
-        stored = self._applied.read().select(*COLLECTION, F.struct(*CRAWL_ORDER).alias("stored"))
-        newer = keep(_newer(readings.latest_crawls(crawls), stored, COLLECTION, CRAWL_ORDER))
-        if not newer.isEmpty():
-            # In this order, a stop between the two only makes the next run store the same again.
-            self.table.upsert(self.table.next_commit(), readings.crawl_entries(newer), newer)
-            self._applied.upsert(self._applied.next_commit(), newer)
+        with scratch_scope(self.table.spark):
+            latest = keep(readings.latest_crawls(crawls))
+            newer, n_newer = keep_counted(_newer(latest, self._applied, CRAWL_ORDER))
+            if n_newer:
+                # In this order, a stop between the two only makes the next run store them again.
+                self.table.upsert(self.table.next_commit(), readings.crawl_entries(newer), newer)
+                self._applied.upsert(self._applied.next_commit(), newer)
 
 
 def video_catalog_upsert(
@@ -99,6 +104,8 @@ def collection_sync(spark: SparkSession, data_dir: str, *, output: str | None =
     return stored.table.read()
 
 
-def _newer(latest: DataFrame, stored: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    compared = latest.join(stored, key, "left")
-    return compared.where(F.isnull("stored") | (F.struct(*order) > F.col("stored")))
+def _newer(latest: DataFrame, table: KeyedLookupTable, order: list[str]) -> DataFrame:
+    """Those `latest` readings that come after their key's row in `table`, with that as `stored`."""
+    stored = table.read(matching=latest).select(*table.key, F.struct("*").alias("stored"))
+    is_later = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
+    return latest.join(stored, list(table.key), "left").where(F.isnull("stored") | is_later)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelbook.operators.joins import having_key, lacking_key
 from reelbook.settings import BUCKET_ROWS
-from reelbook.sources.stored_tables import CommittedTable
+from reelbook.sources.stored_tables import CLEARED, COMMIT, SNAPSHOT, CommittedTable, newest_rows
 from reelbook.workspace import keep_counted, scratch_scope
 
 BUCKET = "bucket"
@@ -25,8 +25,10 @@ _MERGED_AT_ONCE = 8
 
 
 class _Segment(NamedTuple):
-    """A folder with the rows of `n_commits` consecutive commits, in a power of two of buckets."""
+    """A folder with the rows of `n_commits` consecutive commits up to `number`, in a power of two
+    of buckets."""
 
+    number: int
     folder: str
     n_commits: int = 1
     n_rows: int = 1
@@ -70,13 +72,16 @@ class LookupTable(CommittedTable):
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add `rows` as commit `number`, unless that is recorded. Numbers must ascend."""
+        self._commit(number, self._typed(rows).select(*self.columns))
+
+    def _commit(self, number: int, rows: DataFrame) -> None:
         if number in self._recorded:
             return
         if number < self.next_commit():
             raise ValueError(f"{self.path} already has commits after {number}")
         segments = self._segments
         with scratch_scope(self.spark):
-            rows, n_rows = keep_counted(self._typed(rows).select(*self.columns))
+            rows, n_rows = keep_counted(rows)
             self._recorded[number] = self._store(self, number, rows, 1, n_rows)
         segments.append(self._recorded[number])
 
@@ -85,9 +90,14 @@ class LookupTable(CommittedTable):
             n_commits *= _MERGED_AT_ONCE
         if n_commits > 1:
             latest = _latest(segments, n_commits)
-            rows = self._scan([segment.folder for segment in segments[latest]])
-            n_rows = sum(segment.n_rows for segment in segments[latest])
-            segments[latest] = [self._store(self._merged, number, rows, n_commits, n_rows)]
+            with scratch_scope(self.spark):
+                rows, n_rows = self._merge(segments[latest])
+                segments[latest] = [self._store(self._merged, number, rows, n_commits, n_rows)]
+
+    def _merge(self, segments: list[_Segment]) -> tuple[DataFrame, int]:
+        """The rows of the segment that takes the place of `segments`, and their number."""
+        rows = self._scan([segment.folder for segment in segments])
+        return rows, sum(segment.n_rows for segment in segments)
 
     @cached_property
     def _recorded(self) -> dict[int, _Segment]:
@@ -98,7 +108,7 @@ class LookupTable(CommittedTable):
         """The fewest segments that hold every row once, oldest first."""
         segments, merged = [], _segments_of(self._merged)
         for number, segment in self._recorded.items():
-            segments.append(segment)
+            segments[_latest(segments, segment.n_commits - 1)] = [segment]
             if number in merged:
                 segments[_latest(segments, merged[number].n_commits)] = [merged[number]]
         return segments
@@ -111,7 +121,7 @@ class LookupTable(CommittedTable):
         dealt = dealt.hint("rebalance", BUCKET) if n_buckets > 1 else dealt.coalesce(1)
         table.write(number, dealt, partitions=[BUCKET])
         table.record(number, f"{n_commits}.{n_rows}.{n_buckets}")
-        return _Segment(table.folder(number), n_commits, n_rows, n_buckets)
+        return _Segment(number, table.folder(number), n_commits, n_rows, n_buckets)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
@@ -140,12 +150,56 @@ class LookupTable(CommittedTable):
         return reader.parquet(*folders)
 
 
+class KeyedLookupTable(LookupTable):
+    """A `LookupTable` in which, as in a `KeyedTable`, a commit replaces the rows of its keys.
+
+    Reading some keys and changing them costs what their buckets hold, whatever the table's size.
+    Merging leaves out the rows that have been replaced, so a key that every commit changes does
+    not fill its bucket with its own past. Keys must not be null.
+    """
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the rows whose key occurs in `matching`."""
+        rows = super().read(matching)
+        if len(self._segments) > 1:
+            rows = newest_rows(rows, self.key, self._segments[0].number)
+        return rows.where(F.isnull(CLEARED)).select(*self.columns)
+
+    def upsert(self, number: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Store `rows` in place of the rows with the same keys, unless `number` is recorded.
+
+        The keys in `cleared` lose their stored rows even if `rows` has none for them.
+        """
+        changes = self._typed(rows).select(*self.columns)
+        if cleared is not None:
+            marks = self._typed(cleared).select(*self.key, F.lit(True).alias(CLEARED))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        self._commit(number, changes)
+
+    def _merge(self, segments: list[_Segment]) -> tuple[DataFrame, int]:
+        rows = self._scan([segment.folder for segment in segments])
+        rows = newest_rows(rows, self.key, segments[0].number).drop(COMMIT)
+        # A cleared key must stay marked for as long as an older segment may hold its rows.
+        is_whole = segments[0] == self._segments[0]
+        return keep_counted(rows.where(F.isnull(CLEARED)) if is_whole else rows)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, {CLEARED} boolean"
+        if not folders:
+            return self.spark.createDataFrame([], f"{schema}, {COMMIT} bigint").limit(0)
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+        inside_commit = F.substring_index("_metadata.file_path", f"/{COMMIT}=", -1)
+        return rows.withColumn(COMMIT, F.substring_index(inside_commit, "/", 1).cast("long"))
+
+
 def _segments_of(table: CommittedTable) -> dict[int, _Segment]:
-    """The segment of each commit. One that an `AppendTable` made counts as a single bucket."""
-    return {
-        number: _Segment(table.folder(number), *map(int, note.split(".") if note else []))
-        for number, note in table.notes().items()
-    }
+    """The segment of each commit. One that an `AppendTable` or a `KeyedTable` made counts as a
+    single bucket, and a snapshot stands for all commits so far."""
+    segments = {}
+    for n_commits, (number, note) in enumerate(table.notes().items(), start=1):
+        sizes = [n_commits] if note == SNAPSHOT else map(int, note.split(".") if note else [])
+        segments[number] = _Segment(number, table.folder(number), *sizes)
+    return segments
 
 
 def _latest(segments: list[_Segment], n_commits: int) -> slice:

@@ -18,7 +18,10 @@ from reelbook.operators.joins import having_key, lacking_key, lookup, prefilter
 COMMIT = "commit"
 
 # Marks a commit that holds the whole table, so that reading can start there.
-_SNAPSHOT = "snapshot"
+SNAPSHOT = "snapshot"
+
+# True in a row that only says that its key has lost its earlier rows, and null in all others.
+CLEARED = "_cleared"
 
 
 class CommittedTable:
@@ -121,16 +124,13 @@ class KeyedTable(CommittedTable):
         end at the scan, before any shuffle.
         """
         live = self._live_commits()
-        rows = self._read(live, f"{self.schema}, _cleared boolean, {COMMIT} bigint")
+        rows = self._read(live, f"{self.schema}, {CLEARED} boolean, {COMMIT} bigint")
         if matching is not None:
             names = matching.columns
             rows = having_key(prefilter(rows, matching, names), matching, names)
         if len(live) > 1:
-            changes = rows.where(F.col(COMMIT) > live[0])
-            latest = changes.groupBy(*self.key).agg(F.max(COMMIT).alias("_latest"))
-            rows = lookup(rows, latest, self.key, "left")
-            rows = rows.where(F.col(COMMIT) == F.coalesce("_latest", COMMIT))
-        return rows.where(F.isnull("_cleared")).select(*self.columns)
+            rows = newest_rows(rows, self.key, live[0])
+        return rows.where(F.isnull(CLEARED)).select(*self.columns)
 
     def upsert(self, number: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store `rows` in place of the rows with the same keys, unless `number` is recorded.
@@ -141,7 +141,7 @@ class KeyedTable(CommittedTable):
             return
         changes = rows.select(*self.columns)
         if cleared is not None:
-            marks = cleared.select(*self.key, F.lit(True).alias("_cleared"))
+            marks = cleared.select(*self.key, F.lit(True).alias(CLEARED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         if len(self._live_commits()) < self.snapshot_every:
             self.write(number, changes)
@@ -149,12 +149,21 @@ class KeyedTable(CommittedTable):
         else:
             untouched = lacking_key(self.read(), changes, self.key)
             self.write(number, rows.select(*self.columns).unionByName(untouched))
-            self.record(number, _SNAPSHOT)
+            self.record(number, SNAPSHOT)
 
     def _live_commits(self) -> list[int]:
         live: list[int] = []
         for number, note in self.notes().items():
-            if note == _SNAPSHOT:
+            if note == SNAPSHOT:
                 live.clear()
             live.append(number)
         return live
+
+
+def newest_rows(rows: DataFrame, key: Sequence[str], oldest: int) -> DataFrame:
+    """The `rows` of the last commit that names each key. The `oldest` commit, which is usually by
+    far the largest, is not grouped."""
+    changes = rows.where(F.col(COMMIT) > oldest)
+    latest = changes.groupBy(*key).agg(F.max(COMMIT).alias("_latest"))
+    rows = lookup(rows, latest, key, "left")
+    return rows.where(F.col(COMMIT) == F.coalesce("_latest", COMMIT)).drop("_latest")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.sources.catalog import Catalog
+from reelbook.sources.lookup_tables import KeyedLookupTable
 from reelbook.sources.schemas import COLLECTION, FETCH_ORDER, VIDEO
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.streaming.feed import LANDED_FILES, Feed
@@ -28,11 +29,12 @@ def stream_video_status(
 
     The latest readings live in the stream's state, so a batch never reads the status table. A late
     good fetch can fall among failures that were already counted, so the failures after each
-    video's last good fetch are stored as rows of their own, in `<output>_open_failures`.
+    video's last good fetch are stored as rows of their own, in `<output>_open_failures`. Of those,
+    a batch reads only the buckets that hold its own videos.
     """
     output = output_path(spark, output, "video_status")
     statuses = KeyedTable(spark, output, _STATUS_SCHEMA, VIDEO)
-    failures = KeyedTable(spark, f"{output}_open_failures", _FAILURES_SCHEMA, VIDEO)
+    failures = KeyedLookupTable(spark, f"{output}_open_failures", _FAILURES_SCHEMA, VIDEO)
 
     def store(number: int, changes: DataFrame) -> None:
         latest = changes.where(F.isnull("failure")).select(*VIDEO, "last_fetched_at", "good.*")

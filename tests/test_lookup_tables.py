@@ -7,14 +7,17 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from reelbook.sources.lookup_tables import LookupTable
-from reelbook.sources.stored_tables import AppendTable
+from reelbook.plans.catalog.updates import StoredVideos
+from reelbook.sources.lookup_tables import KeyedLookupTable, LookupTable
+from reelbook.sources.schemas import TABLES
+from reelbook.sources.stored_tables import AppendTable, KeyedTable
 from reelbook.streaming.feed import Feed
+from reelbook.streaming.readings import stream_video_status
 from reelbook.streaming.requests import stream_video_report
 from reelbook.streaming.summaries import stream_transcription
 from tests.comparing import rows_of, sql_rows
 from tests.stopping import Stopped, stop_before_recording
-from tests.tables import at, deliver, frame, playlist, playlist_url, video
+from tests.tables import at, deliver, fetch, frame, playlist, playlist_url, video
 
 SCHEMA = "key bigint, value string"
 NAMES = [f"v{n}" for n in range(250)]
@@ -25,16 +28,16 @@ def numbers(spark, *bounds):
 
 
 @contextmanager
-def counting_rows_opened():
+def counting_rows_opened(kind=LookupTable):
     """Gives a list with the number of rows in the files behind each scan of a lookup table."""
-    counts, scan = [], LookupTable._scan
+    counts, scan = [], kind._scan
 
     def count_and_scan(table, folders):
         files = (file for folder in folders for file in Path(folder).rglob("*.parquet"))
         counts.append(sum(pq.read_metadata(file).num_rows for file in files))
         return scan(table, folders)
 
-    with mock.patch.object(LookupTable, "_scan", count_and_scan):
+    with mock.patch.object(kind, "_scan", count_and_scan):
         yield counts
 
 
@@ -120,3 +123,62 @@ def test_a_small_batch_reads_little_of_a_long_history(
     assert 0 < max(lookups) < len(NAMES) / 10
     assert rows_of(result.select(*columns)) == sql_rows(sql, spoken_dir)
     assert model.heard == sorted(name.encode() for name in NAMES)
+
+
+def test_merging_drops_replaced_rows_and_brings_back_no_cleared_key(strained, output):
+    commits = [
+        ([(1, "a"), (1, "b"), (2, "a"), (3, "a"), (4, "a")], []),
+        ([(1, None)], [1]),
+        ([(5, "a")], [2]),
+        ([], [3, 9]),
+        ([(2, "b"), (2, "c")], [4]),
+        ([(5, "b")], []),
+    ]
+    expected = []
+    with mock.patch("reelbook.sources.lookup_tables._MERGED_AT_ONCE", 2):
+        for number, (rows, cleared) in enumerate(commits):
+            table = KeyedLookupTable(strained, output, SCHEMA, ["key"])
+            keys = frame(strained, zip(cleared), "key int")
+            table.upsert(number, frame(strained, rows, SCHEMA), keys)
+            replaced = {*cleared, *(key for key, _ in rows)}
+            expected = sorted([row for row in expected if row[0] not in replaced] + rows)
+            assert rows_of(table.read()) == expected
+
+    reopened = KeyedLookupTable(strained, output, SCHEMA, ["key"])
+    assert rows_of(reopened.read(numbers(strained, 2, 5))) == [(2, "b"), (2, "c")]
+    assert rows_of(reopened.lacking(numbers(strained, 2, 6))) == [(3, "3"), (4, "4")]
+    assert strained.read.parquet(f"{output}/_merged/commit=3").count() == 3
+
+
+def test_a_keyed_table_without_buckets_is_continued_from_its_snapshot(spark, output):
+    plain = KeyedTable(spark, output, SCHEMA, ["key"], snapshot_every=1)
+    plain.upsert(0, numbers(spark, 0, 3))
+    plain.upsert(1, numbers(spark, 3, 4), cleared=numbers(spark, 0, 2))
+    table = KeyedLookupTable(spark, output, SCHEMA, ["key"])
+    table.upsert(table.next_commit(), frame(spark, [(3, "new")], SCHEMA))
+    assert rows_of(table.read()) == [(2, "2"), (3, "new")]
+
+
+def test_a_small_delivery_reads_little_of_a_large_catalog(strained, output):
+    stored = StoredVideos(strained, output)
+    stored.start_from(frame(strained, map(video, NAMES), TABLES["videos"]))
+    with counting_rows_opened(KeyedLookupTable) as opened:
+        stored.merge(frame(strained, [fetch(1, "v7", 0, title="new")], TABLES["video_fetches"]))
+    assert 0 < sum(opened) < len(NAMES) / 10
+    assert rows_of(stored.table.read().select("video_id", "title", "change")) == sorted(
+        (name, "new", "updated") if name == "v7" else (name, "t", "kept") for name in NAMES
+    )
+
+
+def test_a_small_batch_reads_few_of_many_open_failures(strained, empty_dir, tmp_path, output):
+    def take(fetches):
+        deliver(tmp_path / "inbox", "video_fetches", fetches)
+        feed = Feed(str(tmp_path / "inbox"))
+        return stream_video_status(strained, empty_dir, feed=feed, output=output)
+
+    take([fetch(n, name, 0, fetch_error="down") for n, name in enumerate(NAMES)])
+    with counting_rows_opened(KeyedLookupTable) as opened:
+        statuses = take([fetch(900, "v1", 1), fetch(901, "v2", 1, fetch_error="down")])
+    assert 0 < sum(opened) < len(NAMES) / 8
+    counts = dict(rows_of(statuses.select("video_id", "n_failures_since")))
+    assert counts == dict.fromkeys(NAMES, 1) | {"v1": 0, "v2": 2}
