@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.files import Files
+from reelbook.operators.readings import current_entries, current_videos
 from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, WITHIN_KEY
-from reelbook.workspace import frees_scratch, output_path, side_by_side
+from reelbook.sources.schemas import BUCKET_KEYS, LOOKUP_KEYS, TABLES, WITHIN_KEY
+from reelbook.workspace import frees_scratch, keep, keeps_only_result, output_path, side_by_side
 
 
 @frees_scratch
@@ -24,26 +25,61 @@ def bucket_catalog(
     their own buckets. Repeated rows are dropped, and large keys are spread over many buckets.
     There is one task per bucket, so `n_buckets` is by default the number of shuffle partitions.
 
-    Started again on the same `output`, the job adds the rows that have landed since, and completes
-    a copy that was stopped. It fails if a copied row has changed or gone.
+    Started again on the same `output`, the job takes up the rows that have landed, changed or gone
+    since, and completes a copy that was stopped. Jobs may read the copy meanwhile: they see each
+    table as it was before its update or after it. Superseded rows keep their space on disk; to be
+    rid of them, or to change the number of buckets, copy the copy.
 
     Tables that no job looks up go by their first column, which is their id. For each of the others
     the result has its `n_rows`, its `n_keys`, and the `most_rows` of one key.
     """
+    output = output_path(spark, output, "bucketed")
+    _lay_out(_landed_tables(Catalog(spark, data_dir)), Catalog(spark, output), n_buckets)
+    return reduce(DataFrame.union, (_sizes(Catalog(spark, output), name) for name in LOOKUP_KEYS))
+
+
+@keeps_only_result
+def refresh_catalog(
+    spark: SparkSession, data_dir: str, *, n_buckets: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Keep a bucketed copy in `output` whose videos and entries follow the latest readings.
+
+    It is the copy of `bucket_catalog`, except that each video has its latest fetch, failed or not,
+    and each collection the entries of its latest complete crawl. Any listing or report on that
+    folder thus shows the site as it was last seen. Only what differs from the copy is written.
+
+    For each `table_name` and `change` (`inserted`, `updated` or `deleted`) that this run made, the
+    result has the `n_rows`, and the `n_keys` among them. A repeated run changes nothing.
+    """
     landed = Catalog(spark, data_dir)
-    laid_out = Catalog(spark, output_path(spark, output, "bucketed"))
+    tables = _landed_tables(landed)
+    tables["videos"], tables["collection_items"] = side_by_side(
+        spark,
+        lambda: keep(current_videos(landed["videos"], landed["video_fetches"])),
+        lambda: keep(current_entries(landed["collection_items"], landed["collection_crawls"])),
+    )
+    changes = _lay_out(tables, Catalog(spark, output_path(spark, output, "current")), n_buckets)
+    return reduce(DataFrame.union, map(_count_changes, tables, changes))
 
-    def copy(name: str) -> None:
-        rows, path = landed[name], laid_out.path(name)
-        layout = TABLES[name], LOOKUP_KEYS.get(name, rows.columns[:1])
-        table = None if n_buckets else BucketedTable.at(spark, path, *layout)
+
+def _landed_tables(landed: Catalog) -> dict[str, DataFrame]:
+    """The tables that jobs look up, and those of the others that have landed."""
+    files = Files(landed.spark)
+    names = (name for name in TABLES if name in LOOKUP_KEYS or files.exists(landed.path(name)))
+    return {name: landed[name] for name in names}
+
+
+def _lay_out(tables: dict[str, DataFrame], copy: Catalog, n_buckets: int | None) -> list[DataFrame]:
+    """Make the `copy` hold `tables`, and give the changes to each."""
+
+    def fill(name: str) -> DataFrame:
+        rows, layout = tables[name], (copy.spark, copy.path(name), TABLES[name], BUCKET_KEYS[name])
+        table = None if n_buckets else BucketedTable.at(*layout)
         if table is None:
-            table = BucketedTable(spark, path, *layout, n_buckets or SHUFFLE_PARTITIONS.of(rows))
-        table.fill(rows, WITHIN_KEY.get(name, []))
+            table = BucketedTable(*layout, n_buckets or SHUFFLE_PARTITIONS.of(rows))
+        return table.fill(rows, WITHIN_KEY.get(name, []))
 
-    present = {name for name in TABLES if Files(spark).exists(landed.path(name))}
-    side_by_side(spark, *(partial(copy, name) for name in present | LOOKUP_KEYS.keys()))
-    return reduce(DataFrame.union, (_sizes(laid_out, name) for name in LOOKUP_KEYS))
+    return side_by_side(copy.spark, *(partial(fill, name) for name in tables))
 
 
 def _sizes(catalog: Catalog, name: str) -> DataFrame:
@@ -54,3 +90,10 @@ def _sizes(catalog: Catalog, name: str) -> DataFrame:
         F.count("*").alias("n_keys"),
         F.max("count").alias("most_rows"),
     ).where("n_keys > 0")
+
+
+def _count_changes(name: str, changes: DataFrame) -> DataFrame:
+    keys = changes.groupBy("change", *BUCKET_KEYS[name]).count()
+    return keys.groupBy(F.lit(name).alias("table_name"), "change").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_keys")
+    )

@@ -4,25 +4,39 @@ Plain bucketing would put a live broadcast or a huge playlist into one task. A k
 is therefore dealt over several *lanes*, and the table is bucketed by its *slot*: key and lane in
 one column. The small table `_lanes` lists the keys that have more than one.
 
-The number of buckets is noted in the table's own folder, so no metastore has to remember it, and
-any Parquet reader can still read the table.
+No file is ever rewritten. Each update adds the rows of a numbered *version*, which shows only once
+it is recorded. Where a row has changed or gone, the version holds all that is left of its slot, and
+the small table `_replaced` says that the slot's earlier rows no longer count.
+
+The number of buckets is noted in the table's own folder, so no metastore has to remember it.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from reelbook.files import Files
-from reelbook.operators.joins import lookup, prefilter
+from reelbook.operators.joins import lacking_key, lookup, prefilter
 from reelbook.settings import BLOCK_ROWS
-from reelbook.workspace import keep_counted
+from reelbook.sources.stored_tables import CommittedTable
+from reelbook.workspace import keep, keep_counted, keep_observed
 
 _SLOT = "_slot"
+_VERSION = "_version"
+_IDENTITY = "_identity"
+
+# A slot, and the version since which its rows count.
+_REPLACED_SCHEMA = f"{_SLOT} string, _since bigint"
+
+# Marks a version that replaces slots.
+_REPLACES = "replaces"
 
 # Lanes fall into buckets by chance, so it takes several per bucket to fill them evenly.
 _MOST_LANES_PER_BUCKET = 8
@@ -33,7 +47,10 @@ _MOST_NAMED_SLOTS = 1000
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """The Parquet folder `path`, which holds its rows in `n_buckets` buckets by `key`."""
+    """The Parquet folder `path`, which holds its rows in `n_buckets` buckets by `key`.
+
+    An instance goes on showing the version that it first read. A table has one writer at a time.
+    """
 
     spark: SparkSession
     path: str
@@ -50,74 +67,174 @@ class BucketedTable:
         noted = files.names(f"{path}/_buckets") if files.is_folder(path) else []
         return cls(spark, path, schema, key, int(noted[0])) if noted else None
 
-    def fill(self, rows: DataFrame, within_key: Sequence[str]) -> None:
-        """Add those of `rows` that the table lacks, which is all if it is new. Rows that agree in
-        the key and in the columns `within_key` are repeats, of which one stays.
+    def fill(self, rows: DataFrame, within_key: Sequence[str]) -> DataFrame:
+        """Make the table hold just `rows`, by writing only what differs. Rows that agree in the key
+        and in the columns `within_key` are repeats, of which one stays.
 
-        A table only grows, so every row that it has must still be among `rows`. Keys that grow get
-        more lanes, and a write that was stopped is completed by the next.
+        The result has those columns of each row whose `change` is `inserted`, `updated` or
+        `deleted`. Keys that grow get more lanes. A stopped write leaves the table as it was.
         """
         files, note = Files(self.spark), f"{self.path}/_buckets/{self.n_buckets}"
-        if files.exists(note):
-            added = self._missing(rows)
-        elif files.exists(self.path):
-            raise FileExistsError(f"{self.path} is not a table of {self.n_buckets} buckets")
-        else:
-            added = rows
+        if not files.exists(note):
+            if files.exists(self.path):
+                raise FileExistsError(f"{self.path} is not a table of {self.n_buckets} buckets")
             files.touch(note)
 
+        rows, identity = rows.to(StructType.fromDDL(self.schema)), [*self.key, *within_key]
+        stored = replace(self)
+        if not self._log.commits():
+            self._widen_lanes(rows, within_key)
+            self._add_version(rows, within_key)
+            return stored.read().select(*identity, F.lit("inserted").alias("change"))
+
+        counts = F.struct(F.count("*"), F.count(_SLOT))
+        changes, (n_changes, n_stale) = keep_observed(stored._compare(rows, identity), counts)
+        if n_changes:
+            identified = F.struct(*identity).alias(_IDENTITY)
+            candidates = prefilter(rows.select("*", identified), changes, [_IDENTITY])
+            added = lookup(candidates, changes, [_IDENTITY], "left_semi")
+            stale = keep(changes.select(_SLOT).dropna().distinct()) if n_stale else None
+            if n_stale and within_key:
+                neighbours = stored._in_slots(stale).select("*", identified)
+                added = added.unionByName(lacking_key(neighbours, changes, [_IDENTITY]))
+            self._widen_lanes(rows, within_key)
+            self._add_version(added.select(*rows.columns), within_key, stale)
+        return changes.select(f"{_IDENTITY}.*", "change")
+
+    def read(self) -> DataFrame:
+        """All rows, without a shuffle of theirs."""
+        return self._declared(self._current())
+
+    def having(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `wanted`, one task per bucket. They are neither shuffled
+        nor sorted, however many keys there are: each task looks its rows up in its own keys."""
+        keys = wanted.select(*self.key).dropna().distinct()
+        each_lane = F.expr("explode(sequence(0, coalesce(n_lanes, 1) - 1))")
+        laned = keys.join(self._lanes(), list(self.key), "left").withColumn("lane", each_lane)
+        return self._in_slots(laned.select(self._slot(F.col("lane"))))
+
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """A stream of the rows that count now, and then of all that later versions write. Those
+        include repeats of the rows that share a slot with a changed one."""
+        rows = reader.schema(self._stored_schema).parquet(self.path).where(~self._is_abandoned())
+        if self._replaced is not None:
+            listed = self._replaced.toDF("_listed", "_since")
+            rows = rows.join(listed, _is_superseded(), "left_anti")
+        return self._declared(rows)
+
+    def _current(self) -> DataFrame:
+        if self._replaced is None:
+            return self._rows
+        return self._rows.join(self._spread(self._replaced), _is_superseded(), "left_anti")
+
+    def _in_slots(self, slots: DataFrame) -> DataFrame:
+        if self._replaced is None:
+            slots = slots.withColumn("_since", F.lit(0))
+        else:
+            slots = slots.join(self._replaced, _SLOT, "left").fillna({"_since": 0})
+        slots, n_slots = keep_counted(slots)
+
+        rows = self._rows
+        if n_slots <= _MOST_NAMED_SLOTS:
+            rows = rows.where(F.col(_SLOT).isin([slot for slot, _ in slots.collect()]))
+        counts = F.expr(f"{_SLOT} = _listed and {_VERSION} >= _since")
+        return self._declared(rows.join(self._spread(slots), counts, "left_semi"))
+
+    def _spread(self, slots: DataFrame) -> DataFrame:
+        """`slots` as `_listed` and `_since`, each in the task of its bucket."""
+        listed = slots.toDF("_listed", "_since")
+        return listed.repartition(self.n_buckets, "_listed").hint("shuffle_hash")
+
+    def _compare(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The identity, stored slot and `change` of each row that differs from the table's. Of the
+        other columns, only a checksum is shuffled."""
+        checksum = F.md5(F.to_json(F.struct(*map(_exactly, rows.dtypes))))
+        new = rows.select(*identity, checksum.alias("_new"))
+        old = self._current().select(*identity, checksum.alias("_old"), _SLOT)
+        sides = new.unionByName(old, allowMissingColumns=True)
+        paired = sides.groupBy(*identity).agg(
+            *(F.min(name).alias(name) for name in ("_new", "_old", _SLOT))
+        )
+        change = (
+            F.when(F.isnull("_old"), "inserted")
+            .when(F.isnull("_new"), "deleted")
+            .otherwise("updated")
+        )
+        differing = paired.where("_new is distinct from _old")
+        return differing.select(F.struct(*identity).alias(_IDENTITY), _SLOT, change.alias("change"))
+
+    def _widen_lanes(self, rows: DataFrame, within_key: Sequence[str]) -> None:
         most = F.lit(_MOST_LANES_PER_BUCKET * self.n_buckets if within_key else 1)
         n_lanes = F.least(F.ceil(F.count("*") / BLOCK_ROWS.of(rows)), most).alias("n_lanes")
         lanes = rows.groupBy(*self.key).agg(n_lanes).where("n_lanes > 1")
         lanes.write.mode("append").parquet(f"{self.path}/_lanes/keys")
 
+    def _add_version(
+        self, rows: DataFrame, within_key: Sequence[str], stale: DataFrame | None = None
+    ) -> None:
+        """Write `rows` in place of those in the `stale` slots. The number is taken first, so that
+        whatever a stopped write leaves behind belongs to a version that is never recorded."""
+        files = Files(self.spark)
+        version = len(files.names(f"{self.path}/_begun"))
+        files.touch(f"{self.path}/_begun/{version}")
+        number = F.lit(version).cast("long")
+
         lane = F.pmod(F.xxhash64(*self.key, *within_key), F.expr("coalesce(n_lanes, 1)"))
-        slotted = lookup(added, self._lanes(), self.key, "left")
+        slotted = lookup(rows, self._lanes(), self.key, "left")
         slotted = slotted.select(*rows.columns, self._slot(lane))
         # Spark hashes partitions as it hashes buckets, so each task writes one file.
         buckets = slotted.repartition(self.n_buckets, _SLOT).dropDuplicates([_SLOT, *within_key])
-        writer = buckets.write.bucketBy(self.n_buckets, _SLOT).sortBy(_SLOT)
+        writer = buckets.withColumn(_VERSION, number).write.bucketBy(self.n_buckets, _SLOT)
         with self._registered() as name:
-            writer.saveAsTable(name, format="parquet", mode="append")
+            writer.sortBy(_SLOT).saveAsTable(name, format="parquet", mode="append")
 
-    def having(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in `wanted`, one task per bucket. They are neither shuffled
-        nor sorted, however many keys there are: each task looks its rows up in its own keys."""
-        keys = wanted.select(*self.key).dropna().distinct()
-        each_lane = F.expr("explode(sequence(0, coalesce(n_lanes, 1) - 1))")
-        laned = keys.join(self._lanes(), list(self.key), "left").withColumn("lane", each_lane)
-        slots, n_slots = keep_counted(laned.select(self._slot(F.col("lane"))))
+        if stale is not None:
+            stale.withColumn("_since", number).write.parquet(f"{self.path}/_replaced/{version}")
+        self._log.record(version, "" if stale is None else _REPLACES)
 
-        rows = self._rows
-        if n_slots <= _MOST_NAMED_SLOTS:
-            rows = rows.where(F.col(_SLOT).isin([slot for (slot,) in slots.collect()]))
-        spread = slots.repartition(self.n_buckets, _SLOT).hint("shuffle_hash")
-        return rows.join(spread, _SLOT, "left_semi").drop(_SLOT)
+    @property
+    def _log(self) -> CommittedTable:
+        return CommittedTable(self.spark, self.path, self.schema)
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {_SLOT} string, {_VERSION} bigint"
+
+    @cached_property
+    def _versions(self) -> dict[int, str]:
+        if versions := self._log.notes():
+            return versions
+        raise FileNotFoundError(f"{self.path} is a copy that was never finished")
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """The table as it was at the first lookup, so that its files are listed only once."""
+        """The rows of all recorded versions. The files are listed once, and after the versions."""
+        is_recorded = (F.col(_VERSION) <= max(self._versions)) & ~self._is_abandoned()
         with self._registered() as name:
-            return self.spark.table(name)
+            return self.spark.table(name).where(is_recorded)
+
+    @cached_property
+    def _replaced(self) -> DataFrame | None:
+        versions = [version for version, note in self._versions.items() if note == _REPLACES]
+        if not versions:
+            return None
+        folders = (f"{self.path}/_replaced/{version}" for version in versions)
+        slots = self.spark.read.schema(_REPLACED_SCHEMA).parquet(*folders)
+        return slots.groupBy(_SLOT).agg(F.max("_since").alias("_since"))
+
+    def _is_abandoned(self) -> Column:
+        return F.col(_VERSION).isin(set(range(max(self._versions))) - self._versions.keys())
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns under new aliases, so that two reads can be joined to each other."""
+        declared = rows.drop(_SLOT, _VERSION)
+        return declared.toDF(*declared.columns)
 
     def _lanes(self) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, n_lanes bigint")
         lanes = reader.parquet(f"{self.path}/_lanes/keys").groupBy(*self.key)
         return lanes.agg(F.max("n_lanes").alias("n_lanes"))
 
-    def _missing(self, rows: DataFrame) -> DataFrame:
-        """The `rows` that are not stored. Only their checksums are compared and shuffled."""
-        checksum = F.md5(F.to_json(F.struct(*rows.columns))).alias("_checksum")
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        sides = rows.select(checksum, F.lit(1).alias("side"))
-        sides = sides.union(stored.select(checksum, F.lit(2)))
-        unmatched = sides.groupBy("_checksum").agg(F.bit_or("side").alias("side")).where("side < 3")
-        unmatched, n_gone = keep_counted(unmatched, F.col("side") == 2)
-        if n_gone:
-            raise ValueError(f"{n_gone} rows of {self.path} have changed or gone; make a new copy")
-        candidates = prefilter(rows.select("*", checksum), unmatched, ["_checksum"])
-        return lookup(candidates, unmatched, ["_checksum"], "left_semi").drop("_checksum")
-
     def _slot(self, lane: Column) -> Column:
         return F.to_json(F.struct(*self.key, lane.alias("lane"))).alias(_SLOT)
 
@@ -128,7 +245,7 @@ class BucketedTable:
         name = f"reelbook_{uuid.uuid4().hex}"
         location = Files(self.spark).qualified(self.path).replace("\\", r"\\").replace("'", r"\'")
         self.spark.sql(
-            f"CREATE TABLE {name} ({self.schema}, {_SLOT} string) USING parquet"
+            f"CREATE TABLE {name} ({self._stored_schema}) USING parquet"
             f" CLUSTERED BY ({_SLOT}) SORTED BY ({_SLOT}) INTO {self.n_buckets} BUCKETS"
             f" LOCATION '{location}'"
         )
@@ -136,3 +253,13 @@ class BucketedTable:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE {name}")
+
+
+def _is_superseded() -> Column:
+    return F.expr(f"{_SLOT} = _listed and {_VERSION} < _since")
+
+
+def _exactly(column: tuple[str, str]) -> Column:
+    """A named and typed column in a form that JSON keeps whole. It cuts times to milliseconds."""
+    name, kind = column
+    return F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from reelbook.files import Files
 from reelbook.operators.joins import having_key, prefilter
 from reelbook.sources.bucketed_tables import BucketedTable
-from reelbook.sources.schemas import LOOKUP_KEYS, TABLES
+from reelbook.sources.schemas import BUCKET_KEYS, LOOKUP_KEYS, TABLES
 from reelbook.sources.stored_tables import COMMIT, AppendTable
 from reelbook.sources.text_files import read_lines
 
@@ -67,7 +67,7 @@ class Catalog:
         """A table with its buckets, if it has any."""
         path = self.path(name)
         if path not in self._bucketed:
-            layout = TABLES[name], LOOKUP_KEYS[name]
+            layout = TABLES[name], BUCKET_KEYS[name]
             self._bucketed[path] = BucketedTable.at(self.spark, path, *layout)
         return self._bucketed[path]
 
@@ -117,6 +117,8 @@ class Catalog:
             raise ValueError("; ".join(faults))
 
     def _read(self, name: str) -> DataFrame:
+        if bucketed := self.bucketed(name):
+            return bucketed.read()
         table = self.spark.read.schema(TABLES[name]).parquet(self.path(name)).drop(COMMIT)
         if Files(self.spark).is_folder(self.path(name)):
             provisional = self.provisional(name)

@@ -65,3 +65,6 @@ TABLES = {
     ),
     "channel_aliases": "alias_key string, target_key string",
 }
+
+# What each table is bucketed by. One that no job looks up goes by its first column, its id.
+BUCKET_KEYS = {name: LOOKUP_KEYS.get(name, schema.split()[:1]) for name, schema in TABLES.items()}

@@ -35,6 +35,8 @@ class Feed:
         reader = catalog.spark.readStream.schema(TABLES[table])
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        if not self.inbox and (bucketed := catalog.bucketed(table)):
+            return bucketed.follow(reader)
         return reader.parquet(path).drop(COMMIT)
 
     def run(

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -10,13 +11,15 @@ import pytest
 
 from reelbook import workspace
 from reelbook.cli import find_jobs
-from reelbook.plans.catalog.layout import bucket_catalog
+from reelbook.plans.catalog.layout import bucket_catalog, refresh_catalog
 from reelbook.plans.reports.report import video_report
 from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, VIDEO, WITHIN_KEY
+from reelbook.streaming.feed import Feed
 from tests.comparing import final_plan, formatted_plan, rows_of, sql_rows
-from tests.tables import frame
+from tests.stopping import Stopped, stop_before_recording
+from tests.tables import at, crawl, every_outcome, fetch, frame, playlist, video
 
 SQL_OF_JOBS = {
     "stream_video_report": "video_report",
@@ -26,6 +29,36 @@ SQL_OF_JOBS = {
     "summarize_video_urls": "summarize_video_urls",
     "export_subtitle_files": "export_subtitle_files",
 }
+CUES = [(name, "en", n, 0, 0, "text") for name in "ab" for n in range(20)]
+
+
+class CueTable:
+    """A bucketed table of cues, opened anew for every step as a later run would."""
+
+    def __init__(self, spark, path):
+        self.spark, self.path = spark, path
+
+    def opened(self, n_buckets=3):
+        return BucketedTable(self.spark, self.path, TABLES["caption_cues"], VIDEO, n_buckets)
+
+    def fill(self, cues, n_buckets=3):
+        rows = frame(self.spark, cues, TABLES["caption_cues"])
+        return rows_of(self.opened(n_buckets).fill(rows, WITHIN_KEY["caption_cues"]))
+
+    def rows(self):
+        """All rows, which a lookup of all keys must find too."""
+        table = self.opened()
+        rows = rows_of(table.read())
+        assert rows_of(table.having(frame(self.spark, "ab", "video_id string"))) == rows
+        return rows
+
+    def files(self):
+        return set(Path(self.path).glob("part-*"))
+
+
+@pytest.fixture
+def cue_table(strained, tmp_path):
+    return CueTable(strained, str(tmp_path / "caption_cues.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -97,18 +130,86 @@ def test_a_large_key_fills_all_buckets_and_is_found_whole(strained, land, output
     assert all(catalog.bucketed(name).n_buckets == 4 for name in LOOKUP_KEYS)
 
 
-def test_a_table_takes_up_new_rows_and_refuses_changed_ones(strained, output):
-    def fill(rows, n_buckets=3):
-        table = BucketedTable(strained, output, TABLES["caption_cues"], VIDEO, n_buckets)
-        table.fill(frame(strained, rows, table.schema), WITHIN_KEY["caption_cues"])
-        return rows_of(table.having(frame(strained, "ab", "video_id string")))
-
-    cues = [(name, "en", n, 0, 0, "text") for name in "ab" for n in range(20)]
-    assert fill(cues[:2]) == cues[:2]
-    first_files = set(Path(output).glob("part-*"))
-    assert fill(cues + cues[:5]) == cues
-    assert first_files < set(Path(output).glob("part-*"))
-    with pytest.raises(ValueError, match="1 rows .* have changed"):
-        fill([(*cues[0][:-1], None), *cues[1:]])
+def test_a_table_takes_up_new_rows(cue_table):
+    assert cue_table.fill(CUES[:2]) == [(*cue[:3], "inserted") for cue in CUES[:2]]
+    assert cue_table.rows() == CUES[:2]
+    first_files = cue_table.files()
+    assert cue_table.fill(CUES + CUES[:5]) == [(*cue[:3], "inserted") for cue in CUES[2:]]
+    assert cue_table.rows() == CUES
+    assert first_files < cue_table.files()
     with pytest.raises(FileExistsError, match="not a table of 4 buckets"):
-        fill(cues, n_buckets=4)
+        cue_table.fill(CUES, n_buckets=4)
+
+
+def test_changes_rewrite_only_their_slots_and_earlier_readers_keep_their_version(cue_table):
+    cue_table.fill(CUES)
+    earlier, first_files = cue_table.opened(), cue_table.files()
+    assert rows_of(earlier.read()) == CUES
+
+    changed = [(*CUES[0][:-1], None), *CUES[1:-1]]
+    assert cue_table.fill(changed) == [("a", "en", 0, "updated"), ("b", "en", 19, "deleted")]
+    assert cue_table.rows() == changed
+    assert rows_of(earlier.read()) == CUES
+    files = cue_table.files()
+    assert sum(pq.read_metadata(file).num_rows for file in files - first_files) < len(CUES) / 3
+    (route,) = nodes_above(formatted_plan(cue_table.opened().read()), "start_ms")
+    assert route == ["ShuffledHashJoin", "AdaptiveSparkPlan"]
+
+    assert cue_table.fill(changed) == []
+    assert cue_table.files() == files
+    for rows in ([], CUES):
+        cue_table.fill(rows)
+        assert cue_table.rows() == rows
+
+
+def test_a_stopped_write_never_shows(cue_table):
+    with stop_before_recording(cue_table.path, 0), pytest.raises(Stopped):
+        cue_table.fill(CUES)
+    with pytest.raises(FileNotFoundError, match="never finished"):
+        cue_table.opened().read()
+    cue_table.fill(CUES[:25])
+
+    with stop_before_recording(cue_table.path, 2), pytest.raises(Stopped):
+        cue_table.fill([(*cue[:-1], "abandoned") for cue in CUES])
+    assert cue_table.rows() == CUES[:25]
+    cue_table.fill(CUES[3:30])
+    assert cue_table.rows() == CUES[3:30]
+
+    folder, arrived = Path(cue_table.path).parent, []
+    cues = Feed().read(Catalog(cue_table.spark, str(folder)), "caption_cues")
+    Feed().run(cues, str(folder / "stream"), lambda _, batch: arrived.extend(rows_of(batch)))
+    assert arrived == CUES[3:30]
+
+
+def test_one_row_stays_of_an_id_and_a_microsecond_is_a_change(strained, output):
+    def fill(*minutes):
+        table = BucketedTable(strained, output, TABLES["url_requests"], ["request_id"], 2)
+        requests = [(None, "url", at(0), at(minute)) for minute in minutes]
+        table.fill(frame(strained, requests, table.schema), [])
+        return [row[-1] for row in rows_of(table.read())]
+
+    assert fill(0) == [at(0)]
+    assert fill(1 / 60e6) == [at(0) + timedelta(microseconds=1)]
+    assert fill(1 / 60e6, 5) in ([at(1 / 60e6)], [at(5)])
+
+
+def test_jobs_on_a_refreshed_copy_show_the_latest_readings(spark, land, output):
+    tables = every_outcome()
+    data_dir = land(
+        **tables,
+        collection_crawls=[crawl(1, "P", 0, ["spoken", "new", "caption"]), crawl(2, "P", 1, [], "")],
+        video_fetches=[fetch(1, "spoken", 1, title="now"), fetch(2, "spoken", 0), fetch(3, "new", 0)],
+    )
+    bucket_catalog(spark, data_dir, n_buckets=2, output=output)
+    assert rows_of(refresh_catalog(spark, data_dir, output=output)) == [
+        ("collection_items", "deleted", 9, 1),
+        ("collection_items", "updated", 3, 1),
+        ("videos", "inserted", 1, 1),
+        ("videos", "updated", 1, 1),
+    ]
+
+    tables["collection_items"][:-1] = playlist("P", ["spoken", "new", "caption"])
+    tables["videos"].remove(video("spoken"))
+    tables["videos"] += [video("spoken", title="now"), video("new")]
+    for name in ("video_report", "collection_totals"):
+        assert rows_of(find_jobs()[name](spark, output)) == sql_rows(name, land(**tables))
