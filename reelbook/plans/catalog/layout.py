@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelbook.files import Files
 from reelbook.operators.readings import current_entries, current_videos
-from reelbook.settings import SHUFFLE_PARTITIONS
 from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import BUCKET_KEYS, LOOKUP_KEYS, TABLES, WITHIN_KEY
@@ -73,11 +72,9 @@ def _lay_out(tables: dict[str, DataFrame], copy: Catalog, n_buckets: int | None)
     """Make the `copy` hold `tables`, and give the changes to each."""
 
     def fill(name: str) -> DataFrame:
-        rows, layout = tables[name], (copy.spark, copy.path(name), TABLES[name], BUCKET_KEYS[name])
-        table = None if n_buckets else BucketedTable.at(*layout)
-        if table is None:
-            table = BucketedTable(*layout, n_buckets or SHUFFLE_PARTITIONS.of(rows))
-        return table.fill(rows, WITHIN_KEY.get(name, []))
+        layout = copy.path(name), TABLES[name], BUCKET_KEYS[name], n_buckets
+        table = BucketedTable.to_write(copy.spark, *layout)
+        return table.fill(tables[name], WITHIN_KEY.get(name, []))
 
     return side_by_side(copy.spark, *(partial(fill, name) for name in tables))
 

@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from reelbook.files import Files
 from reelbook.operators.speech import pick_audio_stream
-from reelbook.sources.audio_files import read_audio_files
+from reelbook.sources.audio_files import choose_audio_files, open_audio_files, read_audio_files
+from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.records import OK, read_records
 from reelbook.sources.request_files import DAY_FOLDER, read_request_files
 from reelbook.sources.schemas import STREAM, TABLES, VIDEO_FIELDS, VIDEO_KEY_FIELDS
 from reelbook.sources.stored_tables import KeyedTable
 from reelbook.workers.speech import DOWNLOAD_FAILED
-from reelbook.workspace import keep, new_output_path, output_path, write_table
+from reelbook.workspace import (
+    keep,
+    keep_observed,
+    keeps_only_result,
+    new_output_path,
+    output_path,
+    scratch_scope,
+    write_table,
+)
+
+_LANDED_FILES_SCHEMA = "video_id string, stream_no bigint, length bigint, modified_ns bigint"
 
 
 def request_tables(spark: SparkSession, path: str) -> tuple[KeyedTable, KeyedTable]:
@@ -86,3 +97,51 @@ def load_audio(spark: SparkSession, data_dir: str, *, audio_dir: str) -> DataFra
     status = F.when(F.isnull("n_bytes"), DOWNLOAD_FAILED).otherwise("loaded")
     found = chosen.join(files, STREAM, "left")
     return found.select(*STREAM, status.alias("status"), "n_bytes", "content_sha256")
+
+
+@keeps_only_result
+def land_audio_files(
+    spark: SparkSession,
+    folder: str,
+    *,
+    n_buckets: int | None = None,
+    portions: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep the bucketed audio table `output` up to date with a growing `folder` of downloads.
+
+    As `<data_dir>/audio.parquet`, that table serves all other jobs. A file is opened only if its
+    stream is new, or if it is longer than the landed one, or as long and modified later. A download
+    that was cut short is thus made good by the next run, and files may be freed once they have
+    landed. They land in `portions`, and a stopped run keeps those that it has finished.
+
+    Each stream of the table comes back with its `n_bytes`, and with its `change` in this run:
+    `inserted`, `updated` or `kept`. Empty files are failed downloads, and are passed over.
+    """
+    if portions < 1:
+        raise ValueError("portions must be at least 1")
+    output = output_path(spark, output, "audio.parquet")
+    table = BucketedTable.to_write(spark, output, TABLES["audio"], STREAM, n_buckets)
+    landed = KeyedTable(spark, f"{output}/_files", _LANDED_FILES_SCHEMA, STREAM)
+
+    state = F.struct("length", "modified_ns")
+    before = landed.read().select(*STREAM, state.alias("before"))
+    change = (
+        F.when(F.isnull("before"), "inserted")
+        .when(state > F.col("before"), "updated")
+        .otherwise("kept")
+    )
+    portion = F.when(change != "kept", F.pmod(F.xxhash64(*STREAM), F.lit(portions)))
+    files = choose_audio_files(spark, folder).join(before, STREAM, "full")
+    files = files.withColumns({"change": change, "portion": portion})
+    files, due_portions = keep_observed(files, F.collect_set("portion"))
+
+    for number in sorted(due_portions):
+        due = files.where(F.col("portion") == number)
+        with scratch_scope(spark):
+            # In this order, a stop between the two only makes the next run land them again.
+            table.upsert(open_audio_files(folder, due))
+            landed.upsert(landed.next_commit(), due)
+    if not table.is_written():
+        table.upsert(open_audio_files(folder, files.limit(0)))
+    return files.select(*STREAM, "change", F.greatest("length", "before.length").alias("n_bytes"))

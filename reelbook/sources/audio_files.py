@@ -33,16 +33,29 @@ def read_audio_files(
     listed by tasks, chosen by name and length, and only then opened, by the task that passes them
     on. The driver never hears of a single one.
     """
-    listing, name = list_files(spark, folder), F.substring_index("file", "/", -1)
+    return open_audio_files(folder, choose_audio_files(spark, folder, streams))
+
+
+def choose_audio_files(
+    spark: SparkSession, folder: str, streams: DataFrame | None = None
+) -> DataFrame:
+    """Per stream, the `file` that `read_audio_files` opens, with its `length` and `modified_ns`."""
+    listing, name = list_files(spark, folder, dated=True), F.substring_index("file", "/", -1)
     files = listing.where(name.rlike(_FILE_NAME) & (F.col("length") > 0)).select(
         F.try_url_decode(F.regexp_extract(name, _FILE_NAME, 2)).alias("video_id"),
         F.regexp_extract(name, _FILE_NAME, 1).try_cast("long").alias("stream_no"),
         "length",
+        "modified_ns",
         "file",
     )
     if streams is not None:
         files = files.join(streams, STREAM, "left_semi")
-    chosen = last_row(files.dropna(), STREAM, ["length", "file"]).drop("length")
+    return last_row(files.dropna(subset=STREAM), STREAM, ["length", "file"])
+
+
+def open_audio_files(folder: str, chosen: DataFrame) -> DataFrame:
+    """The `chosen` files of `folder` as an `audio` table."""
     # A file's bytes are not in its row yet, so Spark would put all of them into one task.
-    spread = chosen.repartition(SHUFFLE_PARTITIONS.of(chosen), "file")
-    return spread.mapInArrow(partial(read_files, Files(spark).uri(folder)), TABLES["audio"])
+    spread = chosen.select(*STREAM, "file").repartition(SHUFFLE_PARTITIONS.of(chosen), "file")
+    read = partial(read_files, Files(chosen.sparkSession).uri(folder))
+    return spread.mapInArrow(read, TABLES["audio"])

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from reelbook.files import Files
 from reelbook.operators.joins import lacking_key, lookup, prefilter
-from reelbook.settings import BLOCK_ROWS
+from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS
 from reelbook.sources.stored_tables import CommittedTable
 from reelbook.workspace import keep, keep_counted, keep_observed
 
@@ -67,6 +67,16 @@ class BucketedTable:
         noted = files.names(f"{path}/_buckets") if files.is_folder(path) else []
         return cls(spark, path, schema, key, int(noted[0])) if noted else None
 
+    @classmethod
+    def to_write(
+        cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], n_buckets: int | None
+    ) -> "BucketedTable":
+        """A table that may be new. Without `n_buckets`, one that exists keeps its number, and a new
+        one has a bucket per shuffle partition."""
+        existing = None if n_buckets else cls.at(spark, path, schema, key)
+        n_buckets = n_buckets or SHUFFLE_PARTITIONS.of(spark.range(0))
+        return existing or cls(spark, path, schema, key, n_buckets)
+
     def fill(self, rows: DataFrame, within_key: Sequence[str]) -> DataFrame:
         """Make the table hold just `rows`, by writing only what differs. Rows that agree in the key
         and in the columns `within_key` are repeats, of which one stays.
@@ -74,15 +84,10 @@ class BucketedTable:
         The result has those columns of each row whose `change` is `inserted`, `updated` or
         `deleted`. Keys that grow get more lanes. A stopped write leaves the table as it was.
         """
-        files, note = Files(self.spark), f"{self.path}/_buckets/{self.n_buckets}"
-        if not files.exists(note):
-            if files.exists(self.path):
-                raise FileExistsError(f"{self.path} is not a table of {self.n_buckets} buckets")
-            files.touch(note)
-
+        self._claim()
         rows, identity = rows.to(StructType.fromDDL(self.schema)), [*self.key, *within_key]
         stored = replace(self)
-        if not self._log.commits():
+        if not self.is_written():
             self._widen_lanes(rows, within_key)
             self._add_version(rows, within_key)
             return stored.read().select(*identity, F.lit("inserted").alias("change"))
@@ -101,6 +106,22 @@ class BucketedTable:
             self._add_version(added.select(*rows.columns), within_key, stale)
         return changes.select(f"{_IDENTITY}.*", "change")
 
+    def upsert(self, rows: DataFrame) -> None:
+        """In a table with one row per key, store `rows` in place of those with the same keys. This
+        reads nothing of the table, and computes `rows` once."""
+        self._claim()
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.is_written():
+            rows = keep(rows)
+            self._add_version(rows, [], rows.select(self._slot(F.lit(0))))
+        else:
+            self._widen_lanes(rows.limit(0), [])
+            self._add_version(rows, [])
+
+    def is_written(self) -> bool:
+        """Whether any version has been recorded."""
+        return bool(self._log.commits())
+
     def read(self) -> DataFrame:
         """All rows, without a shuffle of theirs."""
         return self._declared(self._current())
@@ -122,6 +143,14 @@ class BucketedTable:
             rows = rows.join(listed, _is_superseded(), "left_anti")
         return self._declared(rows)
 
+    def _claim(self) -> None:
+        """Note the number of buckets in a new folder. One that holds anything else is refused."""
+        files, note = Files(self.spark), f"{self.path}/_buckets/{self.n_buckets}"
+        if not files.exists(note):
+            if files.exists(self.path):
+                raise FileExistsError(f"{self.path} is not a table of {self.n_buckets} buckets")
+            files.touch(note)
+
     def _current(self) -> DataFrame:
         if self._replaced is None:
             return self._rows

@@ -11,8 +11,9 @@ from reelbook.workers.stored_files import list_folders
 from reelbook.workspace import keep_counted
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `file` at any depth of `folder`, as its path from there, with its `length`.
+def list_files(spark: SparkSession, folder: str, dated: bool = False) -> DataFrame:
+    """Each `file` at any depth of `folder`, as its path from there, with its `length` and, if
+    `dated`, the time of its last change as `modified_ns`.
 
     The tree is walked a level at a time, with the folders of a level spread over tasks. The driver
     learns only how many the next level has. Names that start with a dot, and the `_temporary`
@@ -27,8 +28,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     folders, n_folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("file")), 1, []
     while n_folders:
         spread = folders.repartition(min(n_folders, SHUFFLE_PARTITIONS.of(folders)))
-        found = spread.mapInArrow(walk, "file string, length long")
+        found = spread.mapInArrow(walk, "file string, length long, modified_ns long")
         found, n_folders = keep_counted(found, is_folder)
         levels.append(found.where(~is_folder))
         folders = found.where(is_folder).select("file")
-    return reduce(DataFrame.union, levels)
+    listing = reduce(DataFrame.union, levels)
+    return listing if dated else listing.drop("modified_ns")

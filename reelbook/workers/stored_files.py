@@ -10,7 +10,7 @@ from pyarrow import fs
 _BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 4096
 
-_ENTRY = pa.schema({"file": pa.string(), "length": pa.int64()})
+_ENTRY = pa.schema({"file": pa.string(), "length": pa.int64(), "modified_ns": pa.int64()})
 
 
 def open_folder(uri: str) -> fs.FileSystem:
@@ -30,7 +30,11 @@ def list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     """Replace each `file`, a folder within `uri`, by its entries. Only files have a `length`."""
     root = open_folder(uri)
     entries = (
-        {"file": entry.path, "length": entry.size if entry.is_file else None}
+        {
+            "file": entry.path,
+            "length": entry.size if entry.is_file else None,
+            "modified_ns": entry.mtime_ns,
+        }
         for batch in batches
         for folder in batch["file"].to_pylist()
         for entry in root.get_file_info(fs.FileSelector(folder))
