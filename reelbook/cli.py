@@ -29,6 +29,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "site": {"nargs": "+", "metavar": ("NAME", "MARKER")},
     "languages": {"nargs": "+", "metavar": "CODE"},
     "days": {"nargs": "+", "metavar": "YYYY-MM-DD"},
+    "tables": {"nargs": "+", "metavar": "TABLE"},
     "connections": {"type": int},
     "n_buckets": {"type": int},
     "load_model": _FUNCTION,

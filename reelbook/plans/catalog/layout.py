@@ -1,5 +1,6 @@
 """Laying out the landed tables for the jobs that read a part of them."""
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,12 @@ from reelbook.workspace import frees_scratch, keep, keeps_only_result, output_pa
 
 @frees_scratch
 def bucket_catalog(
-    spark: SparkSession, data_dir: str, *, n_buckets: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = (),
+    n_buckets: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Copy the landed tables to the folder `output`, bucketed by what jobs look them up by.
 
@@ -27,19 +33,26 @@ def bucket_catalog(
     Started again on the same `output`, the job takes up the rows that have landed, changed or gone
     since, and completes a copy that was stopped. Jobs may read the copy meanwhile: they see each
     table as it was before its update or after it. Superseded rows keep their space on disk; to be
-    rid of them, or to change the number of buckets, copy the copy.
+    rid of them, or to change the number of buckets, copy the copy. Finding what has changed reads
+    both sides whole, so `tables` can name those to compare. The others are then left as they are.
 
     Tables that no job looks up go by their first column, which is their id. For each of the others
     the result has its `n_rows`, its `n_keys`, and the `most_rows` of one key.
     """
-    output = output_path(spark, output, "bucketed")
-    _lay_out(_landed_tables(Catalog(spark, data_dir)), Catalog(spark, output), n_buckets)
-    return reduce(DataFrame.union, (_sizes(Catalog(spark, output), name) for name in LOOKUP_KEYS))
+    landed, copy = Catalog(spark, data_dir), Catalog(spark, output_path(spark, output, "bucketed"))
+    _lay_out(_due_tables(landed, copy, tables), landed.__getitem__, copy, n_buckets)
+    copy.catch_up()
+    return reduce(DataFrame.union, (_sizes(copy, name) for name in LOOKUP_KEYS))
 
 
 @keeps_only_result
 def refresh_catalog(
-    spark: SparkSession, data_dir: str, *, n_buckets: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = (),
+    n_buckets: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a bucketed copy in `output` whose videos and entries follow the latest readings.
 
@@ -50,33 +63,41 @@ def refresh_catalog(
     For each `table_name` and `change` (`inserted`, `updated` or `deleted`) that this run made, the
     result has the `n_rows`, and the `n_keys` among them. A repeated run changes nothing.
     """
-    landed = Catalog(spark, data_dir)
-    tables = _landed_tables(landed)
-    tables["videos"], tables["collection_items"] = side_by_side(
-        spark,
-        lambda: keep(current_videos(landed["videos"], landed["video_fetches"])),
-        lambda: keep(current_entries(landed["collection_items"], landed["collection_crawls"])),
-    )
-    changes = _lay_out(tables, Catalog(spark, output_path(spark, output, "current")), n_buckets)
-    return reduce(DataFrame.union, map(_count_changes, tables, changes))
+    landed, copy = Catalog(spark, data_dir), Catalog(spark, output_path(spark, output, "current"))
+    names = _due_tables(landed, copy, tables)
+    changes = _lay_out(names, partial(_as_last_seen, landed), copy, n_buckets)
+    return reduce(DataFrame.union, map(_count_changes, names, changes))
+
+
+def _as_last_seen(landed: Catalog, name: str) -> DataFrame:
+    if name == "videos":
+        return keep(current_videos(landed[name], landed["video_fetches"]))
+    if name == "collection_items":
+        return keep(current_entries(landed[name], landed["collection_crawls"]))
+    return landed[name]
 
 
-def _landed_tables(landed: Catalog) -> dict[str, DataFrame]:
-    """The tables that jobs look up, and those of the others that have landed."""
+def _due_tables(landed: Catalog, copy: Catalog, wanted: Sequence[str]) -> list[str]:
+    """The `wanted` tables, by default all that have landed, and any that the copy still lacks."""
     files = Files(landed.spark)
-    names = (name for name in TABLES if name in LOOKUP_KEYS or files.exists(landed.path(name)))
-    return {name: landed[name] for name in names}
+    names = [name for name in TABLES if name in LOOKUP_KEYS or files.exists(landed.path(name))]
+    if unknown := sorted(set(wanted) - set(names)):
+        raise ValueError(f"{landed.root} has no table {', '.join(unknown)}")
+    copied = {name for name in names if (table := copy.bucketed(name)) and table.is_written()}
+    return [name for name in names if name in (wanted or names) or name not in copied]
 
 
-def _lay_out(tables: dict[str, DataFrame], copy: Catalog, n_buckets: int | None) -> list[DataFrame]:
-    """Make the `copy` hold `tables`, and give the changes to each."""
+def _lay_out(
+    names: list[str], read: Callable[[str], DataFrame], copy: Catalog, n_buckets: int | None
+) -> list[DataFrame]:
+    """Make the `copy` hold what `read` gives for each table, and return the changes to each."""
 
     def fill(name: str) -> DataFrame:
         layout = copy.path(name), TABLES[name], BUCKET_KEYS[name], n_buckets
         table = BucketedTable.to_write(copy.spark, *layout)
-        return table.fill(tables[name], WITHIN_KEY.get(name, []))
+        return table.fill(read(name), WITHIN_KEY.get(name, []))
 
-    return side_by_side(copy.spark, *(partial(fill, name) for name in tables))
+    return side_by_side(copy.spark, *(partial(fill, name) for name in names))
 
 
 def _sizes(catalog: Catalog, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +123,10 @@ class BucketedTable:
         """Whether any version has been recorded."""
         return bool(self._log.commits())
 
+    def is_outdated(self) -> bool:
+        """Whether a version has been recorded since this instance first read the table."""
+        return self._versions != self._log.notes()
+
     def read(self) -> DataFrame:
         """All rows, without a shuffle of theirs."""
         return self._declared(self._current())
@@ -177,7 +182,7 @@ class BucketedTable:
     def _compare(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The identity, stored slot and `change` of each row that differs from the table's. Of the
         other columns, only a checksum is shuffled."""
-        checksum = F.md5(F.to_json(F.struct(*map(_exactly, rows.dtypes))))
+        checksum = F.md5(F.to_json(F.struct(*starmap(_for_checksum, rows.dtypes))))
         new = rows.select(*identity, checksum.alias("_new"))
         old = self._current().select(*identity, checksum.alias("_old"), _SLOT)
         sides = new.unionByName(old, allowMissingColumns=True)
@@ -288,7 +293,7 @@ def _is_superseded() -> Column:
     return F.expr(f"{_SLOT} = _listed and {_VERSION} < _since")
 
 
-def _exactly(column: tuple[str, str]) -> Column:
-    """A named and typed column in a form that JSON keeps whole. It cuts times to milliseconds."""
-    name, kind = column
-    return F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name)
+def _for_checksum(name: str, kind: str) -> Column:
+    """A column made fit for JSON, which would cut times to milliseconds and spell out audio."""
+    form = {"timestamp": F.unix_micros, "binary": F.md5}.get(kind, F.col)
+    return form(name).alias(name)

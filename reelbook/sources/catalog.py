@@ -71,6 +71,13 @@ class Catalog:
             self._bucketed[path] = BucketedTable.at(self.spark, path, *layout)
         return self._bucketed[path]
 
+    def catch_up(self) -> None:
+        """From now on, show the latest version of each bucketed table. Only those that have changed
+        have their files listed again."""
+        for path, table in list(self._bucketed.items()):
+            if table is None or table.is_outdated():
+                del self._bucketed[path]
+
     def provisional(self, name: str) -> AppendTable:
         """The rows of a table that stand for failed calls which a harvest may yet make good. Only
         the last commit counts, and it is read with the table."""

@@ -66,6 +66,7 @@ def stream_new_videos(
     table = KeyedTable(spark, output, _SIGHTINGS_SCHEMA, VIDEO)
 
     def store(number: int, sightings: DataFrame) -> None:
+        catalog.catch_up()
         known = catalog.around("videos", sightings)
         table.upsert(number, sightings.join(known, VIDEO, "left_anti"))
 

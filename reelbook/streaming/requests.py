@@ -38,13 +38,19 @@ def stream_video_report(
     """Add each arriving request's report rows and errors to stored tables, exactly once.
 
     A video is summarized once, for the first request that needs it, and the summary is reused for
-    all later ones. Videos that nobody asks for are never summarized.
+    all later ones. Videos that nobody asks for are never summarized. Each batch is served from
+    the other tables as they are at that time.
     """
     catalog = Catalog(spark, data_dir)
     output = output_path(spark, output, "served_reports")
     store = ReportStore(catalog, output, load_model)
+
+    def serve(number: int, routed: DataFrame) -> None:
+        catalog.catch_up()
+        store.add_portion(number, routed)
+
     seeds = _new_requests(catalog, feed).select("request_id", "url")
-    feed.run(with_route(seeds, site), output, store.add_portion, stateful=True)
+    feed.run(with_route(seeds, site), output, serve, stateful=True)
     return store.report.read()
 
 

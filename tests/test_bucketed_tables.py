@@ -11,15 +11,27 @@ import pytest
 
 from reelbook import workspace
 from reelbook.cli import find_jobs
+from reelbook.operators.report_store import ReportStore
 from reelbook.plans.catalog.layout import bucket_catalog, refresh_catalog
 from reelbook.plans.reports.report import video_report
 from reelbook.sources.bucketed_tables import BucketedTable
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import LOOKUP_KEYS, TABLES, VIDEO, WITHIN_KEY
 from reelbook.streaming.feed import Feed
+from reelbook.streaming.requests import stream_video_report
 from tests.comparing import final_plan, formatted_plan, rows_of, sql_rows
 from tests.stopping import Stopped, stop_before_recording
-from tests.tables import at, crawl, every_outcome, fetch, frame, playlist, video
+from tests.tables import (
+    at,
+    crawl,
+    deliver,
+    every_outcome,
+    fetch,
+    frame,
+    playlist,
+    playlist_url,
+    video,
+)
 
 SQL_OF_JOBS = {
     "stream_video_report": "video_report",
@@ -195,11 +207,9 @@ def test_one_row_stays_of_an_id_and_a_microsecond_is_a_change(strained, output):
 
 def test_jobs_on_a_refreshed_copy_show_the_latest_readings(spark, land, output):
     tables = every_outcome()
-    data_dir = land(
-        **tables,
-        collection_crawls=[crawl(1, "P", 0, ["spoken", "new", "caption"]), crawl(2, "P", 1, [], "")],
-        video_fetches=[fetch(1, "spoken", 1, title="now"), fetch(2, "spoken", 0), fetch(3, "new", 0)],
-    )
+    crawls = [crawl(1, "P", 0, ["spoken", "new", "caption"]), crawl(2, "P", 1, [], "")]
+    fetches = [fetch(1, "spoken", 1, title="now"), fetch(2, "spoken", 0), fetch(3, "new", 0)]
+    data_dir = land(**tables, collection_crawls=crawls, video_fetches=fetches)
     bucket_catalog(spark, data_dir, n_buckets=2, output=output)
     assert rows_of(refresh_catalog(spark, data_dir, output=output)) == [
         ("collection_items", "deleted", 9, 1),
@@ -213,3 +223,37 @@ def test_jobs_on_a_refreshed_copy_show_the_latest_readings(spark, land, output):
     tables["videos"] += [video("spoken", title="now"), video("new")]
     for name in ("video_report", "collection_totals"):
         assert rows_of(find_jobs()[name](spark, output)) == sql_rows(name, land(**tables))
+
+
+def test_a_running_stream_serves_each_batch_from_the_latest_version(spark, land, tmp_path, output):
+    before = land(collection_items=playlist("P", "a"), videos=[video("a", title="old")])
+    after = land(videos=[video("a", title="old")], video_fetches=[fetch(1, "a", 0, title="new")])
+    bucket_catalog(spark, before, tables=["videos"], n_buckets=2, output=output)
+    for request_id in range(2):
+        deliver(tmp_path / "inbox", "url_requests", [(request_id, playlist_url("P"), at(0), at(0))])
+    add_portion = ReportStore.add_portion
+
+    def add_and_refresh(store, number, routed):
+        add_portion(store, number, routed)
+        refresh_catalog(spark, after, tables=["videos"], output=output)
+
+    with mock.patch.object(ReportStore, "add_portion", add_and_refresh):
+        feed = Feed(str(tmp_path / "inbox"), files_per_batch=1)
+        report = stream_video_report(spark, output, feed=feed)
+    assert rows_of(report.select("Title")) == [("new",), ("old",)]
+    with pytest.raises(ValueError, match="no table clips"):
+        refresh_catalog(spark, after, tables=["clips"], output=output)
+
+
+def test_a_copy_of_a_copy_has_no_superseded_rows(spark, land, tmp_path, output):
+    def n_stored(folder):
+        files = Path(folder, "caption_cues.parquet").glob("part-*")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    for cues in (CUES, CUES[1:]):
+        options = {"tables": ["caption_cues"], "n_buckets": 2, "output": output}
+        bucket_catalog(spark, land(caption_cues=cues), **options)
+    compact = str(tmp_path / "compact")
+    bucket_catalog(spark, output, n_buckets=3, output=compact)
+    assert rows_of(Catalog(spark, compact)["caption_cues"]) == CUES[1:]
+    assert n_stored(compact) == len(CUES[1:]) < n_stored(output)
