@@ -117,11 +117,14 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document: counts and a checksum of the patterns' spans, and all spans."""
+    """The secrets in each document: counts and a checksum of the patterns' spans, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
     docs = read_table(spark, folder, "documents")
     tagger = train_tagger(plant_secrets(docs, file_kind="lang"))
     matched = F.filter("spans", lambda span: span.kind != TAGGED)
-    return find_secrets(docs, tagger, file_kind="lang").select(
+    return find_secrets(docs, tagger, file_kind="lang", whole_matches=True).select(
         "doc_id",
         *map(_count_spans, PATTERNS),
         F.sha2(_spans_as_text(matched), 256).alias("base_sha256"),

@@ -58,10 +58,13 @@ def train_tagger(labelled: DataFrame, *, max_chains: int = 20_000) -> Tagger:
     )
 
 
-def find_secrets(docs: DataFrame, tagger: Tagger, *, file_kind: str | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: Tagger, *, file_kind: str | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Each document's `spans` of secrets: their `kind`, and code points from `start` up to `end`.
 
-    - `assign`: a value of 12 or more characters given to a password, secret, token or API key;
+    - `assign`: a value of 12 or more characters given to a password, secret, token or API key.
+      With `whole_matches`, the span starts at that name and not at the value;
     - `access`: `AKIA` and capitals or digits, 18 or more in all;
     - `hex`: 16 or more lower-case hexadecimal digits;
     - `tagged`: whatever the `tagger` finds that none of those covers.
@@ -72,7 +75,7 @@ def find_secrets(docs: DataFrame, tagger: Tagger, *, file_kind: str | None = Non
     rows = docs.select(doc_id(), text_of().alias("text"), _file_kind(file_kind))
     return map_texts(
         rows,
-        partial(scan_batches, docs.sparkSession.sparkContext.broadcast(tagger)),
+        partial(scan_batches, docs.sparkSession.sparkContext.broadcast(tagger), whole_matches),
         "doc_id long, spans array<struct<kind: string, start: long, end: long>>",
     )
 

@@ -33,7 +33,9 @@ CHAIN_TOKENS = 24
 _SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def scan_batches(tagger: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def scan_batches(
+    tagger: Broadcast, whole_matches: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace `text` and `file_kind` by `spans`, ordered by their start and then by `KINDS`."""
     # A fourth column makes each row 16 bytes, which NumPy gathers much faster than 12.
     weights = np.zeros((N_TEMPLATES * VALUES_PER_TEMPLATE, N_TAGS + 1), np.float32)
@@ -46,7 +48,8 @@ def scan_batches(tagger: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterat
         for table, values in zip(tables, features, strict=True):
             scores += table.take(values, axis=0)
         tags = decode(scores[:, :N_TAGS], tagger.value["transitions"], tokens.begins_line)
-        spans = map(_combine, _matched_spans(batch["text"]), _tagged_spans(tokens, tags))
+        matched = _matched_spans(batch["text"], whole_matches)
+        spans = map(_combine, matched, _tagged_spans(tokens, tags))
         yield replace_text(batch.drop_columns("file_kind"), spans=pa.array(spans, _SPAN_TYPE))
 
 
@@ -73,7 +76,7 @@ def chain_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _matched_spans(texts: pa.Array) -> list[list[Span]]:
+def _matched_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """Per text, each kind's leftmost matches that do not overlap and are long enough."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, least_length) in PATTERNS.items():
@@ -82,7 +85,7 @@ def _matched_spans(texts: pa.Array) -> list[list[Span]]:
             for match in compiled.finditer(texts[row].as_py()):
                 start, end = match.span(compiled.groups)
                 if end - start >= least_length:
-                    spans[row].append((kind, start, end))
+                    spans[row].append((kind, match.start() if whole_matches else start, end))
     return spans
 
 

@@ -24,9 +24,9 @@ BASE = {
 }
 
 
-def matches_in(text):
+def matches_in(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -171,10 +171,19 @@ def test_an_empty_table_trains_a_tagger_that_finds_nothing(strained):
     assert find_secrets(documents(strained, odd_rows()), tagger).where("size(spans) > 0").isEmpty()
 
 
+def test_the_checksum_covers_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, '😀 my_Token = "' + "0f" * 8 + '" password=elevenchars', "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(b"assign:5:30,hex:14:30").hexdigest())
+    assert {"assign:5:30", "hex:14:30"} <= set(row.spans.split(","))
+
+
 def test_the_sample_corpus(spark, small_dir, sample_rows):
     found = {row.doc_id: row for row in queries.secret_findings(spark, small_dir).collect()}
     for doc_id, text, _ in sample_rows:
-        spans, row = matches_in(text), found[doc_id]
+        spans, row = matches_in(text, group=0), found[doc_id]
         written = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in BASE)
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
