@@ -95,18 +95,24 @@ class Harvest:
         keys, answers = STEPS[step].keys, self.calls.answers(step)
         schema = StructType.fromDDL(f"{answers.schema}, may_pass boolean")
         call = partial(self._connection.call, step, to_arrow_schema(schema))
-        given_up = self.calls.attempts(step).read().where(F.col("attempt_no") >= self._max_attempts)
-        settled = answers.read().select(*keys).union(given_up.select(*keys))
-        pending = lacking_key(wanted.select(*keys).distinct(), settled, keys)
+        unanswered = lacking_key(wanted.select(*keys).distinct(), answers.read(), keys)
+        earlier = self.calls.last_attempts(step).select(*keys, "attempt_no")
+        numbered = unanswered.join(earlier, keys, "left")
+        numbered = numbered.withColumn("attempt_no", F.zeroifnull("attempt_no") + 1)
+        pending = numbered.where(F.col("attempt_no") <= self._max_attempts)
         with scratch_scope(self._landed.spark):
             for portion in self._portions(pending):
-                rows = portion.repartition(self._n_tasks, *keys).mapInArrow(call, schema)
+                calls = portion.select(*keys).repartition(self._n_tasks, *keys)
+                rows = calls.mapInArrow(call, schema)
                 with scratch_scope(self._landed.spark):
-                    self._store(step, shape(rows) if shape else rows)
+                    self._store(step, portion, shape(rows) if shape else rows)
 
-    def _store(self, step: str, replies: DataFrame) -> None:
+    def _store(self, step: str, portion: DataFrame, replies: DataFrame) -> None:
         """Make the calls behind `replies`, and commit each as an answer or as an attempt. The
-        records of a list that broke off for a passing reason are no answer either."""
+        records of a list that broke off for a passing reason are no answer either.
+
+        The `portion` has each call's `attempt_no`, so no commit reads the earlier ones.
+        """
         keys = STEPS[step].keys
         replies, n_open = keep_counted(replies, F.col("may_pass"))
         if n_open:
@@ -115,10 +121,7 @@ class Harvest:
             outcomes = outcomes.agg(
                 F.count("position").alias("n_records"), F.max("fetch_error").alias("fetch_error")
             )
-            earlier = self.calls.last_attempts(step).select(*keys, "attempt_no")
-            numbered = outcomes.join(earlier, keys, "left")
-            numbered = numbered.withColumn("attempt_no", F.zeroifnull("attempt_no") + 1)
-            attempts.append(attempts.next_commit(), numbered)
+            attempts.append(attempts.next_commit(), outcomes.join(portion, keys))
             replies = lacking_key(replies, failed, keys)
         answers = self.calls.answers(step)
         answers.append(answers.next_commit(), replies)

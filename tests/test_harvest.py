@@ -2,10 +2,12 @@ import uuid
 from ast import literal_eval
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
+from reelbook.operators.harvesting import Harvest
 from reelbook.plans.catalog.harvest import failed_calls, harvest_collections
 from reelbook.plans.reports.from_sources import url_to_report
 from reelbook.plans.reports.report import video_report
@@ -14,7 +16,7 @@ from reelbook.sources.schemas import VIDEO_FIELDS
 from reelbook.workers.site_client import Connection
 from tests.comparing import rows_of, sql_rows
 from tests.stopping import Stopped, stop_before_recording
-from tests.tables import HEARD, at, every_outcome, playlist, playlist_url, video
+from tests.tables import HEARD, at, every_outcome, frame, playlist, playlist_url, video
 
 
 def client_of(tables, call_folder):
@@ -209,6 +211,24 @@ def test_a_later_start_makes_good_passing_failures_and_repeats_no_answered_call(
     assert rows_of(video_report(spark, output, urls=urls)) == sql_rows("video_report", data_dir)
 
 
+def test_earlier_attempts_are_not_read_again_for_each_commit(spark, tmp_path):
+    class Client:
+        def video(self, video_id):
+            raise TimeoutError
+
+    def n_readings(calls_per_commit):
+        landed = Catalog(spark, str(tmp_path / str(calls_per_commit)))
+        harvest = Harvest(landed, Connection(Client, pause_s=0), 1, calls_per_commit)
+        calls = harvest.calls
+        with mock.patch.object(calls, "last_attempts", wraps=calls.last_attempts) as read:
+            harvest.land_videos(frame(spark, "abcdef", "video_id string"))
+        attempts = calls.attempts("video").read().select("video_id", "attempt_no")
+        assert rows_of(attempts) == [(name, 1) for name in "abcdef"]
+        return read.call_count
+
+    assert n_readings(calls_per_commit=2) == n_readings(calls_per_commit=6)
+
+
 def test_only_passing_failures_are_tried_again():
     failures = {
         "flaky": [TimeoutError(), ConnectionError()],
