@@ -18,6 +18,14 @@ _SINGLE_RECORD = {"video", "caption", "audio"}
 # Results are handed to Spark in batches of about this many bytes.
 _BATCH_BYTES = 8 * 2**20
 
+# Quick tests for values that surely fit a type. Asking Arrow about one takes many times as long.
+_SURELY_FITS = {
+    pa.string().id: lambda value: type(value) is str and value.isascii(),
+    pa.binary().id: lambda value: type(value) is bytes,
+    pa.int64().id: lambda value: type(value) is int and value.bit_length() < 64,
+    pa.bool_().id: lambda value: type(value) is bool,
+}
+
 
 class SiteClient(Protocol):
     """Reads from the site. Each method gives any number of records, and raises if it fails.
@@ -66,10 +74,11 @@ class Connection:
         whether that `may_pass`. A record that does not fit `schema` fails its call.
         """
         client = cache(self.open_client)
+        types = dict(zip(schema.names, schema.types, strict=True))
         rows, size = [], 0
         for batch in batches:
             for key in batch.to_pylist():
-                read = partial(_checked_records, client(), method, schema)
+                read = partial(_checked_records, client(), method, types)
                 for record in self._records(read, key.values()):
                     rows.append({**record, **key})
                     size += sum(_size(value) for value in rows[-1].values())
@@ -97,15 +106,19 @@ class Connection:
             time.sleep(self.pause_s * 2 ** (attempt - 1))
 
 
-def _checked_records(client: SiteClient, method: str, schema: pa.Schema, *arguments) -> Records:
+def _checked_records(
+    client: SiteClient, method: str, types: Mapping[str, pa.DataType], *arguments
+) -> Records:
     records = getattr(client, method)(*arguments)
     for record in list(records)[:1] if method in _SINGLE_RECORD else records:
-        for field in schema:
+        for name, kind in types.items():
+            value = record.get(name)
+            if value is None or (kind.id in _SURELY_FITS and _SURELY_FITS[kind.id](value)):
+                continue
             try:
-                if record.get(field.name) is not None:
-                    pa.scalar(record[field.name], field.type)
+                pa.scalar(value, kind)
             except (ValueError, TypeError, OverflowError) as error:
-                raise TypeError(f"{field.name} is no {field.type}") from error
+                raise TypeError(f"{name} is no {kind}") from error
         yield record
 
 
