@@ -2,25 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelbook.functions.subrip import clean_subtitle
-from reelbook.functions.text import SUMMARY_WORDS, first_words, lead_summary
+from reelbook.functions.text import SUMMARY_WORDS, first_words, lead_summary, word_count
 from reelbook.operators.speech import transcribe_audio
 from reelbook.operators.transcripts import queued_streams
 from reelbook.sources.catalog import Catalog
-from reelbook.sources.lookup_tables import LookupTable
+from reelbook.sources.lookup_tables import KeyedLookupTable, LookupTable
 from reelbook.sources.schemas import STREAM, TRACK
-from reelbook.sources.stored_tables import KeyedTable
-from reelbook.streaming.feed import LANDED_FILES, Feed, with_state
+from reelbook.streaming.feed import LANDED_FILES, Feed
 from reelbook.workers import stream_states
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep, output_path
 
-_TRACKS_SCHEMA = (
-    "video_id string, lang_code string, last_cue_no bigint, last_end_ms bigint, Summary string"
-)
+_TRACKS_SCHEMA = f"video_id string, lang_code string, {stream_states.TRACK_STATE}"
 _SPEECH_SCHEMA = (
     "video_id string, stream_no bigint, Summary string, error string, model_error string"
 )
@@ -31,24 +30,23 @@ def stream_caption_summaries(
 ) -> DataFrame:
     """Keep a summary of every caption track current while its cues arrive in any order.
 
-    A track's state holds only the few cues that add to its summary. That is enough to correct it
-    when an early cue comes late, however long the broadcast runs, and no batch reads the table.
+    A track's row also holds, as `opening`, the few cues that add to its summary. That is enough to
+    correct it when an early cue comes late, however long the broadcast runs. Of the table, a batch
+    reads only the buckets that hold its own tracks.
     """
     output = output_path(spark, output, "caption_summaries")
-    table = KeyedTable(spark, output, _TRACKS_SCHEMA, TRACK)
-    text = F.col("text")
+    table = KeyedLookupTable(spark, output, f"{_TRACKS_SCHEMA}, Summary string", TRACK)
+    schema = StructType.fromDDL(_TRACKS_SCHEMA)
+    combine = partial(stream_states.combine_cues, SUMMARY_WORDS, to_arrow_schema(schema))
+
+    def store(number: int, cues: DataFrame) -> None:
+        arrived = keep(cues.mapInArrow(combine, schema))
+        known = table.read(matching=arrived.select(*TRACK)).drop("Summary")
+        table.upsert(number, _merge_tracks(arrived.unionByName(known)))
+
     cues = feed.read(Catalog(spark, data_dir), "caption_cues").drop("start_ms")
-    tracks = with_state(
-        cues.withColumn("text", first_words(clean_subtitle(text))),
-        TRACK,
-        combine=partial(stream_states.combine_cues, SUMMARY_WORDS),
-        advance=partial(stream_states.advance_track, SUMMARY_WORDS),
-        state=stream_states.TRACK_STATE,
-        result="last_cue_no long, last_end_ms long, text string",
-    )
-    summaries = tracks.withColumn("Summary", F.when(text != "", lead_summary(text)))
-    feed.run(summaries, output, table.upsert, stateful=True)
-    return table.read()
+    feed.run(cues.withColumn("text", first_words(clean_subtitle(F.col("text")))), output, store)
+    return table.read().drop("opening")
 
 
 def stream_transcription(
@@ -79,3 +77,30 @@ def stream_transcription(
 
     feed.run(feed.read(catalog, "audio"), output, store)
     return results.read().drop("model_error")
+
+
+def _merge_tracks(parts: DataFrame) -> DataFrame:
+    """One row per track, with its `Summary`, from rows that each stand for some of its cues."""
+    tracks = parts.groupBy(*TRACK).agg(
+        F.max("last_cue_no").alias("last_cue_no"),
+        F.max("last_end_ms").alias("last_end_ms"),
+        _opening(F.flatten(F.collect_list("opening"))).alias("opening"),
+    )
+    summary = lead_summary(F.array_join("opening.text", " "))
+    return tracks.withColumn("Summary", F.when(F.size("opening") > 0, summary))
+
+
+def _opening(cues: Column) -> Column:
+    """Those distinct `cues` that have one of the summary's words, in order."""
+
+    def take(so_far: Column, cue: Column) -> Column:
+        is_needed = (so_far.n_words < SUMMARY_WORDS) & ~F.array_contains(so_far.cues, cue)
+        longer = F.struct(
+            F.array_append(so_far.cues, cue).alias("cues"),
+            (so_far.n_words + word_count(cue.text)).alias("n_words"),
+        )
+        return F.when(is_needed, longer).otherwise(so_far)
+
+    no_cues = F.array().cast(stream_states.CUES)
+    start = F.struct(no_cues.alias("cues"), F.lit(0).alias("n_words"))
+    return F.aggregate(F.sort_array(cues), start, take).cues

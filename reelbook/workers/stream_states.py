@@ -1,7 +1,8 @@
 """Per-key state of streams that Spark's own aggregates cannot hold.
 
 Each kind of state has two steps. The first runs before the shuffle and leaves one row per key and
-Arrow batch, so that a hot key stays small. The second merges those rows into the key's state.
+Arrow batch, so that a hot key stays small. The second merges those rows into the key's state;
+for tracks, which are too many to call Python for each, an aggregate in Spark does that.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,7 +15,8 @@ Parts = Iterable[pd.DataFrame]
 Piece = tuple[int, str]
 Burst = tuple[int, int, int]
 
-TRACK_STATE = "last_cue_no long, last_end_ms long, opening array<struct<no: long, text: string>>"
+CUES = "array<struct<no: long, text: string>>"
+TRACK_STATE = f"last_cue_no long, last_end_ms long, opening {CUES}"
 BURST_STATE = "bursts array<struct<first: long, last: long, count: long>>"
 
 
@@ -30,18 +32,6 @@ def combine_cues(
         yield pa.RecordBatch.from_pylist(tracks, schema)
 
 
-def advance_track(n_words: int, parts: Parts, state: GroupState) -> list[tuple]:
-    """The track's last cue number, last end and opening text, after its new `parts`."""
-    known = [state.get] if state.exists else []
-    for part in parts:
-        openings = ([(cue["no"], cue["text"]) for cue in cues] for cues in part["opening"])
-        known += zip(part["last_cue_no"], part["last_end_ms"], openings, strict=True)
-    cue_nos, ends, openings = zip(*known, strict=True)
-    opening = _opening((tuple(cue) for cues in openings for cue in cues), n_words)
-    state.update((max(cue_nos), max(ends), opening))
-    return [(max(cue_nos), max(ends), " ".join(text for _, text in opening))]
-
-
 def combine_requests(
     gap: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -135,6 +135,22 @@ def test_a_late_cue_corrects_the_summary(spark, empty_dir, tmp_path):
     ]
 
 
+def test_tracks_are_merged_without_a_state_per_key(strained, empty_dir, tmp_path):
+    job = summaries.stream_caption_summaries
+    stream = Stream(job, "caption_cues", strained, empty_dir, tmp_path)
+    names = [f"v{n:02}" for n in range(20)]
+    cues = [(name, "en", n, 0, n, f"w{n} " * 12) for n in range(5) for name in names]
+    stream.take(cues[20:])
+    before = " ".join(["w1"] * 12 + ["w2"] * 12 + ["w3"] * 6) + "..."
+    after = " ".join(["w0"] * 12 + ["w1"] * 12 + ["w2"] * 6) + "..."
+    expected = [(name, "en", 4, 4, after if name == "v00" else before) for name in names]
+    assert stream.take([cues[0], *cues[20:22]]) == expected == stream.repeat(batch=1)
+
+    rewritten = strained.read.parquet(f"{stream.output}/commit=1")
+    assert rows_of(rewritten.select("opening.no")) == [([0, 1, 2],), ([1, 2, 3],)]
+    assert not (stream.output / "_progress" / "state").exists()
+
+
 def test_only_queued_audio_is_heard_and_only_once(spark, land, model, tmp_path):
     tables = every_outcome()
     job = summaries.stream_transcription
