@@ -16,7 +16,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +44,9 @@ _MOST_LANES_PER_BUCKET = 8
 # Up to this many slots are named to the scan, which then skips the other buckets and row groups.
 _MOST_NAMED_SLOTS = 1000
 
+# A task that compares about this many rows holds them in memory.
+_ROWS_PER_COMPARING_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -116,7 +118,7 @@ class BucketedTable:
             rows = keep(rows)
             self._add_version(rows, [], rows.select(self._slot(F.lit(0))))
         else:
-            self._widen_lanes(rows.limit(0), [])
+            self._widen_lanes(rows, [])
             self._add_version(rows, [])
 
     def is_written(self) -> bool:
@@ -181,24 +183,32 @@ class BucketedTable:
 
     def _compare(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The identity, stored slot and `change` of each row that differs from the table's. Of the
-        other columns, only a checksum is shuffled."""
-        checksum = F.md5(F.to_json(F.struct(*starmap(_for_checksum, rows.dtypes))))
+        other columns, only a checksum is shuffled.
+
+        Checksum and lane are numbers, which Spark groups without sorting. The two sides meet only
+        after the shuffle, so nothing is grouped before it.
+        """
+        checksum = _checksum(rows.columns)
+        lane = F.btrim(F.substring_index(_SLOT, ":", -1), F.lit("}")).cast("long")
         new = rows.select(*identity, checksum.alias("_new"))
-        old = self._current().select(*identity, checksum.alias("_old"), _SLOT)
+        old = self._current().select(*identity, checksum.alias("_old"), lane.alias("_lane"))
         sides = new.unionByName(old, allowMissingColumns=True)
-        paired = sides.groupBy(*identity).agg(
-            *(F.min(name).alias(name) for name in ("_new", "_old", _SLOT))
-        )
+        n_tasks = max(SHUFFLE_PARTITIONS.of(rows), rows.count() // _ROWS_PER_COMPARING_TASK)
+        paired = sides.repartition(n_tasks, *identity).groupBy(*identity)
+        paired = paired.agg(*(F.min(name).alias(name) for name in ("_new", "_old", "_lane")))
         change = (
             F.when(F.isnull("_old"), "inserted")
             .when(F.isnull("_new"), "deleted")
             .otherwise("updated")
         )
         differing = paired.where("_new is distinct from _old")
-        return differing.select(F.struct(*identity).alias(_IDENTITY), _SLOT, change.alias("change"))
+        slot = F.when(F.isnotnull("_lane"), self._slot(F.col("_lane"))).alias(_SLOT)
+        return differing.select(F.struct(*identity).alias(_IDENTITY), slot, change.alias("change"))
 
     def _widen_lanes(self, rows: DataFrame, within_key: Sequence[str]) -> None:
-        most = F.lit(_MOST_LANES_PER_BUCKET * self.n_buckets if within_key else 1)
+        # A key that has only one row needs no counting.
+        rows = rows if within_key else rows.limit(0)
+        most = F.lit(_MOST_LANES_PER_BUCKET * self.n_buckets)
         n_lanes = F.least(F.ceil(F.count("*") / BLOCK_ROWS.of(rows)), most).alias("n_lanes")
         lanes = rows.groupBy(*self.key).agg(n_lanes).where("n_lanes > 1")
         lanes.write.mode("append").parquet(f"{self.path}/_lanes/keys")
@@ -217,7 +227,12 @@ class BucketedTable:
         slotted = lookup(rows, self._lanes(), self.key, "left")
         slotted = slotted.select(*rows.columns, self._slot(lane))
         # Spark hashes partitions as it hashes buckets, so each task writes one file.
-        buckets = slotted.repartition(self.n_buckets, _SLOT).dropDuplicates([_SLOT, *within_key])
+        buckets = slotted.repartition(self.n_buckets, _SLOT)
+        # Spark sorts fast where the first eight bytes decide, but all slots begin with the key's
+        # name. What follows that name puts them in the same order.
+        lead = F.substring(_SLOT, len(f'{{"{self.key[0]}":') + 1, 8)
+        buckets = buckets.withColumn("_lead", lead).dropDuplicates(["_lead", _SLOT, *within_key])
+        buckets = buckets.drop("_lead")
         writer = buckets.withColumn(_VERSION, number).write.bucketBy(self.n_buckets, _SLOT)
         with self._registered() as name:
             writer.sortBy(_SLOT).saveAsTable(name, format="parquet", mode="append")
@@ -293,7 +308,6 @@ def _is_superseded() -> Column:
     return F.expr(f"{_SLOT} = _listed and {_VERSION} < _since")
 
 
-def _for_checksum(name: str, kind: str) -> Column:
-    """A column made fit for JSON, which would cut times to milliseconds and spell out audio."""
-    form = {"timestamp": F.unix_micros, "binary": F.md5}.get(kind, F.col)
-    return form(name).alias(name)
+def _checksum(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. The hash passes over nulls, so it is told where they stand."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -174,6 +175,17 @@ def test_changes_rewrite_only_their_slots_and_earlier_readers_keep_their_version
         assert cue_table.rows() == rows
 
 
+def test_comparing_sorts_nothing_and_sees_a_value_that_changes_its_column(strained, output):
+    table = BucketedTable(strained, output, TABLES["videos"], VIDEO, 2)
+    before = [video("a:1}", title="x", author=None), video("same")]
+    after = [video("a:1}", title=None, author="x"), video("same")]
+    table.fill(frame(strained, before, table.schema), [])
+    rows = frame(strained, after, table.schema)
+    assert "SortAggregate" not in formatted_plan(replace(table)._compare(rows, VIDEO))
+    assert rows_of(table.fill(rows, [])) == [("a:1}", "updated")]
+    assert rows_of(table.read()) == after
+
+
 def test_a_stopped_write_never_shows(cue_table):
     with stop_before_recording(cue_table.path, 0), pytest.raises(Stopped):
         cue_table.fill(CUES)
