@@ -6,8 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
-from reelbook.workspace import keep_counted
+from reelbook.settings import BLOCK_ROWS, BROADCAST_VALUES, SHUFFLE_PARTITIONS, TILE_ROWS
+from reelbook.workspace import keep, keep_counted
 
 # Bounds on the broadcast list of salted keys and on their copies. Adaptive execution splits
 # whatever is still too large beyond them.
@@ -54,6 +54,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(salted, copied, [*keys, "_salt"], "left").drop("_salt")
 
 
+def lookup_commonest_first(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], commonness: str
+) -> DataFrame:
+    """An inner `lookup` in a `table` with one row per key, for keys that are as uneven as words.
+
+    A bounded number of keys, those with the greatest `commonness`, is broadcast. Most `rows` thus
+    stay where they are and in their order, and only those with rarer keys are shuffled.
+    """
+    table, n_keys = keep_counted(table)
+    n_common = BROADCAST_VALUES.of(table) // len(table.columns)
+    if n_keys <= n_common:
+        return rows.join(F.broadcast(table), list(keys))
+    common = F.broadcast(keep(table.orderBy(F.desc(commonness), *keys).limit(n_common)))
+    rare = rows.join(common, list(keys), "left_anti")
+    return rows.join(common, list(keys)).unionByName(lookup(rare, table, keys))
+
+
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Keys may be hot on both sides."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.text import terms
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lookup_commonest_first, prefilter, ruled_out
 from reelbook.sources.schemas import VIDEO
-from reelbook.workspace import keep
+from reelbook.workers.term_uses import USES_SCHEMA, count_uses
+from reelbook.workspace import keep, keep_counted
 
 
 def search_terms(spark: SparkSession, text: str) -> list[str]:
@@ -24,9 +25,19 @@ def term_counts(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def weighted_terms(passages: DataFrame) -> DataFrame:
-    """Each video's terms with `n_uses`, the `n_videos` that use them, and their TF-IDF `score`."""
-    counts = keep(term_counts(passages, *VIDEO))
-    n_documents = counts.select(*VIDEO).distinct().count()
-    spread = keep(counts.groupBy("term").agg(F.count("*").alias("n_videos")))
+    """Each video's terms with `n_uses`, the `n_videos` that use them, and their TF-IDF `score`.
+
+    Terms are counted within their passage. Most videos have only one, so their rows are never
+    shuffled and stay side by side, which lets any later grouping by video shrink them at once.
+    """
+    said = passages.select(*VIDEO, terms(F.col("text")).alias("terms"))
+    parts = keep(said.mapInArrow(count_uses, USES_SCHEMA))
+    videos, n_documents = keep_counted(parts.where("is_first").groupBy(*VIDEO).count())
+    parts, divided = parts.drop("is_first"), videos.where("count > 1")
+    summed = prefilter(parts, divided, VIDEO).groupBy(*VIDEO, "term")
+    summed = keep(summed.agg(F.sum("n_uses").alias("n_uses")))
+    counts = ruled_out(parts, divided, VIDEO).unionByName(summed)
+
+    spread = counts.groupBy("term").agg(F.count("*").alias("n_videos"))
     score = F.col("n_uses") * F.log(n_documents / F.col("n_videos"))
-    return lookup(counts, spread, ["term"]).withColumn("score", score)
+    return lookup_commonest_first(counts, spread, ["term"], "n_videos").withColumn("score", score)

@@ -4,11 +4,11 @@ Weights are whole numbers and seeds are chosen by a hash of their content, so th
 same on every run and cluster. MLlib's k-means depends on how its input is partitioned.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.text import collect_in_order
-from reelbook.operators.joins import lookup
+from reelbook.operators.joins import lookup, lookup_commonest_first
 from reelbook.operators.metadata import drop_failed
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.terms import weighted_terms
@@ -41,7 +41,7 @@ def transcript_topics(
     scores = weighted_terms(passages.where(F.col("outcome").isin(*ENGLISH)))
     scores = scores.select(*VIDEO, "term", F.ceil(F.col("score") * 100).alias("score"))
     videos = scores.groupBy(*VIDEO).agg(
-        F.sqrt(F.sum(F.col("score").cast("decimal(19,0)") * F.col("score"))).alias("length"),
+        F.sqrt(_sum_of_squares(F.col("score"))).alias("length"),
         F.bit_xor(F.xxhash64("term", "score")).alias("content_hash"),
     )
     videos = keep(videos)
@@ -60,6 +60,14 @@ def transcript_topics(
     return topics.join(F.broadcast(labels), "topic").select(*VIDEO, "topic", "topic_terms")
 
 
+def _sum_of_squares(score: Column) -> Column:
+    """An exact aggregate. Decimals are slow, so only scores that could overflow it use them."""
+    is_small = score < 2**16
+    small = F.sum(F.when(is_small, score * score))
+    large = F.sum(F.when(~is_small, score.cast("decimal(19,0)") * score))
+    return F.zeroifnull(small) + F.zeroifnull(large)
+
+
 def _seeds(videos: DataFrame, n_topics: int) -> DataFrame:
     """One video per topic, no two with the same content."""
     contents = videos.groupBy("content_hash").agg(F.min("video_id").alias("video_id"))
@@ -84,12 +92,21 @@ def _centres(weights: DataFrame, topics: DataFrame) -> DataFrame:
 def _nearest_topics(
     videos: DataFrame, weights: DataFrame, centres: DataFrame, n_topics: int
 ) -> DataFrame:
-    """Each video's most similar topic. Videos that resemble none are spread over all."""
-    similarities = lookup(weights, centres, ["term"]).groupBy(*VIDEO, "topic")
-    similarities = similarities.agg(F.sum(F.col("weight") * F.col("pull")).alias("similarity"))
-    nearest = similarities.groupBy(*VIDEO).agg(
-        F.max_by("topic", F.struct("similarity", "topic")).alias("nearest")
-    )
+    """Each video's most similar topic. Videos that resemble none are spread over all.
+
+    A term's pulls on all topics stand in one row, so the join gives no more rows than it takes.
+    """
+    pulls = {
+        f"pull_{topic}": F.max(F.when(F.col("topic") == topic, F.col("pull")))
+        for topic in range(n_topics)
+    }
+    by_term = centres.groupBy("term").agg(F.sum("total"), *pulls.values())
+    by_term = by_term.toDF("term", "total", *pulls)
+    pulled = lookup_commonest_first(weights, by_term, ["term"], "total")
+    # Of equally similar topics the last one wins, so they are searched backwards.
+    similarities = F.array(*(F.sum(F.col("weight") * F.col(name)) for name in reversed(pulls)))
+    best = n_topics - F.array_position(similarities, F.array_max(similarities))
+    nearest = pulled.groupBy(*VIDEO).agg(best.cast("int").alias("nearest"))
     anywhere = F.pmod("content_hash", F.lit(n_topics)).cast("int")
     placed = videos.join(nearest, VIDEO, "left")
     return placed.select(*VIDEO, F.coalesce("nearest", anywhere).alias("topic"))

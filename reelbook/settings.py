@@ -29,6 +29,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # Positions of one collection or track that a window sorts together.
 BLOCK_ROWS = Setting("spark.reelbook.blockRows", 16_384)
 
+# Values of a table, in rows times columns, that are sent to every executor for its commonest keys.
+BROADCAST_VALUES = Setting("spark.reelbook.broadcastValues", 1_048_576)
+
 # Rows of a stream's stored results that share a bucket, and so are read to find one of them.
 BUCKET_ROWS = Setting("spark.reelbook.bucketRows", 65_536)
 

@@ -1,6 +1,7 @@
 """Topics, suggestions and model summaries: their quality, and that reruns agree."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from reelbook.plans.playlists.recommendations import playlist_recommendations
 from reelbook.plans.transcripts.condensing import condense, model_summaries
 from reelbook.plans.transcripts.topics import _centres, _nearest_topics, transcript_topics
 from reelbook.workers.summarizer import load_extractive
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import formatted_plan, rows_of, sql_rows
 from tests.tables import frame, playlist, video
 
 
@@ -73,6 +74,16 @@ def test_a_topic_attracts_by_its_lightest_term_too(spark):
     assert rows_of(_nearest_topics(videos, weights, _centres(weights, topics), 2)) == [("new", 1)]
 
 
+def test_a_term_meets_all_topics_in_one_row_and_the_last_of_equals_wins(strained):
+    rows = [(name, "shared", weight) for name, weight in zip("abc", [5, 5, 1])] + [("d", "own", 1)]
+    weights = frame(strained, rows, "video_id string, term string, weight int")
+    topics = frame(strained, zip("abc", range(3)), "video_id string, topic int")
+    videos = frame(strained, zip("abcd", [7] * 4), "video_id string, content_hash long")
+    nearest = _nearest_topics(videos, weights, _centres(weights, topics), 4)
+    assert not re.search(r"hashpartitioning\([^)]*(term|topic)#", formatted_plan(nearest))
+    assert rows_of(nearest) == [("a", 1), ("b", 1), ("c", 1), ("d", 3)]
+
+
 def test_videos_far_apart_in_a_playlist_suggest_each_other(spark, land):
     shared = [f"s{n}" for n in range(30)]
     entries = playlist("P", [*shared, "hidden"])
