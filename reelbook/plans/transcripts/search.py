@@ -1,6 +1,7 @@
 """Searching transcripts and finding the terms that mark them."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reelbook.operators.terms import search_terms, term_counts, weighted_terms
 from reelbook.operators.transcripts import catalog_passages
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
+from reelbook.workers.contenders import contenders
 from reelbook.workers.speech import SpeechLoader, load_stand_in
 from reelbook.workspace import keep, keeps_only_result
 
@@ -55,7 +57,9 @@ def transcript_keywords(
 ) -> DataFrame:
     """Give each video the `top` terms that set its transcript apart from the others, by TF-IDF."""
     weights = weighted_terms(catalog_passages(Catalog(spark, data_dir), load_model))
-    keywords = top_rows(weights, VIDEO, [F.desc("score"), "term"], top)
+    # Terms that have lost within their own batch need not be sorted with the rest.
+    leading = weights.mapInArrow(partial(contenders, "video_id", "score", top), weights.schema)
+    keywords = top_rows(leading, VIDEO, [F.desc("score"), "term"], top)
     return keywords.select(*VIDEO, "term", "place", "n_uses", "n_videos", "score")
 
 
