@@ -5,16 +5,17 @@ cluster. Two playlists so meet with a chance equal to their Jaccard similarity,
 shared videos stand, and no two playlists or videos are ever paired.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.operators.joins import lookup
 from reelbook.operators.playlists import PLAYLIST_KEY, first_positions, playlist_entries
 from reelbook.operators.ranking import top_rows
 from reelbook.operators.sequences import Sequences, count_before, min_after
+from reelbook.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS
 from reelbook.sources.catalog import Catalog
 from reelbook.sources.schemas import VIDEO
-from reelbook.workspace import keep, keeps_only_result
+from reelbook.workspace import keep, keep_observed, keeps_only_result
 
 # A playlist needs this many videos to spare one for judging the suggestions.
 MIN_VIDEOS = 5
@@ -22,6 +23,9 @@ MIN_VIDEOS = 5
 # The cluster of all playlists, which suggests videos by their popularity.
 _EVERYONE = 0
 
+# A task that counts about this many videos of small clusters holds them in memory.
+_ROWS_PER_TASK = 1_000_000
+
 
 @keeps_only_result
 def playlist_recommendations(
@@ -52,45 +56,120 @@ def suggest(training: DataFrame, asking: DataFrame, top: int, clusterings: int)
     Both are rows of `collection_key`, a gapless `index` from 0, and `video_id`. A video's score is
     its greatest `chance` in any of the playlist's clusters. One cluster holds all playlists, so a
     playlist gets fewer suggestions only if there are no more videos.
+
+    A playlist of n videos lacks at least `top` of a cluster's n + top likeliest ones, so no video
+    further down can be among its best.
     """
+    n_rows = F.zeroifnull(F.sum(F.col("n_videos") * F.size("small")))
+    playlists, n_small_rows = keep_observed(_clusters(training, clusterings), n_rows)
+    n_tasks = max(SHUFFLE_PARTITIONS.of(training), n_small_rows // _ROWS_PER_TASK)
+    small, large = (
+        playlists.where(F.size(name) > 0).select(*PLAYLIST_KEY, F.col(name).alias("clusters"))
+        for name in ("small", "large")
+    )
+    offered = _offers_of_small(training, asking, small, top, n_tasks)
+    offered = offered.unionByName(_offers_of_large(training, asking, large, top))
+    best = _best(_greatest_chances(offered.repartition(*PLAYLIST_KEY)), top)
+    return best.select(*PLAYLIST_KEY, "place", *VIDEO)
+
+
+def _clusters(training: DataFrame, clusterings: int) -> DataFrame:
+    """Each playlist's `n_videos`, its `small` clusters, whose members' videos fill one block at
+    most, and its `large` ones. A cluster that it has to itself can suggest nothing."""
     least_hashes = (F.min(F.xxhash64(F.lit(seed), *VIDEO)) for seed in range(clusterings))
     clusters = F.array(F.lit(_EVERYONE), *least_hashes).alias("clusters")
-    playlists = keep(training.groupBy(*PLAYLIST_KEY).agg(clusters))
+    playlists = training.groupBy(*PLAYLIST_KEY).agg(F.count("*").alias("n_videos"), clusters)
+    members = keep(playlists.withColumn("cluster", F.explode("clusters")).drop("clusters"))
+
+    is_small = (F.sum("n_videos") <= BLOCK_ROWS.of(training)).alias("is_small")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), is_small)
+    shared = sizes.where((F.col("size") > 1) | (F.col("cluster") == _EVERYONE))
+    by_playlist = lookup(members, shared, ["cluster"]).groupBy(*PLAYLIST_KEY, "n_videos")
+    return by_playlist.agg(
+        F.expr("collect_list(if(is_small, cluster, null)) as small"),
+        F.expr("collect_list(if(is_small, null, cluster)) as large"),
+    )
+
+
+def _offers_of_small(
+    training: DataFrame, asking: DataFrame, playlists: DataFrame, top: int, n_tasks: int
+) -> DataFrame:
+    """The `top` new videos, with their `chance`, from each of the `playlists`' `clusters`.
+
+    A playlist travels to a cluster as one row, and the cluster is counted, ranked and searched in
+    the task that it arrives in.
+    """
+
+    def in_clusters(rows: DataFrame) -> DataFrame:
+        lists = lookup(rows, playlists, PLAYLIST_KEY, "left_semi").groupBy(*PLAYLIST_KEY)
+        lists = lists.agg(F.collect_list("video_id").alias("held")).join(playlists, PLAYLIST_KEY)
+        members = lists.select(*PLAYLIST_KEY, "held", F.explode("clusters").alias("cluster"))
+        return members.repartition(n_tasks, "cluster")
+
+    members = in_clusters(training).select("cluster", F.posexplode("held").alias("index", *VIDEO))
+    entry = F.struct((-F.col("n_holders")).alias("order"), *VIDEO)
+    ranking = F.sort_array(F.collect_list(entry)).alias("ranking")
+    clusters = _count_holders(members).groupBy("cluster").agg(*_size_and_cohesion(), ranking)
+
+    met = in_clusters(asking).join(clusters.hint("merge"), "cluster")
+    met = met.withColumn("ranking", F.slice("ranking", 1, F.size("held") + max(top, 0)))
+    new = F.slice(F.array_except("ranking.video_id", "held"), 1, max(top, 0))
+    place = F.array_position("ranking.video_id", F.col("video_id")).cast("int")
+    chance = _chance(-F.element_at("ranking", place)["order"]).alias("chance")
+    return met.withColumn("video_id", F.explode(new)).select(*PLAYLIST_KEY, *VIDEO, chance)
+
+
+def _offers_of_large(
+    training: DataFrame, asking: DataFrame, playlists: DataFrame, top: int
+) -> DataFrame:
+    """The `top` new videos, with their `chance`, from all of the `playlists`' `clusters` together.
+    No task holds a whole playlist or cluster."""
 
     def in_clusters(rows: DataFrame) -> DataFrame:
         return lookup(rows, playlists, PLAYLIST_KEY).withColumn("cluster", F.explode("clusters"))
 
-    # A playlist of n videos lacks at least `top` of a cluster's n + top likeliest ones, so no
-    # video further down can be among its best.
     index = F.col("index")
     ranks = F.sequence(F.when(index == 0, 0).otherwise(index + top), index + top)
     wanted = in_clusters(asking).select(*PLAYLIST_KEY, "cluster", F.explode(ranks).alias("rank"))
     offered = lookup(wanted, _rank_videos(in_clusters(training)), ["cluster", "rank"])
-
-    scored = offered.groupBy(*PLAYLIST_KEY, *VIDEO).agg(F.max("chance").alias("chance"))
-    new = scored.join(asking, [*PLAYLIST_KEY, *VIDEO], "left_anti")
-    best = top_rows(new, PLAYLIST_KEY, [F.desc("chance"), *VIDEO], top)
-    return best.select(*PLAYLIST_KEY, "place", *VIDEO)
+    new = _greatest_chances(offered).join(asking, [*PLAYLIST_KEY, *VIDEO], "left_anti")
+    return _best(new, top).drop("place")
 
 
 def _rank_videos(members: DataFrame) -> DataFrame:
-    """Each `cluster`'s videos by `rank` from 0, with the `chance` that a new member holds them.
+    """Each `cluster`'s videos by `rank` from 0, with their `chance`."""
+    counts = keep(_count_holders(members))
+    clusters = counts.groupBy("cluster").agg(*_size_and_cohesion())
+    order = (-_chance(F.col("n_holders"))).alias("order")
+    rated = lookup(counts, clusters, ["cluster"]).select("cluster", *VIDEO, order)
+    ranked = Sequences.by_range(rated, ["cluster"], ["order", *VIDEO]).scan(rank=count_before())
+    return ranked.rows.select("cluster", "rank", *VIDEO, (-F.col("order")).alias("chance"))
 
-    That is their share of the members, except that a video's first sighting only counts as much as
-    the cluster's cohesion: the chance that a video of one member is also in another.
-    """
-    n_holders = F.col("n_holders")
-    counts = keep(
-        members.groupBy("cluster", *VIDEO).agg(
-            F.count("*").alias("n_holders"), F.count_if(F.col("index") == 0).alias("n_opened")
-        )
+
+def _count_holders(members: DataFrame) -> DataFrame:
+    return members.groupBy("cluster", *VIDEO).agg(
+        F.count("*").alias("n_holders"), F.count_if(F.col("index") == 0).alias("n_opened")
     )
+
+
+def _size_and_cohesion() -> list[Column]:
+    """Aggregates of a cluster's `_count_holders`: its number of members, and the chance that a
+    video of one member is also in another."""
+    n_holders = F.col("n_holders")
     size, n_agreeing = F.sum("n_opened"), F.sum(n_holders.cast("decimal(19,0)") * (n_holders - 1))
     cohesion = F.zeroifnull(F.try_divide(n_agreeing.cast("double") / F.sum(n_holders), size - 1))
-    clusters = counts.groupBy("cluster").agg(size.alias("size"), cohesion.alias("cohesion"))
-    shared = clusters.where((F.col("size") > 1) | (F.col("cluster") == _EVERYONE))
+    return [size.alias("size"), cohesion.alias("cohesion")]
 
-    chance = (n_holders - 1 + F.col("cohesion")) / F.col("size")
-    rated = lookup(counts, shared, ["cluster"]).select("cluster", *VIDEO, (-chance).alias("order"))
-    ranked = Sequences.by_range(rated, ["cluster"], ["order", *VIDEO]).scan(rank=count_before())
-    return ranked.rows.select("cluster", "rank", *VIDEO, (-F.col("order")).alias("chance"))
+
+def _chance(n_holders: Column) -> Column:
+    """The chance that a cluster's new member holds a video. That is its share of the members,
+    except that its first sighting only counts as much as the cluster's cohesion."""
+    return (n_holders - 1 + F.col("cohesion")) / F.col("size")
+
+
+def _greatest_chances(offered: DataFrame) -> DataFrame:
+    return offered.groupBy(*PLAYLIST_KEY, *VIDEO).agg(F.max("chance").alias("chance"))
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    return top_rows(scored, PLAYLIST_KEY, [F.desc("chance"), *VIDEO], top)
