@@ -1,5 +1,6 @@
 """Calling the caller's client of the remote site from Spark tasks."""
 
+import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ _SINGLE_RECORD = {"video", "caption", "audio"}
 # Results are handed to Spark in batches of about this many bytes.
 _BATCH_BYTES = 8 * 2**20
 
+# A long text is encoded this many characters at a time, since Python reserves four bytes for each.
+_ENCODED_AT_ONCE = 2**16
+
 # Quick tests for values that surely fit a type. Asking Arrow about one takes many times as long.
 _SURELY_FITS = {
     pa.string().id: lambda value: type(value) is str and value.isascii(),
@@ -43,7 +47,8 @@ class SiteClient(Protocol):
         """The `lang_code` of each caption track."""
 
     def caption(self, video_id: str, lang_code: str) -> Records:
-        """One record with the track's SubRip text as `srt`."""
+        """One record with the track's SubRip text as `srt`, a string or its UTF-8 bytes. Bytes
+        suit a long track, because one emoji makes a string take four bytes for every character."""
 
     def streams(self, video_id: str) -> Records:
         """`audio_only` and `size_bytes` of each downloadable file, in the site's order."""
@@ -83,7 +88,7 @@ class Connection:
                     rows.append({**record, **key})
                     size += sum(_size(value) for value in rows[-1].values())
                     if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        yield from _last_row_apart(rows, schema)
                         rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -115,12 +120,40 @@ def _checked_records(
             value = record.get(name)
             if value is None or (kind.id in _SURELY_FITS and _SURELY_FITS[kind.id](value)):
                 continue
+            convert = _array_of if _size(value) >= _BATCH_BYTES else pa.scalar
             try:
-                pa.scalar(value, kind)
+                convert(value, kind)
             except (ValueError, TypeError, OverflowError) as error:
                 raise TypeError(f"{name} is no {kind}") from error
         yield record
 
 
+def _last_row_apart(rows: list[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The row that fills a batch can be of any length. By itself it needs no copying."""
+    *earlier, last = rows
+    if earlier:
+        yield pa.RecordBatch.from_pylist(earlier, schema)
+    columns = [_array_of(last.get(field.name), field.type) for field in schema]
+    yield pa.record_batch(columns, schema=schema)
+
+
+def _array_of(value: Any, kind: pa.DataType) -> pa.Array:
+    """One value as a checked array. Bytes stay where they are, and a string is copied once."""
+    if kind not in (pa.string(), pa.binary()) or not isinstance(value, (str, bytes)):
+        return pa.array([value], kind)
+    data = _encoded(value) if isinstance(value, str) else value
+    _, offsets = pa.array([0, len(data)], pa.int32()).buffers()
+    array = pa.Array.from_buffers(kind, 1, [None, offsets, pa.py_buffer(data)])
+    array.validate(full=True)
+    return array
+
+
+def _encoded(text: str) -> bytearray:
+    data = bytearray()
+    for start in range(0, len(text), _ENCODED_AT_ONCE):
+        data += text[start : start + _ENCODED_AT_ONCE].encode()
+    return data
+
+
 def _size(value: Any) -> int:
-    return 64 + (len(value) if isinstance(value, (str, bytes)) else 0)
+    return 64 + (sys.getsizeof(value) if isinstance(value, (str, bytes)) else 0)

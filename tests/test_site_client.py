@@ -1,6 +1,8 @@
+import tracemalloc
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 
 from reelbook.workers.site_client import Connection
 from tests.comparing import rows_of
@@ -26,3 +28,45 @@ def test_only_doubtful_values_are_converted_one_by_one():
         ("torn", None, "title is no string", None),
     ]
     assert convert.call_count == 3
+
+
+def answers_to(method, name, kind, values):
+    client = mock.Mock(**{method: lambda video_id: [{name: values[video_id]}]})
+    schema = pa.schema({"video_id": pa.string(), name: kind, "fetch_error": pa.string()})
+    keys = pa.record_batch({"video_id": list(values)})
+    return pa.Table.from_batches(Connection(lambda: client).call(method, schema, [keys]))
+
+
+@pytest.mark.parametrize(
+    ("method", "name", "kind", "piece", "n_copies"),
+    [
+        ("caption", "srt", pa.string(), "a cue 😀", 1),
+        ("caption", "srt", pa.string(), "a cue 😀".encode(), 0),
+        ("audio", "content", pa.binary(), bytes(range(246, 256)), 0),
+    ],
+    ids=["text", "encoded_text", "audio"],
+)
+def test_a_long_value_is_copied_only_to_encode_it(method, name, kind, piece, n_copies):
+    values = {"a": piece, "b": piece * 1_000_000, "c": None}
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        answers = answers_to(method, name, kind, values)
+        used = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    expected = pa.array(list(values.values()), kind)
+    assert answers[name].combine_chunks().equals(expected)
+    assert rows_of(answers.drop_columns(name)) == [("a", None), ("b", None), ("c", None)]
+    assert used < (n_copies + 0.5) * expected.nbytes
+
+
+def test_a_long_text_that_is_no_unicode_fails_only_its_own_call():
+    # The damage to these texts is made up for the test.
+    cues = "a cue\n" * 2_000_000
+    values = {"cut": cues.encode() + b"\xf0\x9f", "sound": "a cue", "torn": cues + "\ud800"}
+    assert rows_of(answers_to("caption", "srt", pa.string(), values)) == [
+        ("cut", None, "srt is no string"),
+        ("sound", "a cue", None),
+        ("torn", None, "srt is no string"),
+    ]
